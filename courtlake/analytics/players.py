@@ -8,6 +8,8 @@ from courtlake.analytics.trusted import played_lines
 from courtlake.functions.arithmetic import ratio
 from courtlake.functions.dates import season_year, seconds_played
 from courtlake.functions.phases import REGULAR_SEASON
+from courtlake.operators.lookup import Lookup, hot_keys
+from courtlake.operators.sequences import Scan, with_runs
 from courtlake.schemas import PLAYER_SEASON_KEY, SHOTS
 
 SHOT_COLUMNS = tuple(f"{shot}_{outcome}" for shot in SHOTS for outcome in ("made", "attempted"))
@@ -122,16 +124,24 @@ def leaders(box_scores: DataFrame, places: int = 10, min_games: int = 5) -> Data
 
 def rolling_form(box_scores: DataFrame) -> DataFrame:
     """After each line: the player's means over the last five games and the season so far."""
-    season = Window.partitionBy(*PLAYER_SEASON_KEY).orderBy("round", "game_player_id")
-    recent = season.rowsBetween(1 - FORM_GAMES, Window.currentRow)
-    to_date = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return played_lines(box_scores, ["round", "points", "valuation"]).select(
+    form = Scan(
+        PLAYER_SEASON_KEY,
+        order=["round", "game_player_id"],
+        totals={
+            "game_number": F.lit(1),
+            "scored": F.col("points").cast("double"),
+            "scored_games": F.col("points").isNotNull().cast("int"),
+        },
+        sliding={"points_last_5": F.avg("points"), "valuation_last_5": F.avg("valuation")},
+        reach=FORM_GAMES - 1,
+    )
+    lines = played_lines(box_scores, ["round", "points", "valuation"])
+    return form.apply(lines, _overlong_seasons(box_scores)).selectExpr(
         "game_player_id",
         *PLAYER_SEASON_KEY,
-        F.row_number().over(season).alias("game_number"),
-        F.avg("points").over(recent).alias("points_last_5"),
-        F.avg("valuation").over(recent).alias("valuation_last_5"),
-        F.avg("points").over(to_date).alias("points_to_date"),
+        "int(game_number) AS game_number",
+        *form.sliding,
+        f"{ratio('scored', 'scored_games')} AS points_to_date",
     )
 
 
@@ -151,20 +161,24 @@ def season_change(box_scores: DataFrame) -> DataFrame:
 
 def team_stints(box_scores: DataFrame) -> DataFrame:
     """Each unbroken spell of a player with one team in a season, whether or not they played."""
-    season = Window.partitionBy(*PLAYER_SEASON_KEY).orderBy("round", "game_id", "team_id")
-    to_date = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stints = Window.partitionBy(*PLAYER_SEASON_KEY).orderBy("stint")
-    return (
+    order = ["round", "game_id", "team_id"]
+    appearances = (
         box_scores.where("player_id != '' AND team_id IS NOT NULL")
-        .select(*PLAYER_SEASON_KEY, "round", "game_id", "team_id")
+        .select(*PLAYER_SEASON_KEY, *order)
         .distinct()
-        .withColumn("joined", ~F.lag("team_id").over(season).eqNullSafe(F.col("team_id")))
-        .withColumn("stint", F.count_if("joined").over(to_date).cast("int"))
-        .groupBy(*PLAYER_SEASON_KEY, "stint", "team_id")
+    )
+    return (
+        with_runs(appearances, PLAYER_SEASON_KEY, order, "team_id", _overlong_seasons(box_scores))
+        .groupBy(*PLAYER_SEASON_KEY, F.col("run").cast("int").alias("stint"), "team_id")
         .agg(
             F.expr("min(round) AS first_round"),
             F.expr("max(round) AS last_round"),
             F.expr("count(*) AS games"),
+            F.expr("max(previous) AS previous_team_id"),
         )
-        .withColumn("previous_team_id", F.lag("team_id").over(stints))
     )
+
+
+def _overlong_seasons(box_scores: DataFrame) -> Lookup:
+    """Player seasons too long for one task, such as those of a placeholder id."""
+    return hot_keys(box_scores.where("player_id != ''"), PLAYER_SEASON_KEY)

@@ -3,9 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.analytics.trusted import TEAM_SEASON_KEY, decided_games, team_results
+from courtlake.analytics.trusted import (
+    TEAM_SEASON_KEY,
+    decided_games,
+    overlong_team_seasons,
+    team_results,
+)
 from courtlake.operators.components import connected_components
-from courtlake.operators.overlap import frequent_pairs
+from courtlake.operators.lookup import Lookup
+from courtlake.operators.overlap import shared_events
+from courtlake.operators.sequences import Scan
 from courtlake.operators.windows import lowest, total, with_group_folds
 from courtlake.runtime import checkpoint
 
@@ -13,19 +20,28 @@ from courtlake.runtime import checkpoint
 def pair_records(box_scores: DataFrame, headers: DataFrame, min_games: int = 5) -> DataFrame:
     """How a team fared in a season's decided games that two players both played for it."""
     lineup = ["game_id", "team_id"]
-    played = box_scores.where("is_playing = 1 AND player_id != ''").select(*lineup, "player_id")
-    sizes = played.groupBy(*lineup).agg(F.expr("count(*) AS lines"))
-    games = team_results(decided_games(headers)).join(sizes, lineup)
-    attendance = played.distinct().join(
-        games.selectExpr(*lineup, "season_code", "struct(lines, game_id, margin) AS game"), lineup
+    played = box_scores.where("is_playing = 1 AND player_id != ''").selectExpr(
+        *lineup, "player_id AS member"
     )
-    return frequent_pairs(attendance, TEAM_SEASON_KEY, "player_id", "game", min_games).selectExpr(
-        *TEAM_SEASON_KEY,
-        "member_a AS player_a",
-        "member_b AS player_b",
-        "bigint(size(shared)) AS games",
-        "bigint(size(filter(shared.margin, margin -> margin > 0))) AS wins",
-        "aggregate(shared.margin, 0D, (sum, next) -> sum + next) / size(shared) AS average_margin",
+    results = (
+        team_results(decided_games(headers))
+        .selectExpr(*lineup, "season_code", "margin AS value")
+        .join(played.groupBy(*lineup).agg(F.expr("-count(*) AS crowded_first")), lineup)
+    )
+    numbering = Scan(TEAM_SEASON_KEY, ["crowded_first", "game_id"], {"number": F.lit(1)})
+    games = Lookup(numbering.apply(results, overlong_team_seasons(headers)))
+    return (
+        shared_events(games.rows, games.join(played, lineup), TEAM_SEASON_KEY, min_games)
+        .withColumnsRenamed({"member_a": "player_a", "member_b": "player_b", "values": "margins"})
+        .groupBy(*TEAM_SEASON_KEY, "player_a", "player_b")
+        .agg(
+            F.expr("sum(size(margins)) AS games"),
+            F.expr("sum(size(filter(margins, margin -> margin > 0))) AS wins"),
+            F.expr("sum(aggregate(margins, 0D, (sum, margin) -> sum + margin)) AS margin"),
+        )
+        .where(F.col("games") >= min_games)
+        .withColumn("average_margin", F.expr("margin / games"))
+        .drop("margin")
     )
 
 

@@ -1,10 +1,16 @@
 """Team and referee reports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.analytics.averages import regular_season
-from courtlake.analytics.trusted import TEAM_SEASON_KEY, both_sides, decided_games, team_results
+from courtlake.analytics.trusted import (
+    TEAM_SEASON_KEY,
+    both_sides,
+    decided_games,
+    overlong_team_seasons,
+    team_results,
+)
 from courtlake.functions.arithmetic import ratio
 from courtlake.operators.versions import one_per_key, sole_versions
 from courtlake.operators.windows import with_rank
@@ -194,12 +200,10 @@ def head_to_head_records(headers: DataFrame) -> DataFrame:
 
 def streaks(headers: DataFrame) -> DataFrame:
     """Per team and season: its longest runs, and its current one (negative for losses)."""
-    season = Window.partitionBy(*TEAM_SEASON_KEY).orderBy("round", "game_id")
-    to_date = season.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    results = team_results(decided_games(headers, ["round"]))
+    overlong = overlong_team_seasons(headers)
     return (
-        team_results(decided_games(headers, ["round"]))
-        .withColumn("turned", F.lag("won").over(season) != F.col("won"))
-        .withColumn("run", F.count_if("turned").over(to_date))
+        with_runs(results, TEAM_SEASON_KEY, ["round", "game_id"], "won", overlong)
         .groupBy(*TEAM_SEASON_KEY, "run", "won")
         .agg(F.expr("count(*) AS length"))
         .groupBy(*TEAM_SEASON_KEY)

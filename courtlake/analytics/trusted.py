@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from courtlake.operators.lookup import Lookup, hot_keys
 from courtlake.operators.versions import sole_versions
 
 TEAM_SEASON_KEY = ("season_code", "team_id")
@@ -32,12 +33,13 @@ def both_sides(games: DataFrame, **columns: str) -> DataFrame:
 
     Adds `side`, `team_id` and `columns`: SQL in which `{own}` and `{other}` name the sides.
     """
-    templates = {"side": "'{own}'", "team_id": "team_id_{own}", **columns}
-    views = (
-        ", ".join(f"{sql.format(own=own, other=other)} AS {name}" for name, sql in templates.items())
-        for own, other in ("ab", "ba")
-    )
-    return games.selectExpr("*", f"inline(array({', '.join(f'struct({v})' for v in views)}))")
+    columns = {"side": "'{own}'", "team_id": "team_id_{own}", **columns}
+
+    def view(own: str, other: str) -> str:
+        fields = (f"{sql.format(own=own, other=other)} AS {name}" for name, sql in columns.items())
+        return f"struct({', '.join(fields)})"
+
+    return games.selectExpr("*", f"inline(array({view('a', 'b')}, {view('b', 'a')}))")
 
 
 def team_results(games: DataFrame, **columns: str) -> DataFrame:
@@ -51,3 +53,8 @@ def team_results(games: DataFrame, **columns: str) -> DataFrame:
         won="score_{own} > score_{other}",
         **columns,
     )
+
+
+def overlong_team_seasons(headers: DataFrame) -> Lookup:
+    """Team seasons with too many games for one task, such as those of a placeholder id."""
+    return hot_keys(both_sides(headers), TEAM_SEASON_KEY)

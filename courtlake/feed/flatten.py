@@ -1,67 +1,49 @@
 """Project parsed games (see `parse_games`) into the rows of each table. Nothing shuffles."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake import schemas
 from courtlake.feed.games import NOT_JSON
-from courtlake.functions import json_values as J
-from courtlake.functions.dates import year_first
 from courtlake.schemas import APIS, GAME_KEY
 
-# What the feed writes for the minutes of a player who did not play.
-DID_NOT_PLAY = "DNP"
-
-_SURROUNDING_SPACE = r"^\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
-
-
-def _read_fields(rows: DataFrame, source: str, fields: Sequence[schemas.Field]) -> DataFrame:
-    """Select `fields`: each from its key in `source`, else from its column, else as null."""
-    present = set(rows.columns)
-
-    def value(field: schemas.Field) -> str:
-        if field.key:
-            return J.read_as(f"{source}.{field.key}", field.type)
-        return field.name if field.name in present else f"CAST(NULL AS {field.type.simpleString()})"
-
-    return rows.selectExpr(*(f"{value(field)} AS {field.name}" for field in fields))
+_FROM_HEADER = ("game_id", "round", "phase", "season_code")
 
 
 def header_rows(games: DataFrame) -> DataFrame:
     """One silver row per sound Header. The feed has no overtime scores, so those stay null."""
-    sound = games.where("header IS NOT NULL")
-    dated = sound.withColumn("date", year_first(F.expr(J.text("header.Date"))))
-    rows = _read_fields(dated, "header", schemas.HEADER_FIELDS)
-    return rows.withColumn("game", F.expr("concat(team_id_a, '-', team_id_b)"))
+    return (
+        games.where("has_header")
+        .selectExpr(*_FROM_HEADER, "date", "header.*")
+        .withColumn("game", F.expr("concat(team_id_a, '-', team_id_b)"))
+        .to(schemas.HEADERS)
+    )
 
 
 def comparison_rows(games: DataFrame) -> DataFrame:
     """One silver row per Comparison that is an object and whose game has a sound Header."""
-    sound = games.where("comparison IS NOT NULL")
-    return _read_fields(sound, "comparison", schemas.COMPARISON_FIELDS)
+    sound = games.where("comparison_status IS NOT NULL AND comparison_failure IS NULL")
+    return sound.selectExpr(*_FROM_HEADER, "comparison.*").to(schemas.COMPARISONS)
 
 
-def box_score_rows(games: DataFrame, whole_documents_only: bool = False) -> DataFrame:
+def box_score_rows(
+    games: DataFrame, *, distinct: bool = False, whole_documents_only: bool = False
+) -> DataFrame:
     """One silver row per player entry of each Boxscore whose game has a sound Header.
 
-    The entries ahead of a fault are kept although their document counts as failed. With
-    `whole_documents_only` such a document gives no rows, so half a game can't skew averages.
+    `distinct` counts an entry that a document repeats once. The entries ahead of a fault are
+    kept although their document counts as failed. With `whole_documents_only` such a document
+    gives no rows, so half a game can't skew averages.
     """
     if whole_documents_only:
         games = games.where("boxscore_failure IS NULL")
-    entries = games.selectExpr(
-        "game_id", "matchup AS game", "round", "phase", "season_code", "explode(entries) AS entry"
-    )
-    rows = _read_fields(entries, "entry", schemas.BOX_SCORE_FIELDS)
-    tidied = rows.withColumns(
-        {
-            "player_id": F.regexp_replace("player_id", _SURROUNDING_SPACE, ""),
-            "minutes": F.nullif("minutes", F.lit(DID_NOT_PLAY)),
-        }
+    # Given a bare column, Spark would convert the entries twice: once to see if there are any.
+    entries = "array_distinct(entries)" if distinct else "coalesce(entries, array())"
+    return (
+        games.selectExpr(*_FROM_HEADER, "matchup AS game", f"inline({entries})")
+        .withColumn("game_player_id", F.expr("concat(game_id, '_', player_id)"))
+        .to(schemas.BOX_SCORES)
     )
-    return tidied.withColumn("game_player_id", F.expr("concat(game_id, '_', player_id)"))
 
 
 def bronze_rows(games: DataFrame, api: str) -> DataFrame:
@@ -87,7 +69,7 @@ def failure_rows(games: DataFrame) -> DataFrame:
 
 def box_score_verdicts(games: DataFrame) -> DataFrame:
     """For each Boxscore of a game with a sound Header: is it whole, and if not, where not."""
-    return games.where("header IS NOT NULL AND boxscore_status IS NOT NULL").selectExpr(
+    return games.where("has_header AND boxscore_status IS NOT NULL").selectExpr(
         "game_id",
         "boxscore_failure IS NULL AS accepted",
         "CAST(zeroifnull(array_size(entries)) AS BIGINT) AS readable_rows",

@@ -1,4 +1,4 @@
-"""Parse and validate each game's three documents, once.
+"""Parse, validate and type each game's three documents, once.
 
 The outcome is one row per game, from which bronze, silver, the failure records and the stop
 rule are all derived without another shuffle or parse. No document can make a job fail.
@@ -9,29 +9,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake import schemas
 from courtlake.feed.documents import documents_by_game
 from courtlake.functions import json_values as J
+from courtlake.functions.dates import year_first
 from courtlake.functions.ids import game_id
 from courtlake.functions.phases import phase_code
-from courtlake.schemas import APIS, GAME_KEY
+from courtlake.schemas import (
+    APIS,
+    BOX_SCORE_FIELDS,
+    COMPARISON_FIELDS,
+    GAME_KEY,
+    HEADER_FIELDS,
+    Field,
+)
 
 NOT_JSON = "not_json"
 NO_HEADER = "no_header"
 BAD_SHAPE = "bad_shape"
 
+BODY_COLUMNS = tuple(f"{api.lower()}_body" for api in APIS)
+
+# What the feed writes for the minutes of a player who did not play.
+DID_NOT_PLAY = "DNP"
+
+_SURROUNDING_SPACE = r"^\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
-def _keys(fields: Sequence[schemas.Field]) -> list[str]:
+
+def _keys(fields: Sequence[Field]) -> list[str]:
     return [field.key for field in fields if field.key]
 
 
-_ENTRY_KEYS = _keys(schemas.BOX_SCORE_FIELDS)
+_ENTRY_KEYS = _keys(BOX_SCORE_FIELDS)
 _SHAPES = {
-    "header": J.object_type(["Round", "Date", "Phase", *_keys(schemas.HEADER_FIELDS)]),
+    "header": J.object_type(["Round", "Date", "Phase", *_keys(HEADER_FIELDS)]),
     "boxscore": f"""struct<
         ByQuarter: array<struct<Team: variant>>,
         Stats: array<struct<Team: variant, PlayersStats: array<{J.object_type(_ENTRY_KEYS)}>>>>""",
-    "comparison": J.object_type(_keys(schemas.COMPARISON_FIELDS)),
+    "comparison": J.object_type(_keys(COMPARISON_FIELDS)),
 }
 
 _ENTRY_IS_SOUND = " AND ".join(
@@ -61,9 +75,8 @@ _ENTRIES_BEFORE_FAULT = """
     END"""
 
 _FINDINGS = (
-    "game_id",
+    "has_header",
     "round",
-    "phase",
     "raw_phase",
     "header",
     "comparison",
@@ -78,9 +91,10 @@ _FINDINGS = (
 def parse_games(responses: DataFrame, apis: Sequence[str] = APIS) -> DataFrame:
     """One row per game that has a document: the columns of `documents_by_game`, and
 
-    - `game_id`, with the Header's `round`, `phase` and `raw_phase`;
-    - `header` and `comparison`: the document's values, or null if it gives no silver row;
-    - `entries`: the Boxscore's player entries ahead of its first fault, which is at
+    - `game_id`, and `has_header`: whether its Header is sound;
+    - that Header's `round`, `date`, `phase` and `raw_phase`;
+    - `header` and `comparison`: the documents' values, with silver's names and types;
+    - `entries`: likewise the Boxscore's player entries ahead of its first fault, which is at
       `fault_block` and `fault_entry`, and `matchup`, its two team names;
     - `<api>_failure`: why that document failed, or null.
 
@@ -92,7 +106,7 @@ def parse_games(responses: DataFrame, apis: Sequence[str] = APIS) -> DataFrame:
     # Spark pushes a filter through projections by copying their expressions into it, which
     # would parse every body again. It can't push one through a generator.
     findings = f"inline(array(struct({', '.join(_FINDINGS)})))"
-    return games.selectExpr(*documents.columns, findings)
+    return _read_values(games.selectExpr(*documents.columns, findings))
 
 
 def _define(rows: DataFrame, **expressions: str) -> DataFrame:
@@ -112,20 +126,12 @@ def _parse_bodies(documents: DataFrame) -> DataFrame:
 def _check_header(games: DataFrame) -> DataFrame:
     """A Header needs a whole-number Round, a Date of three pieces and a Phase in text."""
     games = _define(games, round=J.padded_int("header.Round"), raw_phase=J.text("header.Phase"))
-    games = _define(
+    return _define(
         games,
         has_header=f"""
             round IS NOT NULL AND {J.is_text("header.Phase")}
             AND {J.is_text("header.Date")} AND {J.text("header.Date")} RLIKE '/[^/]*/'""",
     )
-    return games.withColumns(
-        {
-            "game_id": game_id(*GAME_KEY),
-            "phase": phase_code("raw_phase"),
-            "header": F.expr("if(has_header, header, NULL)"),
-            "comparison": F.expr("if(has_header, comparison, NULL)"),
-        }
-    )
 
 
 def _check_boxscore(games: DataFrame) -> DataFrame:
@@ -161,3 +167,28 @@ def _explain_failures(games: DataFrame) -> DataFrame:
         boxscore_failure=reason("boxscore", "NOT has_header", "blocks IS NULL OR fault_block > 0"),
         comparison_failure=reason("comparison", "NOT has_header", "comparison IS NULL"),
     )
+
+
+def _read_values(games: DataFrame) -> DataFrame:
+    """Convert the values. This comes last, so a job that only validates doesn't pay for it."""
+    entry = _values("entry", BOX_SCORE_FIELDS)
+    entry["player_id"] = f"regexp_replace({entry['player_id']}, r'{_SURROUNDING_SPACE}', '')"
+    entry["minutes"] = f"nullif({entry['minutes']}, '{DID_NOT_PLAY}')"
+    return games.withColumns(
+        {
+            "game_id": game_id(*GAME_KEY),
+            "date": year_first(F.expr(J.text("header.Date"))),
+            "phase": phase_code("raw_phase"),
+            "header": F.expr(_struct(_values("header", HEADER_FIELDS))),
+            "comparison": F.expr(_struct(_values("comparison", COMPARISON_FIELDS))),
+            "entries": F.expr(f"transform(entries, entry -> {_struct(entry)})"),
+        }
+    )
+
+
+def _values(source: str, fields: Sequence[Field]) -> dict[str, str]:
+    return {f.name: J.read_as(f"{source}.{f.key}", f.type) for f in fields if f.key}
+
+
+def _struct(values: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())})"

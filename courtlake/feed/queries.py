@@ -42,7 +42,8 @@ def marked_from_first_game(responses: DataFrame) -> DataFrame:
             "failure_limit": F.lit(seasons.DEFAULT_FAILURE_LIMIT),
         }
     )
-    return seasons.mark_loaded(checkpoint(outcomes.where("game_code >= start_code")))
+    outcomes = checkpoint(outcomes.where("game_code >= start_code"))
+    return seasons.mark_loaded(outcomes, seasons.stop_points(outcomes))
 
 
 def season_stop_point(spark: SparkSession, folder: str) -> DataFrame:

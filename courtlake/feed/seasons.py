@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtlake.functions import phases
 from courtlake.functions.dates import competition
+from courtlake.operators.lookup import Lookup
 from courtlake.operators.windows import running_before, total
 from courtlake.schemas import APIS, GAME_KEY
 
@@ -30,30 +31,44 @@ def game_outcomes(games: DataFrame) -> DataFrame:
     return games.select(
         *GAME_KEY,
         F.expr(f"{failures} AS failures"),
-        F.when(F.expr("header IS NOT NULL"), phases.phase_label("raw_phase")).alias("label"),
+        F.when(F.col("has_header"), phases.phase_label("raw_phase")).alias("label"),
     ).withColumn("bucket", F.when(label.isNotNull(), phases.phase_bucket(label)))
 
 
-def mark_loaded(outcomes: DataFrame) -> DataFrame:
-    """Add `loaded` to outcomes that carry their season's `failure_limit`.
+def stop_points(outcomes: DataFrame) -> Lookup:
+    """The `stop_code` of each season that a rule ends, from outcomes with a `failure_limit`.
 
-    A game is loaded unless the season had ended before it. `outcomes` are read twice.
+    Only games that move a total take part, and they are tallied block by block, so no task sees
+    a whole season. `outcomes` are read twice.
     """
+    counting = outcomes.withColumn(
+        "final_fours", F.expr(f"int(bucket <=> '{phases.FINAL_FOUR}')")
+    ).where("final_fours > 0 OR failures > 0 OR failure_limit < 0")
     tallied = running_before(
-        outcomes,
+        counting,
         ["season_code"],
         code_block(),
         "game_code",
-        _games=total(F.lit(1)),
-        _final_fours=total(F.expr(f"int(bucket <=> '{phases.FINAL_FOUR}')")),
-        _failures=total("failures"),
+        earlier_final_fours=total("final_fours"),
+        earlier_failures=total("failures"),
+    )
+    ended = tallied.where(f"""
+        earlier_final_fours + final_fours >= {FINAL_FOUR_GAMES}
+        OR earlier_failures + failures > failure_limit""")
+    return Lookup(ended.groupBy("season_code").agg(F.expr("min(game_code) AS stop_code")))
+
+
+def mark_loaded(games: DataFrame, stops: Lookup) -> DataFrame:
+    """Add `loaded` to rows of games: true unless the season had ended before the game."""
+    return (
+        stops.join(games, ["season_code"], "left")
+        .withColumn("loaded", F.expr("stop_code IS NULL OR game_code <= stop_code"))
+        .drop("stop_code")
     )
-    goes_on = f"_games = 0 OR _final_fours < {FINAL_FOUR_GAMES} AND _failures <= failure_limit"
-    return tallied.withColumn("loaded", F.expr(goes_on)).drop("_games", "_final_fours", "_failures")
 
 
 def season_summaries(marked: DataFrame) -> DataFrame:
-    """Per season of `mark_loaded` rows: where and why it stopped, and its games by stage."""
+    """Per season of marked outcomes: where and why it stopped, and its games by stage."""
     by_stage = [
         F.expr(f"count_if(loaded AND bucket = '{bucket}') AS {bucket}_games")
         for bucket in phases.BUCKETS
@@ -135,7 +150,7 @@ def run_records(marked: DataFrame, run_stamp: str) -> DataFrame:
 def phase_spellings(games: DataFrame) -> DataFrame:
     """Each phase text of a sound Header, with its normal forms, its stage and its games."""
     return (
-        games.where("header IS NOT NULL")
+        games.where("has_header")
         .groupBy("raw_phase")
         .agg(F.expr("count(*) AS games"))
         .withColumn("label", phases.phase_label("raw_phase"))

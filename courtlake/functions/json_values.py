@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 from courtlake.schemas import BIGINT, DOUBLE, STRING
 
 _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_WHOLE_JSON = r'^("-?[0-9]+"|-?[0-9]+(\.0|\.[0-9]+E[0-9]+)?)$'
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -76,12 +77,12 @@ def text(value: str) -> str:
 
 def whole_number(value: str) -> str:
     """`12`, `12.0`, `1.2e1` and `"12"` as a BIGINT; anything else as null."""
-    written = f"to_json({value})"
-    return rf"""
+    # Nearly all values take the first branch, which is quicker than casting the VARIANT.
+    return f"""
         CASE
-            WHEN {written} RLIKE '^"?-?[0-9]+"?$' THEN try_cast(btrim({written}, '"') AS BIGINT)
-            WHEN {written} RLIKE r'^-?[0-9]+\.(0|[0-9]+E[0-9]+)$'
-                AND try_cast({written} AS DOUBLE) % 1 = 0 THEN try_cast({value} AS BIGINT)
+            WHEN schema_of_variant({value}) = 'BIGINT' THEN CAST(to_json({value}) AS BIGINT)
+            WHEN to_json({value}) RLIKE r'{_WHOLE_JSON}' AND try_cast({value} AS DOUBLE) % 1 = 0
+                THEN try_cast({value} AS BIGINT)
         END"""
 
 

@@ -2,29 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtlake.runtime import checkpoint_and_measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 64
+# A key with more rows than this is hot, and is spread over several tasks.
+MAX_ROWS_PER_KEY = 1_000_000
+
+_BYTES_PER_FIELD = 8
 
 
 class Lookup:
     """A table with one row per key, checkpointed and measured once for any number of joins.
 
-    Up to `max_broadcast_bytes` it is broadcast, so the large side isn't shuffled. Beyond that,
-    each key of the large side is spread over `SALTS` tasks. Being a checkpoint, it also keeps
-    its contents when the tables that it was computed from are rewritten.
+    Up to `MAX_BROADCAST_BYTES` it is broadcast, so the large side isn't shuffled. Beyond that
+    both sides are shuffled, and the hot keys of the large side are salted. Being a checkpoint,
+    it also keeps its contents when the tables that it was computed from are rewritten.
+
+    Further `aggregates` are evaluated in the same pass and kept in `measured`.
     """
 
-    def __init__(self, rows: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self.rows, measured = checkpoint_and_measure(
-            rows, size=F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        self.rows, self.measured = checkpoint_and_measure(
+            rows, rows=F.expr("count(*)"), bytes=_total_bytes(rows.schema), **aggregates
         )
-        self.is_empty = measured["size"] == 0
-        self._fits_broadcast = measured["size"] <= max_broadcast_bytes
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no row."""
+        return self.measured["rows"] == 0
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table's measured size allows sending it to every executor."""
+        return self.measured["bytes"] <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """`rows` joined to this table; `how` is inner, left, left_semi or left_anti."""
@@ -36,9 +50,41 @@ class Lookup:
         return self._join(rows, present, keys, "left").fillna({name: False})
 
     def _join(self, rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        if self._fits_broadcast:
+        if self.fits_broadcast:
             return rows.join(F.broadcast(side), list(keys), how)
-        # The salt is a hash of the row, so a task that is run again sends it to the same place.
-        salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
-        copies = side.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        hot = hot_keys(rows, keys)
+        if hot.is_empty:
+            return rows.join(side.hint("merge"), list(keys), how)
+        return _salted_join(rows, side, list(keys), how, hot)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The keys with too many rows for one task, and how many `_slices` each needs."""
+    slices = F.expr(f"(count(*) - 1) DIV {MAX_ROWS_PER_KEY} + 1 AS _slices")
+    return Lookup(rows.groupBy(*keys).agg(slices).where("_slices > 1"))
+
+
+def _salted_join(
+    rows: DataFrame, side: DataFrame, keys: list[str], how: str, hot: Lookup
+) -> DataFrame:
+    """Deal the rows of each hot key into slices, and give every slice a copy of its match."""
+    slices = F.broadcast(hot.rows) if hot.fits_broadcast else hot.rows
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        sliced = frame.join(slices, keys, "left").fillna({"_slices": 1})
+        return sliced.withColumn("_salt", F.expr(salt)).drop("_slices")
+
+    # The salt is a hash of the row, so a task that is run again sends it to the same place.
+    dealt = salted(rows, "pmod(xxhash64(*), _slices)")
+    copies = salted(side, "explode(sequence(0L, _slices - 1))")
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _total_bytes(schema: T.StructType) -> Column:
+    sizes = [f"{_BYTES_PER_FIELD * (len(schema) + 1)}L"]
+    for field in schema:
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
+        elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+            sizes.append(f"zeroifnull(octet_length(to_json(`{field.name}`)))")
+    return F.expr(f"zeroifnull(sum({' + '.join(sizes)}))")

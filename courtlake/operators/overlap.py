@@ -1,7 +1,13 @@
 """Find the members of a scope that share at least a given number of events.
 
-This is an exact overlap join with prefix filtering (Chaudhuri, Ganti and Kaushik, "A Primitive
-Operator for Similarity Joins in Data Cleaning", 2006).
+A scope's events are numbered and cut into blocks of 64, so a member's attendance in a block is
+one integer and two members' common events are its bitwise AND. Pairs are never formed event by
+event, and a long scope is spread over as many tasks as it has blocks.
+
+Two exact filters (Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in
+Data Cleaning", 2006) keep crowded events from producing pairs. A member with too few events has
+no partner. And of any `min_shared` common events, one lies outside the scope's `min_shared - 1`
+most crowded, so those are only counted for pairs that meet elsewhere.
 """
 
 from collections.abc import Sequence
@@ -11,36 +17,76 @@ from pyspark.sql import functions as F
 
 from courtlake.runtime import checkpoint
 
+EVENTS_PER_BLOCK = 64
+
+_CROWDED_BLOCK = 0
 
-def frequent_pairs(
-    attendance: DataFrame, scope: Sequence[str], member: str, event: str, min_shared: int
-) -> DataFrame:
-    """`scope`, `member_a` before `member_b`, and the array of their `shared` events.
 
-    `attendance` has one row per member and event. Events should sort by how many attend them,
-    for instance as a struct that starts with that number.
+def shared_events(
+    events: DataFrame, attendance: DataFrame, scope: Sequence[str], min_shared: int
+) -> DataFrame:
+    """`scope`, `member_a` before `member_b`, and the `values` of up to 64 events that they share.
 
-    The first of two members' `min_shared` common events can't be among either's last
-    `min_shared - 1`. So occasional members are never paired, nobody is paired through their
-    most crowded events, and no qualifying pair is lost.
+    `events` have a `value` and a `number`, which counts from 1 within the scope, best with the
+    most crowded first. `attendance` says which `member` attended which `number`; its rows may
+    repeat. Together, a pair's rows cover each of its events once. Every pair with `min_shared`
+    events is returned, and some with fewer may be.
     """
-    members = checkpoint(
-        attendance.groupBy(*scope, member)
-        .agg(F.sort_array(F.collect_list(event)).alias("events"))
-        .where(F.size("events") >= min_shared)
+    if not 1 <= min_shared <= EVENTS_PER_BLOCK:
+        raise ValueError(f"min_shared must lie between 1 and {EVENTS_PER_BLOCK}")
+    # The crowded events end block 0, and the others start with block 1.
+    slot = f"(number + {EVENTS_PER_BLOCK - min_shared})"
+    place = {
+        "block": F.expr(f"{slot} DIV {EVENTS_PER_BLOCK}"),
+        "bit": F.expr(f"int({slot} % {EVENTS_PER_BLOCK})"),
+    }
+    blocks = (
+        events.withColumns(place)
+        .groupBy(*scope, "block")
+        .agg(F.expr("collect_list((bit, value)) AS events"))
+    )
+    masks = _masks_of_regulars(attendance.withColumns(place), scope, min_shared)
+    return (
+        _overlaps(masks, scope)
+        .join(blocks, [*scope, "block"])
+        .selectExpr(
+            *scope,
+            "member_a",
+            "member_b",
+            "filter(events, event -> getbit(shared, event.bit) = 1).value AS values",
+        )
+    )
+
+
+def _masks_of_regulars(attendance: DataFrame, scope: Sequence[str], min_shared: int) -> DataFrame:
+    """Per member with enough events and ordinary block: its `mask` there, and its `crowded` one."""
+    member = [*scope, "member"]
+    masks = checkpoint(
+        attendance.groupBy(*member, "block").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
+    )
+    regulars = (
+        masks.groupBy(*member)
+        .agg(
+            F.expr("sum(bit_count(mask)) AS attended"),
+            F.expr(f"bit_or(if(block = {_CROWDED_BLOCK}, mask, 0)) AS crowded"),
+        )
+        .where(F.col("attended") >= min_shared)
+        .drop("attended")
+    )
+    return masks.where(F.col("block") != _CROWDED_BLOCK).join(regulars, member)
+
+
+def _overlaps(masks: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Per pair that meets in an ordinary block, and per block: the mask of its `shared` events."""
+    first, second = (
+        masks.withColumnsRenamed({name: f"{name}_{side}" for name in ("member", "mask", "crowded")})
+        for side in "ab"
     )
-    prefix = f"explode(slice(events, 1, size(events) - {min_shared - 1})) AS event"
-    # Hashing can only add a candidate, and every candidate is verified below.
-    probes = members.selectExpr(*scope, member, prefix).withColumn("event", F.xxhash64("event"))
-    first, second = (probes.withColumnRenamed(member, f"member_{side}") for side in "ab")
-    pairs = (
-        first.join(second, [*scope, "event"])
-        .where("member_a < member_b")
-        .select(*scope, "member_a", "member_b")
+    both_blocks = f"stack(2, block, mask_a & mask_b, {_CROWDED_BLOCK}L, crowded_a & crowded_b)"
+    return (
+        first.join(second, [*scope, "block"])
+        .where("member_a < member_b AND mask_a & mask_b != 0")
+        .selectExpr(*scope, "member_a", "member_b", f"{both_blocks} AS (block, shared)")
+        .where("shared != 0")
         .distinct()
     )
-    for side in "ab":
-        named = members.withColumnsRenamed({member: f"member_{side}", "events": f"events_{side}"})
-        pairs = pairs.join(named, [*scope, f"member_{side}"])
-    shared = f"filter(array(array_intersect(events_a, events_b)), it -> size(it) >= {min_shared})"
-    return pairs.selectExpr(*scope, "member_a", "member_b", f"explode({shared}) AS shared")

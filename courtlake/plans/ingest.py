@@ -1,5 +1,7 @@
 """The ingest job: from landed responses to bronze, silver, failure records and run metadata."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -13,8 +15,9 @@ from courtlake.functions.dates import run_stamp_now
 from courtlake.operators.lookup import Lookup
 from courtlake.plans import bronze, seasons_to_load
 from courtlake.plans.bronze import BronzeScope
-from courtlake.runtime import checkpoint, concurrently
+from courtlake.runtime import checkpoint, concurrently, staged
 from courtlake.schemas import GAME_KEY
+from courtlake.sources.buckets import Scope
 from courtlake.sources.table import Table
 from courtlake.sources.warehouse import Warehouse
 
@@ -32,70 +35,87 @@ class IngestOptions:
     whole_box_scores_only: bool = False
 
 
+@dataclass(frozen=True)
 class IngestRun:
-    """One load of the seasons in a plan. Entering it parses their documents, once.
+    """The writes of one load: `games` are those to store, and `outcomes` cover all it read.
 
     A resumed run starts after each season's last stored header. So the header table is written
     last, as the run's commit: after a stop at any earlier point the next run picks the same
     games, and the writes that had already happened add nothing the second time.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        responses: DataFrame,
-        plan: DataFrame,
-        options: IngestOptions | None = None,
-    ):
-        self._warehouse = warehouse
-        self._options = options or IngestOptions()
-        self._plan = Lookup(plan.select(*seasons_to_load.PLAN_COLUMNS))
-        planned = self._plan.join(responses, ["season_code"]).where("game_code >= start_code")
-        self._parsed = parse_games(planned)
-
-    def __enter__(self) -> "IngestRun":
-        self._parsed.persist()
-        outcomes = self._plan.join(seasons.game_outcomes(self._parsed), ["season_code"])
-        marked = seasons.mark_loaded(checkpoint(outcomes))
-        self.records = checkpoint(seasons.run_records(marked, self._options.run_stamp))
-        stops = Lookup(self.records.select("season_code", "game_code_counter"))
-        with_stop = stops.join(self._parsed, ["season_code"])
-        self._games = with_stop.where("game_code <= game_code_counter")
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._parsed.unpersist()
+    warehouse: Warehouse
+    games: DataFrame
+    outcomes: DataFrame
+    options: IngestOptions
+
+    def write_all(self) -> DataFrame:
+        """Write every table, the headers once all others are complete; return the run records."""
+        *_, records = concurrently(
+            self.warehouse.spark,
+            self.write_box_scores,
+            self.write_comparisons,
+            self.write_bronze,
+            self.write_failures,
+            self.write_records,
+        )
+        self.write_headers()
+        return records
 
     def write_bronze(self) -> None:
         """Keep each JSON document in its api's table."""
-        rows_of = partial(flatten.bronze_rows, self._games)
-        bronze.write_bronze(self._warehouse, rows_of, self._options.bronze_scope)
+        rows_of = partial(flatten.bronze_rows, self.games)
+        bronze.write_bronze(self.warehouse, rows_of, self.options.bronze_scope)
 
     def write_failures(self) -> None:
         """Record the failed documents, and withdraw the records of those that now load."""
-        scope = Lookup(self._games.select(*GAME_KEY))
-        self._warehouse.failures.replace(flatten.failure_rows(self._games), GAME_KEY, scope)
+        table = self.warehouse.failures
+        scope = Scope(self.games.select(*GAME_KEY)) if table.exists() else None
+        table.replace(flatten.failure_rows(self.games), GAME_KEY, scope)
+
+    def write_records(self) -> DataFrame:
+        """Store and return each season's record of this run."""
+        records = checkpoint(seasons.run_records(self.outcomes, self.options.run_stamp))
+        write_run_records(self.warehouse, records)
+        return records
 
     def write_box_scores(self) -> None:
         """Add the player rows that silver lacks."""
-        rows = flatten.box_score_rows(self._games, self._options.whole_box_scores_only)
-        self._warehouse.box_scores.append_distinct(rows)
+        rows = flatten.box_score_rows(
+            self.games, distinct=True, whole_documents_only=self.options.whole_box_scores_only
+        )
+        self.warehouse.box_scores.append_distinct(rows, free_of_repeats=True)
 
     def write_comparisons(self) -> None:
         """Add the team totals that silver lacks."""
-        self._warehouse.comparisons.append_distinct(flatten.comparison_rows(self._games))
+        rows = flatten.comparison_rows(self.games)
+        self.warehouse.comparisons.append_distinct(rows, free_of_repeats=True)
 
-    def write_all(self) -> None:
-        """Write every table, and the headers once all the others are complete."""
-        concurrently(
-            self._warehouse.spark,
-            self.write_box_scores,
-            self.write_comparisons,
-            self.write_bronze,
-            self.write_failures,
-            partial(write_run_records, self._warehouse, self.records),
+    def write_headers(self) -> None:
+        """Add the game rows that silver lacks, which moves each season's watermark."""
+        rows = flatten.header_rows(self.games)
+        self.warehouse.headers.append_distinct(rows, free_of_repeats=True)
+
+
+@contextmanager
+def prepare(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    plan: DataFrame,
+    options: IngestOptions | None = None,
+) -> Iterator[IngestRun]:
+    """Parse the documents of a plan's seasons, once, and find where each season's load ends."""
+    planned = Lookup(plan.select(*seasons_to_load.PLAN_COLUMNS))
+    in_range = planned.join(responses, ["season_code"]).where("game_code >= start_code")
+    with staged(parse_games(in_range)) as games:
+        outcomes = planned.join(seasons.game_outcomes(games), ["season_code"])
+        stops = seasons.stop_points(outcomes)
+        yield IngestRun(
+            warehouse,
+            seasons.mark_loaded(games, stops).where("loaded"),
+            seasons.mark_loaded(outcomes, stops),
+            options or IngestOptions(),
         )
-        self._warehouse.headers.append_distinct(flatten.header_rows(self._games))
 
 
 def write_run_records(warehouse: Warehouse, records: DataFrame) -> Table:
@@ -112,9 +132,8 @@ def load(
     options: IngestOptions | None = None,
 ) -> DataFrame:
     """Load the seasons of a plan and return their run records."""
-    with IngestRun(warehouse, responses, plan, options) as run:
-        run.write_all()
-        return run.records
+    with prepare(warehouse, responses, plan, options) as run:
+        return run.write_all()
 
 
 def load_all_seasons(

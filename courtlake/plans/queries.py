@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from courtlake.analytics.averages import player_averages
 from courtlake.feed import flatten, seasons
-from courtlake.feed.games import parse_games
+from courtlake.feed.games import BODY_COLUMNS, parse_games
 from courtlake.feed.queries import marked_from_first_game
 from courtlake.feed.watermarks import NEXT_GAME_CODE, last_stored_games
 from courtlake.functions.dates import run_stamp_now
 from courtlake.functions.ids import game_id
 from courtlake.operators.frames import union_all
 from courtlake.plans import bronze, gold, ingest, seasons_to_load, silver
-from courtlake.runtime import cached, checkpoint, concurrently
+from courtlake.runtime import checkpoint, concurrently, staged
 from courtlake.schemas import BOXSCORE, GAME_KEY, HEADER, PLAYER_SEASON_KEY, PLAYER_STATS
 from courtlake.sources.snapshot import Snapshot
 from courtlake.sources.warehouse import Warehouse
@@ -107,7 +107,7 @@ def ingest_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     snapshot, stopped = Snapshot(spark, folder), Warehouse.scratch(spark)
     stopped.import_silver(snapshot.silver)
     plan = seasons_to_load.landed_seasons(snapshot.responses, stopped.headers.read())
-    with ingest.IngestRun(stopped, snapshot.responses, plan) as interrupted:
+    with ingest.prepare(stopped, snapshot.responses, plan) as interrupted:
         interrupted.write_box_scores()
 
     restarted = Warehouse(spark, stopped.database)
@@ -167,7 +167,7 @@ def load_whole_box_scores_only(spark: SparkSession, folder: str) -> DataFrame:
     """Load Boxscores all or nothing; per document, what was loaded or where it broke."""
     warehouse = Warehouse.scratch(spark)
     parsed = parse_games(Snapshot(spark, folder).responses, [HEADER, BOXSCORE])
-    with cached(parsed.drop("header_body", "boxscore_body")) as games:
+    with staged(parsed.drop(*BODY_COLUMNS, "header", "comparison")) as games:
         rows = flatten.box_score_rows(games, whole_documents_only=True)
         refused = flatten.failure_rows(games).where(F.col("api") == BOXSCORE)
         verdicts, *_ = concurrently(
@@ -190,11 +190,8 @@ def load_whole_box_scores_only(spark: SparkSession, folder: str) -> DataFrame:
 def append_box_scores_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """The box-score table after appending the batch: every distinct row of either, once."""
     snapshot, table = Snapshot(spark, folder), Warehouse.scratch(spark).box_scores
-    table.write(snapshot.box_scores, mode="overwrite")
+    table.write(snapshot.box_scores)
     table.write(snapshot.box_score_batch)
-    if not table.is_known_distinct():
-        # An empty batch writes nothing, which leaves the copied repeats in place.
-        table.remove_repeats()
     return table.read()
 
 

@@ -52,6 +52,22 @@ def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[Da
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in a new shared folder, which is removed when the block ends.
+
+    Unlike a checkpoint, this lets each reader of wide rows scan only the columns that it needs.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "staged")
+    rows.write.mode("errorifexists").parquet(folder)
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while a block uses them several times. Lost blocks are recomputed."""

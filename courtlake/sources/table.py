@@ -8,16 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtlake.functions.dates import season_year
-from courtlake.operators.lookup import Lookup
 from courtlake.operators.versions import rows_not_in
-from courtlake.runtime import checkpoint, checkpoint_and_measure
+from courtlake.runtime import checkpoint_and_measure
+from courtlake.sources.buckets import BUCKET, MAX_SHARDS, Scope, season_bucket
 from courtlake.sources.files import read_if_present
 
 log = logging.getLogger(__name__)
 
-BUCKET = "season_bucket"
-MAX_SHARDS = 1000
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
 
 _SHARDS_PROPERTY = "courtlake.shards"
@@ -25,14 +22,11 @@ _DISTINCT_PROPERTY = "courtlake.distinct"
 
 
 class Table:
-    """A table that is partitioned by season, if its rows have a `season_code`.
+    """A table that is partitioned by season bucket, if its rows have a `season_code`.
 
-    Seasons multiply with the data, so they aren't partitions themselves. The partition column
-    is `season_bucket`: the season's year times 1000, plus one of `shards` hash shards. Their
-    number is bounded, and a write reads and rewrites only the buckets that it affects.
-
-    Except for `append`, every write can be repeated without changing the outcome, which is how
-    jobs recover. A table takes one writer at a time.
+    A write reads and rewrites only the buckets that it affects. Except for `append`, every
+    write can be repeated without changing the outcome, which is how jobs recover. A table takes
+    one writer at a time.
     """
 
     def __init__(
@@ -79,12 +73,11 @@ class Table:
         """All rows. A missing table reads as an empty one."""
         return self.spark.table(self.name).drop(BUCKET) if self.exists() else self._no_rows()
 
-    def read_matching(self, scope: Lookup, keys: Sequence[str]) -> DataFrame:
+    def read_matching(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
         """The rows whose `keys` occur in `scope`, scanning only buckets that can hold them."""
         if not self.exists():
             return self._no_rows()
-        buckets = self._buckets_of(scope.rows) if "season_code" in keys else None
-        return scope.join(self._scan(buckets), keys, "left_semi").selectExpr(*self.schema.names)
+        return self._own_columns(scope.join(self._candidates(scope, keys), keys, "left_semi"))
 
     def write(self, rows: DataFrame | None, mode: str | None = None) -> None:
         """Write a batch in one of Spark's modes; an absent or empty batch writes nothing.
@@ -107,8 +100,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are, repeats included."""
         if not rows.isEmpty():
-            self.create()
-            self._set_distinct(False)
+            self._admit_repeats()
             self._insert(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -118,46 +110,40 @@ class Table:
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, even if there are none. They are computed only once."""
-        self.create()
-        self._set_distinct(False)
         outdated = self._stored_buckets()
         if outdated:
             rows, measured = checkpoint_and_measure(rows, buckets=F.collect_set(self._bucket))
             outdated -= set(measured["buckets"])
+        self._admit_repeats()
         self._insert(rows, overwrite=True)
         self._clear(outdated)
 
-    def append_distinct(self, rows: DataFrame) -> None:
+    def append_distinct(self, rows: DataFrame, *, free_of_repeats: bool = False) -> None:
         """Add `rows`, leaving every distinct row in the table exactly once.
 
         Once a table is known to be free of repeats, the batch is only compared with the stored
         rows of its own games, and nothing is rewritten. A table that may hold repeats is
-        rewritten once, together with the batch.
+        rewritten once, together with the batch. A first batch that the caller knows to be
+        `free_of_repeats` needs no comparison at all.
         """
-        rows = rows.selectExpr(*self.schema.names)
+        rows = self._own_columns(rows)
         if rows.isEmpty():
             log.info("%s: nothing to write", self.name)
         elif not self.exists():
-            self._insert(rows.distinct())
-        elif not self.is_known_distinct():
-            self._rewrite_distinct(self.read().unionByName(rows))
+            self._insert(rows if free_of_repeats else rows.distinct())
+        elif self._property(_DISTINCT_PROPERTY) == "true":
+            self._insert(rows_not_in(rows, self._stored_games_of(rows)))
         else:
-            keys = [name for name in ("season_code", "game_id") if name in self.schema.names]
-            stored = self.read_matching(Lookup(rows.select(*keys).distinct()), keys)
-            self._insert(rows_not_in(rows, stored))
+            self._rewrite_distinct(self.read().unionByName(rows))
 
     def append_new_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those `rows` whose `keys` aren't stored yet. `rows` must hold no key twice."""
-        if buckets := self._buckets_of(rows):
+        if buckets := set(rows.select(F.collect_set(self._bucket)).first()[0]):
             if self.exists():
                 stored = self._scan(buckets if "season_code" in keys else None)
                 rows = rows.join(stored.select(*keys), list(keys), "left_anti")
             self._insert(rows)
 
-    def is_known_distinct(self) -> bool:
-        """Whether all writes since the last full check kept the table free of repeats."""
-        return not self.exists() or self._property(_DISTINCT_PROPERTY) == "true"
-
     def remove_repeats(self) -> None:
         """Rewrite the table under its own name with every distinct row once."""
         if self.exists():
@@ -169,44 +155,48 @@ class Table:
         Null keys match nothing. A key that occurs twice in `rows` is an error, raised before
         anything is written.
         """
-        rows = checkpoint(rows)
-        scope = Lookup(rows.groupBy(*keys).agg(F.expr("count(*) AS _source_rows")))
-        ambiguous = scope.rows.where("_source_rows > 1").select(*keys).dropna().first()
+        keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+        source = Scope(self._own_columns(rows))
+        counted = source.rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+        ambiguous, has_null_keys = counted.selectExpr(
+            f"min(struct({', '.join(keys)})) FILTER (WHERE _rows > 1 AND NOT ({keyless}))",
+            f"any({keyless})",
+        ).first()
         if ambiguous:
             raise ValueError(f"merge into {self.name} has several rows for {ambiguous.asDict()}")
-        self.replace(rows, keys, scope)
+        if has_null_keys:
+            self._admit_repeats()
+        self.replace(source.rows, keys, source)
 
-    def replace(self, rows: DataFrame, keys: Sequence[str], scope: Lookup | None = None) -> None:
+    def replace(self, rows: DataFrame, keys: Sequence[str], scope: Scope | None = None) -> None:
         """Delete the stored rows whose `keys` occur in `scope`, and add `rows` in their place.
 
         `scope` defaults to the keys of `rows`; further keys in it withdraw rows. Only buckets
         that lose a row are rewritten, and the others are appended to. `rows` are read more than
-        once, so they should be cached. They must be distinct and not depend on this table.
+        once, so they should be stored. They must be distinct and not depend on this table.
         """
-        if not self.exists():
+        if not self._stored_buckets():
             if not rows.isEmpty():
                 self._insert(rows)
             return
-        scope = scope or Lookup(rows.select(*keys).distinct())
+        scope = scope or Scope(rows.select(*keys).distinct())
         if scope.is_empty:
             return
         losing, keeping, gaining = self._effect_on_buckets(rows, keys, scope)
         if rewritten := losing & (keeping | gaining):
-            kept = scope.join(self._scan(rewritten), keys, "left_anti").drop(BUCKET)
-            added = rows.where(self._bucket.isin(*rewritten)).selectExpr(*self.schema.names)
-            self._insert(kept.unionByName(added), overwrite=True)
+            kept = scope.join(self._scan(rewritten), keys, "left_anti")
+            added = rows.where(self._bucket.isin(*rewritten))
+            self._insert(self._own_columns(kept).union(self._own_columns(added)), overwrite=True)
         if extended := gaining - losing:
             self._insert(rows.where(self._bucket.isin(*extended)))
         self._clear(losing - rewritten)
 
     def _effect_on_buckets(
-        self, rows: DataFrame, keys: Sequence[str], scope: Lookup
-    ) -> tuple[set[int], set[int], set[int]]:
+        self, rows: DataFrame, keys: Sequence[str], scope: Scope
+    ) -> tuple[set[int], ...]:
         """The buckets that would lose, keep and gain rows, found from key columns alone."""
-        buckets = self._buckets_of(scope.rows) if "season_code" in keys else None
-        stored = self._scan(buckets).select(BUCKET, *keys)
         effects = (
-            scope.mark(stored, keys, "_replaced")
+            scope.mark(self._candidates(scope, keys).select(BUCKET, *keys), keys, "_replaced")
             .selectExpr(BUCKET, "if(_replaced, 'losing', 'keeping') AS effect")
             .union(rows.select(self._bucket, F.lit("gaining")))
             .distinct()
@@ -217,24 +207,37 @@ class Table:
             for wanted in ("losing", "keeping", "gaining")
         )
 
+    def _stored_games_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could equal one of `rows`."""
+        keys = [name for name in ("season_code", "game_id") if name in self.schema.names]
+        if not keys:
+            return self.read()
+        # As a struct, the key also matches where its parts are null.
+        game = F.struct(*keys).alias("_game")
+        scope = Scope(rows.select(*keys).distinct().select("*", game))
+        stored = self._candidates(scope, keys).select("*", game)
+        return self._own_columns(scope.join(stored, ["_game"], "left_semi"))
+
     @cached_property
     def _bucket(self) -> Column:
-        if "season_code" not in self.schema.names:
-            return F.lit(0)
-        shard = F.pmod(F.xxhash64("season_code"), F.lit(self.shards))
-        return (F.zeroifnull(season_year("season_code")) * MAX_SHARDS + shard).cast("int")
-
-    def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return set(rows.select(F.collect_set(self._bucket)).first()[0])
+        return season_bucket(self.shards) if "season_code" in self.schema.names else F.lit(0)
 
     def _stored_buckets(self) -> set[int]:
+        if not self.exists():
+            return set()
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {int(row.partition.removeprefix(f"{BUCKET}=")) for row in partitions}
 
+    def _candidates(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
+        return self._scan(scope.buckets(self.shards) if "season_code" in keys else None)
+
     def _scan(self, buckets: Collection[int] | None) -> DataFrame:
         stored = self.spark.table(self.name)
         return stored if buckets is None else stored.where(F.col(BUCKET).isin(list(buckets)))
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names)
+
     def _no_rows(self) -> DataFrame:
         return self.spark.sql(self._empty_select())
 
@@ -255,7 +258,7 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Append `rows`, or replace exactly the buckets in which they fall."""
         self.create()
-        placed = rows.selectExpr(*self.schema.names).withColumn(BUCKET, self._bucket)
+        placed = self._own_columns(rows).withColumn(BUCKET, self._bucket)
         if self.shards > 1:
             # Otherwise every task would leave a small file in every bucket. Rebalancing also
             # splits a large bucket over as many tasks as it needs.
@@ -274,8 +277,18 @@ class Table:
         self._insert(rows.distinct(), overwrite=True)
         self._set_distinct(True)
 
+    def _admit_repeats(self) -> None:
+        """Record, ahead of a write, that the table may hold a row twice from now on."""
+        if self.exists():
+            self._set_distinct(False)
+        else:
+            self._register(known_distinct=False)
+
     def _property(self, key: str) -> str:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())[key]
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if key not in properties:
+            raise ValueError(f"{self.name} wasn't created by this library; import its rows instead")
+        return properties[key]
 
     def _set_distinct(self, known: bool) -> None:
         self.spark.sql(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from courtlake.functions.ids import game_id
 from courtlake.operators.frames import union_all
-from courtlake.operators.lookup import Lookup
 from courtlake.plans.silver import inventory
 from courtlake.runtime import checkpoint
 from courtlake.schemas import APIS, GAME_KEY
+from courtlake.sources.buckets import Scope
 from courtlake.sources.snapshot import Snapshot
 from courtlake.sources.warehouse import Warehouse
 from courtlake.streaming import layers, monitors
@@ -45,7 +45,7 @@ def stream_append_distinct(spark: SparkSession, folder: str) -> DataFrame:
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
     table, game = warehouse.box_scores, ["season_code", "game_id"]
     table.append_distinct(snapshot.box_scores)
-    games = Lookup(snapshot.box_score_batch.select(*game).distinct())
+    games = Scope(snapshot.box_score_batch.select(*game).distinct())
     before = checkpoint(table.read_matching(games, game).groupBy(*game).count())
     replay(snapshot.box_score_batch, partial(layers.box_score_append, warehouse))
     return (
