@@ -12,6 +12,7 @@ from courtlake.analytics.trusted import (
     team_results,
 )
 from courtlake.functions.arithmetic import ratio
+from courtlake.operators.sequences import with_runs
 from courtlake.operators.versions import one_per_key, sole_versions
 from courtlake.operators.windows import with_rank
 from courtlake.runtime import checkpoint
