@@ -35,9 +35,9 @@ def documents_by_game(responses: DataFrame, apis: Sequence[str] = APIS) -> DataF
     """One row per game, with `<api>_body`, `<api>_status` and `<api>_time` for each api.
 
     The shuffle that picks the newest answers also brings a game's documents together, so they
-    never have to be joined to their Header. Documents of apis not in `apis` are left null.
+    never have to be joined to their Header.
     """
-    newest = [F.expr(f"{_NEWEST} FILTER (WHERE api = '{api}') AS {api}") for api in APIS]
+    newest = [F.expr(f"{_NEWEST} FILTER (WHERE api = '{api}') AS {api}") for api in apis]
     parts = {"body": "body", "status": "status_code", "time": "ingestion_time"}
     return (
         answered(responses, apis)
@@ -47,7 +47,7 @@ def documents_by_game(responses: DataFrame, apis: Sequence[str] = APIS) -> DataF
             *GAME_KEY,
             *(
                 f"{api}.{column} AS {api.lower()}_{part}"
-                for api in APIS
+                for api in apis
                 for part, column in parts.items()
             ),
         )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake import schemas
-from courtlake.feed.games import NOT_JSON
-from courtlake.schemas import APIS, GAME_KEY
+from courtlake.feed.games import NOT_JSON, apis_in
+from courtlake.schemas import GAME_KEY
 
 _FROM_HEADER = ("game_id", "round", "phase", "season_code")
 
@@ -61,9 +61,10 @@ def failure_rows(games: DataFrame) -> DataFrame:
     `not_json`: the body is missing or isn't standard JSON. `no_header`: the game has no sound
     Header to take round and phase from. `bad_shape`: the JSON lacks what its table needs.
     """
-    documents = ", ".join(f"'{api}', {api.lower()}_status, {api.lower()}_failure" for api in APIS)
+    apis = apis_in(games)
+    documents = ", ".join(f"'{api}', {api.lower()}_status, {api.lower()}_failure" for api in apis)
     return games.selectExpr(
-        *GAME_KEY, f"stack({len(APIS)}, {documents}) AS (api, status_code, reason)"
+        *GAME_KEY, f"stack({len(apis)}, {documents}) AS (api, status_code, reason)"
     ).where("reason IS NOT NULL")
 
 

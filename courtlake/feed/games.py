@@ -1,4 +1,4 @@
-"""Parse, validate and type each game's three documents, once.
+"""Parse, validate and type each game's documents, once.
 
 The outcome is one row per game, from which bronze, silver, the failure records and the stop
 rule are all derived without another shuffle or parse. No document can make a job fail.
@@ -16,10 +16,15 @@ from courtlake.functions.ids import game_id
 from courtlake.functions.phases import phase_code
 from courtlake.schemas import (
     APIS,
+    BIGINT,
     BOX_SCORE_FIELDS,
+    BOXSCORE,
+    COMPARISON,
     COMPARISON_FIELDS,
     GAME_KEY,
+    HEADER,
     HEADER_FIELDS,
+    STRING,
     Field,
 )
 
@@ -35,60 +40,9 @@ DID_NOT_PLAY = "DNP"
 _SURROUNDING_SPACE = r"^\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
-def _keys(fields: Sequence[Field]) -> list[str]:
-    return [field.key for field in fields if field.key]
-
-
-_ENTRY_KEYS = _keys(BOX_SCORE_FIELDS)
-_SHAPES = {
-    "header": J.object_type(["Round", "Date", "Phase", *_keys(HEADER_FIELDS)]),
-    "boxscore": f"""struct<
-        ByQuarter: array<struct<Team: variant>>,
-        Stats: array<struct<Team: variant, PlayersStats: array<{J.object_type(_ENTRY_KEYS)}>>>>""",
-    "comparison": J.object_type(_keys(COMPARISON_FIELDS)),
-}
-
-_ENTRY_IS_SOUND = " AND ".join(
-    [
-        *(f"entry.{key} IS NOT NULL" for key in _ENTRY_KEYS),
-        J.is_text("entry.Player_ID"),
-        f"{J.flag('entry.IsStarter')} IS NOT NULL",
-        f"{J.flag('entry.IsPlaying')} IS NOT NULL",
-    ]
-)
-
-# For each team block: -1 if it is at fault itself, else its first bad entry, or 0 for none.
-_BLOCK_FAULTS = f"""
-    transform(blocks, block -> CASE
-        WHEN block.Team IS NOT NULL AND array_size(block.PlayersStats) > 0
-        THEN array_position(transform(block.PlayersStats, entry -> {_ENTRY_IS_SOUND}), false)
-        ELSE -1
-    END)"""
-
-_ENTRIES_BEFORE_FAULT = """
-    CASE
-        WHEN fault_block IS NULL THEN flatten(blocks.PlayersStats)
-        WHEN fault_entry IS NULL THEN flatten(slice(blocks.PlayersStats, 1, fault_block - 1))
-        ELSE concat(
-            flatten(slice(blocks.PlayersStats, 1, fault_block - 1)),
-            slice(blocks[fault_block - 1].PlayersStats, 1, fault_entry - 1))
-    END"""
-
-_FINDINGS = (
-    "has_header",
-    "round",
-    "raw_phase",
-    "header",
-    "comparison",
-    "matchup",
-    "entries",
-    "fault_block",
-    "fault_entry",
-    *(f"{name}_failure" for name in _SHAPES),
-)
-
-
-def parse_games(responses: DataFrame, apis: Sequence[str] = APIS) -> DataFrame:
+def parse_games(
+    responses: DataFrame, apis: Sequence[str] = APIS, *, with_values: bool = True
+) -> DataFrame:
     """One row per game that has a document: the columns of `documents_by_game`, and
 
     - `game_id`, and `has_header`: whether its Header is sound;
@@ -98,97 +52,151 @@ def parse_games(responses: DataFrame, apis: Sequence[str] = APIS) -> DataFrame:
       `fault_block` and `fault_entry`, and `matchup`, its two team names;
     - `<api>_failure`: why that document failed, or null.
 
-    Limiting `apis` skips the other documents at the scan.
+    Documents of apis not in `apis` are skipped at the scan and get no columns. A job that only
+    validates can do without the values that decide nothing.
     """
+    if HEADER not in apis or not set(apis) <= set(APIS):
+        raise ValueError(f"apis must be among {APIS} and include {HEADER}, not {tuple(apis)}")
     J.allow_repeated_keys(responses.sparkSession)
-    documents = documents_by_game(responses, apis)
-    games = _explain_failures(_check_boxscore(_check_header(_parse_bodies(documents))))
-    # Spark pushes a filter through projections by copying their expressions into it, which
-    # would parse every body again. It can't push one through a generator.
-    findings = f"inline(array(struct({', '.join(_FINDINGS)})))"
-    return _read_values(games.selectExpr(*documents.columns, findings))
+    games = _read_header(documents_by_game(responses, apis), with_values)
+    if COMPARISON in apis:
+        games = _read_comparison(games, with_values)
+    if BOXSCORE in apis:
+        games = _read_boxscore(games, with_values)
+    return games
 
 
-def _define(rows: DataFrame, **expressions: str) -> DataFrame:
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+def apis_in(games: DataFrame) -> list[str]:
+    """The apis whose documents `parse_games` read for these games."""
+    columns = games.columns
+    return [api for api in APIS if f"{api.lower()}_failure" in columns]
 
 
-def _parse_bodies(documents: DataFrame) -> DataFrame:
-    parsed = _define(documents, **{f"{name}_json": J.parse(f"{name}_body") for name in _SHAPES})
-    read = {}
-    for name, shape in _SHAPES.items():
-        is_json = J.is_standard(f"{name}_json", f"{name}_body")
-        read[f"{name}_is_json"] = is_json
-        read[name] = f"if({is_json}, {J.extract(f'{name}_json', shape)}, NULL)"
-    return _define(parsed, **read)
+def _read_header(games: DataFrame, with_values: bool) -> DataFrame:
+    """A Header needs a whole-number Round, a Date of three pieces and a Phase in text."""
+    shape = J.object_type(["Round", "Date", "Phase", *_keys(HEADER_FIELDS)])
+    header = _record(
+        "doc",
+        HEADER_FIELDS if with_values else (),
+        round=J.padded_int("doc.Round"),
+        raw_date=J.only_text("doc.Date"),
+        raw_phase=J.only_text("doc.Phase"),
+    )
+    is_sound = """(
+        header.round IS NOT NULL AND header.raw_phase IS NOT NULL
+        AND (header.raw_date RLIKE '/[^/]*/') IS TRUE)"""
+    return _with_document(games, "header", shape, header).withColumns(
+        {
+            "game_id": game_id(*GAME_KEY),
+            "has_header": F.expr(is_sound),
+            "round": F.col("header.round"),
+            "date": year_first("header.raw_date"),
+            "raw_phase": F.col("header.raw_phase"),
+            "phase": phase_code("header.raw_phase"),
+            "header_failure": F.expr(_failure("header", f"NOT {is_sound}", is_orphan="false")),
+            "header": F.col("header").dropFields("round"),
+        }
+    )
 
 
-def _check_header(games: DataFrame) -> DataFrame:
-    """A Header needs a whole-number Round, a Date of three pieces and a Phase in text."""
-    games = _define(games, round=J.padded_int("header.Round"), raw_phase=J.text("header.Phase"))
-    return _define(
-        games,
-        has_header=f"""
-            round IS NOT NULL AND {J.is_text("header.Phase")}
-            AND {J.is_text("header.Date")} AND {J.text("header.Date")} RLIKE '/[^/]*/'""",
+def _read_comparison(games: DataFrame, with_values: bool) -> DataFrame:
+    """A Comparison only has to be an object."""
+    shape = J.object_type(_keys(COMPARISON_FIELDS))
+    totals = _record("doc", COMPARISON_FIELDS if with_values else (), is_object="doc IS NOT NULL")
+    return _with_document(games, "comparison", shape, totals).selectExpr(
+        "*", f"{_failure('comparison', 'NOT comparison.is_object')} AS comparison_failure"
     )
 
 
-def _check_boxscore(games: DataFrame) -> DataFrame:
+def _read_boxscore(games: DataFrame, with_values: bool) -> DataFrame:
     """A Boxscore is read block by block and entry by entry, up to its first fault."""
-    home, away = (f"get(boxscore.ByQuarter, {position}).Team" for position in (0, 1))
-    has_outer_form = f"has_header AND {home} IS NOT NULL AND {away} IS NOT NULL"
-    games = _define(
-        games,
-        matchup=f"concat({J.text(home)}, '-', {J.text(away)})",
-        blocks=f"if({has_outer_form}, boxscore.Stats, NULL)",
-    )
-    games = _define(games, faults=_BLOCK_FAULTS)
-    games = _define(
-        games, fault_block="array_min(transform(faults, (fault, i) -> if(fault = 0, NULL, i + 1)))"
-    )
-    games = _define(games, fault_entry="CAST(nullif(faults[fault_block - 1], -1) AS INT)")
-    return _define(games, entries=_ENTRIES_BEFORE_FAULT)
-
-
-def _explain_failures(games: DataFrame) -> DataFrame:
-    def reason(name: str, is_orphan: str, is_unsound: str) -> str:
-        return f"""
-            CASE
-                WHEN {name}_status IS NULL THEN NULL
-                WHEN NOT {name}_is_json THEN '{NOT_JSON}'
-                WHEN {is_orphan} THEN '{NO_HEADER}'
-                WHEN {is_unsound} THEN '{BAD_SHAPE}'
-            END"""
-
-    return _define(
-        games,
-        header_failure=reason("header", "false", "NOT has_header"),
-        boxscore_failure=reason("boxscore", "NOT has_header", "blocks IS NULL OR fault_block > 0"),
-        comparison_failure=reason("comparison", "NOT has_header", "comparison IS NULL"),
+    entries = f"array<{J.object_type(_keys(BOX_SCORE_FIELDS))}>"
+    shape = f"""struct<
+        ByQuarter: array<struct<Team: variant>>,
+        Stats: array<struct<Team: variant, PlayersStats: {entries}>>>"""
+    home, away = (f"get(doc.ByQuarter, {position}).Team" for position in (0, 1))
+    # The blocks are null without the outer form, and one block is null if it is at fault itself.
+    boxscore = f"""struct(
+        concat({J.text(home)}, '-', {J.text(away)}) AS matchup,
+        CASE WHEN has_header AND {home} IS NOT NULL AND {away} IS NOT NULL
+            THEN transform(doc.Stats, block ->
+                CASE WHEN block.Team IS NOT NULL AND array_size(block.PlayersStats) > 0
+                    THEN transform(block.PlayersStats, entry -> {_player_entry(with_values)})
+                END)
+        END AS blocks)"""
+    failure = _failure("boxscore", "boxscore.blocks IS NULL OR fault_block IS NOT NULL")
+    return (
+        _cut_at_first_fault(_with_document(games, "boxscore", shape, boxscore))
+        .selectExpr("*", "boxscore.matchup", f"{failure} AS boxscore_failure")
+        .drop("boxscore")
     )
 
 
-def _read_values(games: DataFrame) -> DataFrame:
-    """Convert the values. This comes last, so a job that only validates doesn't pay for it."""
-    entry = _values("entry", BOX_SCORE_FIELDS)
-    entry["player_id"] = f"regexp_replace({entry['player_id']}, r'{_SURROUNDING_SPACE}', '')"
-    entry["minutes"] = f"nullif({entry['minutes']}, '{DID_NOT_PLAY}')"
-    return games.withColumns(
-        {
-            "game_id": game_id(*GAME_KEY),
-            "date": year_first(F.expr(J.text("header.Date"))),
-            "phase": phase_code("raw_phase"),
-            "header": F.expr(_struct(_values("header", HEADER_FIELDS))),
-            "comparison": F.expr(_struct(_values("comparison", COMPARISON_FIELDS))),
-            "entries": F.expr(f"transform(entries, entry -> {_struct(entry)})"),
-        }
+def _player_entry(with_values: bool) -> str:
+    """The values of `entry`. It is null if a key is absent; so is an unusable id or flag."""
+    own_rules = {
+        "player_id": J.only_text("entry.Player_ID"),
+        "is_starter": J.flag("entry.IsStarter"),
+        "is_playing": J.flag("entry.IsPlaying"),
+    }
+    if with_values:
+        padded_id = own_rules["player_id"]
+        own_rules["player_id"] = f"regexp_replace({padded_id}, r'{_SURROUNDING_SPACE}', '')"
+        own_rules["minutes"] = f"nullif({J.text('entry.Minutes')}, '{DID_NOT_PLAY}')"
+    has_all_keys = " AND ".join(f"entry.{key} IS NOT NULL" for key in _keys(BOX_SCORE_FIELDS))
+    values = _record("entry", BOX_SCORE_FIELDS if with_values else (), **own_rules)
+    return f"if({has_all_keys}, {values}, NULL)"
+
+
+def _cut_at_first_fault(games: DataFrame) -> DataFrame:
+    """Add `fault_block` and `fault_entry`, counted from 1, and the `entries` ahead of them."""
+    is_faulty = "entry.player_id IS NULL OR entry.is_starter IS NULL OR entry.is_playing IS NULL"
+    # For each block: its first faulty entry, 0 for none, or null if it is at fault itself.
+    faults = f"""transform(
+        boxscore.blocks, block -> array_position(transform(block, entry -> {is_faulty}), true))"""
+    first_fault = f"""array_min(transform(
+        {faults}, (place, i) -> if(place = 0, NULL, (i + 1 AS block, int(place) AS entry))))"""
+    entries = """flatten(transform(boxscore.blocks, (block, i) -> CASE
+        WHEN fault IS NULL OR i + 1 < fault.block THEN block
+        WHEN i + 1 = fault.block AND block IS NOT NULL THEN slice(block, 1, fault.entry - 1)
+        ELSE array()
+    END))"""
+    return (
+        games.selectExpr("*", f"{first_fault} AS fault")
+        .selectExpr(
+            "*", "fault.block AS fault_block", "fault.entry AS fault_entry", f"{entries} AS entries"
+        )
+        .drop("fault")
     )
 
 
-def _values(source: str, fields: Sequence[Field]) -> dict[str, str]:
-    return {f.name: J.read_as(f"{source}.{f.key}", f.type) for f in fields if f.key}
+def _with_document(games: DataFrame, name: str, shape: str, result: str) -> DataFrame:
+    return games.selectExpr("*", f"{J.read_document(f'{name}_body', shape, result)} AS {name}")
+
+
+def _failure(name: str, is_unsound: str, is_orphan: str = "NOT has_header") -> str:
+    return f"""
+        CASE
+            WHEN {name}_status IS NULL THEN NULL
+            WHEN {name} IS NULL THEN '{NOT_JSON}'
+            WHEN {is_orphan} THEN '{NO_HEADER}'
+            WHEN {is_unsound} THEN '{BAD_SHAPE}'
+        END"""
+
+
+def _keys(fields: Sequence[Field]) -> list[str]:
+    return [field.key for field in fields if field.key]
 
 
-def _struct(values: dict[str, str]) -> str:
-    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())})"
+def _record(source: str, fields: Sequence[Field], **own_rules: str) -> str:
+    """A struct of the texts and figures of `fields` in the object `source`, and of `own_rules`."""
+    keyed = [field for field in fields if field.key and field.name not in own_rules]
+    texts = {field.name: f"{source}.{field.key}" for field in keyed if field.type == STRING}
+    figures = {field.name: f"{source}.{field.key}" for field in keyed if field.type == BIGINT}
+    values = {
+        **own_rules,
+        **{name: J.text(value) for name, value in texts.items()},
+        **{name: f"figures[{position}]" for position, name in enumerate(figures)},
+    }
+    record = f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())})"
+    return J.let("figures", J.whole_numbers(figures.values()), record) if figures else record

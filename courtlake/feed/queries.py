@@ -36,7 +36,7 @@ def flatten_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def marked_from_first_game(responses: DataFrame) -> DataFrame:
     """Every game's outcome in a load of whole seasons with the default failure limit."""
-    outcomes = seasons.game_outcomes(parse_games(responses)).withColumns(
+    outcomes = seasons.game_outcomes(parse_games(responses, with_values=False)).withColumns(
         {
             "start_code": F.lit(FIRST_GAME_CODE).cast("bigint"),
             "failure_limit": F.lit(seasons.DEFAULT_FAILURE_LIMIT),
@@ -62,12 +62,13 @@ def season_stop_point(spark: SparkSession, folder: str) -> DataFrame:
 
 def phase_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every spelling of a phase in the feed, with its normal forms and competition stage."""
-    return seasons.phase_spellings(parse_games(Snapshot(spark, folder).responses, [HEADER]))
+    games = parse_games(Snapshot(spark, folder).responses, [HEADER], with_values=False)
+    return seasons.phase_spellings(games)
 
 
 def unknown_phase_games(spark: SparkSession, folder: str) -> DataFrame:
     """The games whose phase fits no competition stage, listed per season and label."""
-    games = parse_games(Snapshot(spark, folder).responses, [HEADER])
+    games = parse_games(Snapshot(spark, folder).responses, [HEADER], with_values=False)
     return seasons.unknown_phases(seasons.game_outcomes(games))
 
 

@@ -8,11 +8,12 @@ answers codes beyond a season's end with empty bodies.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtlake.feed.games import apis_in
 from courtlake.functions import phases
 from courtlake.functions.dates import competition
 from courtlake.operators.lookup import Lookup
 from courtlake.operators.windows import running_before, total
-from courtlake.schemas import APIS, GAME_KEY
+from courtlake.schemas import GAME_KEY
 
 FINAL_FOUR_GAMES = 4
 DEFAULT_FAILURE_LIMIT = 50
@@ -26,7 +27,7 @@ def code_block() -> Column:
 
 def game_outcomes(games: DataFrame) -> DataFrame:
     """Per parsed game: its `failures`, and its phase `label` and `bucket` if it has a Header."""
-    failures = " + ".join(f"int({api.lower()}_failure IS NOT NULL)" for api in APIS)
+    failures = " + ".join(f"int({api.lower()}_failure IS NOT NULL)" for api in apis_in(games))
     label = F.col("label")
     return games.select(
         *GAME_KEY,

@@ -8,9 +8,6 @@ and text reaches the JVM in one call where `Column` objects would take thousands
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType
-
-from courtlake.schemas import BIGINT, DOUBLE, STRING
 
 _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _WHOLE_JSON = r'^("-?[0-9]+"|-?[0-9]+(\.0|\.[0-9]+E[0-9]+)?)$'
@@ -21,24 +18,22 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse(body: str) -> str:
-    """Parse a body into an envelope that `is_standard` and `extract` read.
+def _envelope(body: str) -> str:
+    """A body parsed as the first element of an array whose second element is the body's hash.
 
-    Spark's parser stops after the first value and overlooks whatever trails it. So the body is
-    parsed as the first element of an array whose second element is the body's own hash: that
-    seal is found in its place only if the body is exactly one JSON value.
+    Spark's parser stops after the first value and overlooks whatever trails it. The hash is
+    found in its place only if the body is exactly one JSON value.
     """
     return f"try_parse_json(concat('[', {body}, ',', xxhash64({body}), ']'))"
 
 
-def is_standard(envelope: str, body: str) -> str:
-    """Whether the body behind an envelope is standard JSON of any shape. Never null."""
+def _is_sealed(envelope: str, body: str) -> str:
     return f"(try_variant_get({envelope}, '$[1]', 'bigint') <=> xxhash64({body}))"
 
 
 def is_json(body: str) -> str:
-    """Whether a body is standard JSON, for callers that need none of its values."""
-    return is_standard(parse(body), body)
+    """Whether a body is standard JSON of any shape. Never null."""
+    return _is_sealed(_envelope(body), body)
 
 
 def is_json_object(body: str) -> str:
@@ -46,9 +41,21 @@ def is_json_object(body: str) -> str:
     return rf"({body} RLIKE r'^\s*\{{' AND {is_json(body)})"
 
 
-def extract(envelope: str, sql_type: str, path: str = "") -> str:
-    """The part of a body at `path` (such as `.Stats`); whatever doesn't fit the type is null."""
-    return f"try_variant_get({envelope}, '$[0]{path}', '{sql_type}')"
+def read_document(body: str, shape: str, result: str) -> str:
+    """A generator of one value per row: `result`, or null if the body isn't standard JSON.
+
+    `result` sees the body as `doc`, of type `shape`; parts that don't fit the shape are null.
+    Spark copies a projection into every filter and column that uses it, which would parse the
+    body again each time. It never copies a generator.
+    """
+    standard = f"filter(array({_envelope(body)}), json -> {_is_sealed('json', body)})"
+    shaped = f"transform({standard}, json -> try_variant_get(json, '$[0]', '{shape}'))"
+    return f"explode_outer(transform({shaped}, doc -> {result}))"
+
+
+def let(name: str, value: str, result: str) -> str:
+    """`result`, in which `name` stands for a `value` that is computed only once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
 
 
 def object_type(keys: Iterable[str]) -> str:
@@ -56,18 +63,16 @@ def object_type(keys: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
 
 
-def is_text(value: str) -> str:
-    """Whether a value is a JSON string. Never null."""
-    return f"(schema_of_variant({value}) <=> 'STRING')"
-
-
 def json_type(value: str) -> str:
     """A value's type as written: string, number, boolean, null, array or object."""
-    return f"""
-        CASE substring_index(schema_of_variant({value}), '<', 1)
-            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number'
-        END"""
+    names = """map(
+        'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array',
+        'OBJECT', 'object')"""
+    return f"coalesce({names}[substring_index(schema_of_variant({value}), '<', 1)], 'number')"
+
+
+def _is_text(value: str) -> str:
+    return f"(schema_of_variant({value}) <=> 'STRING')"
 
 
 def text(value: str) -> str:
@@ -75,17 +80,31 @@ def text(value: str) -> str:
     return f"CAST({value} AS STRING)"
 
 
+def only_text(value: str) -> str:
+    """A string unchanged, and anything else as null."""
+    return f"if({_is_text(value)}, {text(value)}, NULL)"
+
+
 def whole_number(value: str) -> str:
     """`12`, `12.0`, `1.2e1` and `"12"` as a BIGINT; anything else as null."""
-    # Nearly all values take the first branch, which is quicker than casting the VARIANT.
     return f"""
-        CASE
-            WHEN schema_of_variant({value}) = 'BIGINT' THEN CAST(to_json({value}) AS BIGINT)
-            WHEN to_json({value}) RLIKE r'{_WHOLE_JSON}' AND try_cast({value} AS DOUBLE) % 1 = 0
-                THEN try_cast({value} AS BIGINT)
+        CASE WHEN to_json({value}) RLIKE r'{_WHOLE_JSON}' AND try_cast({value} AS DOUBLE) % 1 = 0
+            THEN try_cast({value} AS BIGINT)
         END"""
 
 
+def whole_numbers(values: Iterable[str]) -> str:
+    """An array with the `whole_number` of each value.
+
+    Nearly always they are all plain integers or nulls. Those are converted in one call, which is
+    several times quicker than examining each VARIANT; any other value makes that call give null.
+    """
+    listed = f"array({', '.join(values)})"
+    return f"""coalesce(
+        from_json(to_json({listed}), 'array<bigint>'),
+        transform({listed}, value -> {whole_number("value")}))"""
+
+
 def padded_int(value: str) -> str:
     """A whole number, or digits with padding around them (`" 07 "`), as an INT; else null."""
     return rf"""
@@ -98,11 +117,6 @@ def padded_int(value: str) -> str:
 def flag(value: str) -> str:
     """A number, numeric text or boolean as a DOUBLE (true is 1); anything else as null."""
     return f"""
-        CASE WHEN NOT {is_text(value)} OR {text(value)} RLIKE r'{_NUMERIC_TEXT}'
+        CASE WHEN NOT {_is_text(value)} OR {text(value)} RLIKE r'{_NUMERIC_TEXT}'
             THEN try_cast({value} AS DOUBLE)
         END"""
-
-
-def read_as(value: str, column_type: DataType) -> str:
-    """A value converted for a silver column of the given type."""
-    return {STRING: text, BIGINT: whole_number, DOUBLE: flag}[column_type](value)

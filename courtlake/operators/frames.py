@@ -1,4 +1,4 @@
-"""Combine several tables with one shuffle."""
+"""Small helpers over whole DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is a row. Unlike `isEmpty`, this doesn't start a task for every split."""
+    return bool(rows.selectExpr("1").take(1))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there.
 

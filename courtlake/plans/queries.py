@@ -151,7 +151,8 @@ def bronze_replace_seasons(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_failed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The failure table after validating every document, wherever its season's load ends."""
     failures = Warehouse.scratch(spark).failures
-    failures.rebuild(flatten.failure_rows(parse_games(Snapshot(spark, folder).responses)))
+    games = parse_games(Snapshot(spark, folder).responses, with_values=False)
+    failures.rebuild(flatten.failure_rows(games))
     return failures.read()
 
 

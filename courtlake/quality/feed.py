@@ -53,22 +53,20 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     renamed key or a changed type shows here, whereas flattening would silently give nulls.
     """
     J.allow_repeated_keys(responses.sparkSession)
-    document = [*GAME_KEY, "api"]
-    top = J.extract("json", "map<string, variant>")
-    blocks = J.extract("json", "array<struct<PlayersStats: array<map<string, variant>>>>", ".Stats")
+    blocks = "try_variant_get(doc, '$.Stats', 'array<struct<PlayersStats: array<variant>>>')"
     entries = f"if(api = '{BOXSCORE}', flatten(array_compact({blocks}.PlayersStats)), NULL)"
-    levels = f"map('document', array({top}), 'player', {entries})"
+    levels = f"""transform_values(
+        map('document', array(doc), 'player', {entries}),
+        (level, objects) -> {_layouts("objects")})"""
+    document = [*GAME_KEY, "api"]
     return (
         latest_documents(responses)
-        .selectExpr(*document, "body", f"{J.parse('body')} AS json")
-        .selectExpr(
-            *document,
-            f"explode(if({J.is_standard('json', 'body')}, {levels}, NULL)) AS (level, objects)",
-        )
-        .selectExpr(*document, "level", "explode(objects) AS object")
-        .selectExpr(*document, "level", "explode(object) AS (field, value)")
-        .groupBy(*document, "level", "field", F.expr(J.json_type("value")).alias("json_type"))
-        .agg(F.expr("count(*) AS occurrences"))
+        .selectExpr(*document, f"{J.read_document('body', 'variant', levels)} AS levels")
+        .selectExpr(*document, "explode(levels) AS (level, layouts)")
+        .selectExpr(*document, "level", "inline(layouts)")
+        .selectExpr(*document, "level", "copies", "explode(layout) AS (field, json_type)")
+        .groupBy(*document, "level", "field", "json_type")
+        .agg(F.expr("sum(copies) AS occurrences"))
         .groupBy(
             season_suffix("season_code").alias("season_year"), "api", "level", "field", "json_type"
         )
@@ -76,6 +74,23 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def _layouts(objects: str) -> str:
+    """SQL for each different `layout` (key to JSON type) among `objects`, and its `copies`.
+
+    The entries of a Boxscore mostly look alike, so only one of each kind is taken apart.
+    """
+    example = f"element_at({objects}, int(array_position(kinds, kind)))"
+    layout = f"""transform_values(
+        try_variant_get({example}, '$', 'map<string, variant>'),
+        (key, value) -> {J.json_type("value")})"""
+    copies = "size(kinds) - size(array_remove(kinds, kind))"
+    return J.let(
+        "kinds",
+        f"transform({objects}, object -> schema_of_variant(object))",
+        f"transform(array_distinct(kinds), kind -> struct({copies} AS copies, {layout} AS layout))",
+    )
+
+
 def revisions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Each count that differs between stored and freshly flattened box-score rows.
 

@@ -179,15 +179,17 @@ def _attribute(blank: DataFrame, known: DataFrame) -> DataFrame:
 
     # A shirt number alone decides only if the line has no name that could contradict it.
     asked = with_clues(blank, "if(name IS NULL, dorsal, NULL)")
+    clue = ["rank", "clue"]
+    wanted = Lookup(asked.where("forall(clue, part -> part != '')").select(*clue).distinct())
     owners = (
-        with_clues(known, "dorsal")
-        .where("forall(clue, part -> part != '')")
-        .groupBy("rank", "clue")
+        wanted.join(with_clues(known, "dorsal"), clue, "left_semi")
+        .groupBy(*clue)
         .agg(F.expr("if(min(person_id) = max(person_id), min(person_id), NULL) AS person_id"))
     )
     found = "FILTER (WHERE person_id IS NOT NULL)"
     return (
-        asked.join(owners, ["rank", "clue"], "left")
+        Lookup(owners)
+        .join(asked, clue, "left")
         .groupBy("player_id", *_BLANK_LINE)
         .agg(
             F.expr(f"min_by(person_id, rank) {found} AS person_id"),

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions.dates import seconds_played
+from courtlake.operators.lookup import Lookup
 from courtlake.operators.versions import distinct_rows
-from courtlake.operators.windows import total, with_group_folds
 from courtlake.quality.box_scores import breaks_a_rule
 from courtlake.runtime import checkpoint_and_measure
 
@@ -53,12 +53,8 @@ def unusual_figures(box_scores: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     lines, league = checkpoint_and_measure(
         lines, **{name: F.expr(f"zeroifnull(sum({value})) + 1") for name, value in taught.items()}
     )
-    careers = with_group_folds(
-        lines,
-        ["player_id"],
-        ["season_code"],
-        **{f"career_{name}": total(F.expr(value)) for name, value in taught.items()},
-    )
+    career_totals = [F.expr(f"sum({value}) AS career_{name}") for name, value in taught.items()]
+    careers = Lookup(lines.groupBy("player_id").agg(*career_totals)).join(lines, ["player_id"])
 
     def elsewhere(name: str) -> str:
         prior = PRIOR_MINUTES * league[name] / league["minutes"]

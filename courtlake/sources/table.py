@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtlake.operators.frames import has_rows
 from courtlake.operators.versions import rows_not_in
 from courtlake.runtime import checkpoint_and_measure
 from courtlake.sources.buckets import BUCKET, MAX_SHARDS, Scope, season_bucket
@@ -59,7 +60,7 @@ class Table:
         files = read_if_present(self.spark, folder, self.schema, self._file_format)
         if files is None:
             return
-        if BUCKET in files.columns and not files.where(F.col(BUCKET) != self._bucket).isEmpty():
+        if BUCKET in files.columns and has_rows(files.where(F.col(BUCKET) != self._bucket)):
             raise ValueError(f"{folder} wasn't written with {self.shards} shard(s)")
         self._register(known_distinct=False, folder=folder)
         self.spark.catalog.recoverPartitions(self.name)
@@ -94,18 +95,18 @@ class Table:
             self.append_distinct(rows)
         elif mode == "overwrite" or not self.exists():
             self.overwrite(rows)
-        elif mode != "ignore" and not rows.isEmpty():
+        elif mode != "ignore" and has_rows(rows):
             raise FileExistsError(f"table {self.name} already exists")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are, repeats included."""
-        if not rows.isEmpty():
+        if has_rows(rows):
             self._admit_repeats()
             self._insert(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless there are none."""
-        if not rows.isEmpty():
+        if has_rows(rows):
             self.rebuild(rows)
 
     def rebuild(self, rows: DataFrame) -> None:
@@ -123,16 +124,16 @@ class Table:
 
         Once a table is known to be free of repeats, the batch is only compared with the stored
         rows of its own games, and nothing is rewritten. A table that may hold repeats is
-        rewritten once, together with the batch. A first batch that the caller knows to be
-        `free_of_repeats` needs no comparison at all.
+        rewritten once, together with the batch. If the caller knows the batch to be
+        `free_of_repeats`, the rows of new games are written without a shuffle.
         """
         rows = self._own_columns(rows)
-        if rows.isEmpty():
+        if not has_rows(rows):
             log.info("%s: nothing to write", self.name)
         elif not self.exists():
             self._insert(rows if free_of_repeats else rows.distinct())
         elif self._property(_DISTINCT_PROPERTY) == "true":
-            self._insert(rows_not_in(rows, self._stored_games_of(rows)))
+            self._insert(self._lacking(rows, free_of_repeats))
         else:
             self._rewrite_distinct(self.read().unionByName(rows))
 
@@ -176,7 +177,7 @@ class Table:
         once, so they should be stored. They must be distinct and not depend on this table.
         """
         if not self._stored_buckets():
-            if not rows.isEmpty():
+            if has_rows(rows):
                 self._insert(rows)
             return
         scope = scope or Scope(rows.select(*keys).distinct())
@@ -207,16 +208,29 @@ class Table:
             for wanted in ("losing", "keeping", "gaining")
         )
 
-    def _stored_games_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could equal one of `rows`."""
+    def _lacking(self, rows: DataFrame, free_of_repeats: bool) -> DataFrame:
+        """The distinct `rows` that aren't stored. Only games that both sides have are compared."""
         keys = [name for name in ("season_code", "game_id") if name in self.schema.names]
         if not keys:
-            return self.read()
-        # As a struct, the key also matches where its parts are null.
-        game = F.struct(*keys).alias("_game")
-        scope = Scope(rows.select(*keys).distinct().select("*", game))
-        stored = self._candidates(scope, keys).select("*", game)
-        return self._own_columns(scope.join(stored, ["_game"], "left_semi"))
+            return rows_not_in(rows, self.read())
+        # A hash also matches where a key is null, and a collision only widens the comparison.
+        game = F.xxhash64(*keys).alias("_game")
+
+        def of(games: Scope, frame: DataFrame, how: str = "left_semi") -> DataFrame:
+            return self._own_columns(games.join(frame.select("*", game), ["_game"], how))
+
+        def games_in(frame: DataFrame) -> Scope:
+            return Scope(frame.select(*keys, game).distinct())
+
+        games = games_in(rows)
+        stored = of(games, self._candidates(games, keys))
+        if not free_of_repeats:
+            return rows_not_in(rows, stored)
+        known = games_in(stored)
+        if known.is_empty:
+            return rows
+        reloaded = rows_not_in(of(known, rows), of(known, self._candidates(known, keys)))
+        return of(known, rows, "left_anti").union(reloaded)
 
     @cached_property
     def _bucket(self) -> Column:
