@@ -7,9 +7,10 @@ count a repeated row once and leave out a key whose rows disagree.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtlake.operators.lookup import Lookup, hot_keys
-from courtlake.operators.versions import sole_versions
+from courtlake.operators.versions import distinct_rows, sole_versions
 
 TEAM_SEASON_KEY = ("season_code", "team_id")
 
@@ -28,6 +29,15 @@ def decided_games(headers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return games.where("team_id_a != team_id_b AND score_a != score_b")
 
 
+def team_points(box_scores: DataFrame) -> DataFrame:
+    """Per game and team: its distinct `player_rows`, of all versions, and their `player_points`."""
+    return (
+        distinct_rows(box_scores, ["game_id", "team_id", "points"])
+        .groupBy("game_id", "team_id")
+        .agg(F.expr("count(*) AS player_rows"), F.expr("sum(points) AS player_points"))
+    )
+
+
 def both_sides(games: DataFrame, **columns: str) -> DataFrame:
     """Two rows per game, one as each team sees it. Side `a` is at home.
 

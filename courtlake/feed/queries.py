@@ -1,13 +1,11 @@
 """What the feed's responses in a snapshot folder hold, without writing any table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtlake.feed import flatten, seasons
 from courtlake.feed.documents import latest_documents
 from courtlake.feed.games import parse_games
-from courtlake.feed.watermarks import FIRST_GAME_CODE, resolve_requests, watermarks
-from courtlake.runtime import checkpoint
+from courtlake.feed.watermarks import resolve_requests, watermarks
 from courtlake.schemas import BOXSCORE, COMPARISON, HEADER
 from courtlake.sources.snapshot import Snapshot
 
@@ -34,21 +32,9 @@ def flatten_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.comparison_rows(games)
 
 
-def marked_from_first_game(responses: DataFrame) -> DataFrame:
-    """Every game's outcome in a load of whole seasons with the default failure limit."""
-    outcomes = seasons.game_outcomes(parse_games(responses, with_values=False)).withColumns(
-        {
-            "start_code": F.lit(FIRST_GAME_CODE).cast("bigint"),
-            "failure_limit": F.lit(seasons.DEFAULT_FAILURE_LIMIT),
-        }
-    )
-    outcomes = checkpoint(outcomes.where("game_code >= start_code"))
-    return seasons.mark_loaded(outcomes, seasons.stop_points(outcomes))
-
-
 def season_stop_point(spark: SparkSession, folder: str) -> DataFrame:
     """Where each season's load ends: at the fourth Final Four game or after too many failures."""
-    marked = marked_from_first_game(Snapshot(spark, folder).responses)
+    marked = seasons.walk_whole_seasons(Snapshot(spark, folder).responses)
     return seasons.season_summaries(marked).select(
         "season_code",
         "last_game_code",

@@ -8,13 +8,15 @@ answers codes beyond a season's end with empty bodies.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.feed.games import apis_in
+from courtlake.feed.games import apis_in, parse_games
 from courtlake.functions import phases
 from courtlake.functions.dates import competition
 from courtlake.operators.lookup import Lookup
 from courtlake.operators.windows import running_before, total
+from courtlake.runtime import checkpoint
 from courtlake.schemas import GAME_KEY
 
+FIRST_GAME_CODE = 1
 FINAL_FOUR_GAMES = 4
 DEFAULT_FAILURE_LIMIT = 50
 CODES_PER_BLOCK = 16_384
@@ -68,6 +70,17 @@ def mark_loaded(games: DataFrame, stops: Lookup) -> DataFrame:
     )
 
 
+def walk_whole_seasons(
+    responses: DataFrame, failure_limit: int = DEFAULT_FAILURE_LIMIT
+) -> DataFrame:
+    """Every game's outcome, marked as `loaded` or not, if each season starts at its first code."""
+    games = parse_games(responses.where(F.col("game_code") >= FIRST_GAME_CODE), with_values=False)
+    outcomes = checkpoint(game_outcomes(games)).withColumns(
+        {"start_code": F.lit(FIRST_GAME_CODE).cast("bigint"), "failure_limit": F.lit(failure_limit)}
+    )
+    return mark_loaded(outcomes, stop_points(outcomes))
+
+
 def season_summaries(marked: DataFrame) -> DataFrame:
     """Per season of marked outcomes: where and why it stopped, and its games by stage."""
     by_stage = [

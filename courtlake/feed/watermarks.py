@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.feed.seasons import DEFAULT_FAILURE_LIMIT
+from courtlake.feed.seasons import DEFAULT_FAILURE_LIMIT, FIRST_GAME_CODE
 from courtlake.functions.dates import run_stamp, season_year_at
 from courtlake.functions.ids import game_code_of
 from courtlake.operators.frames import union_all
 from courtlake.operators.lookup import Lookup
 from courtlake.schemas import GAME_KEY, STATUS_THROTTLED
 
-FIRST_GAME_CODE = 1
 NEXT_GAME_CODE = f"coalesce(last_game_code + 1, {FIRST_GAME_CODE})"
 
 

@@ -10,10 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtlake.analytics.averages import player_averages
 from courtlake.feed import flatten, seasons
 from courtlake.feed.games import BODY_COLUMNS, parse_games
-from courtlake.feed.queries import marked_from_first_game
 from courtlake.feed.watermarks import NEXT_GAME_CODE, last_stored_games
 from courtlake.functions.dates import run_stamp_now
 from courtlake.functions.ids import game_id
@@ -158,7 +156,7 @@ def quarantine_failed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def season_run_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Write each season's JSON record of a full load, and return its counters."""
-    marked = marked_from_first_game(Snapshot(spark, folder).responses)
+    marked = seasons.walk_whole_seasons(Snapshot(spark, folder).responses)
     records = checkpoint(seasons.run_records(marked, run_stamp_now()))
     stored = ingest.write_run_records(Warehouse.scratch(spark), records)
     return stored.read().select("season_code", *seasons.RUN_COUNTERS)
@@ -229,7 +227,7 @@ def gold_player_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
 def gold_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     """What the gold merge would insert, update or leave, without writing anything."""
     snapshot = Snapshot(spark, folder)
-    return gold.preview_merge(snapshot.player_stats, player_averages(snapshot.box_scores))
+    return gold.preview_merge(snapshot.player_stats, snapshot.box_scores)
 
 
 def gold_refresh_touched_players(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.analytics.trusted import both_sides, decided_games
+from courtlake.analytics.trusted import both_sides, decided_games, team_points
 from courtlake.operators.lookup import Lookup
 from courtlake.operators.versions import distinct_rows, one_per_key, sole_versions
 from courtlake.schemas import COUNT_COLUMNS, SHOTS, UNIT_COLUMNS, UNIT_STATS, UNITS
@@ -75,14 +75,9 @@ def conflicts(box_scores: DataFrame) -> DataFrame:
 
 def score_mismatches(headers: DataFrame, box_scores: DataFrame) -> DataFrame:
     """The sides of decided games whose players' points don't add up to the final score."""
-    summed = (
-        distinct_rows(box_scores, ["game_id", "team_id", "points"])
-        .groupBy("game_id", "team_id")
-        .agg(F.expr("count(*) AS player_rows"), F.expr("sum(points) AS player_points"))
-    )
     return (
         both_sides(decided_games(headers), header_score="score_{own}")
-        .join(summed, ["game_id", "team_id"], "left")
+        .join(team_points(box_scores), ["game_id", "team_id"], "left")
         .where("NOT player_points <=> header_score")
         .selectExpr(
             "game_id",

@@ -1,11 +1,9 @@
-"""Audits of what silver lacks: holes in a season, half-loaded games and impossible dates."""
+"""Audits of what silver lacks: holes in a season and half-loaded games."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.feed.seasons import code_block
-from courtlake.feed.watermarks import FIRST_GAME_CODE
-from courtlake.functions.dates import calendar_date, season_suffix, season_year_at
+from courtlake.feed.seasons import FIRST_GAME_CODE, code_block
 from courtlake.functions.ids import game_code_of
 from courtlake.operators.frames import union_all
 from courtlake.operators.versions import fingerprint
@@ -43,7 +41,9 @@ def missing_ranges(headers: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_games(headers: DataFrame, box_scores: DataFrame, comparisons: DataFrame) -> DataFrame:
+def incomplete_games(
+    headers: DataFrame, box_scores: DataFrame, comparisons: DataFrame
+) -> DataFrame:
     """The games that lack a header, a comparison or a box score with exactly two teams."""
     game = ["season_code", "game_id"]
     tables = {"header_rows": headers, "box_score_rows": box_scores, "comparison_rows": comparisons}
@@ -65,17 +65,3 @@ def incomplete_games(headers: DataFrame, box_scores: DataFrame, comparisons: Dat
         )
         .where("header_rows = 0 OR comparison_rows = 0 OR box_score_teams != 2")
     )
-
-
-def date_problems(headers: DataFrame) -> DataFrame:
-    """The games whose date is no calendar date (`bad_date`) or lies in a `wrong_season`."""
-    in_other_season = F.col("date_season").cast("string") != season_suffix("season_code")
-    problem = F.when(F.isnull("game_date"), "bad_date").when(in_other_season, "wrong_season")
-    return (
-        headers.select("season_code", "game_id", "date")
-        .withColumn("game_date", calendar_date(F.col("date")))
-        .withColumn("date_season", season_year_at("game_date"))
-        .withColumn("problem", problem)
-        .where("problem IS NOT NULL")
-        .distinct()
-    )

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.feed.documents import latest_documents
+from courtlake.feed.flatten import box_score_rows
+from courtlake.feed.games import NO_HEADER, parse_games
 from courtlake.functions import json_values as J
 from courtlake.functions.dates import season_suffix
+from courtlake.operators.lookup import Lookup
 from courtlake.operators.versions import sole_versions
+from courtlake.runtime import checkpoint
 from courtlake.schemas import (
+    APIS,
     BOXSCORE,
     COUNT_COLUMNS,
     GAME_KEY,
+    HEADER,
     RESPONSE_KEY,
     STATUS_OK,
     STATUS_THROTTLED,
@@ -46,6 +52,46 @@ def retry_report(responses: DataFrame) -> DataFrame:
     )
 
 
+def documents_to_refetch(responses: DataFrame) -> DataFrame:
+    """The feed client's work list: each document to ask for, its `need` and when `last_asked`.
+
+    A document of a known game is needed if it was `never_asked`, only `throttled`, or is itself
+    `not_json` or of a `bad_shape`. One that merely waits for its Header isn't. Nor are codes past
+    a season's last sound Header, which the feed answers although no game was played.
+    """
+    names = {api: api.lower() for api in APIS}
+    asked = (
+        responses.where(F.col("api").isin(*APIS))
+        .groupBy(*GAME_KEY)
+        .agg(
+            *(
+                F.expr(f"max(if(api = '{api}', ingestion_time, NULL)) AS {name}_asked")
+                for api, name in names.items()
+            )
+        )
+    )
+    documents = ", ".join(
+        f"""struct('{api}' AS api, CASE
+            WHEN {name}_asked IS NULL THEN 'never_asked'
+            WHEN {name}_status IS NULL THEN 'throttled'
+            ELSE nullif({name}_failure, '{NO_HEADER}')
+        END AS need, {name}_asked AS last_asked)"""
+        for api, name in names.items()
+    )
+    games = checkpoint(
+        asked.join(parse_games(responses, with_values=False), list(GAME_KEY), "left").selectExpr(
+            *GAME_KEY, "has_header", f"filter(array({documents}), d -> d.need IS NOT NULL) AS needs"
+        )
+    )
+    last_played = F.expr("max(game_code) AS last_played")
+    seasons = Lookup(games.where("has_header").groupBy("season_code").agg(last_played))
+    return (
+        seasons.join(games.selectExpr(*GAME_KEY, "inline(needs)"), ["season_code"])
+        .where("game_code <= last_played")
+        .drop("last_played")
+    )
+
+
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Which keys the documents have and with which JSON types, per season year and api.
 
@@ -91,14 +137,15 @@ def _layouts(objects: str) -> str:
     )
 
 
-def revisions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Each count that differs between stored and freshly flattened box-score rows.
+def revisions(box_scores: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each count that differs between stored box-score rows and those of the latest responses.
 
     A player's line is compared only if each side has a single version of it.
     """
+    fresh = box_score_rows(parse_games(responses, [HEADER, BOXSCORE]))
     old, new = (
         sole_versions(rows, "game_player_id", [f"array({', '.join(COUNT_COLUMNS)}) AS {name}"])
-        for name, rows in (("stored_value", stored), ("fresh_value", fresh))
+        for name, rows in (("stored_value", box_scores), ("fresh_value", fresh))
     )
     return (
         old.join(new, "game_player_id")

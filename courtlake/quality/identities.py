@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtlake.analytics.averages import player_averages
 from courtlake.functions.dates import season_year
 from courtlake.functions.names import initial_and_surname, is_full_name, name_key
 from courtlake.operators.components import connected_components
@@ -81,6 +82,16 @@ def with_person_ids(box_scores: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+def averages_per_person(box_scores: DataFrame) -> DataFrame:
+    """The gold averages per person instead of per id.
+
+    Gold pools a season's lines without an id as if they were one player. Here they count for the
+    people they belong to, and an id that was registered anew continues under the earlier one.
+    """
+    averages = player_averages(with_person_ids(box_scores, resolve(box_scores)))
+    return averages.withColumnRenamed("player_id", "person_id")
+
+
 def _roster_entries(box_scores: DataFrame) -> DataFrame:
     """Each way that an id appears on a roster, and when. Lines without an id stay apart."""
     name = F.col("name")

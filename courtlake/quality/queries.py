@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtlake.feed.queries import flatten_box_score
-from courtlake.quality import box_scores, coverage, feed, identities, outliers
+from courtlake.quality import box_scores, coverage, feed, headers, identities, outliers
 from courtlake.sources.snapshot import Snapshot
 from courtlake.sources.warehouse import Warehouse
 
@@ -13,6 +12,11 @@ def fetch_retry_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed.retry_report(Snapshot(spark, folder).responses)
 
 
+def refetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of played games that the client should ask for again, and why."""
+    return feed.documents_to_refetch(Snapshot(spark, folder).responses)
+
+
 def document_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and value types in raw documents, year by year."""
     return feed.schema_drift(Snapshot(spark, folder).responses)
@@ -20,7 +24,8 @@ def document_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The player figures that the feed has changed since they were stored."""
-    return feed.revisions(Snapshot(spark, folder).box_scores, flatten_box_score(spark, folder))
+    snapshot = Snapshot(spark, folder)
+    return feed.revisions(snapshot.box_scores, snapshot.responses)
 
 
 def missing_game_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +42,18 @@ def silver_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_date_check(spark: SparkSession, folder: str) -> DataFrame:
     """The games whose stored date doesn't exist or lies outside their season."""
-    return coverage.date_problems(Snapshot(spark, folder).headers)
+    return headers.date_problems(Snapshot(spark, folder).headers)
+
+
+def settle_disputed_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The final score of each game that is stored in several versions, where one can tell."""
+    snapshot = Snapshot(spark, folder)
+    return headers.disputed_scores(snapshot.headers, snapshot.box_scores)
+
+
+def derive_overtime_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """The overtime periods and points that the feed leaves out, and whether they are plausible."""
+    return headers.overtime_scoring(Snapshot(spark, folder).headers)
 
 
 def conflicting_box_score_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +92,11 @@ def resolve_player_identities(spark: SparkSession, folder: str) -> DataFrame:
     return identities.resolve(Snapshot(spark, folder).box_scores)
 
 
+def person_season_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular-season averages after new and blank ids have been traced to their people."""
+    return identities.averages_per_person(Snapshot(spark, folder).box_scores)
+
+
 def flag_unusual_stat_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The figures that add up but lie far above what their player normally produces."""
     return outliers.unusual_figures(Snapshot(spark, folder).box_scores)

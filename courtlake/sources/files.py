@@ -6,10 +6,19 @@ from pyspark.sql.types import StructType
 
 from courtlake.schemas import RESPONSES
 
+FILE_FORMATS = ("parquet", "orc", "json")
+
+
+def read_files(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """The rows under `path`. A JSON line that doesn't fit the schema is an error, not a loss."""
+    return spark.read.load(path, file_format, schema, mode="FAILFAST")
+
 
 def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The answers that the feed client landed under `path`, as Parquet, ORC or JSON lines."""
-    return spark.read.format(file_format).schema(RESPONSES).load(path)
+    """The answers that the feed client landed under `path`."""
+    return read_files(spark, path, RESPONSES, file_format)
 
 
 def read_if_present(
@@ -17,7 +26,7 @@ def read_if_present(
 ) -> DataFrame | None:
     """The rows under `path`, or None if there is no such path."""
     try:
-        return spark.read.format(file_format).schema(schema).load(path)
+        return read_files(spark, path, schema, file_format)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -32,7 +41,7 @@ def stream_files(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the files that arrive in `folder`, each file exactly once."""
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format(file_format).schema(schema).option("mode", "FAILFAST")
     # By default Spark ignores a file that is a week older than the newest one that it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
