@@ -69,12 +69,14 @@ def player_roles(box_scores: DataFrame, roles: int = 5, seed: int = 0) -> DataFr
 
     No role is empty. There are fewer than `roles` only if there are fewer distinct profiles.
     """
-    profiles, count = season_profiles(box_scores)
-    if count < 2 or roles < 2:
+    profiles, _ = season_profiles(box_scores)
+    roles = profiles.select("vector").distinct().limit(roles).count()
+    if roles < 2:
         assigned = profiles.withColumn("role", F.lit(0))
     else:
         features = profiles.withColumn("features", array_to_vector("vector"))
-        learner = KMeans(k=roles, seed=seed, tol=0.02, predictionCol="role")
+        # Spark fails if it starts with fewer centres than k. Each seeding step finds another.
+        learner = KMeans(k=roles, initSteps=roles - 1, seed=seed, tol=0.02, predictionCol="role")
         assigned = learner.fit(features).transform(features).drop("features")
 
     assigned, found = _measure_roles(assigned)

@@ -42,7 +42,8 @@ class Lookup:
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """`rows` joined to this table; `how` is inner, left, left_semi or left_anti."""
-        return self._join(rows, self.rows, keys, how)
+        side = self.rows if how in ("inner", "left") else self.rows.select(*keys)
+        return self._join(rows, side, keys, how)
 
     def mark(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """`rows` with a boolean column that says whether this table has their `keys`."""

@@ -6,6 +6,7 @@ bound. No candidate is dropped on a guess, so the result is exact up to `RESOLUT
 """
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,7 @@ def nearest_neighbours(
     `points` are `count` checkpointed rows with a unique `id`, an `owner` and a `vector`. Points
     of one owner aren't neighbours of each other.
     """
-    context = points.sparkSession.sparkContext
-    per_core = -(-count // context.defaultParallelism)
+    per_core = ceil(count / points.sparkSession.sparkContext.defaultParallelism)
     per_cell = points_per_cell or min(max(per_core, MIN_POINTS_PER_CELL), POINTS_PER_CELL)
     depth = min(depth_for(count, per_cell), MAX_DEPTH)
 
@@ -48,16 +48,16 @@ def nearest_neighbours(
     sample = points.select("position").sample(share, seed=0).toArrow()
     if not sample.num_rows:
         depth = 0
-    cells = context.broadcast(Cells(_matrix(sample, "position"), depth))
+    cells = Cells(_matrix(sample, "position"), depth)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", cells.value.home(_matrix(batch, "position")))
+            yield batch.append_column("cell", cells.home(_matrix(batch, "position")))
 
     def search_home(residents: pa.Table) -> pa.Table:
         """Each resident, with its best finds here and the cells that may hold better ones."""
         found, radius = _search(residents, np.full(residents.num_rows, np.inf), residents, k)
-        rows, visits = cells.value.within(_matrix(residents, "position"), radius - RESOLUTION)
+        rows, visits = cells.within(_matrix(residents, "position"), radius - RESOLUTION)
         order = np.argsort(rows, kind="stable")
         offsets = np.searchsorted(rows[order], np.arange(residents.num_rows + 1))
         return (

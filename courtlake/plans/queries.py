@@ -16,6 +16,7 @@ from courtlake.feed.watermarks import NEXT_GAME_CODE, last_stored_games
 from courtlake.functions.dates import run_stamp_now
 from courtlake.functions.ids import game_id
 from courtlake.operators.frames import union_all
+from courtlake.operators.lookup import Lookup
 from courtlake.plans import bronze, gold, ingest, seasons_to_load, silver
 from courtlake.runtime import checkpoint, concurrently, staged
 from courtlake.schemas import BOXSCORE, GAME_KEY, HEADER, PLAYER_SEASON_KEY, PLAYER_STATS
@@ -67,8 +68,11 @@ def ingest_current_season(
     keys = ["season_code", "game_id"]
     earlier = union_all(rows.select(*keys) for rows in snapshot.silver.values())
     games = silver.inventory(warehouse, keys, earlier_rows=earlier)
-    return seasons_to_load.of_current_season(games, run_date).selectExpr(
-        *keys, *_SILVER_COUNTS, "points", "earlier_rows = 0 AS is_new"
+    current = seasons_to_load.of_current_season(snapshot.responses, run_date)
+    return (
+        Lookup(current.select("season_code").distinct())
+        .join(games, ["season_code"], "left_semi")
+        .selectExpr(*keys, *_SILVER_COUNTS, "points", "earlier_rows = 0 AS is_new")
     )
 
 

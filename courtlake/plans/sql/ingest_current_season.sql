@@ -7,5 +7,5 @@ SELECT season_code, game_id,
     sum(points)::BIGINT AS points,
     NOT bool_or(was_stored) AS is_new
 FROM silver_after_load
-WHERE season_code LIKE '%2025'
+WHERE season_code IN (SELECT season_code FROM api_responses WHERE season_code LIKE '%2025')
 GROUP BY ALL

@@ -29,7 +29,9 @@ CHECKED_STATS = (
     "blocks_favour",
     "fouls_committed",
 )
-DEFAULT_THRESHOLD = 4.5
+# Chance takes about one honest figure in 4,000 past the first, and one in 300,000 past the second.
+REVIEW_SCORE = 3.5
+ERROR_SCORE = 4.5
 PRIOR_MINUTES = 40
 # Added to every line's time, because a few seconds on court can bring a basket or two.
 GRACE_MINUTES = 2
@@ -39,8 +41,11 @@ MINUTES_IF_UNKNOWN = 40
 _LINE = ("game_player_id", "player_id", "season_code")
 
 
-def unusual_figures(box_scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Each figure that scores above `threshold`, with its `value` and what was `expected`."""
+def unusual_figures(box_scores: DataFrame, threshold: float = REVIEW_SCORE) -> DataFrame:
+    """Each figure that scores above `threshold`, with its `value` and what was `expected`.
+
+    It is a `likely_error` if even an exceptional night would hardly explain it.
+    """
     plausible = box_scores.where("is_playing = 1 AND player_id != ''").where(~breaks_a_rule())
     minutes = seconds_played(F.col("minutes")) / 60 + GRACE_MINUTES
     complete = " AND ".join(f"{name} IS NOT NULL" for name in ("minutes", *CHECKED_STATS))
@@ -76,4 +81,5 @@ def unusual_figures(box_scores: DataFrame, threshold: float = DEFAULT_THRESHOLD)
         .withColumn("score", F.expr(f"if(value > expected, sqrt(greatest({deviance}, 0)), 0)"))
         .where(F.col("score") > threshold)
         .select(*_LINE, "stat", "value", "expected", "score")
+        .withColumn("likely_error", F.col("score") > ERROR_SCORE)
     )

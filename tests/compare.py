@@ -1,6 +1,8 @@
-"""Compare Spark results with DuckDB's, as multisets of rows."""
+"""Compare Spark results with DuckDB's, as multisets of rows, and look at their plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -34,6 +36,13 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(rows, mode="simple"):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

@@ -4,8 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from courtlake.operators import lookup, sequences
 from courtlake.sources.warehouse import Warehouse
 
+pytest.register_assert_rewrite("tests.compare")
+
+# Thousands of tiny jobs spend their time compiling, not running.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,7 +19,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
@@ -21,7 +29,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Europe/Madrid")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
     yield session
@@ -36,3 +44,11 @@ def data_dir():
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch):
+    """Lower the size limits until a few rows take the routes that are meant for huge tables."""
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "MAX_ROWS_PER_KEY", 3)
+    monkeypatch.setattr(sequences, "ROWS_PER_STRETCH", 3)

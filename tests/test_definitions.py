@@ -1,26 +1,85 @@
 """Every query with an exact result equals its plain SQL definition, as DuckDB computes it."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from courtlake.definitions import definition, has_definition
 from tests.compare import assert_matches_sql
+from tests.messy import messy_tables
+from tests.rows import write_snapshot
 
 MODULES = [
     import_module(f"courtlake.{package}.queries")
     for package in ("feed", "plans", "quality", "analytics", "models", "streaming")
 ]
-EXACT = {
+QUERIES = {
     name: query
     for module in MODULES
     for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and has_definition(name)
+    if query.__module__ == module.__name__ and not name.startswith("_")
 }
+EXACT = [name for name in QUERIES if has_definition(name)]
+OTHERS = [name for name in QUERIES if not has_definition(name)]
+SIZE_DEPENDENT = [
+    "ingest_requested_reload",
+    "season_watermarks",
+    "upsert_box_scores_by_key",
+    "gold_refresh_touched_players",
+    "conflicting_box_score_rows",
+    "player_rolling_form",
+    "player_team_stints",
+    "team_streaks",
+    "teammate_pairs",
+]
+
+
+@pytest.fixture(scope="module")
+def folders(data_dir, tmp_path_factory):
+    return {
+        "sample": str(data_dir / "sf0.01"),
+        "messy": write_snapshot(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1)),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
+    }
+
+
+def check(spark, name, folder):
+    result = QUERIES[name](spark, folder)
+    if has_definition(name):
+        return assert_matches_sql(result, folder, definition(name))
+    return result.collect()
+
+
+@pytest.fixture(scope="class")
+def checks(request, spark, folders):
+    """The class's selected checks, a few of which run at a time because none fills the cores."""
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestQueries:
+    @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+    @pytest.mark.parametrize("name", EXACT)
+    def test_query_equals_its_definition(self, checks, name, data):
+        checks[name, data].result()
+
+    @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+    @pytest.mark.parametrize("name", OTHERS)
+    def test_estimate_or_model_gives_real_numbers(self, checks, name, data):
+        found = checks[name, data].result()
+        assert all(value == value for row in found for value in row)
+        if data != "messy":
+            assert bool(found) == (data == "sample")
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_equals_its_definition(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    assert_matches_sql(EXACT[name](spark, folder), folder, definition(name))
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_routes_for_huge_tables_give_the_same_result(spark, folders, name):
+    check(spark, name, folders["messy"])
