@@ -13,7 +13,6 @@ from courtlake.operators.components import connected_components
 from courtlake.operators.lookup import Lookup
 from courtlake.operators.overlap import shared_events
 from courtlake.operators.sequences import Scan
-from courtlake.operators.windows import lowest, total, with_group_folds
 from courtlake.runtime import checkpoint
 
 
@@ -56,7 +55,8 @@ def network_groups(box_scores: DataFrame) -> DataFrame:
         .select(*TEAM_SEASON_KEY, "player_id")
         .distinct()
     )
-    linked = with_group_folds(rosters, TEAM_SEASON_KEY, ["player_id"], first=lowest("player_id"))
+    firsts = Lookup(rosters.groupBy(*TEAM_SEASON_KEY).agg(F.expr("min(player_id) AS first")))
+    linked = firsts.join(rosters, TEAM_SEASON_KEY)
     groups = connected_components(linked.select("player_id", "first")).toDF("player_id", "group_id")
-    sized = with_group_folds(groups, ["group_id"], ["player_id"], group_size=total(F.lit(1)))
-    return sized.select("player_id", "group_id", "group_size")
+    sizes = Lookup(groups.groupBy("group_id").agg(F.expr("count(*) AS group_size")))
+    return sizes.join(groups, ["group_id"]).select("player_id", "group_id", "group_size")

@@ -1,5 +1,7 @@
 """Elo ratings, season by season. All games of a round use the ratings from before it."""
 
+from contextlib import ExitStack
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from courtlake.analytics.trusted import TEAM_SEASON_KEY, decided_games, team_results
 from courtlake.models.pools import MAX_GAMES_PER_TASK, number_teams, rate_teams
 from courtlake.operators.lookup import Lookup
-from courtlake.runtime import checkpoint, checkpoint_and_measure
+from courtlake.runtime import checkpoint, staged
 
 START_RATING = 1500.0
 POINTS_AT_STAKE = 20
@@ -44,22 +46,26 @@ def _rate_in_task(pool: pd.DataFrame) -> pd.Series:
 def _rate_with_joins(games: DataFrame) -> DataFrame:
     """Advance all seasons together, each by one of its own rounds per step."""
     step = F.row_number().over(Window.partitionBy("season_code").orderBy("round"))
-    steps = Lookup(games.select("season_code", "round").distinct().withColumn("step", step))
-    sides = team_results(steps.join(games, ["season_code", "round"]))
-    sides, measured = checkpoint_and_measure(
-        sides.selectExpr(*TEAM_SEASON_KEY, "opponent_id", "int(won) AS won", "step"),
-        steps=F.max("step"),
+    rounds = games.select("season_code", "round").distinct().withColumn("step", step)
+    steps = Lookup(rounds, last=F.max("step"))
+    sides = team_results(steps.join(games, ["season_code", "round"])).selectExpr(
+        *TEAM_SEASON_KEY, "opponent_id", "int(won) AS won", "step"
+    )
+    with ExitStack() as files:
+        # In sorted files, each step's scan skips the games of the others.
+        sides = files.enter_context(staged(sides.sortWithinPartitions("step")))
+        ratings = sides.select(*TEAM_SEASON_KEY, F.lit(START_RATING).alias("rating")).distinct()
+        for number in range(1, steps.measured["last"] + 1):
+            played = sides.where(F.col("step") == number)
+            ratings = files.enter_context(staged(_after_round(ratings, played)))
+        return checkpoint(ratings)
+
+
+def _after_round(ratings: DataFrame, sides: DataFrame) -> DataFrame:
+    opponents = ratings.toDF("season_code", "opponent_id", "opponent")
+    changes = (
+        sides.join(opponents, ["season_code", "opponent_id"])
+        .join(ratings, list(TEAM_SEASON_KEY))
+        .select(*TEAM_SEASON_KEY, _change(F.col("rating"), F.col("opponent"), F.col("won")))
     )
-    ratings = sides.select(*TEAM_SEASON_KEY, F.lit(START_RATING).alias("rating")).distinct()
-    for number in range(1, measured["steps"] + 1):
-        opponents = ratings.toDF("season_code", "opponent_id", "opponent")
-        changes = (
-            sides.where(F.col("step") == number)
-            .join(opponents, ["season_code", "opponent_id"])
-            .join(ratings, list(TEAM_SEASON_KEY))
-            .select(*TEAM_SEASON_KEY, _change(F.col("rating"), F.col("opponent"), F.col("won")))
-        )
-        ratings = checkpoint(
-            ratings.union(changes).groupBy(*TEAM_SEASON_KEY).agg(F.expr("sum(rating) AS rating"))
-        )
-    return ratings
+    return ratings.union(changes).groupBy(*TEAM_SEASON_KEY).agg(F.expr("sum(rating) AS rating"))

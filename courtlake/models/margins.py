@@ -8,6 +8,8 @@ sum of r squared. At the minimum every team satisfies
 and no rating is farther from the solution than the largest violation of these equations.
 """
 
+from contextlib import ExitStack
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from courtlake.analytics.trusted import TEAM_SEASON_KEY, decided_games, team_results
 from courtlake.models.pools import MAX_GAMES_PER_TASK, number_teams, rate_teams
-from courtlake.runtime import checkpoint, checkpoint_and_measure
+from courtlake.runtime import checkpoint, observed, staged
 
 AVERAGE_STRENGTH = 100
 TOLERANCE = 1e-9
@@ -61,47 +63,57 @@ def _solve_with_joins(games: DataFrame) -> DataFrame:
     """The same method in the form of Chronopoulos and Gear (1989).
 
     That form needs its two inner products at the same point, so they are measured while the
-    state is checkpointed and an iteration takes a single pass.
+    state is written and an iteration takes a single pass.
     """
-    team = list(TEAM_SEASON_KEY)
     meetings = checkpoint(
         team_results(games)
-        .groupBy(*team, "opponent_id")
+        .groupBy(*TEAM_SEASON_KEY, "opponent_id")
         .agg(F.expr("count(*) AS games"), F.expr("sum(double(margin)) AS margin"))
     )
     state = (
-        meetings.groupBy(*team)
+        meetings.groupBy(*TEAM_SEASON_KEY)
         .agg(F.expr("sum(games) + 1 AS weight"), F.expr("sum(margin) AS residual"))
         .selectExpr("*", "0D AS rating", "0D AS direction", "0D AS effect")
     )
     energy = step = None
-    while True:
-        opponents = state.selectExpr(
-            "season_code", "team_id AS opponent_id", "residual / weight AS scaled"
-        )
-        pull = (
-            meetings.join(opponents, ["season_code", "opponent_id"])
-            .groupBy(*team)
-            .agg(F.expr("sum(games * scaled) AS pull"))
-        )
-        state, sums = checkpoint_and_measure(
-            state.join(pull, team),
-            energy=F.expr("sum(residual * residual / weight)"),
-            curvature=F.expr("sum((residual - pull) * residual / weight)"),
-            violation=F.expr("max(abs(residual))"),
-        )
-        if sums["violation"] <= TOLERANCE:
-            return state
-        momentum = sums["energy"] / energy if energy else 0.0
-        energy = sums["energy"]
-        step = energy / (sums["curvature"] - (momentum * energy / step if step else 0.0))
-        direction = F.expr("residual / weight") + momentum * F.col("direction")
-        effect = F.expr("residual - pull") + momentum * F.col("effect")
-        state = state.withColumns(
-            {
-                "direction": direction,
-                "effect": effect,
-                "rating": F.col("rating") + step * direction,
-                "residual": F.col("residual") - step * effect,
-            }
-        ).drop("pull")
+    with ExitStack() as files:
+        while True:
+            state, observation = observed(
+                _with_pull(state, meetings),
+                energy=F.expr("sum(residual * residual / weight)"),
+                curvature=F.expr("sum((residual - pull) * residual / weight)"),
+                violation=F.expr("max(abs(residual))"),
+            )
+            state, sums = files.enter_context(staged(state)), observation.get
+            if sums["violation"] <= TOLERANCE:
+                return checkpoint(state)
+            momentum = sums["energy"] / energy if energy else 0.0
+            energy = sums["energy"]
+            step = energy / (sums["curvature"] - (momentum * energy / step if step else 0.0))
+            state = _advanced(state, step, momentum)
+
+
+def _with_pull(state: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Add each team's `pull`: its opponents' scaled residuals, summed over its games."""
+    opponents = state.selectExpr(
+        "season_code", "team_id AS opponent_id", "residual / weight AS scaled"
+    )
+    pull = (
+        meetings.join(opponents, ["season_code", "opponent_id"])
+        .groupBy(*TEAM_SEASON_KEY)
+        .agg(F.expr("sum(games * scaled) AS pull"))
+    )
+    return state.join(pull, list(TEAM_SEASON_KEY))
+
+
+def _advanced(state: DataFrame, step: float, momentum: float) -> DataFrame:
+    direction = F.expr("residual / weight") + momentum * F.col("direction")
+    effect = F.expr("residual - pull") + momentum * F.col("effect")
+    return state.withColumns(
+        {
+            "direction": direction,
+            "effect": effect,
+            "rating": F.col("rating") + step * direction,
+            "residual": F.col("residual") - step * effect,
+        }
+    ).drop("pull")

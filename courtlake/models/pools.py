@@ -67,8 +67,8 @@ def _pools_of_connected_teams(games: DataFrame, max_games: int) -> DataFrame:
     home, away = (F.to_json(F.array("season_code", f"team_id_{side}")) for side in "ab")
     groups = connected_components(games.select(home, away))
     return (
-        games.withColumn("node", home)
-        .join(groups, "node")
+        Lookup(groups)
+        .join(games.withColumn("node", home), ["node"])
         .withColumn("pool", F.expr(f"pmod(xxhash64(component), 4 * count DIV {max_games})"))
         .drop("node", "component", "count")
     )

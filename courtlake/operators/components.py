@@ -1,9 +1,9 @@
 """Connected components of a graph of any size or diameter.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014), whose number of passes grows with the logarithm of
-the graph's size. Between passes every task contracts the edges that it happens to hold, which
-saves most of them.
+Every task first contracts the edges that it happens to hold into stars. Only the links between
+the stars' centres go on to the next pass, so the graph shrinks as it is solved. On their way
+they take the large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014), which shorten long chains however their edges are scattered.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtlake.operators.windows import lowest, with_group_folds
-from courtlake.runtime import checkpoint
+from courtlake.operators.lookup import Lookup
+from courtlake.runtime import checkpoint, staged
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -28,28 +28,29 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     edges = edges.toDF("node", "component")
     contract = partial(_contract, edges_per_chunk=edges_per_chunk)
-    while True:
-        edges = checkpoint(edges.mapInArrow(contract, edges.schema.toNullable()).distinct())
-        if _is_star_forest(edges):
-            return edges
-        edges = _small_star(checkpoint(_large_star(edges)))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node is either a centre, or a leaf that points to a single centre."""
-    ends = edges.selectExpr(
-        "stack(2, node, int(node != component), 0, component, 0, 1) AS (id, leaf, centre)"
+    with staged(edges.mapInArrow(contract, edges.schema.toNullable())) as stars:
+        centres = stars.groupBy("node").agg(
+            F.expr("min(component) AS centre"), F.expr("min(component) < max(component) AS shared")
+        )
+        least = Lookup(centres, overlapping=F.expr("any(shared)"))
+        if not least.measured["overlapping"]:
+            return least.rows.selectExpr("node", "centre AS component")
+        links = least.join(stars, ["node"]).where("component != centre")
+        links = checkpoint(links.selectExpr("component AS node", "centre AS component").distinct())
+    merged = connected_components(_small_star(checkpoint(_large_star(links))), edges_per_chunk)
+    return (
+        Lookup(merged.toDF("centre", "component"))
+        .join(least.rows, ["centre"], "left")
+        .selectExpr("node", "coalesce(component, centre) AS component")
     )
-    roles = ends.groupBy("id").agg(F.expr("sum(leaf) + max(centre) AS roles"))
-    return roles.where("roles > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node around it."""
     directed = edges.selectExpr("stack(2, node, component, component, node) AS (hub, neighbour)")
-    around = with_group_folds(directed, ["hub"], ["neighbour"], nearest=lowest("neighbour"))
     return (
-        around.where("neighbour >= hub")
+        _with_nearest(directed)
+        .where("neighbour >= hub")
         .selectExpr("neighbour AS node", "least(hub, nearest) AS component")
         .distinct()
     )
@@ -57,10 +58,16 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    around = with_group_folds(edges, ["node"], ["component"], nearest=lowest("component"))
-    return around.selectExpr(
-        "explode(array(node, component)) AS node", "nearest AS component"
-    ).distinct()
+    return (
+        _with_nearest(edges.toDF("hub", "neighbour"))
+        .selectExpr("explode(array(hub, neighbour)) AS node", "nearest AS component")
+        .distinct()
+    )
+
+
+def _with_nearest(edges: DataFrame) -> DataFrame:
+    nearest = edges.groupBy("hub").agg(F.expr("min(neighbour) AS nearest"))
+    return Lookup(nearest).join(edges, ["hub"])
 
 
 def _contract(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:

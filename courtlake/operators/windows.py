@@ -11,8 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICES_PER_GROUP = 256
-
 
 class Fold(NamedTuple):
     """An aggregate that gives the same result when it is applied to parts first."""
@@ -32,25 +30,20 @@ def highest(column: Column | str) -> Fold:
     return Fold(column, F.max, F.greatest)
 
 
-def lowest(column: Column | str) -> Fold:
-    """The least value of a column; null without values."""
-    return Fold(column, F.min, F.least)
-
-
 def _before(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _fold_blocks(
-    rows: DataFrame, keys: Sequence[str], block: Column, over: WindowSpec, folds: dict[str, Fold]
+    rows: DataFrame, keys: Sequence[str], block: Column, folds: dict[str, Fold]
 ) -> DataFrame:
-    """Give each row its `_block` and the folds of the blocks that `over` selects."""
+    """Give each row its `_block` and the folds of its group's earlier blocks."""
     blocked = rows.withColumn("_block", block)
     blocks = blocked.groupBy(*keys, "_block").agg(
         *(fold.aggregate(fold.column).alias(name) for name, fold in folds.items())
     )
     folded = blocks.withColumns(
-        {name: fold.aggregate(name).over(over) for name, fold in folds.items()}
+        {name: fold.aggregate(name).over(_before(keys, "_block")) for name, fold in folds.items()}
     )
     return blocked.join(folded, [*keys, "_block"])
 
@@ -59,7 +52,7 @@ def running_before(
     rows: DataFrame, keys: Sequence[str], block: Column, order: Column | str, **folds: Fold
 ) -> DataFrame:
     """Add each fold over the group's earlier rows, ordered by `block` and then by `order`."""
-    carried = _fold_blocks(rows, keys, block, _before(keys, "_block"), folds)
+    carried = _fold_blocks(rows, keys, block, folds)
     in_block = _before([*keys, "_block"], order)
     return carried.withColumns(
         {
@@ -73,14 +66,6 @@ def with_rank(
     rows: DataFrame, name: str, keys: Sequence[str], block: Column, order: Column | str
 ) -> DataFrame:
     """Add 1 plus the number of the group's rows strictly ahead by `block`, then by `order`."""
-    carried = _fold_blocks(rows, keys, block, _before(keys, "_block"), {name: total(F.lit(1))})
+    carried = _fold_blocks(rows, keys, block, {name: total(F.lit(1))})
     in_block = F.rank().over(Window.partitionBy(*keys, "_block").orderBy(order))
     return carried.withColumn(name, F.zeroifnull(name) + in_block).drop("_block")
-
-
-def with_group_folds(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **folds: Fold
-) -> DataFrame:
-    """Add each fold over the whole group, slicing groups by a hash of `spread_by`."""
-    block = F.pmod(F.xxhash64(*spread_by), F.lit(SLICES_PER_GROUP))
-    return _fold_blocks(rows, keys, block, Window.partitionBy(*keys), folds).drop("_block")

@@ -45,11 +45,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint `rows` and evaluate some aggregates over them in the same pass."""
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """`rows`, and an observation that holds the aggregates once `rows` have been computed."""
     observation = Observation()
     named = [column.alias(name) for name, column in aggregates.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
+
+
+def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint `rows` and evaluate some aggregates over them in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    return checkpoint(rows), observation.get
 
 
 @contextmanager
@@ -57,6 +63,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` as Parquet in a new shared folder, which is removed when the block ends.
 
     Unlike a checkpoint, this lets each reader of wide rows scan only the columns that it needs.
+    Loops need it too: a checkpoint inherits its plan's size estimate, which their joins would
+    square in every pass, until planning takes longer than the work.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")

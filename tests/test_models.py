@@ -74,6 +74,13 @@ def test_elo_equals_playing_the_rounds_in_order(schedule, headers, limit):
     assert_same_rows(found, [(*team, rating) for team, rating in ratings.items()])
 
 
+def test_a_season_of_many_rounds_can_be_rated_with_joins(spark):
+    season = [result(code, "A", "B", 70 + code % 3 * 2, 71) for code in range(34)]
+    games = frame(spark, season, schemas.HEADERS)
+    in_one_task, with_joins = (elo.elo_ratings(games, limit).collect() for limit in TASK_LIMITS)
+    assert_same_rows(with_joins, in_one_task)
+
+
 @pytest.mark.parametrize("limit", TASK_LIMITS)
 def test_adjusted_margins_equal_solving_the_equations(schedule, headers, limit):
     teams = sorted({team for game in schedule for team in sides(game)})
