@@ -51,6 +51,8 @@ def stat_quantiles(box_scores: DataFrame, percentiles: Sequence[int] = PERCENTIL
             F.lit(list(percentiles)).alias("percentile"),
             F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimate"),
         )
-        .selectExpr("season_code", "stat", "value_count", "inline(arrays_zip(percentile, estimate))")
+        .selectExpr(
+            "season_code", "stat", "value_count", "inline(arrays_zip(percentile, estimate))"
+        )
         .select("season_code", "stat", "percentile", "value_count", "estimate")
     )

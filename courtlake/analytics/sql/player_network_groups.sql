@@ -4,7 +4,8 @@ WITH RECURSIVE rosters AS (
     FROM box_scores
     WHERE player_id <> '' AND team_id IS NOT NULL
 ), links (player_id, mate) AS (
-    SELECT * FROM (SELECT player_id, captain FROM rosters UNION SELECT captain, player_id FROM rosters)
+    SELECT *
+    FROM (SELECT player_id, captain FROM rosters UNION SELECT captain, player_id FROM rosters)
 ), labels (player_id, group_id) USING KEY (player_id) AS (
     SELECT DISTINCT player_id, player_id FROM rosters
     UNION ALL

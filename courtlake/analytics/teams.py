@@ -137,7 +137,8 @@ def bench_share(headers: DataFrame, comparisons: DataFrame) -> DataFrame:
         sole_versions(comparisons, "game_id", UNIT_COLUMNS), "game_id"
     )
     per_stat = ", ".join(
-        f"struct('{stat}' AS stat, {stat}_starters_{{own}} AS starters, {stat}_bench_{{own}} AS bench)"
+        f"struct('{stat}' AS stat, {stat}_starters_{{own}} AS starters,"
+        f" {stat}_bench_{{own}} AS bench)"
         for stat in UNIT_STATS
     )
     return (

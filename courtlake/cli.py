@@ -5,16 +5,15 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from courtlake import schemas
 from courtlake.feed.seasons import DEFAULT_FAILURE_LIMIT
-from courtlake.plans import bronze, gold, ingest, silver
+from courtlake.plans import bronze, gold, ingest, migration, silver
 from courtlake.plans.bronze import BronzeScope
 from courtlake.quality.box_scores import quarantine_offenders
 from courtlake.reports import REPORTS, run_report
 from courtlake.sources.files import FILE_FORMATS, read_files, read_responses, stream_files
-from courtlake.sources.snapshot import Snapshot
 from courtlake.sources.warehouse import Warehouse
 from courtlake.streaming import layers, monitors
 
@@ -67,9 +66,9 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
         gold.refresh_player_stats(warehouse)
 
 
-def _gold(warehouse: Warehouse, _args: Namespace) -> None:
+def _gold(warehouse: Warehouse, args: Namespace) -> None:
     """Merge every player's regular-season averages from silver into gold."""
-    gold.refresh_player_stats(warehouse)
+    gold.refresh_player_stats(warehouse, args.season_year)
 
 
 def _facts(warehouse: Warehouse, _args: Namespace) -> None:
@@ -110,8 +109,8 @@ def _upsert(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _import(warehouse: Warehouse, args: Namespace) -> None:
-    """Add the silver tables of a snapshot folder, as when moving from another system."""
-    warehouse.import_silver(Snapshot(warehouse.spark, args.snapshot).silver)
+    """Take over the bronze, silver and gold tables of a database that another system wrote."""
+    migration.import_database(warehouse, args.source)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -146,14 +145,14 @@ def _parser() -> ArgumentParser:
         return added
 
     _ingest_arguments(command("ingest", _ingest, reads_files=True))
-    command("gold", _gold)
+    command("gold", _gold).add_argument("--season-year", type=int, help="default: all years")
     command("facts", _facts)
     command("recover", _recover)
     command("dedupe", _dedupe)
     command("quarantine", _quarantine)
     command("append", _append, reads_files=True).add_argument("batch")
     command("upsert", _upsert, reads_files=True).add_argument("batch")
-    command("import", _import).add_argument("snapshot")
+    command("import", _import).add_argument("source", help="the database to read")
     _stream_arguments(command("stream", _stream, reads_files=True))
     _report_arguments(command("report", _report, reads_files=True))
     return parser

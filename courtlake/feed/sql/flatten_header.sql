@@ -15,10 +15,14 @@ WITH texts AS (
         doc ->> 'Stadium' AS stadium, doc ->> 'Capacity' AS capacity, doc ->> 'wid' AS w_id,
         doc ->> 'FoultsA' AS fouls_a, doc ->> 'FoultsB' AS fouls_b,
         doc ->> 'TimeoutsA' AS timeouts_a, doc ->> 'TimeoutsB' AS timeouts_b,
-        doc ->> 'ScoreQuarter1A' AS score_quarter_1_a, doc ->> 'ScoreQuarter1B' AS score_quarter_1_b,
-        doc ->> 'ScoreQuarter2A' AS score_quarter_2_a, doc ->> 'ScoreQuarter2B' AS score_quarter_2_b,
-        doc ->> 'ScoreQuarter3A' AS score_quarter_3_a, doc ->> 'ScoreQuarter3B' AS score_quarter_3_b,
-        doc ->> 'ScoreQuarter4A' AS score_quarter_4_a, doc ->> 'ScoreQuarter4B' AS score_quarter_4_b
+        doc ->> 'ScoreQuarter1A' AS score_quarter_1_a,
+        doc ->> 'ScoreQuarter1B' AS score_quarter_1_b,
+        doc ->> 'ScoreQuarter2A' AS score_quarter_2_a,
+        doc ->> 'ScoreQuarter2B' AS score_quarter_2_b,
+        doc ->> 'ScoreQuarter3A' AS score_quarter_3_a,
+        doc ->> 'ScoreQuarter3B' AS score_quarter_3_b,
+        doc ->> 'ScoreQuarter4A' AS score_quarter_4_a,
+        doc ->> 'ScoreQuarter4B' AS score_quarter_4_b
     FROM sound_headers
 )
 SELECT game_id, game, date, round, phase, season_code,

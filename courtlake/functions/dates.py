@@ -1,6 +1,6 @@
 """Seasons, game dates, playing time and run stamps."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def season_year_at(moment: Column | str) -> Column:
     return F.year(moment) - (F.month(moment) < FIRST_MONTH_OF_SEASON).cast("int")
 
 
+def season_year_on(day: date) -> int:
+    """`season_year_at` for a plain date."""
+    return day.year - (day.month < FIRST_MONTH_OF_SEASON)
+
+
 def season_suffix(season_code: Column | str) -> Column:
     """The last four characters of a season code, which normally spell its year."""
     return F.right(season_code, F.lit(4))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from courtlake.feed import flatten, seasons
 from courtlake.feed.games import parse_games
 from courtlake.feed.seasons import DEFAULT_FAILURE_LIMIT
-from courtlake.functions.dates import run_stamp_now
+from courtlake.functions.dates import run_stamp_now, season_year_on
 from courtlake.operators.lookup import Lookup
 from courtlake.plans import bronze, seasons_to_load
 from courtlake.plans.bronze import BronzeScope
@@ -158,8 +158,11 @@ def load_current_season(
     options: IngestOptions | None = None,
 ) -> DataFrame:
     """The scheduled run: add the new games of the seasons under way at `run_date`, or today."""
-    current = seasons_to_load.of_current_season(responses, run_date or date.today())
-    return load_all_seasons(warehouse, current, start_code, failure_limit, options)
+    run_date = run_date or date.today()
+    current = seasons_to_load.of_current_season(responses, run_date)
+    headers = warehouse.headers.read(season_year_on(run_date))
+    plan = seasons_to_load.landed_seasons(current, headers, start_code, failure_limit)
+    return load(warehouse, current, plan, options)
 
 
 def load_seasons(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtlake.feed.seasons import DEFAULT_FAILURE_LIMIT
 from courtlake.feed.watermarks import NEXT_GAME_CODE, last_stored_games, resolve_requests
-from courtlake.functions.dates import season_year, season_year_at
+from courtlake.functions.dates import season_year_on
 from courtlake.schemas import REQUESTS
 
 PLAN_COLUMNS = ("season_code", "start_code", "failure_limit")
@@ -19,7 +19,7 @@ PLAN_COLUMNS = ("season_code", "start_code", "failure_limit")
 
 def of_current_season(rows: DataFrame, run_date: date) -> DataFrame:
     """The rows of the seasons, in any competition, that are being played at `run_date`."""
-    return rows.where(season_year("season_code") == season_year_at(F.lit(run_date)))
+    return rows.where(F.col("season_code").endswith(str(season_year_on(run_date))))
 
 
 def landed_seasons(

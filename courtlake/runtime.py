@@ -39,6 +39,17 @@ def scratch_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(prefix)}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on whichever storage it names."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them on shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -72,8 +83,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        written = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        written.getFileSystem(spark._jsc.hadoopConfiguration()).delete(written, True)
+        file_system, written = _locate(spark, folder)
+        file_system.delete(written, True)
 
 
 @contextmanager

@@ -21,6 +21,11 @@ def season_bucket(shards: int) -> Column:
     return (F.zeroifnull(season_year("season_code")) * MAX_SHARDS + shard).cast("int")
 
 
+def buckets_of_year(year: int, shards: int) -> range:
+    """All buckets that can hold the seasons of one year."""
+    return range(year * MAX_SHARDS, year * MAX_SHARDS + shards)
+
+
 class Scope(Lookup):
     """The keys that a read or write is about. One scope serves any number of tables."""
 

@@ -1,9 +1,9 @@
 """Batch and streaming reads of plain files, always with a declared schema."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from courtlake.runtime import path_exists
 from courtlake.schemas import RESPONSES
 
 FILE_FORMATS = ("parquet", "orc", "json")
@@ -25,12 +25,7 @@ def read_if_present(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame | None:
     """The rows under `path`, or None if there is no such path."""
-    try:
-        return read_files(spark, path, schema, file_format)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    return read_files(spark, path, schema, file_format) if path_exists(spark, path) else None
 
 
 def stream_files(

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from courtlake.operators.frames import has_rows
 from courtlake.operators.versions import rows_not_in
 from courtlake.runtime import checkpoint_and_measure
-from courtlake.sources.buckets import BUCKET, MAX_SHARDS, Scope, season_bucket
+from courtlake.sources.buckets import BUCKET, MAX_SHARDS, Scope, buckets_of_year, season_bucket
 from courtlake.sources.files import read_if_present
 
 log = logging.getLogger(__name__)
@@ -70,9 +70,12 @@ class Table:
         """Buckets per season year. The number is fixed when the table is created."""
         return int(self._property(_SHARDS_PROPERTY)) if self.exists() else self._shards_if_new
 
-    def read(self) -> DataFrame:
-        """All rows. A missing table reads as an empty one."""
-        return self.spark.table(self.name).drop(BUCKET) if self.exists() else self._no_rows()
+    def read(self, season_year: int | None = None) -> DataFrame:
+        """All rows, or those of one year's seasons. A missing table reads as an empty one."""
+        if not self.exists():
+            return self._no_rows()
+        buckets = None if season_year is None else buckets_of_year(season_year, self.shards)
+        return self._scan(buckets).drop(BUCKET)
 
     def read_matching(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
         """The rows whose `keys` occur in `scope`, scanning only buckets that can hold them."""

@@ -97,7 +97,7 @@ def _header(dice, season, code):
         **{name: dice.randrange(15, 18) for name in figures},
         dice.choice(figures): None,
         **_keys(dice, season, _mostly(dice, code, 11, 999)),
-        **{f"referee_{n}": _mostly(dice, dice.choice(NAMES), " DOE, SAM ", None) for n in (1, 2, 3)},
+        **{f"referee_{n}": _mostly(dice, dice.choice(NAMES), " DOE, SAM ", None) for n in "123"},
         **{f"score_{side}": _mostly(dice, dice.randrange(62, 70)) for side in schemas.SIDES},
         "team_id_a": _mostly(dice, TEAMS[code % 2], *TEAMS, None),
         "team_id_b": _mostly(dice, TEAMS[1 - code % 2], *TEAMS, None),

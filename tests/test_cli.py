@@ -4,11 +4,13 @@ import inspect
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtlake import schemas
 from courtlake.cli import main
 from courtlake.reports import REPORTS
-from tests.rows import fetched_game, line, result, values, write_file, write_snapshot
+from courtlake.runtime import unique_name
+from tests.rows import fetched_game, frame, line, response, result, values, write_file
 
 
 @pytest.fixture
@@ -41,12 +43,12 @@ def test_a_damaged_landing_file_stops_the_run_instead_of_losing_games(run, wareh
     assert not warehouse.headers.exists()
 
 
-def test_imported_tables_can_be_maintained_and_reported_on(spark, run, warehouse, tmp_path):
+def test_stored_tables_can_be_maintained_and_reported_on(spark, run, warehouse, tmp_path):
     def batch(name, *rows):
         return write_file(tmp_path / name, rows, schemas.BOX_SCORES)
 
-    tables = {"game_headers": [result(1, "OWL", "ELK", 2, 0)], "box_scores": [line(1, "A")] * 2}
-    run("import", write_snapshot(tmp_path / "export", **tables))
+    warehouse.headers.write(frame(spark, [result(1, "OWL", "ELK", 2, 0)], schemas.HEADERS))
+    warehouse.box_scores.write(frame(spark, [line(1, "A")], schemas.BOX_SCORES))
     run("upsert", batch("corrections", line(1, "A", points=2)))
     run("append", batch("additions", line(2, "A")))
     for job in ("dedupe", "gold", "facts", "quarantine"):
@@ -63,6 +65,29 @@ def test_imported_tables_can_be_maintained_and_reported_on(spark, run, warehouse
     assert values(standings, "place", "team_id") == [(1, "OWL"), (2, "ELK")]
 
 
+def test_another_systems_tables_are_imported_with_fixed_types(spark, run, warehouse):
+    source = unique_name("old")
+    spark.sql(f"CREATE DATABASE {source}")
+    with pytest.raises(ValueError, match="has no bronze, silver or gold"):
+        run("import", source)
+
+    lines = [line(1, "A", points=7), line(1, "A", points=7), line(1, "A", "L2024", points=None)]
+    drifted = {"points": "nvl(points, double('NaN'))", "assists": "'3'", "steals": "2.5D"}
+    box_scores = frame(spark, lines, schemas.BOX_SCORES)
+    box_scores = box_scores.withColumns({name: F.expr(sql) for name, sql in drifted.items()})
+    box_scores.write.saveAsTable(f"{source}.silver_box_score")
+    documents = frame(spark, [response(1, "Header", None) | {"raw_json": "{}"}], schemas.BRONZE)
+    documents.write.saveAsTable(f"{source}.bronze_header")
+    for _ in range(2):
+        run("import", source)
+        stored = values(warehouse.box_scores.read(), "points", "assists", "steals")
+        assert stored == [(7, 3, None), (None, 3, None)]
+        assert warehouse.read_bronze().collect() == documents.collect()
+
+    run("gold", "--season-year=2025")
+    assert values(warehouse.player_stats.read(), "season_code") == ["L2025"]
+
+
 def test_a_stream_runs_until_it_has_caught_up(run, warehouse, tmp_path):
     for code in (1, 2):
         write_file(tmp_path / "landed" / f"{code}.parquet", fetched_game(code), schemas.RESPONSES)

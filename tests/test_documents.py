@@ -34,10 +34,9 @@ def test_the_newest_answer_counts_even_if_it_is_broken(spark):
 
 
 def test_a_header_becomes_a_game_row(spark):
-    document = header_doc(
-        Round=" 07", Date="5/1/2026", Phase="top 16 a", ScoreA="81", scoreB=3, FoultsA=19.0,
-        Capacity=9000, Stadium=" Hall ", CoachA=None, ScoreQuarter4B=22,
-    )
+    figures = {"ScoreA": "81", "scoreB": 3, "FoultsA": 19.0, "ScoreQuarter4B": 22}
+    texts = {"Capacity": 9000, "Stadium": " Hall ", "CoachA": None}
+    document = header_doc(Round=" 07", Date="5/1/2026", Phase="top 16 a", **figures, **texts)
     (row,) = flatten.header_rows(parse(spark, response(1234, "Header", document))).collect()
     assert {name: value for name, value in row.asDict().items() if value is not None} == {
         "game_id": "L2025_1234",
@@ -63,7 +62,8 @@ def test_an_entry_becomes_a_player_row(spark):
         entry("", Minutes="dnp", Dorsal=None, **counts),
     ]
     rows = flatten.box_score_rows(parse_beside_headers(spark, "Boxscore", [boxscore_doc(players)]))
-    assert values(rows, "game_player_id", "game", "is_starter", "is_playing", "minutes", "dorsal") == [
+    columns = ["game_player_id", "game", "is_starter", "is_playing", "minutes", "dorsal"]
+    assert values(rows, *columns) == [
         ("L2025_000_", "Owls-Elks", 1.0, 1.0, "dnp", None),
         ("L2025_000_P 1", "Owls-Elks", 1.0, 0.0, None, "4"),
     ]

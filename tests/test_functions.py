@@ -44,12 +44,14 @@ def test_feed_dates_are_reordered_unchecked(assert_maps):
 
 def test_calendar_dates_must_exist(assert_maps):
     impossible = ["2025-2-29", "25-1-5", "1899-1-5", " 2025-1-5", "2025-1-5\n", "2025-1", ""]
-    assert_maps(dates.calendar_date(F.col("text")), {"2024-2-29": date(2024, 2, 29)} | dict.fromkeys(impossible))
+    expected = {"2024-2-29": date(2024, 2, 29)} | dict.fromkeys(impossible)
+    assert_maps(dates.calendar_date(F.col("text")), expected)
 
 
 def test_playing_time_must_be_minutes_and_seconds(assert_maps):
     unreadable = ["dnp", "17", "", "5:7", "5:60", "1000:00", " 5:07", None]
-    assert_maps(dates.seconds_played(F.col("text")), {"5:07": 307, "00:00": 0} | dict.fromkeys(unreadable))
+    expected = {"5:07": 307, "00:00": 0} | dict.fromkeys(unreadable)
+    assert_maps(dates.seconds_played(F.col("text")), expected)
 
 
 def test_run_stamps_ignore_daylight_saving(assert_maps):
@@ -89,7 +91,8 @@ def test_json_must_be_standard_and_whole(spark, assert_maps):
     J.allow_repeated_keys(spark)
     standard = ["{}", " []\n", "null", "0", '"\\u00e9"', '{"a": 1, "a": 2}']
     # Corrupted on purpose for this test.
-    broken = ["", " ", '{"a": 1', "{} {}", "{}x", "1,2", "1]", "{'a': 1}", "[1,]", "NaN", "01", None]
+    broken = [None, "", " ", '{"a": 1', "{} {}", "{}x", "1,2", "1]"]
+    broken += ["{'a': 1}", "[1,]", "NaN", "01"]
     assert_maps(J.is_json("text"), dict.fromkeys(standard, True) | dict.fromkeys(broken, False))
 
 

@@ -109,7 +109,8 @@ def test_a_run_that_fails_at_any_silver_write_is_completed_by_the_next(
 def test_new_documents_replace_their_game_season_or_table(warehouse, landed, scope, kept):
     stored = [*fetched_game(1), *fetched_game(2), *fetched_game(1, season="M2025")]
     bronze.capture(warehouse, landed(*stored))
-    bronze.capture(warehouse, landed(response(1, "Header", []), response(1, "Boxscore", "{")), scope)
+    fetched_again = landed(response(1, "Header", []), response(1, "Boxscore", "{"))
+    bronze.capture(warehouse, fetched_again, scope)
 
     headers = warehouse.bronze("Header").read()
     assert values(headers.where("raw_json = '[]'"), *schemas.GAME_KEY) == [("L2025", 1)]

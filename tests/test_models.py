@@ -135,7 +135,7 @@ def test_forecasts_do_not_see_their_own_round_or_later(
 def test_forecasts_without_past_seasons_fall_back_to_plain_guesses(spark, headers):
     chances = forecasts.home_win_probabilities(headers, 2025)
     assert set(values(chances, "home_win_probability")) == {0.5}
-    lines = [line(1, "A", points=4), line(2, "A", points=None), line(3, "A", points=8), line(4, "A")]
+    lines = [line(game, "A", points=points) for game, points in enumerate([4, None, 8, 0])]
     points = forecasts.points_forecasts(frame(spark, lines, schemas.BOX_SCORES), 2025)
     assert values(points, "points", "predicted_points") == [(0, 6.0), (8, 4.0)]
 

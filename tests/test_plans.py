@@ -1,6 +1,7 @@
 """Properties of physical plans that small data can't reveal through results or timings."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -9,6 +10,7 @@ from courtlake.analytics.averages import player_averages
 from courtlake.feed import flatten
 from courtlake.feed import queries as feed
 from courtlake.feed.games import parse_games
+from courtlake.plans.seasons_to_load import of_current_season
 from courtlake.reports import REPORTS, run_report
 from courtlake.schemas import APIS
 from courtlake.sources.buckets import Scope
@@ -56,7 +58,14 @@ def test_averages_read_only_their_phase_and_columns(snapshot):
 
 
 def test_leaders_are_limited_before_the_shuffle(spark, snapshot):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(analytics.season_leaders(spark, snapshot.folder)))
+    plan = plan_of(analytics.season_leaders(spark, snapshot.folder))
+    assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(("day", "year"), [(date(2026, 8, 31), 2025), (date(2026, 9, 1), 2026)])
+def test_past_seasons_are_skipped_by_the_scan(snapshot, day, year):
+    plan = plan_of(of_current_season(snapshot.responses, day), "formatted")
+    assert f"StringEndsWith(season_code,{year})" in plan
 
 
 def test_a_scope_prunes_partitions(spark, filled):
