@@ -40,17 +40,19 @@ def distinct_counts(box_scores: DataFrame) -> DataFrame:
 
 def stat_quantiles(box_scores: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per season and stat: estimated percentiles of a single game's figure."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    per_stat = ", ".join(
+        f"""struct(
+            '{stat}' AS stat, count({stat}) AS value_count,
+            percentile_approx({stat}, array({fractions}), {QUANTILE_ACCURACY}) AS estimate)"""
+        for stat in QUANTILE_STATS
+    )
     return (
         box_scores.where("is_playing = 1")
-        .unpivot("season_code", list(QUANTILE_STATS), "stat", "value")
-        .dropna(subset=["value"])
-        .groupBy("season_code", "stat")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.lit(list(percentiles)).alias("percentile"),
-            F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("estimate"),
-        )
+        .groupBy("season_code")
+        .agg(F.expr(f"array({per_stat}) AS stats"), F.lit(list(percentiles)).alias("percentile"))
+        .selectExpr("season_code", "percentile", "inline(stats)")
+        .where("value_count > 0")
         .selectExpr(
             "season_code", "stat", "value_count", "inline(arrays_zip(percentile, estimate))"
         )

@@ -29,18 +29,14 @@ def pair_records(box_scores: DataFrame, headers: DataFrame, min_games: int = 5)
     )
     numbering = Scan(TEAM_SEASON_KEY, ["crowded_first", "game_id"], {"number": F.lit(1)})
     games = Lookup(numbering.apply(results, overlong_team_seasons(headers)))
-    return (
-        shared_events(games.rows, games.join(played, lineup), TEAM_SEASON_KEY, min_games)
-        .withColumnsRenamed({"member_a": "player_a", "member_b": "player_b", "values": "margins"})
-        .groupBy(*TEAM_SEASON_KEY, "player_a", "player_b")
-        .agg(
-            F.expr("sum(size(margins)) AS games"),
-            F.expr("sum(size(filter(margins, margin -> margin > 0))) AS wins"),
-            F.expr("sum(aggregate(margins, 0D, (sum, margin) -> sum + margin)) AS margin"),
-        )
-        .where(F.col("games") >= min_games)
-        .withColumn("average_margin", F.expr("margin / games"))
-        .drop("margin")
+    pairs = shared_events(games.rows, games.join(played, lineup), TEAM_SEASON_KEY, min_games)
+    return pairs.selectExpr(
+        *TEAM_SEASON_KEY,
+        "member_a AS player_a",
+        "member_b AS player_b",
+        "events AS games",
+        "positive AS wins",
+        "total / events AS average_margin",
     )
 
 

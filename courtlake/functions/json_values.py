@@ -65,10 +65,9 @@ def object_type(keys: Iterable[str]) -> str:
 
 def json_type(value: str) -> str:
     """A value's type as written: string, number, boolean, null, array or object."""
-    names = """map(
-        'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'ARRAY', 'array',
-        'OBJECT', 'object')"""
-    return f"coalesce({names}[substring_index(schema_of_variant({value}), '<', 1)], 'number')"
+    by_first_character = """map(
+        '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', '[', 'array', '{', 'object')"""
+    return f"coalesce({by_first_character}[substring(to_json({value}), 1, 1)], 'number')"
 
 
 def _is_text(value: str) -> str:

@@ -25,12 +25,12 @@ _CROWDED_BLOCK = 0
 def shared_events(
     events: DataFrame, attendance: DataFrame, scope: Sequence[str], min_shared: int
 ) -> DataFrame:
-    """`scope`, `member_a` before `member_b`, and the `values` of up to 64 events that they share.
+    """The pairs of a `scope`, `member_a` before `member_b`, that share `min_shared` events.
 
     `events` have a `value` and a `number`, which counts from 1 within the scope, best with the
     most crowded first. `attendance` says which `member` attended which `number`; its rows may
-    repeat. Together, a pair's rows cover each of its events once. Every pair with `min_shared`
-    events is returned, and some with fewer may be.
+    repeat. Each pair has its number of `events`, how many have a `positive` value, and the
+    `total` of the values.
     """
     if not 1 <= min_shared <= EVENTS_PER_BLOCK:
         raise ValueError(f"min_shared must lie between 1 and {EVENTS_PER_BLOCK}")
@@ -43,18 +43,23 @@ def shared_events(
     blocks = (
         events.withColumns(place)
         .groupBy(*scope, "block")
-        .agg(F.expr("collect_list((bit, value)) AS events"))
+        .agg(
+            F.expr("collect_list((bit, double(value) AS value)) AS events"),
+            F.expr("bit_or(if(value > 0, shiftleft(1L, bit), 0)) AS positive"),
+        )
     )
     masks = _masks_of_regulars(attendance.withColumns(place), scope, min_shared)
+    total = "aggregate(events, 0D, (sum, event) -> sum + getbit(shared, event.bit) * event.value)"
     return (
         _overlaps(masks, scope)
         .join(blocks, [*scope, "block"])
-        .selectExpr(
-            *scope,
-            "member_a",
-            "member_b",
-            "filter(events, event -> getbit(shared, event.bit) = 1).value AS values",
+        .groupBy(*scope, "member_a", "member_b")
+        .agg(
+            F.expr("sum(bit_count(shared)) AS events"),
+            F.expr("sum(bit_count(shared & positive)) AS positive"),
+            F.expr(f"sum({total}) AS total"),
         )
+        .where(F.col("events") >= min_shared)
     )
 
 

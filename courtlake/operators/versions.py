@@ -23,10 +23,10 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """Per key: `columns` of any of its rows, and whether its rows `agreed` in all columns.
+    """Per key: `columns` of one of its rows, and whether its rows `agreed` in all columns.
 
     One partially aggregated shuffle, however many copies or versions a key has. `columns` may
-    be SQL expressions with an alias.
+    be SQL expressions with an alias. A task that is run again picks the same row.
     """
     version = fingerprint(rows.columns)
     marked = rows.withColumn("_version", version)
@@ -36,7 +36,7 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str] = (
     return (
         marked.selectExpr(*keys, "_version", f"struct({', '.join(columns)}) AS _row")
         .groupBy(*keys)
-        .agg(agreed, F.expr("first(_row) AS _row"))
+        .agg(agreed, F.expr("min_by(_row, _version) AS _row"))
         .selectExpr(*keys, "_row.*", "agreed")
     )
 

@@ -74,10 +74,10 @@ class IngestRun:
         table.replace(flatten.failure_rows(self.games), GAME_KEY, scope)
 
     def write_records(self) -> DataFrame:
-        """Store and return each season's record of this run."""
+        """Store each season's record of this run, and return its counters."""
         records = checkpoint(seasons.run_records(self.outcomes, self.options.run_stamp))
         write_run_records(self.warehouse, records)
-        return records
+        return records.drop("unknown_phases").distinct()
 
     def write_box_scores(self) -> None:
         """Add the player rows that silver lacks."""
@@ -119,7 +119,7 @@ def prepare(
 
 
 def write_run_records(warehouse: Warehouse, records: DataFrame) -> Table:
-    """Add one JSON record per season to the warehouse's `run_metadata` table."""
+    """Add the seasons' records, as JSON, to the warehouse's `run_metadata` table."""
     table = warehouse.table("run_metadata", records.schema, file_format="json")
     table.append(records)
     return table

@@ -163,7 +163,7 @@ def season_run_metadata(spark: SparkSession, folder: str) -> DataFrame:
     marked = seasons.walk_whole_seasons(Snapshot(spark, folder).responses)
     records = checkpoint(seasons.run_records(marked, run_stamp_now()))
     stored = ingest.write_run_records(Warehouse.scratch(spark), records)
-    return stored.read().select("season_code", *seasons.RUN_COUNTERS)
+    return stored.read().select("season_code", *seasons.RUN_COUNTERS).distinct()
 
 
 def load_whole_box_scores_only(spark: SparkSession, folder: str) -> DataFrame:

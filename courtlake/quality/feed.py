@@ -28,6 +28,8 @@ STATUS_COUNTS = {
     "other_errors": f"count_if(status_code NOT IN ({STATUS_OK}, {STATUS_THROTTLED}))",
 }
 
+_OBJECT = "map<string, variant>"
+
 
 def retry_report(responses: DataFrame) -> DataFrame:
     """Per season and api: throttled and failed answers, and games never or repeatedly answered."""
@@ -99,15 +101,15 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     renamed key or a changed type shows here, whereas flattening would silently give nulls.
     """
     J.allow_repeated_keys(responses.sparkSession)
-    blocks = "try_variant_get(doc, '$.Stats', 'array<struct<PlayersStats: array<variant>>>')"
+    blocks = "try_variant_get(doc['Stats'], '$', 'array<struct<PlayersStats: array<variant>>>')"
     entries = f"if(api = '{BOXSCORE}', flatten(array_compact({blocks}.PlayersStats)), NULL)"
-    levels = f"""transform_values(
-        map('document', array(doc), 'player', {entries}),
-        (level, objects) -> {_layouts("objects")})"""
+    levels = f"""map(
+        'document', array(struct(1 AS copies, {_layout("doc")} AS layout)),
+        'player', {J.let("entries", entries, _counted_layouts("entries"))})"""
     document = [*GAME_KEY, "api"]
     return (
         latest_documents(responses)
-        .selectExpr(*document, f"{J.read_document('body', 'variant', levels)} AS levels")
+        .selectExpr(*document, f"{J.read_document('body', _OBJECT, levels)} AS levels")
         .selectExpr(*document, "explode(levels) AS (level, layouts)")
         .selectExpr(*document, "level", "inline(layouts)")
         .selectExpr(*document, "level", "copies", "explode(layout) AS (field, json_type)")
@@ -120,15 +122,18 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def _layouts(objects: str) -> str:
-    """SQL for each different `layout` (key to JSON type) among `objects`, and its `copies`.
+def _layout(members: str) -> str:
+    """SQL for an object's layout: the JSON type of each of its keys."""
+    return f"transform_values({members}, (key, value) -> {J.json_type('value')})"
+
+
+def _counted_layouts(objects: str) -> str:
+    """SQL for each `layout` in an array of VARIANTs, and its number of `copies`.
 
     The entries of a Boxscore mostly look alike, so only one of each kind is taken apart.
     """
     example = f"element_at({objects}, int(array_position(kinds, kind)))"
-    layout = f"""transform_values(
-        try_variant_get({example}, '$', 'map<string, variant>'),
-        (key, value) -> {J.json_type("value")})"""
+    layout = _layout(f"try_variant_get({example}, '$', '{_OBJECT}')")
     copies = "size(kinds) - size(array_remove(kinds, kind))"
     return J.let(
         "kinds",

@@ -39,6 +39,18 @@ def scratch_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(prefix)}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a new folder under the shared one, and remove it when the block ends."""
+    folder = scratch_folder(spark, prefix)
+    file_system, made = _locate(spark, folder)
+    file_system.mkdirs(made)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`, on whichever storage it names."""
     file_system, located = _locate(spark, path)
@@ -78,13 +90,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     square in every pass, until planning takes longer than the work.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "staged")
-    rows.write.mode("errorifexists").parquet(folder)
-    try:
+    with temporary_folder(spark, "staged") as folder:
+        rows.write.parquet(folder, mode="append")
         yield spark.read.schema(rows.schema).parquet(folder)
-    finally:
-        file_system, written = _locate(spark, folder)
-        file_system.delete(written, True)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from courtlake.operators.frames import has_rows
 from courtlake.operators.versions import rows_not_in
 from courtlake.runtime import checkpoint_and_measure
 from courtlake.sources.buckets import BUCKET, MAX_SHARDS, Scope, buckets_of_year, season_bucket
-from courtlake.sources.files import read_if_present
+from courtlake.sources.files import FILE_FORMATS, read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,8 @@ class Table:
     ):
         if not 1 <= shards <= MAX_SHARDS:
             raise ValueError(f"shards must lie between 1 and {MAX_SHARDS}, not {shards}")
+        if file_format not in FILE_FORMATS:
+            raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
         self.spark = spark
         self.name = name
         self.schema = schema

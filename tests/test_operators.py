@@ -119,7 +119,7 @@ def test_neighbours_are_the_nearest_strangers(spark, count, points_per_cell):
 
 
 def overlaps(spark, crowds, min_shared):
-    events = [(0, number, number) for number in range(1, len(crowds) + 1)]
+    events = [(0, number, number - 70) for number in range(1, len(crowds) + 1)]
     attendance = [(0, n, member) for n, crowd in enumerate(crowds, start=1) for member in crowd]
     pairs = shared_events(
         spark.createDataFrame(events, ["scope", "number", "value"]),
@@ -127,26 +127,26 @@ def overlaps(spark, crowds, min_shared):
         ["scope"],
         min_shared,
     )
-    found = defaultdict(list)
-    for row in pairs.collect():
-        found[row.member_a, row.member_b] += row["values"]
-    return found
+    return {(row.member_a, row.member_b): row[3:] for row in pairs.collect()}
 
 
 def test_shared_events_equal_counting_every_pair(spark):
     dice = random.Random(0)
     crowds = [range(20)] * 2 + [dice.choices(range(20), k=3) for _ in range(150)]
-    expected = defaultdict(list)
+    shared = defaultdict(list)
     for number, crowd in enumerate(crowds, start=1):
         for pair in combinations(sorted(set(crowd)), 2):
-            expected[pair].append(number)
-
-    def regular(pairs):
-        return {pair: sorted(shared) for pair, shared in pairs.items() if len(shared) >= 5}
-
-    assert regular(overlaps(spark, crowds, 5)) == regular(expected) != {}
+            shared[pair].append(number - 70)
+    expected = {
+        pair: (len(values), sum(value > 0 for value in values), sum(values))
+        for pair, values in shared.items()
+        if len(values) >= 5
+    }
+    assert overlaps(spark, crowds, 5) == expected != {}
 
 
 def test_a_crowded_event_alone_forms_no_pairs(spark):
-    crowds = [range(100), *([member] for member in range(100)), [0, 1]]
+    # Pairing off this crowd would take five billion rows.
+    crowd = range(100_000)
+    crowds = [crowd, *([member] for member in crowd), [0, 1]]
     assert list(overlaps(spark, crowds, 2)) == [(0, 1)]

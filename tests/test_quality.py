@@ -123,6 +123,24 @@ def test_overtime_is_what_the_quarters_leave_over(spark):
     ]
 
 
+def test_drift_counts_keys_by_their_type_as_written(spark):
+    entries = [{"n": 1}, {"n": -2.5}, {"n": 3}, {"n": "4"}, {"N": None}, "no object", [{"n": 1}]]
+    responses = [
+        response(1, "Boxscore", {"Stats": [{"PlayersStats": entries}, 7, {"PlayersStats": {}}]}),
+        response(1, "Header", '{"a.b": 1, "a.b": false, "": {}}'),
+        response(2, "Header", [{"not": "an object"}]),
+    ]
+    found = feed.schema_drift(frame(spark, responses, schemas.RESPONSES))
+    assert values(found, "level", "field", "json_type", "occurrences", "documents") == [
+        ("document", "", "object", 1, 1),
+        ("document", "Stats", "array", 1, 1),
+        ("document", "a.b", "boolean", 1, 1),
+        ("player", "N", "null", 1, 1),
+        ("player", "n", "number", 3, 1),
+        ("player", "n", "string", 1, 1),
+    ]
+
+
 def test_only_documents_of_played_games_are_fetched_again(spark):
     responses = [
         response(1, "Header", ""),

@@ -144,6 +144,11 @@ def test_tables_are_found_again_without_their_catalog(spark, batch, tmp_path):
     assert_holds(table, *rows, NEW)
 
 
+def test_formats_with_other_overwrite_rules_are_refused(warehouse):
+    with pytest.raises(ValueError, match="file_format must be"):
+        warehouse.table("games", COLUMNS, file_format="delta")
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="not a database name"):
         Warehouse(spark, "games LOCATION '/elsewhere'")
