@@ -75,8 +75,9 @@ def _salted_join(
         sliced = frame.join(slices, keys, "left").fillna({"_slices": 1})
         return sliced.withColumn("_salt", F.expr(salt)).drop("_slices")
 
-    # The salt is a hash of the row, so a task that is run again sends it to the same place.
-    dealt = salted(rows, "pmod(xxhash64(*), _slices)")
+    # Salting by input partition also divides identical rows, reads no further column, and sends
+    # a row to the same place when its task is run again.
+    dealt = salted(rows, "spark_partition_id() % _slices")
     copies = salted(side, "explode(sequence(0L, _slices - 1))")
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

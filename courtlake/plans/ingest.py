@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from courtlake.feed import flatten, seasons
+from courtlake.feed.documents import answered
 from courtlake.feed.games import parse_games
 from courtlake.feed.seasons import DEFAULT_FAILURE_LIMIT
 from courtlake.functions.dates import run_stamp_now, season_year_on
@@ -106,7 +107,7 @@ def prepare(
 ) -> Iterator[IngestRun]:
     """Parse the documents of a plan's seasons, once, and find where each season's load ends."""
     planned = Lookup(plan.select(*seasons_to_load.PLAN_COLUMNS))
-    in_range = planned.join(responses, ["season_code"]).where("game_code >= start_code")
+    in_range = planned.join(answered(responses), ["season_code"]).where("game_code >= start_code")
     with staged(parse_games(in_range)) as games:
         outcomes = planned.join(seasons.game_outcomes(games), ["season_code"])
         stops = seasons.stop_points(outcomes)

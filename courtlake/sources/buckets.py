@@ -1,24 +1,46 @@
 """How rows are assigned to a table's partitions, and which partitions a set of keys can lie in.
 
-Seasons multiply with the data, so they aren't partitions themselves. The partition column is
-`season_bucket`: the season's year times 1000, plus one of the table's hash shards. The number of
-buckets is thus bounded by the span of years, and job code may hold a set of them.
+Seasons multiply with the data and differ wildly in size, so they aren't partitions themselves.
+The partition column is `season_bucket`: the season's year times 1000, plus one of the table's
+shards. An ordinary season lies in the shard that its code hashes to. A very large one moves on to
+the next shard with each stripe of game codes, which keeps buckets alike in size and its newest
+games together. The span of years bounds the number of buckets, so job code may hold a set of them.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions.dates import season_year
+from courtlake.functions.ids import game_code_of
 from courtlake.operators.lookup import Lookup
 
 BUCKET = "season_bucket"
 MAX_SHARDS = 1000
+CODES_PER_STRIPE = 65_536
+
+# The sets of columns that can decide a row's bucket. A table uses the first that it has.
+_LAYOUTS = (("season_code", "game_code"), ("season_code", "game_id"), ("season_code",), ())
+
 
+def layout_of(columns: Collection[str]) -> tuple[str, ...]:
+    """Which of a table's columns decide a row's bucket."""
+    return _layouts_within(columns)[0]
 
-def season_bucket(shards: int) -> Column:
-    """The bucket of a row's `season_code` in a table with `shards` buckets per year."""
-    shard = F.expr(f"pmod(xxhash64(season_code), {MAX_SHARDS}) % {shards}")
-    return (F.zeroifnull(season_year("season_code")) * MAX_SHARDS + shard).cast("int")
+
+def season_bucket(layout: tuple[str, ...], shards: int) -> Column:
+    """A row's bucket in a table with `shards` buckets per year."""
+    if not layout:
+        return F.lit(0)
+    bucket = F.zeroifnull(season_year("season_code")) * MAX_SHARDS
+    if shards == 1:
+        return bucket
+    slot = F.hash("season_code").cast("bigint")
+    if len(layout) > 1:
+        code = F.col("game_code") if "game_code" in layout else game_code_of("game_id")
+        slot += F.floor(F.zeroifnull(code) / CODES_PER_STRIPE)
+    return bucket + F.pmod(slot, F.lit(MAX_SHARDS)).cast("int") % shards
 
 
 def buckets_of_year(year: int, shards: int) -> range:
@@ -30,10 +52,25 @@ class Scope(Lookup):
     """The keys that a read or write is about. One scope serves any number of tables."""
 
     def __init__(self, keys: DataFrame):
-        finest = season_bucket(MAX_SHARDS) if "season_code" in keys.columns else F.lit(0)
-        super().__init__(keys, finest_buckets=F.collect_set(finest))
+        finest_buckets = {
+            layout[-1]: F.collect_set(season_bucket(layout, MAX_SHARDS))
+            for layout in _layouts_within(keys.columns)
+            if layout
+        }
+        super().__init__(keys, **finest_buckets)
+
+    def buckets(
+        self, keys: Collection[str], layout: tuple[str, ...], shards: int
+    ) -> set[int] | None:
+        """The buckets in which a table can hold rows that match on `keys`; None for all."""
+        if "season_code" not in keys:
+            return None
+        if set(layout) <= set(keys):
+            places = (divmod(bucket, MAX_SHARDS) for bucket in self.measured[layout[-1]])
+            return {year * MAX_SHARDS + slot % shards for year, slot in places}
+        years = {bucket // MAX_SHARDS for bucket in self.measured["season_code"]}
+        return {bucket for year in years for bucket in buckets_of_year(year, shards)}
+
 
-    def buckets(self, shards: int) -> set[int]:
-        """The buckets of this scope's seasons in a table with `shards` buckets per year."""
-        places = (divmod(bucket, MAX_SHARDS) for bucket in self.measured["finest_buckets"])
-        return {year * MAX_SHARDS + shard % shards for year, shard in places}
+def _layouts_within(columns: Collection[str]) -> list[tuple[str, ...]]:
+    return [layout for layout in _LAYOUTS if set(layout) <= set(columns)]

@@ -11,12 +11,21 @@ from pyspark.sql.types import StructType
 from courtlake.operators.frames import has_rows
 from courtlake.operators.versions import rows_not_in
 from courtlake.runtime import checkpoint_and_measure
-from courtlake.sources.buckets import BUCKET, MAX_SHARDS, Scope, buckets_of_year, season_bucket
+from courtlake.sources.buckets import (
+    BUCKET,
+    MAX_SHARDS,
+    Scope,
+    buckets_of_year,
+    layout_of,
+    season_bucket,
+)
 from courtlake.sources.files import FILE_FORMATS, read_if_present
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
+# A keyed read that finds its keys in more files than this scans their buckets whole.
+MAX_FILES_TO_PICK = 10_000
 
 _SHARDS_PROPERTY = "courtlake.shards"
 _DISTINCT_PROPERTY = "courtlake.distinct"
@@ -45,6 +54,7 @@ class Table:
         self.spark = spark
         self.name = name
         self.schema = schema
+        self._layout = layout_of(schema.names)
         self._shards_if_new = shards
         self._file_format = file_format
 
@@ -80,10 +90,19 @@ class Table:
         return self._scan(buckets).drop(BUCKET)
 
     def read_matching(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
-        """The rows whose `keys` occur in `scope`, scanning only buckets that can hold them."""
+        """The rows whose `keys` occur in `scope`.
+
+        The buckets that can hold them are searched by key columns alone. The other columns are
+        read only from the files in which a key was found.
+        """
         if not self.exists():
             return self._no_rows()
-        return self._own_columns(scope.join(self._candidates(scope, keys), keys, "left_semi"))
+        stored, file = self._candidates(scope, keys), F.col("_metadata.file_name")
+        found = scope.join(stored.select(*keys, file), keys, "left_semi").select("file_name")
+        files = [row.file_name for row in found.distinct().take(MAX_FILES_TO_PICK + 1)]
+        if len(files) <= MAX_FILES_TO_PICK:
+            stored = stored.where(file.isin(files))
+        return self._own_columns(scope.join(stored, keys, "left_semi"))
 
     def write(self, rows: DataFrame | None, mode: str | None = None) -> None:
         """Write a batch in one of Spark's modes; an absent or empty batch writes nothing.
@@ -146,7 +165,7 @@ class Table:
         """Add those `rows` whose `keys` aren't stored yet. `rows` must hold no key twice."""
         if buckets := set(rows.select(F.collect_set(self._bucket)).first()[0]):
             if self.exists():
-                stored = self._scan(buckets if "season_code" in keys else None)
+                stored = self._scan(buckets if set(self._layout) <= set(keys) else None)
                 rows = rows.join(stored.select(*keys), list(keys), "left_anti")
             self._insert(rows)
 
@@ -239,7 +258,7 @@ class Table:
 
     @cached_property
     def _bucket(self) -> Column:
-        return season_bucket(self.shards) if "season_code" in self.schema.names else F.lit(0)
+        return season_bucket(self._layout, self.shards)
 
     def _stored_buckets(self) -> set[int]:
         if not self.exists():
@@ -248,7 +267,7 @@ class Table:
         return {int(row.partition.removeprefix(f"{BUCKET}=")) for row in partitions}
 
     def _candidates(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
-        return self._scan(scope.buckets(self.shards) if "season_code" in keys else None)
+        return self._scan(scope.buckets(keys, self._layout, self.shards))
 
     def _scan(self, buckets: Collection[int] | None) -> DataFrame:
         stored = self.spark.table(self.name)

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from courtlake.operators import lookup, sequences
 from courtlake.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -46,9 +45,14 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
-@pytest.fixture
-def as_if_huge(monkeypatch):
+@pytest.fixture(scope="class")
+def as_if_huge():
     """Lower the size limits until a few rows take the routes that are meant for huge tables."""
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "MAX_ROWS_PER_KEY", 3)
-    monkeypatch.setattr(sequences, "ROWS_PER_STRETCH", 3)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("courtlake.operators.lookup.MAX_BROADCAST_BYTES", 0)
+        patch.setattr("courtlake.operators.lookup.MAX_ROWS_PER_KEY", 3)
+        patch.setattr("courtlake.operators.sequences.ROWS_PER_STRETCH", 3)
+        patch.setattr("courtlake.sources.buckets.CODES_PER_STRIPE", 4)
+        patch.setattr("courtlake.sources.table.MAX_FILES_TO_PICK", 1)
+        patch.setattr("courtlake.sources.warehouse._shards_for_cluster", lambda spark: 3)
+        yield

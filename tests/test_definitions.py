@@ -25,6 +25,8 @@ EXACT = [name for name in QUERIES if has_definition(name)]
 OTHERS = [name for name in QUERIES if not has_definition(name)]
 SIZE_DEPENDENT = [
     "ingest_requested_reload",
+    "bronze_replace_seasons",
+    "stream_silver_load",
     "season_watermarks",
     "upsert_box_scores_by_key",
     "gold_refresh_touched_players",
@@ -80,6 +82,8 @@ class TestQueries:
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_routes_for_huge_tables_give_the_same_result(spark, folders, name):
-    check(spark, name, folders["messy"])
+class TestRoutesForHugeTables:
+    @pytest.mark.parametrize("data", ["messy"])
+    @pytest.mark.parametrize("name", SIZE_DEPENDENT)
+    def test_query_equals_its_definition(self, checks, name, data):
+        checks[name, data].result()

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
 import pytest
@@ -45,6 +45,19 @@ def test_a_large_lookup_is_salted_instead(skewed, labels, how):
     assert_same_rows(joined.collect(), skewed.join(labels, "key", how).collect())
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_salting_spreads_even_identical_rows(spark, labels):
+    copies = spark.range(0, 800, numPartitions=16).selectExpr("'hot' AS key")
+    joined = Lookup(labels).join(copies, ["key"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks.total() == 800
+    assert max(tasks.values()) < 400
+
+
 def test_blockwise_running_totals_equal_a_window(skewed):
     found = running_before(
         skewed, ["key"], F.expr("n DIV 7"), "n", sum=total("value"), max=highest("value")

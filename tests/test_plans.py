@@ -69,7 +69,7 @@ def test_past_seasons_are_skipped_by_the_scan(snapshot, day, year):
 
 
 def test_a_scope_prunes_partitions(spark, filled):
-    scope = Scope(spark.sql("SELECT 'L2025' AS season_code"))
+    scope = Scope(spark.sql("SELECT 'E2025' AS season_code"))
     plan = plan_of(filled.box_scores.read_matching(scope, ["season_code"]), "formatted")
     assert re.search(r"PartitionFilters: .*season_bucket.*2025\d{3}", plan)
 

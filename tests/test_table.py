@@ -1,6 +1,8 @@
 """Writing, appending to and merging into stored tables."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -131,6 +133,29 @@ def test_any_sequence_of_writes_to_a_sharded_table_acts_like_a_set(spark, batch,
         assert_holds(table, *expected)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_correction_rewrites_only_its_stripe_of_a_large_season(table, batch):
+    season = [("L2025", f"L2025_{code:03}", 0) for code in range(12)]
+    table.write(batch(*season))
+    before = files_of(table)
+    corrected = ("L2025", "L2025_011", 1)
+    table.merge(batch(corrected), KEY)
+    assert_holds(table, *season[:-1], corrected)
+    assert (len(before), len(before & files_of(table))) == (3, 2)
+    assert table.read_matching(Scope(batch(corrected)), ["season_code"]).count() == 12
+
+
+def test_a_keyed_read_returns_to_no_file_that_lacks_its_keys(table, batch):
+    table.append(batch(("L2025", "g1", 1)))
+    others = files_of(table)
+    table.append(batch(NEW))
+    found = table.read_matching(Scope(batch(NEW)), KEY)
+    for file in others:
+        # Damaged on purpose: opening it again would fail.
+        Path(urlparse(file).path).write_bytes(b"")
+    assert found.collect() == [NEW]
+
+
 def test_tables_are_found_again_without_their_catalog(spark, batch, tmp_path):
     def opened(**layout):
         return Warehouse(spark, unique_name("db"), str(tmp_path), **layout).table("games", COLUMNS)
