@@ -13,6 +13,7 @@ from courtlake.plans import bronze, gold, ingest, migration, silver
 from courtlake.plans.bronze import BronzeScope
 from courtlake.quality.box_scores import quarantine_offenders
 from courtlake.reports import REPORTS, run_report
+from courtlake.runtime import session_builder
 from courtlake.sources.files import FILE_FORMATS, read_files, read_responses, stream_files
 from courtlake.sources.warehouse import Warehouse
 from courtlake.streaming import layers, monitors
@@ -35,12 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("courtlake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(f"courtlake {args.command}")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    spark = SparkSession.getActiveSession() or session_builder("courtlake").getOrCreate()
     args.run(Warehouse(spark, args.database, args.location, args.shards), args)
 
 

@@ -1,10 +1,11 @@
 """Project parsed games (see `parse_games`) into the rows of each table. Nothing shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtlake import schemas
-from courtlake.feed.games import NOT_JSON, apis_in
+from courtlake.feed.games import NOT_JSON, apis_in, figure_fields
 from courtlake.schemas import GAME_KEY
 
 _FROM_HEADER = ("game_id", "round", "phase", "season_code")
@@ -12,18 +13,17 @@ _FROM_HEADER = ("game_id", "round", "phase", "season_code")
 
 def header_rows(games: DataFrame) -> DataFrame:
     """One silver row per sound Header. The feed has no overtime scores, so those stay null."""
-    return (
-        games.where("has_header")
-        .selectExpr(*_FROM_HEADER, "date", "header.*")
-        .withColumn("game", F.expr("concat(team_id_a, '-', team_id_b)"))
-        .to(schemas.HEADERS)
+    headers = games.where("has_header").selectExpr(
+        *_FROM_HEADER, "date", "header.*", "concat(header.team_id_a, '-', header.team_id_b) AS game"
     )
+    return _name_figures(headers, schemas.HEADER_FIELDS).to(schemas.HEADERS)
 
 
 def comparison_rows(games: DataFrame) -> DataFrame:
     """One silver row per Comparison that is an object and whose game has a sound Header."""
     sound = games.where("comparison_status IS NOT NULL AND comparison_failure IS NULL")
-    return sound.selectExpr(*_FROM_HEADER, "comparison.*").to(schemas.COMPARISONS)
+    totals = sound.selectExpr(*_FROM_HEADER, "comparison.figures")
+    return _name_figures(totals, schemas.COMPARISON_FIELDS).to(schemas.COMPARISONS)
 
 
 def box_score_rows(
@@ -39,11 +39,14 @@ def box_score_rows(
         games = games.where("boxscore_failure IS NULL")
     # Given a bare column, Spark would convert the entries twice: once to see if there are any.
     entries = "array_distinct(entries)" if distinct else "coalesce(entries, array())"
-    return (
-        games.selectExpr(*_FROM_HEADER, "matchup AS game", f"inline({entries})")
-        .withColumn("game_player_id", F.expr("concat(game_id, '_', player_id)"))
-        .to(schemas.BOX_SCORES)
-    )
+    lines = games.selectExpr(*_FROM_HEADER, "matchup AS game", f"inline({entries})")
+    lines = lines.selectExpr("*", "concat(game_id, '_', player_id) AS game_player_id")
+    return _name_figures(lines, schemas.BOX_SCORE_FIELDS).to(schemas.BOX_SCORES)
+
+
+def _name_figures(rows: DataFrame, fields: Sequence[schemas.Field]) -> DataFrame:
+    names = (field.name for field in figure_fields(fields))
+    return rows.selectExpr("*", *(f"get(figures, {i}) AS {name}" for i, name in enumerate(names)))
 
 
 def bronze_rows(games: DataFrame, api: str) -> DataFrame:

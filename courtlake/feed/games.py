@@ -37,7 +37,10 @@ BODY_COLUMNS = tuple(f"{api.lower()}_body" for api in APIS)
 # What the feed writes for the minutes of a player who did not play.
 DID_NOT_PLAY = "DNP"
 
-_SURROUNDING_SPACE = r"^\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# Unicode's white space. Python also counts four control characters as such.
+_WHITE_SPACE = "".join(
+    rf"\u{code:04x}" for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F
+)
 
 
 def parse_games(
@@ -47,7 +50,7 @@ def parse_games(
 
     - `game_id`, and `has_header`: whether its Header is sound;
     - that Header's `round`, `date`, `phase` and `raw_phase`;
-    - `header` and `comparison`: the documents' values, with silver's names and types;
+    - `header` and `comparison`: the documents' texts under silver's names, and their `figures`;
     - `entries`: likewise the Boxscore's player entries ahead of its first fault, which is at
       `fault_block` and `fault_entry`, and `matchup`, its two team names;
     - `<api>_failure`: why that document failed, or null.
@@ -72,6 +75,11 @@ def apis_in(games: DataFrame) -> list[str]:
     return [api for api in APIS if f"{api.lower()}_failure" in columns]
 
 
+def figure_fields(fields: Sequence[Field]) -> list[Field]:
+    """The fields whose values make up an array of `figures`, in its order."""
+    return [field for field in fields if field.key and field.type == BIGINT]
+
+
 def _read_header(games: DataFrame, with_values: bool) -> DataFrame:
     """A Header needs a whole-number Round, a Date of three pieces and a Phase in text."""
     shape = J.object_type(["Round", "Date", "Phase", *_keys(HEADER_FIELDS)])
@@ -140,8 +148,7 @@ def _player_entry(with_values: bool) -> str:
         "is_playing": J.flag("entry.IsPlaying"),
     }
     if with_values:
-        padded_id = own_rules["player_id"]
-        own_rules["player_id"] = f"regexp_replace({padded_id}, r'{_SURROUNDING_SPACE}', '')"
+        own_rules["player_id"] = f"btrim({own_rules['player_id']}, '{_WHITE_SPACE}')"
         own_rules["minutes"] = f"nullif({J.text('entry.Minutes')}, '{DID_NOT_PLAY}')"
     has_all_keys = " AND ".join(f"entry.{key} IS NOT NULL" for key in _keys(BOX_SCORE_FIELDS))
     values = _record("entry", BOX_SCORE_FIELDS if with_values else (), **own_rules)
@@ -189,14 +196,11 @@ def _keys(fields: Sequence[Field]) -> list[str]:
 
 
 def _record(source: str, fields: Sequence[Field], **own_rules: str) -> str:
-    """A struct of the texts and figures of `fields` in the object `source`, and of `own_rules`."""
-    keyed = [field for field in fields if field.key and field.name not in own_rules]
-    texts = {field.name: f"{source}.{field.key}" for field in keyed if field.type == STRING}
-    figures = {field.name: f"{source}.{field.key}" for field in keyed if field.type == BIGINT}
-    values = {
-        **own_rules,
-        **{name: J.text(value) for name, value in texts.items()},
-        **{name: f"figures[{position}]" for position, name in enumerate(figures)},
-    }
-    record = f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())})"
-    return J.let("figures", J.whole_numbers(figures.values()), record) if figures else record
+    """A struct of `own_rules` and of the texts and `figures` that `fields` have in `source`."""
+    values = dict(own_rules)
+    for field in fields:
+        if field.key and field.type == STRING:
+            values.setdefault(field.name, J.text(f"{source}.{field.key}"))
+    if fields:
+        values["figures"] = J.whole_numbers(f"{source}.{f.key}" for f in figure_fields(fields))
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in values.items())})"

@@ -12,6 +12,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. They also run in any other session."""
+    settings = {
+        # A long-running stream would otherwise leave every batch's checkpoints behind.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # One load or stream batch generates more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording call sites costs several trips to the JVM for each column expression.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
+    }
+    return SparkSession.builder.appName(name).config(map=settings)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
