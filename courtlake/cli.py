@@ -166,7 +166,7 @@ def _ingest_arguments(parser: ArgumentParser) -> None:
         "--bronze-scope",
         type=BronzeScope,
         choices=list(BronzeScope),
-        default=BronzeScope.GAME,
+        default=BronzeScope.NOTHING,
         help="which stored raw documents give way to the run's",
     )
     parser.add_argument("--whole-box-scores-only", action="store_true")

@@ -32,7 +32,7 @@ class IngestOptions:
     """
 
     run_stamp: str = field(default_factory=run_stamp_now)
-    bronze_scope: BronzeScope = BronzeScope.GAME
+    bronze_scope: BronzeScope = BronzeScope.NOTHING
     whole_box_scores_only: bool = False
 
 

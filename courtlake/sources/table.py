@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtlake.operators.frames import has_rows
+from courtlake.operators.lookup import Lookup
 from courtlake.operators.versions import rows_not_in
 from courtlake.runtime import checkpoint_and_measure
 from courtlake.sources.buckets import (
@@ -72,8 +73,10 @@ class Table:
         files = read_if_present(self.spark, folder, self.schema, self._file_format)
         if files is None:
             return
-        if BUCKET in files.columns and has_rows(files.where(F.col(BUCKET) != self._bucket)):
-            raise ValueError(f"{folder} wasn't written with {self.shards} shard(s)")
+        if BUCKET in files.columns:
+            files = files.where(F.col(BUCKET) != self._bucket)
+        if has_rows(files):
+            raise ValueError(f"{folder} wasn't written by this library with {self.shards} shard(s)")
         self._register(known_distinct=False, folder=folder)
         self.spark.catalog.recoverPartitions(self.name)
 
@@ -163,10 +166,12 @@ class Table:
 
     def append_new_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those `rows` whose `keys` aren't stored yet. `rows` must hold no key twice."""
-        if buckets := set(rows.select(F.collect_set(self._bucket)).first()[0]):
-            if self.exists():
-                stored = self._scan(buckets if set(self._layout) <= set(keys) else None)
-                rows = rows.join(stored.select(*keys), list(keys), "left_anti")
+        if self.exists():
+            # Few keys are stored already, so as a rule neither side has to be shuffled.
+            scope = Scope(rows.select(*keys))
+            stored = scope.join(self._candidates(scope, keys).select(*keys), keys, "left_semi")
+            rows = Lookup(stored).join(rows, keys, "left_anti")
+        if has_rows(rows):
             self._insert(rows)
 
     def remove_repeats(self) -> None:

@@ -76,7 +76,8 @@ def test_the_scheduled_run_resumes_and_only_a_reload_goes_back(warehouse, landed
         *((f"L2025_00{code}", 1, 2, 1) for code in (2, 3, 4)),
     ]
     assert warehouse.failures.read().count() == 0
-    assert warehouse.read_bronze().count() == 15
+    fetches = warehouse.bronze("Boxscore").read().where("season_code = 'L2025'")
+    assert values(fetches, "game_code") == [1, 1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("write", ["write_box_scores", "write_comparisons", "write_headers"])
@@ -101,6 +102,7 @@ def test_a_run_that_fails_at_any_silver_write_is_completed_by_the_next(
 @pytest.mark.parametrize(
     ("scope", "kept"),
     [
+        (BronzeScope.NOTHING, [("L2025", 1), ("L2025", 2), ("M2025", 1)]),
         (BronzeScope.GAME, [("L2025", 2), ("M2025", 1)]),
         (BronzeScope.SEASON, [("M2025", 1)]),
         (BronzeScope.TABLE, []),
@@ -109,7 +111,7 @@ def test_a_run_that_fails_at_any_silver_write_is_completed_by_the_next(
 def test_new_documents_replace_their_game_season_or_table(warehouse, landed, scope, kept):
     stored = [*fetched_game(1), *fetched_game(2), *fetched_game(1, season="M2025")]
     bronze.capture(warehouse, landed(*stored))
-    fetched_again = landed(response(1, "Header", []), response(1, "Boxscore", "{"))
+    fetched_again = landed(response(1, "Header", [], day=2), response(1, "Boxscore", "{", day=2))
     bronze.capture(warehouse, fetched_again, scope)
 
     headers = warehouse.bronze("Header").read()
@@ -120,10 +122,12 @@ def test_new_documents_replace_their_game_season_or_table(warehouse, landed, sco
 
 def test_silver_is_recovered_from_bronze_alone(warehouse, landed):
     bronze.capture(warehouse, landed(*fetched_game(1), *fetched_game(2)[1:]))
+    bronze.capture(warehouse, landed(*fetched_game(1, points=6, day=2)), BronzeScope.NOTHING)
     files = sorted(warehouse.read_bronze().inputFiles())
     for _ in range(2):
         bronze.recover_silver(warehouse)
         assert rows_per_game(warehouse) == [("L2025_001", 1, 2, 1)]
+        assert values(warehouse.box_scores.read(), "points") == [0, 6]
         assert values(warehouse.failures.read(), "game_code", "reason") == [(2, "no_header")] * 2
     assert sorted(warehouse.read_bronze().inputFiles()) == files
 

@@ -169,6 +169,12 @@ def test_tables_are_found_again_without_their_catalog(spark, batch, tmp_path):
     assert_holds(table, *rows, NEW)
 
 
+def test_another_systems_folder_is_left_alone(spark, batch, tmp_path):
+    batch(OLD).write.parquet(str(tmp_path / "games"))
+    with pytest.raises(ValueError, match="wasn't written by this library"):
+        Warehouse(spark, unique_name("db"), str(tmp_path)).table("games", COLUMNS)
+
+
 def test_formats_with_other_overwrite_rules_are_refused(warehouse):
     with pytest.raises(ValueError, match="file_format must be"):
         warehouse.table("games", COLUMNS, file_format="delta")
