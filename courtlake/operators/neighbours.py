@@ -19,7 +19,7 @@ from courtlake.runtime import checkpoint
 
 POINTS_PER_CELL = 50_000
 MIN_POINTS_PER_CELL = 1_000
-POINTS_PER_LEAF = 256
+POINTS_PER_LEAF = 128
 QUERIES_PER_STEP = 4_096
 # The cuts come from a sample, of at most 2**MAX_DEPTH * SAMPLE_PER_CELL vectors at any scale.
 MAX_DEPTH = 16

@@ -1,7 +1,8 @@
 """Tell repeats of a row from different versions of it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +47,20 @@ def sole_versions(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     return one_per_key(rows, [key], columns).where("agreed").drop("agreed")
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie within one Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` has no such step and sends all copies of a row to one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema.toNullable())
+
+
 def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct `rows` that `stored` lacks, with nulls equal.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions import json_values as J
+from courtlake.operators.versions import thin_out_copies
 from courtlake.quality.feed import STATUS_COUNTS
 from courtlake.schemas import APIS, BIGINT, GAME_KEY, INT, RESPONSE_KEY, STATUS_OK, STRING, schema
 from courtlake.sources.table import Table
@@ -31,6 +32,7 @@ def fetch_health(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
             "status_code",
             f"status_code = {STATUS_OK} AND zeroifnull(octet_length(body)) = 0 AS is_empty",
         )
+        .transform(thin_out_copies)
         .dropDuplicates(list(RESPONSE_KEY))
         .withColumn("run_hour", F.substring("ingestion_time", 1, len("yyyyMMdd_HH")))
         .groupBy(*_HOUR_KEY)

@@ -11,7 +11,16 @@ from courtlake import schemas
 from courtlake.plans import bronze, ingest, silver
 from courtlake.plans.bronze import BronzeScope
 from courtlake.sources.warehouse import Warehouse
-from tests.rows import fetched_game, frame, line, response, unplayed_game, values
+from tests.rows import (
+    boxscore_doc,
+    entry,
+    fetched_game,
+    frame,
+    line,
+    response,
+    unplayed_game,
+    values,
+)
 
 SUMMER = date(2026, 6, 30)
 
@@ -58,6 +67,14 @@ def test_tables_without_rows_are_not_created(warehouse, landed):
     assert table_names(warehouse) == ["bronze_header", "run_metadata", "silver_header"]
 
 
+def test_a_half_read_box_score_can_be_withheld(warehouse, landed):
+    half_read = response(1, "Boxscore", boxscore_doc([entry("A"), entry(None)]))
+    options = ingest.IngestOptions(whole_box_scores_only=True)
+    ingest.load_all_seasons(warehouse, landed(fetched_game(1)[0], half_read), options=options)
+    assert rows_per_game(warehouse) == [("L2025_001", 1, 0, 0)]
+    assert values(warehouse.failures.read(), "api", "reason") == [("Boxscore", "bad_shape")]
+
+
 def test_the_scheduled_run_resumes_and_only_a_reload_goes_back(warehouse, landed):
     first = [*fetched_game(1), *unplayed_game(2), *fetched_game(3)]
     ingest.load_current_season(warehouse, landed(*first), SUMMER)

@@ -6,6 +6,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from courtlake import schemas
@@ -181,6 +182,13 @@ def test_there_are_as_many_roles_as_distinct_profiles_allow(spark, scoring):
     assert set(values(found, "role")) == set(range(len(set(scoring))))
 
 
+def test_roles_that_the_clustering_leaves_empty_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(scouting, "KMeans", lambda **settings: KMeans(**settings | {"k": 2}))
+    lines = [line(game, f"P{n}", points=n * n) for n in range(8) for game in range(5)]
+    found = scouting.player_roles(frame(spark, lines, schemas.BOX_SCORES))
+    assert set(values(found, "role")) == set(range(5))
+
+
 def test_distinct_counts_are_within_five_percent(archive):
     rows = archive.box_scores.where("player_id != ''").select("season_code", "player_id", "game_id")
     groups = defaultdict(list)

@@ -14,7 +14,7 @@ from courtlake.operators.lookup import Lookup, hot_keys
 from courtlake.operators.neighbours import nearest_neighbours
 from courtlake.operators.overlap import shared_events
 from courtlake.operators.sequences import Scan, with_runs
-from courtlake.operators.versions import rows_not_in, sole_versions
+from courtlake.operators.versions import rows_not_in, sole_versions, thin_out_copies
 from courtlake.operators.windows import highest, running_before, total, with_rank
 from tests.compare import assert_same_rows, plan_of
 
@@ -103,6 +103,11 @@ def test_versions_differ_in_where_their_nulls_are(spark):
     assert rows_not_in(table, table.where("a IS NULL")).collect() == [("moved", 5, None)]
 
 
+def test_each_task_passes_on_one_of_its_copies(spark):
+    copies = spark.range(0, 1000, numPartitions=2).selectExpr("nullif(id % 2, 0)")
+    assert_same_rows(thin_out_copies(copies).collect(), [(1,), (None,)] * 2)
+
+
 @pytest.mark.parametrize("edges_per_chunk", [2, 1000])
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, edges_per_chunk):
     chain = random.Random(0).sample(range(100), 100)

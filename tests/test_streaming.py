@@ -1,7 +1,7 @@
 """Streams under late, repeated and replayed input. Broken bodies are made up for the tests."""
 
 from dataclasses import replace
-from itertools import count
+from itertools import chain, count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from courtlake import schemas
 from courtlake.sources.files import stream_files
 from courtlake.streaming import layers, monitors
-from tests.rows import fetched_game, line, response, values, write_file
+from courtlake.streaming.runner import StreamJob, replay
+from tests.rows import fetched_game, frame, line, response, values, write_file
 
 
 @pytest.fixture
@@ -34,6 +35,17 @@ def deliver(spark, warehouse, tmp_path):
     return run
 
 
+def test_a_backfill_delivers_every_row_once_in_several_batches(spark):
+    batches = []
+
+    def recording(rows):
+        return StreamJob(rows, lambda batch: batches.append(values(batch, "id")))
+
+    replay(spark.range(1000), recording)
+    assert len(batches) == 3
+    assert sorted(chain(*batches)) == list(range(1000))
+
+
 def test_bronze_keeps_every_fetch_once(warehouse, deliver):
     first = response(1, "Header", "null")
     deliver(layers.bronze_capture, [first, first, response(1, "Header", "{", attempt=2)])
@@ -66,6 +78,24 @@ def test_arriving_rows_are_added_unless_silver_holds_them(warehouse, deliver):
     assert values(warehouse.box_scores.read(), "points") == [0, None]
 
 
+def test_a_polling_stream_picks_up_orc_files_while_it_runs(spark, warehouse, tmp_path):
+    landed = str(tmp_path / "landed")
+
+    def land(*rows):
+        frame(spark, rows, schemas.BOX_SCORES).write.orc(landed, mode="append")
+
+    land(line(1, "A"))
+    job = layers.box_score_append(warehouse, stream_files(spark, landed, schemas.BOX_SCORES, "orc"))
+    running = job.start(str(tmp_path / "progress"), interval="1 second")
+    try:
+        running.processAllAvailable()
+        land(line(1, "A"), line(1, "B"))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.box_scores.read(), "player_id") == ["A", "B"]
+
+
 def test_gold_counts_repeated_rows_but_not_repeated_batches(warehouse, deliver):
     deliver(layers.gold_refresh, [line(1, "A", points=1), line(2, "A"), line(1, "B", points=5)])
     deliver(layers.gold_refresh, [line(2, "A")], crash=True)
