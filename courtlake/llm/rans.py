@@ -19,7 +19,7 @@ import numpy as np
 from courtlake.llm.arrays import offsets_of
 
 PRECISION_BITS = 21
-MAX_LANES = 512
+MAX_LANES = 1024
 STEPS_PER_CHECKPOINT = 512
 
 _MAGIC = b"rANS"

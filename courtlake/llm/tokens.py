@@ -6,9 +6,10 @@ text can then be cut at those places, and the tokens of its chunks be looked up
 
 import json
 import os
+import struct
 from abc import ABC, abstractmethod
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,9 +20,11 @@ from tokenizers import Tokenizer
 
 from courtlake.llm.arrays import offsets_of, ranges, sums
 
-MEMO_BYTES = 12 * 2**20
+# A full memo takes about 80 MB in each worker.
+MEMO_ENTRIES = 500_000
+MAX_MEMO_CHUNK_BYTES = 32
 
-_CHUNKS_PER_CALL = 2048
+_CHUNKS_PER_CALL = 512
 _SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
 _ASCII_SPACES = [space[0] for space in _SPACES if len(space) == 1]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(space[-2:]) for space in _SPACES if len(space) > 1]
@@ -37,42 +40,40 @@ class Encoder(ABC):
 
     def __init__(self, by_word: bool):
         self._by_word = by_word
-        self._chunks = pa.array([], pa.large_binary())
-        self._ids = np.empty(0, "<u4")
-        self._counts = np.empty(0, np.int64)
+        self._memo: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by any `end_id`, and how many each has."""
         chunks, first_chunks = _cut(texts, self._by_word)
-        known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._learn(numbered.dictionary)
-        entries = numbered.indices.to_numpy()[known:]
-        counts = self._counts[entries]
-        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
+        numbered = chunks.dictionary_encode()
+        packed = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        entries = numbered.indices.to_numpy()
+        counts = sizes[entries]
+        ids = np.frombuffer(b"".join(packed), "<u4")[ranges(offsets_of(sizes)[entries], counts)]
         lengths = sums(counts, first_chunks)
-        self._forget_newest()
         if end_id is None:
             return ids, lengths
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
     @abstractmethod
-    def _tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all chunks end to end, and how many each has."""
-
-    def _learn(self, chunks: pa.Array) -> None:
-        new = (chunk.decode(errors="replace") for chunk in chunks[len(self._chunks) :].to_pylist())
-        found = [self._tokenize(list(some)) for some in batched(new, _CHUNKS_PER_CALL)]
-        self._chunks = chunks
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in found)])
-        self._counts = np.concatenate([self._counts, *(counts for _, counts in found)])
-
-    def _forget_newest(self) -> None:
-        """Frequent words turn up early, so a full memo keeps its oldest entries."""
-        while self._chunks.nbytes > MEMO_BYTES:
-            kept = len(self._chunks) * 3 // 4
-            self._chunks, self._counts = self._chunks[:kept], self._counts[:kept]
-            self._ids = self._ids[: self._counts.sum()]
+    def _tokenize(self, chunks: list[str]) -> list[bytes]:
+        """Each chunk's ids, as little-endian unsigned 32-bit integers."""
+
+    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
+        packed = list(map(self._memo.get, chunks))
+        missing = [number for number, ids in enumerate(packed) if ids is None]
+        for some in batched(missing, _CHUNKS_PER_CALL):
+            found = self._tokenize([chunks[number].decode(errors="replace") for number in some])
+            for number, ids in zip(some, found, strict=True):
+                packed[number] = ids
+                if len(chunks[number]) <= MAX_MEMO_CHUNK_BYTES:
+                    self._memo[chunks[number]] = ids
+        # Frequent words turn up early, so a full memo gives up its newest tenth.
+        if len(self._memo) > MEMO_ENTRIES:
+            for _ in range(len(self._memo) - MEMO_ENTRIES * 9 // 10):
+                self._memo.popitem()
+        return packed
 
 
 class BpeEncoder(Encoder):
@@ -95,10 +96,34 @@ class BpeEncoder(Encoder):
         tokenizer.no_padding()
         return tokenizer
 
-    def _tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        chunk_of_token = np.array(found.word_ids, np.int64)
-        return np.array(found.ids, "<u4"), np.bincount(chunk_of_token, minlength=len(chunks))
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """By id, how much text a token stands for. Its name has a character for every byte."""
+        sizes = {id_: len(name) for name, id_ in self._tokenizer.get_vocab().items()}
+        for id_, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[id_] = len(added.content.encode())
+        return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+    def _tokenize(self, chunks: list[str]) -> list[bytes]:
+        if not self._by_word:
+            return [self._ids(chunk).tobytes() for chunk in chunks]
+        # The library is twice as quick on running text, so chunks are joined where a cut is safe.
+        runs = [[]]
+        for chunk in chunks:
+            if chunk[0] not in " \n":
+                runs.append([])
+            runs[-1].append(chunk)
+            if chunk[-1].isspace():
+                runs.append([])
+        ids = np.concatenate([self._ids("".join(run)) for run in runs if run])
+        chunk_starts = offsets_of([len(chunk.encode()) for chunk in chunks])
+        cuts = 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts)
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
 
 
 class PieceEncoder(Encoder):
@@ -119,12 +144,11 @@ class PieceEncoder(Encoder):
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._definition)
 
-    def _tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _tokenize(self, chunks: list[str]) -> list[bytes]:
         # A leading line feed takes the dummy prefix upon itself, and is dropped together with it.
         lead = len(self._processor.encode("\n"))
         led = self._processor.encode([f"\n{chunk}" for chunk in chunks], num_threads=1)
-        found = [ids[lead:] for ids in led]
-        return np.fromiter(chain.from_iterable(found), "<u4"), np.array(list(map(len, found)))
+        return [struct.pack(f"<{len(ids) - lead}I", *ids[lead:]) for ids in led]
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -52,7 +52,7 @@ def test_merged_spans_cover_the_same_words_without_touching(drawn):
 
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, "word_bpe_49k.json"])
 def test_memoised_bpe_equals_the_library(name, monkeypatch):
-    monkeypatch.setattr("courtlake.llm.tokens.MEMO_BYTES", 2000)
+    monkeypatch.setattr("courtlake.llm.tokens.MEMO_ENTRIES", 100)
     encoder = BpeEncoder(public_vocabulary(name))
     tokenizer = Tokenizer.from_file(str(public_vocabulary(name)))
 

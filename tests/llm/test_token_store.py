@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, SCHEMA, by_id, documents, prose, unpack
 
 @pytest.fixture(scope="module")
 def block():
-    ids = np.random.default_rng(0).zipf(1.2, 600_001) % 70_000
+    ids = np.random.default_rng(0).zipf(1.2, 1_200_001) % 70_000
     table = FrequencyTable.from_counts(np.bincount(ids))
     return ids, table, table.encode(ids)
 
@@ -37,7 +37,7 @@ def test_a_frame_is_close_to_the_entropy(block):
     assert 8 * len(frame) < 1.03 * counts @ np.log2(len(ids) / counts)
 
 
-@pytest.mark.parametrize("start, stop", [(0, None), (5, 5), (262_143, 262_145), (590_000, 10**9)])
+@pytest.mark.parametrize("start, stop", [(0, None), (5, 5), (524_287, 524_289), (1_190_000, 10**9)])
 def test_any_range_decodes_from_its_checkpoint(block, start, stop):
     ids, table, frame = block
     assert np.array_equal(table.decode(frame, start, stop), ids[start:stop])
@@ -46,11 +46,11 @@ def test_any_range_decodes_from_its_checkpoint(block, start, stop):
 def test_damage_is_noticed_and_spares_other_checkpoints(block):
     ids, table, frame = block
     # These frames are corrupted on purpose.
-    flipped = frame[:20_000] + bytes([frame[20_000] ^ 1]) + frame[20_001:]
+    flipped = frame[:50_000] + bytes([frame[50_000] ^ 1]) + frame[50_001:]
     for damaged in (flipped, frame[:-400], frame[:10], b"x" + frame[1:]):
         with pytest.raises(CorruptBlock):
             table.decode(damaged)
-    assert np.array_equal(table.decode(flipped, 300_000), ids[300_000:])
+    assert np.array_equal(table.decode(flipped, 600_000), ids[600_000:])
 
 
 def test_a_table_refuses_foreign_frames_and_ids(block):
