@@ -28,16 +28,22 @@ MAX_REPEAT_PERCENT = 30
 ENTROPY_TOKENS = 128
 
 _MEASURES = ("chars_per_piece", "chars_per_token", "byte_fallback_share", "relative_entropy")
+# Plain, easy prose has long tokens too. Only filler such as rules of dashes lies this far out.
+_LONG_TOKEN_LEEWAY = 10
 
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a text may lie from the medians of its language and script."""
+    """How far a text may lie from the medians of its language and script.
 
-    min_length_ratio: float = 0.7
-    max_length_ratio: float = 1.6
-    max_extra_byte_fallback: float = 0.2
-    min_entropy_ratio: float = 0.7
+    A band reaches `spreads` interquartile ranges to either side. It is never narrower than
+    `min_width` times the median, or `min_fallback_width`, so a flood of copies can't close it.
+    Short texts vary more by chance, so bands widen for those below the median length.
+    """
+
+    spreads: float = 3.5
+    min_width: float = 0.08
+    min_fallback_width: float = 0.05
 
 
 def judge_quality(
@@ -51,9 +57,10 @@ def judge_quality(
     - `chars_per_piece`, `chars_per_token`, `byte_fallback_share` (white space aside),
       `token_entropy` in bits and `relative_entropy`, which are all 0 for a null or empty text;
     - `base_failed`: it has under `MIN_WORDS` words, or over `MAX_REPEAT_PERCENT` of them repeat;
-    - `outside_bands`, the names of the measures that are, and `kept` if it fails neither way.
+    - `outside_bands`: any of `short_tokens`, `long_tokens`, `byte_fallback` and `low_entropy`;
+    - `kept`, if it fails neither way.
 
-    The medians are exact to two decimals and come from all rows that aren't `base_failed`.
+    The quartiles are exact to two decimals and come from all rows that aren't `base_failed`.
     Repeated rows each count and each get a result; other columns are ignored.
     """
     encoders = share(docs.sparkSession, (pieces, tokens))
@@ -69,8 +76,13 @@ def judge_quality(
         measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
     )
     # Rounding leaves few distinct values, so a task only holds a small histogram for each group.
-    medians = F.struct(*(F.median(F.round(name, 2)).alias(name) for name in _MEASURES))
-    usual = measured.where("NOT base_failed").groupBy("lang", "script").agg(medians.alias("usual"))
+    rounded = {name: F.round(name, 2) for name in _MEASURES} | {"size": F.round(F.ln("n_words"), 1)}
+    quartiles = [F.percentile(value, [0.25, 0.5, 0.75]).alias(n) for n, value in rounded.items()]
+    usual = (
+        measured.where("NOT base_failed")
+        .groupBy("lang", "script")
+        .agg(F.struct(*quartiles).alias("usual"))
+    )
     return (
         Lookup(usual)
         .join(measured, ["lang", "script"], "left")
@@ -80,19 +92,21 @@ def judge_quality(
 
 
 def _outside(bands: Bands) -> Column:
-    usual = F.col("usual")
+    widening = F.expr("sqrt(greatest(try_divide(exp(usual.size[1]), n_words), 1))")
 
-    def odd_length(name: str) -> Column:
-        low, high = usual[name] * bands.min_length_ratio, usual[name] * bands.max_length_ratio
-        return ~F.col(name).between(low, high)
+    def deviation(name: str, min_width: float = 0) -> Column:
+        """The distance from the median, where 1 is the edge of the band."""
+        low, median, high = (F.col("usual")[name][quartile] for quartile in range(3))
+        width = F.greatest((high - low) * bands.spreads, median * bands.min_width, F.lit(min_width))
+        return F.try_divide(F.col(name) - median, width * widening)
 
-    most_fallback = usual["byte_fallback_share"] + bands.max_extra_byte_fallback
-    least_entropy = usual["relative_entropy"] * bands.min_entropy_ratio
+    # One vocabulary alone has quirks, such as a token for every digit.
+    lengths = deviation("chars_per_piece"), deviation("chars_per_token")
     breaches = {
-        "chars_per_piece": odd_length("chars_per_piece"),
-        "chars_per_token": odd_length("chars_per_token"),
-        "byte_fallback_share": F.col("byte_fallback_share") > most_fallback,
-        "relative_entropy": F.col("relative_entropy") < least_entropy,
+        "short_tokens": F.greatest(*lengths) < -1,
+        "long_tokens": F.least(*lengths) > _LONG_TOKEN_LEEWAY,
+        "byte_fallback": deviation("byte_fallback_share", bands.min_fallback_width) > 1,
+        "low_entropy": deviation("relative_entropy") < -1,
     }
     return F.array_compact(F.array(*(F.when(breach, name) for name, breach in breaches.items())))
 

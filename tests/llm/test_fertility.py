@@ -64,11 +64,12 @@ def test_measures_match_the_tokenizers(spark, judge, tokenize):
 
 def test_bands_reject_junk_and_follow_the_language(spark, judge):
     rng = random.Random(0)
-    # Made-up junk: a hex dump, a private-use character, and three words in random order.
+    # Made-up junk: a hex dump, a private-use character, three words in any order, and rules.
     junk = {
-        "chars_per_piece": " ".join(rng.randbytes(4).hex() for _ in range(150)),
-        "byte_fallback_share": sentences([f"{word}\U000f0000" for word in ENGLISH], 0),
-        "relative_entropy": sentences(["house", "water", "river"], 0),
+        "short_tokens": " ".join(rng.randbytes(4).hex() for _ in range(150)),
+        "byte_fallback": sentences([f"{word}\U000f0000" for word in ENGLISH], 0),
+        "low_entropy": sentences(["house", "water", "river"], 0),
+        "long_tokens": sentences([f"{word} {'-' * 64}" for word in ENGLISH], 0),
     }
     rows = [(n, sentences(ENGLISH, n), "en") for n in range(20)]
     rows += [(n, sentences(RUSSIAN, n), None) for n in range(20, 25)]
