@@ -11,7 +11,6 @@ So no link between two components is lost, and the pairs within a group are neve
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
@@ -23,7 +22,7 @@ from courtlake.llm.arrays import run_starts, sums
 from courtlake.llm.batches import annotate, arrow_schema, lists, map_tasks, text_bytes, to_batch
 from courtlake.llm.corpus import Stage, texts_of, unique_documents, workspace
 from courtlake.llm.pigeonhole import BORROWED, REDUCED, Partitioning
-from courtlake.llm.shingles import hashed_sets, similar_texts
+from courtlake.llm.shingles import hashed_sets, only_connecting, similar_members
 from courtlake.operators.components import EDGES_PER_CHUNK, connected_components
 from courtlake.operators.lookup import Lookup
 from courtlake.runtime import checkpoint
@@ -49,18 +48,28 @@ def near_duplicate_components(
     union or more. A null text or one without words has an empty set and no link, not even to an
     equal one. Rows count as in `unique_documents`; other columns are ignored.
     """
-    texts = texts_of(unique_documents(docs)).withColumn("digest", F.unhex(F.sha2("text", 256)))
     with workspace(docs.sparkSession) as stage:
-        originals = texts.groupBy("digest").agg(
-            F.expr("min(doc_id) AS doc_id"), F.expr("first(text) AS text")
-        )
-        sets = stage(
-            annotate(originals, lambda b: hashed_sets(b["text"], width)[1:], "n_shingles bigint")
-        )
-        join = _SelfJoin(sets, width, Partitioning(percent), shingles_per_block, stage)
-        by_text = _labelled(sets, join.components()).select("digest", "n_shingles", "component_id")
-        component = F.expr("if(n_shingles > 0, component_id, doc_id) AS component_id")
-        return checkpoint(texts.join(by_text, "digest").select("doc_id", "n_shingles", component))
+        join = _SelfJoin(docs, width, Partitioning(percent), shingles_per_block, stage)
+        return join.documents(join.components())
+
+
+def similar_pairs(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    shingles_per_block: int = SHINGLES_PER_BLOCK,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of `near_duplicate_components` between different texts, and who has which text.
+
+    A text is named by its least `doc_id`. The first table has `doc_id`, the greater `other` and
+    their `similarity`; the second has each document's `doc_id`, `n_shingles` and `text_id`.
+    Unlike the components, the links of a group of near copies grow with the square of its size.
+    """
+    with workspace(docs.sparkSession) as stage:
+        join = _SelfJoin(docs, width, Partitioning(percent), shingles_per_block, stage)
+        pairs = checkpoint(join.pairs())
+        no_components = pairs.limit(0).selectExpr("doc_id", "other AS component_id")
+        return pairs, join.documents(no_components).withColumnRenamed("component_id", "text_id")
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
@@ -69,22 +78,48 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return Lookup(copies.select("doc_id")).join(unique_documents(docs), ["doc_id"], "left_anti")
 
 
-@dataclass(frozen=True)
 class _SelfJoin:
-    """The steps over `sets`, a stored table of distinct texts with their `n_shingles`."""
-
-    sets: DataFrame
-    width: int
-    partitioning: Partitioning
-    shingles_per_block: int
-    stage: Stage
+    """The stored `sets` of all distinct texts and their lookup `plans`, and the steps after."""
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        width: int,
+        partitioning: Partitioning,
+        shingles_per_block: int,
+        stage: Stage,
+    ):
+        self.width, self.partitioning = width, partitioning
+        self.shingles_per_block, self.stage = shingles_per_block, stage
+        digest = F.unhex(F.sha2("text", 256))
+        self.texts = texts_of(unique_documents(docs)).withColumn("digest", digest)
+        originals = self.texts.groupBy("digest").agg(
+            F.expr("min(doc_id) AS doc_id"), F.expr("first(text) AS text")
+        )
+        self.sets = stage(
+            annotate(originals, lambda b: hashed_sets(b["text"], width)[1:], "n_shingles bigint")
+        )
+        self.plans = stage(self._plan_lookups(stage(self._shared_entries())))
 
     def components(self) -> DataFrame:
-        """Every linked `doc_id` with its `component_id`."""
-        plans = self.stage(self._plan_lookups(self.stage(self._shared_entries())))
-        first = self._connect(self._compare(*self._with_typical_members(plans)))
-        further = self._compare(*self._between_components(_labelled(plans, first)))
-        return self._connect(further.union(first))
+        """Every linked text's `doc_id` with its `component_id`."""
+        first = self._connect(self._compare(*self._with_typical_members(self.plans)))
+        further = self._compare(*self._between_components(_labelled(self.plans, first)))
+        return self._connect(further.drop("similarity").union(first))
+
+    def pairs(self) -> DataFrame:
+        """Every link, which is what remains to be found while each text is its own component."""
+        alone = self.plans.withColumn("component_id", F.col("doc_id"))
+        links = self._compare(*self._between_components(alone), every_link=True)
+        ends = "least(doc_id, other) AS doc_id", "greatest(doc_id, other) AS other"
+        return links.where("doc_id != other").selectExpr(*ends, "similarity").distinct()
+
+    def documents(self, components: DataFrame) -> DataFrame:
+        """Every document with the `n_shingles` and the `component_id` of its text."""
+        by_text = _labelled(self.sets, components).select("digest", "n_shingles", "component_id")
+        component = F.expr("if(n_shingles > 0, component_id, doc_id) AS component_id")
+        joined = self.texts.join(by_text, "digest")
+        return checkpoint(joined.select("doc_id", "n_shingles", component))
 
     def _shared_entries(self) -> DataFrame:
         """The index entries that can match another, with the counts of their signatures."""
@@ -194,17 +229,22 @@ class _SelfJoin:
         parts = F.ceil(F.sum(weight) / self.shingles_per_block).alias("parts")
         return self.stage(documents.groupBy(key).agg(parts))
 
-    def _compare(self, members: DataFrame, visits: DataFrame) -> DataFrame:
+    def _compare(
+        self, members: DataFrame, visits: DataFrame, every_link: bool = False
+    ) -> DataFrame:
         """Verified links between visitors and members. A block is copied for many visitors."""
         width, percent = self.width, self.partitioning.percent
-        schema = "doc_id bigint, other bigint"
+        schema = "doc_id bigint, other bigint, similarity double"
         fields = arrow_schema(schema)
 
         def compare(tile: pa.Table) -> pa.Table:
             (tile,) = tile.sort_by("is_visitor").combine_chunks().to_batches()
-            found = similar_texts(tile["text"], tile["is_visitor"].false_count, width, percent)
-            pairs = np.array(list(found), np.int64).reshape(-1, 2)
-            return pa.table(to_batch(tile["doc_id"].to_numpy()[pairs.T], fields))
+            doc_ids, size = tile["doc_id"].to_numpy(), tile["is_visitor"].false_count
+            found = similar_members(tile["text"], size, width, percent)
+            similar, similarities = zip(*(found if every_link else only_connecting(found, size)))
+            visitors = np.repeat(doc_ids[size:], [len(some) for some in similar])
+            links = visitors, doc_ids[np.concatenate(similar)], np.concatenate(similarities)
+            return pa.table(to_batch(links, fields))
 
         seats = members.selectExpr("block", "doc_id", "false AS is_visitor").union(
             visits.selectExpr("block", "doc_id", "true")
@@ -220,7 +260,7 @@ class _SelfJoin:
         )
 
     def _connect(self, links: DataFrame) -> DataFrame:
-        links = self.stage(links)
+        links = self.stage(links.select("doc_id", "other"))
         # Full chunks contract best, and the comparisons leave their few links scattered.
         chunks = links.repartition(max(ceil(links.count() / EDGES_PER_CHUNK), 1))
         return self.stage(connected_components(chunks).toDF("doc_id", "component_id"))

@@ -25,13 +25,12 @@ def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return _sets(words, words.hashes(), width, hash_pairs)
 
 
-def similar_texts(
+def similar_members(
     texts: pa.Array, members: int, width: int, percent: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs of a later text and one of the first `members` that are `percent` similar or more.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text after the first `members`: those at least `percent` similar, and how much.
 
-    Shingles are compared exactly. Pairs whose texts are already connected through the pairs
-    before are left out, so there are fewer pairs than texts.
+    Shingles are compared by their words, not by hashes.
     """
     words = Words(texts, lower=True)
     shingles, sizes = _sets(words, words.symbols(), width, rank_pairs)
@@ -43,17 +42,25 @@ def similar_texts(
     cells = row_of[shingles[: len(holder)]] * holders.shape[1] + holder // 8
     np.add.at(holders.reshape(-1), cells, (1 << holder % 8).astype(np.uint8))
 
-    connected = np.arange(members)
     for text in range(members, len(texts)):
         own = shingles[offsets[text] : offsets[text + 1]]
         rows = holders.take(row_of[own[is_held[own]]], 0)
         common = np.unpackbits(rows, 1, members, "little").sum(0, np.uint32).astype(np.int64)
-        similar = np.flatnonzero(100 * common >= percent * (sizes[text] + sizes[:members] - common))
-        groups, firsts = np.unique(connected[similar], return_index=True)
+        union = sizes[text] + sizes[:members] - common
+        similar = np.flatnonzero(100 * common >= percent * union)
+        yield similar, common[similar] / union[similar]
+
+
+def only_connecting(
+    found: Iterator[tuple[np.ndarray, np.ndarray]], members: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Thin out `similar_members` to one of each group that the texts before have connected."""
+    group_of = np.arange(members)
+    for similar, similarities in found:
+        groups, firsts = np.unique(group_of[similar], return_index=True)
         if len(groups) > 1:
-            connected[np.isin(connected, groups)] = groups[0]
-        for member in similar[firsts]:
-            yield text, member
+            group_of[np.isin(group_of, groups)] = groups[0]
+        yield similar[firsts], similarities[firsts]
 
 
 def _sets(

@@ -9,22 +9,35 @@ from hypothesis import strategies as st
 
 from courtlake.definitions import definition
 from courtlake.llm import queries
-from courtlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
+from courtlake.llm.jaccard_join import (
+    drop_near_duplicates,
+    near_duplicate_components,
+    similar_pairs,
+)
 from courtlake.llm.pigeonhole import REDUCED, Partitioning
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words_of
 
 
-def components_by_brute_force(texts, width=5, percent=80):
-    sets = [
+def shingle_sets(texts, width):
+    return [
         {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
         for words in (words_of(text, lower=True) for text in texts)
     ]
-    labels = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-            low, high = sorted((labels[a], labels[b]))
-            labels = [low if label == high else label for label in labels]
+
+
+def links_by_brute_force(sets, percent):
+    for a, b in combinations(range(len(sets)), 2):
+        common, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if common and 100 * common >= percent * union:
+            yield a, b, common / union
+
+
+def components_by_brute_force(texts):
+    sets, labels = shingle_sets(texts, 5), list(range(len(texts)))
+    for a, b, _ in links_by_brute_force(sets, 80):
+        low, high = sorted((labels[a], labels[b]))
+        labels = [low if label == high else label for label in labels]
     return [(n, len(sets[n]), labels[n]) for n in range(len(texts))]
 
 
@@ -73,10 +86,13 @@ def test_groups_chains_and_odd_texts(spark, shingles_per_block):
     assert sorted(found.collect()) == components_by_brute_force(texts)
 
 
-def test_other_widths_and_thresholds(spark):
+def test_every_pair_at_another_width_and_threshold(spark):
     texts = [prose(n, 1 + n % 12, vocabulary=25) for n in range(200)]
-    found = near_duplicate_components(documents(spark, texts), 1, 55, shingles_per_block=100)
-    assert sorted(found.collect()) == components_by_brute_force(texts, 1, 55)
+    pairs, members = similar_pairs(documents(spark, texts), 1, 55, shingles_per_block=100)
+    firsts = [texts.index(text) for text in texts]
+    assert sorted(members.select("doc_id", "text_id").collect()) == list(enumerate(firsts))
+    links = links_by_brute_force(shingle_sets(texts, 1), 55)
+    assert sorted(pairs.collect()) == [link for link in links if set(link[:2]) <= set(firsts)]
 
 
 def test_the_threshold_is_inclusive_and_kept_rows_are_unchanged(spark):
