@@ -1,7 +1,5 @@
 """Elo ratings, season by season. All games of a round use the ratings from before it."""
 
-from contextlib import ExitStack
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from courtlake.analytics.trusted import TEAM_SEASON_KEY, decided_games, team_results
 from courtlake.models.pools import MAX_GAMES_PER_TASK, number_teams, rate_teams
 from courtlake.operators.lookup import Lookup
-from courtlake.runtime import checkpoint, staged
+from courtlake.runtime import checkpoint, loop_state, staged
 
 START_RATING = 1500.0
 POINTS_AT_STAKE = 20
@@ -51,13 +49,12 @@ def _rate_with_joins(games: DataFrame) -> DataFrame:
     sides = team_results(steps.join(games, ["season_code", "round"])).selectExpr(
         *TEAM_SEASON_KEY, "opponent_id", "int(won) AS won", "step"
     )
-    with ExitStack() as files:
-        # In sorted files, each step's scan skips the games of the others.
-        sides = files.enter_context(staged(sides.sortWithinPartitions("step")))
+    # In sorted files, each step's scan skips the games of the others.
+    with staged(sides.sortWithinPartitions("step")) as sides, loop_state() as advance:
         ratings = sides.select(*TEAM_SEASON_KEY, F.lit(START_RATING).alias("rating")).distinct()
         for number in range(1, steps.measured["last"] + 1):
             played = sides.where(F.col("step") == number)
-            ratings = files.enter_context(staged(_after_round(ratings, played)))
+            ratings = advance(_after_round(ratings, played))
         return checkpoint(ratings)
 
 

@@ -19,9 +19,8 @@ from courtlake.schemas import PLAYER_SEASON_KEY
 # A team's record is diluted with this many even games, so that one early rout says little.
 EVEN_GAMES = 4
 RECENT_ROUNDS = 5
-# With fewer training rows per feature, a fitted model is noisier than a plain average.
-MIN_ROWS_PER_FEATURE = 20
-RIDGE = 0.001
+# The ridge term weighs as much as this many training rows, so it only restrains a small fit.
+RIDGE_ROWS = 2
 
 
 def home_win_probabilities(headers: DataFrame, season_year: int) -> DataFrame:
@@ -123,15 +122,16 @@ def _fit_and_forecast(
     family: str,
     untrained: Column,
 ) -> DataFrame:
-    """The year's cases with a `forecast`, which is `untrained` if the past teaches too little."""
+    """The year's cases with a `forecast`, which is `untrained` if past outcomes never vary."""
     is_current = F.col("season_code").endswith(str(season_year))
     label = F.col(outcome).cast("double")
     past_label = F.when(~is_current, label)
     cases, past = checkpoint_and_measure(
         cases, rows=F.count(past_label), varies=F.min(past_label) < F.max(past_label)
     )
-    if past["rows"] < MIN_ROWS_PER_FEATURE * len(features) or not past["varies"]:
+    if not past["varies"]:
         return cases.where(is_current).withColumn("forecast", untrained)
     cases = cases.withColumns({"features": array_to_vector(F.array(*features)), "label": label})
-    learner = GeneralizedLinearRegression(family=family, regParam=RIDGE, predictionCol="forecast")
+    ridge = RIDGE_ROWS / past["rows"]
+    learner = GeneralizedLinearRegression(family=family, regParam=ridge, predictionCol="forecast")
     return learner.fit(cases.where(~is_current)).transform(cases.where(is_current))

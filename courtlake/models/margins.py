@@ -8,8 +8,6 @@ sum of r squared. At the minimum every team satisfies
 and no rating is farther from the solution than the largest violation of these equations.
 """
 
-from contextlib import ExitStack
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,10 +15,11 @@ from pyspark.sql import functions as F
 
 from courtlake.analytics.trusted import TEAM_SEASON_KEY, decided_games, team_results
 from courtlake.models.pools import MAX_GAMES_PER_TASK, number_teams, rate_teams
-from courtlake.runtime import checkpoint, observed, staged
+from courtlake.runtime import checkpoint, loop_state, observed
 
 AVERAGE_STRENGTH = 100
 TOLERANCE = 1e-9
+MAX_ITERATIONS = 10_000
 
 
 def adjusted_margins(headers: DataFrame, max_games_per_task: int = MAX_GAMES_PER_TASK) -> DataFrame:
@@ -49,14 +48,16 @@ def _solve_in_task(pool: pd.DataFrame) -> pd.Series:
     residual = per_team((pool["score_a"] - pool["score_b"]).to_numpy(float))
     direction = residual / weight
     energy = residual @ direction
-    while np.abs(residual).max() > TOLERANCE:
+    for _ in range(MAX_ITERATIONS):
+        if np.abs(residual).max() <= TOLERANCE:
+            return pd.Series(ratings, teams)
         effect = direction + per_team(direction[home] - direction[away])
         step = energy / (direction @ effect)
         ratings += step * direction
         residual -= step * effect
         previous, energy = energy, residual @ (residual / weight)
         direction = residual / weight + energy / previous * direction
-    return pd.Series(ratings, teams)
+    raise ArithmeticError(f"the ratings didn't converge in {MAX_ITERATIONS} iterations")
 
 
 def _solve_with_joins(games: DataFrame) -> DataFrame:
@@ -76,21 +77,22 @@ def _solve_with_joins(games: DataFrame) -> DataFrame:
         .selectExpr("*", "0D AS rating", "0D AS direction", "0D AS effect")
     )
     energy = step = None
-    with ExitStack() as files:
-        while True:
+    with loop_state() as advance:
+        for _ in range(MAX_ITERATIONS):
             state, observation = observed(
                 _with_pull(state, meetings),
                 energy=F.expr("sum(residual * residual / weight)"),
                 curvature=F.expr("sum((residual - pull) * residual / weight)"),
                 violation=F.expr("max(abs(residual))"),
             )
-            state, sums = files.enter_context(staged(state)), observation.get
+            state, sums = advance(state), observation.get
             if sums["violation"] <= TOLERANCE:
                 return checkpoint(state)
             momentum = sums["energy"] / energy if energy else 0.0
             energy = sums["energy"]
             step = energy / (sums["curvature"] - (momentum * energy / step if step else 0.0))
             state = _advanced(state, step, momentum)
+    raise ArithmeticError(f"the ratings didn't converge in {MAX_ITERATIONS} iterations")
 
 
 def _with_pull(state: DataFrame, meetings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -70,7 +70,7 @@ def scratch_folder(spark: SparkSession, prefix: str) -> str:
 def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a new folder under the shared one, and remove it when the block ends."""
     folder = scratch_folder(spark, prefix)
-    file_system, made = _locate(spark, folder)
+    file_system, made = locate(spark, folder)
     file_system.mkdirs(made)
     try:
         yield folder
@@ -80,12 +80,22 @@ def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`, on whichever storage it names."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files under `path`, and their bytes."""
+    file_system, located = locate(spark, path)
+    if not file_system.exists(located):
+        return 0, 0
+    summary = file_system.getContentSummary(located)
+    return summary.getFileCount(), summary.getLength()
+
+
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of `path`, and the path in its terms."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -122,6 +132,18 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def loop_state() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that stages a loop's next state and then removes the state before it."""
+    with ExitStack() as files:
+
+        def advance(state: DataFrame) -> DataFrame:
+            with files.pop_all():
+                return files.enter_context(staged(state))
+
+        yield advance
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` while a block uses them several times. Lost blocks are recomputed."""

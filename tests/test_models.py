@@ -141,6 +141,28 @@ def test_forecasts_without_past_seasons_fall_back_to_plain_guesses(spark, header
     assert values(points, "points", "predicted_points") == [(0, 6.0), (8, 4.0)]
 
 
+def test_ten_training_games_give_fitted_forecasts(spark):
+    def season(code, games):
+        sides = [("TOP", "LOW", 90, 60), ("LOW", "TOP", 60, 90)]
+        return [result(game, *sides[game % 2], season=code) for game in range(games)]
+
+    headers = frame(spark, season("L2024", 10) + season("L2025", 4), schemas.HEADERS)
+    found = forecasts.home_win_probabilities(headers, 2025)
+    chances = dict(values(found, "game_id", "home_win_probability"))
+    assert 0 < chances["L2025_003"] < 0.4 and 0.6 < chances["L2025_002"] < 1
+
+    past = [line(game, "A", "L2024", points=20 + game % 3) for game in range(4)]
+    lines = frame(spark, past + [line(game, "B", points=18) for game in (1, 2)], schemas.BOX_SCORES)
+    assert values(forecasts.points_forecasts(lines, 2025), "predicted_points") != [18.0]
+
+
+@pytest.mark.parametrize("limit", [0, 10**6], ids=["with joins", "in a task"])
+def test_ratings_that_do_not_converge_are_an_error(headers, monkeypatch, limit):
+    monkeypatch.setattr(margins, "MAX_ITERATIONS", 1)
+    with pytest.raises(Exception, match="didn't converge"):
+        margins.adjusted_margins(headers, limit).collect()
+
+
 def standardised_profiles(box_scores):
     stats = list(scouting.PROFILE_STATS)
     lines = box_scores.toPandas().drop_duplicates().drop_duplicates("game_player_id", keep=False)
