@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtlake.analytics.averages import player_averages
-from courtlake.functions.dates import season_year
+from courtlake.functions.dates import competition, season_year
 from courtlake.functions.names import initial_and_surname, is_full_name, name_key
 from courtlake.operators.components import connected_components
 from courtlake.operators.frames import union_all
@@ -18,7 +18,7 @@ _BLANK_LINE = ("game_player_id", *_ENTRY)
 _CLUES = {
     "roster_name_and_dorsal": ("season_code", "team_id", "short_name", "dorsal"),
     "roster_name": ("season_code", "team_id", "name"),
-    "career_name_and_dorsal": ("full_name", "dorsal"),
+    "competition_name_and_dorsal": ("full_name", "shirt"),
     "roster_dorsal": ("season_code", "team_id", "nameless_dorsal"),
 }
 
@@ -95,6 +95,8 @@ def averages_per_person(box_scores: DataFrame) -> DataFrame:
 def _roster_entries(box_scores: DataFrame) -> DataFrame:
     """Each way that an id appears on a roster, and when. Lines without an id stay apart."""
     name = F.col("name")
+    # Strangers of one name often wear one number, so it is only a clue within a competition.
+    shirt = F.concat(competition("season_code"), F.lit(" "), F.expr("nullif(dorsal, '')"))
     # One non-negative number orders moments by season year, then by round.
     season_start = season_year("season_code").cast("bigint") * 2**32 + 2**31
     return (
@@ -108,6 +110,7 @@ def _roster_entries(box_scores: DataFrame) -> DataFrame:
         .withColumn("name", name_key("player"))
         .withColumn("full_name", F.when(is_full_name(name), name))
         .withColumn("short_name", initial_and_surname(name))
+        .withColumn("shirt", shirt)
     )
 
 
@@ -121,7 +124,7 @@ def _careers(entries: DataFrame) -> DataFrame:
         return f"""struct(
             {extreme}({moment}) AS moment,
             {pick(f"{extreme}_by", "team_id", moment)} AS team_id,
-            {pick(f"{extreme}_by", "dorsal", moment)} AS dorsal)"""
+            {pick(f"{extreme}_by", "shirt", moment)} AS shirt)"""
 
     return (
         entries.where("first_seen IS NOT NULL")
@@ -149,7 +152,7 @@ def _successions(careers: DataFrame) -> DataFrame:
             "format_string('%014d:%s', debut.moment, player_id) AS career",
             "stack(2, true, debut, false, farewell) AS (is_debut, event)",
         )
-        .selectExpr("*", "stack(2, 'team', event.team_id, 'shirt', event.dorsal) AS (clue, value)")
+        .selectExpr("*", "stack(2, 'team', event.team_id, 'shirt', event.shirt) AS (clue, value)")
         .where("value IS NOT NULL")
         .groupBy(*timeline, "event.moment")
         .agg(

@@ -1,9 +1,10 @@
 """Find figures that pass the arithmetic checks but look like a scorer's slip.
 
-A count is modelled as Poisson, in proportion to the time played. A player's rate is learnt from
-their other lines, topped up with one game at the league's rate so that newcomers are judged
-mildly. The score is the signed root of the likelihood ratio between "this line has that rate"
-and "it has its own", which is close to a standard normal for honest lines.
+A count is modelled as Poisson, in proportion to the time played. Valuation, plus-minus and the
+time itself are modelled as normal, each with the player's own spread. All is learnt from the
+player's other lines, topped up with the league's so that newcomers are judged mildly. The score is
+the root of the likelihood ratio between "this line is like the others" and "it has its own mean",
+which is close to a standard normal for honest lines.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from courtlake.operators.versions import distinct_rows
 from courtlake.quality.box_scores import breaks_a_rule
 from courtlake.runtime import checkpoint_and_measure
 
-CHECKED_STATS = (
+COUNTED_STATS = (
     "two_points_made",
     "two_points_attempted",
     "three_points_made",
@@ -27,59 +28,116 @@ CHECKED_STATS = (
     "steals",
     "turnovers",
     "blocks_favour",
+    "blocks_against",
     "fouls_committed",
+    "fouls_received",
 )
-# Chance takes about one honest figure in 4,000 past the first, and one in 300,000 past the second.
-REVIEW_SCORE = 3.5
-ERROR_SCORE = 4.5
+SIGNED_STATS = ("valuation", "plus_minus")
+# Chance takes about one honest figure in 300,000 past the first, and one in 50 million past the
+# second. A line has 17 figures.
+REVIEW_SCORE = 4.5
+ERROR_SCORE = 5.5
 PRIOR_MINUTES = 40
+PRIOR_LINES = 10
 # Added to every line's time, because a few seconds on court can bring a basket or two.
 GRACE_MINUTES = 2
-# A line whose time is unreadable may have lasted anything up to a whole game.
+# A game with six overtimes. A longer time is a slip, and says nothing about the line's counts.
+MAX_MINUTES = 70
+# A line whose time is unreadable or impossible may have lasted anything up to a whole game.
 MINUTES_IF_UNKNOWN = 40
 
 _LINE = ("game_player_id", "player_id", "season_code")
+# What each figure is in proportion to; null where the line teaches nothing about it.
+_EXPOSURES = {
+    **dict.fromkeys((*COUNTED_STATS, *SIGNED_STATS), "exposure"),
+    "minutes": "if(exposure IS NULL, NULL, 1D)",
+}
 
 
 def unusual_figures(box_scores: DataFrame, threshold: float = REVIEW_SCORE) -> DataFrame:
     """Each figure that scores above `threshold`, with its `value` and what was `expected`.
 
-    It is a `likely_error` if even an exceptional night would hardly explain it.
+    It is a `likely_error` if even an exceptional night would hardly explain it. Counts and times
+    can only be too high. An impossible time is always listed as an error.
     """
     plausible = box_scores.where("is_playing = 1 AND player_id != ''").where(~breaks_a_rule())
-    minutes = seconds_played(F.col("minutes")) / 60 + GRACE_MINUTES
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("minutes", *CHECKED_STATS))
+    minutes = F.col("minutes")
     lines = (
-        distinct_rows(plausible, [*_LINE, "minutes", *CHECKED_STATS])
-        .withColumn("minutes", minutes)
-        .withColumn("teaches", F.expr(complete))
+        distinct_rows(plausible, [*_LINE, *_EXPOSURES])
+        .withColumn("minutes", seconds_played(minutes) / 60)
+        .withColumn("exposure", F.when(minutes <= MAX_MINUTES, minutes + GRACE_MINUTES))
     )
-    taught = {name: f"if(teaches, double({name}), 0)" for name in ("minutes", *CHECKED_STATS)}
-    lines, league = checkpoint_and_measure(
-        lines, **{name: F.expr(f"zeroifnull(sum({value})) + 1") for name, value in taught.items()}
+    terms = {name: term for stat in _EXPOSURES for name, term in _terms(stat).items()}
+    totals = {name: F.expr(f"zeroifnull(sum({term}))") for name, term in terms.items()}
+    lines, league = checkpoint_and_measure(lines, **totals)
+    careers = lines.groupBy("player_id").agg(*(total.alias(name) for name, total in totals.items()))
+    # From here on, each total covers the player's other lines.
+    lines = Lookup(careers).join(lines, ["player_id"])
+    lines = lines.withColumns({name: F.expr(f"{name} - {term}") for name, term in terms.items()})
+    is_impossible = F.expr(f"stat = 'minutes' AND value > {MAX_MINUTES}")
+    return (
+        _poisson_scores(lines, league)
+        .union(_normal_scores(lines, league))
+        .where((F.col("score") > threshold) | is_impossible)
+        .withColumn("likely_error", (F.col("score") > ERROR_SCORE) | is_impossible)
     )
-    career_totals = [F.expr(f"sum({value}) AS career_{name}") for name, value in taught.items()]
-    careers = Lookup(lines.groupBy("player_id").agg(*career_totals)).join(lines, ["player_id"])
 
-    def elsewhere(name: str) -> str:
-        prior = PRIOR_MINUTES * league[name] / league["minutes"]
-        return f"career_{name} - {taught[name]} + {prior!r}D"
 
-    figures = ", ".join(f"'{stat}', {stat}, {elsewhere(stat)}" for stat in CHECKED_STATS)
+def _terms(stat: str) -> dict[str, str]:
+    """What a line adds to the totals from which `stat` is learnt."""
+    exposure = _EXPOSURES[stat]
+    terms = {"sum": f"double({stat})", "exposure": exposure}
+    if stat not in COUNTED_STATS:
+        terms |= {"lines": "1D", "squares": f"pow({stat}, 2) / {exposure}"}
+    teaches = f"{stat} IS NOT NULL AND exposure IS NOT NULL"
+    return {f"{stat}_{name}": f"if({teaches}, {term}, 0)" for name, term in terms.items()}
+
+
+def _poisson_scores(lines: DataFrame, league: dict[str, float]) -> DataFrame:
+    def figure(stat: str) -> str:
+        prior = PRIOR_MINUTES * (league[f"{stat}_sum"] + 1) / (league[f"{stat}_exposure"] + 1)
+        others = f"{stat}_sum + {prior!r}D, {stat}_exposure + {PRIOR_MINUTES}"
+        return f"'{stat}', double({stat}), {others}"
+
     pooled_rate = "((value + other_count) / (exposure + other_minutes))"
     deviance = f"""2 * (
         value * ln(value / (exposure * {pooled_rate}))
         + other_count * ln(other_count / (other_minutes * {pooled_rate})))"""
+    figures = ", ".join(map(figure, COUNTED_STATS))
     return (
-        careers.selectExpr(
+        lines.selectExpr(
             *_LINE,
-            f"coalesce(minutes, {MINUTES_IF_UNKNOWN}) AS exposure",
-            f"{elsewhere('minutes')} AS other_minutes",
-            f"stack({len(CHECKED_STATS)}, {figures}) AS (stat, value, other_count)",
+            f"coalesce(exposure, {MINUTES_IF_UNKNOWN}) AS exposure",
+            f"stack({len(COUNTED_STATS)}, {figures}) AS (stat, value, other_count, other_minutes)",
         )
         .withColumn("expected", F.expr("exposure * other_count / other_minutes"))
         .withColumn("score", F.expr(f"if(value > expected, sqrt(greatest({deviance}, 0)), 0)"))
-        .where(F.col("score") > threshold)
         .select(*_LINE, "stat", "value", "expected", "score")
-        .withColumn("likely_error", F.col("score") > ERROR_SCORE)
+    )
+
+
+def _normal_scores(lines: DataFrame, league: dict[str, float]) -> DataFrame:
+    """Mean and variance both grow with the exposure. A short record leaves more room for chance."""
+
+    def figure(stat: str) -> str:
+        total, exposure, count, squares = (league[name] for name in _terms(stat))
+        rate = total / max(exposure, 1)
+        variance = (max(squares - total * rate, 0) + 1) / max(count, 1)
+        own, prior = f"coalesce(exposure, {MINUTES_IF_UNKNOWN})", PRIOR_MINUTES
+        if stat == "minutes":
+            own, prior = "1D", 1
+        scatter = f"greatest({stat}_squares - try_divide(pow({stat}_sum, 2), {stat}_exposure), 0)"
+        return f"""'{stat}', double({stat}), {own},
+            {stat}_sum + {prior * rate!r}D, {stat}_exposure + {prior},
+            {stat}_lines + {PRIOR_LINES}, {scatter} + {PRIOR_LINES * variance!r}D"""
+
+    stats = (*SIGNED_STATS, "minutes")
+    figures = ", ".join(map(figure, stats))
+    columns = "stat, value, own, other_sum, other_exposure, other_lines, scatter"
+    surprise = "pow(value - expected, 2) / (scatter * own * (1 + own / other_exposure))"
+    score = f"if(stat != 'minutes' OR value > expected, sqrt(other_lines * log1p({surprise})), 0)"
+    return (
+        lines.selectExpr(*_LINE, f"stack({len(stats)}, {figures}) AS ({columns})")
+        .withColumn("expected", F.expr("own * other_sum / other_exposure"))
+        .selectExpr(*_LINE, "stat", "value", "expected", f"{score} AS score")
     )

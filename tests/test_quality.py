@@ -84,6 +84,42 @@ def test_a_figure_is_unusual_only_for_its_player_and_minutes(spark):
     ]
 
 
+def test_absurd_figures_outside_the_arithmetic_are_errors(spark):
+    dice = np.random.default_rng(0)
+
+    def honest(game, player):
+        valuation, plus_minus, minutes = map(int, dice.normal([8, 0, 22], [6, 9, 4]))
+        counts = {"fouls_received": int(dice.poisson(2)), "assists": int(dice.poisson(2))}
+        signed = {"valuation": valuation, "plus_minus": plus_minus if game % 3 else None}
+        return line(game, player, minutes=f"{minutes}:00", **counts, **signed)
+
+    slips = {
+        "A": {"valuation": 500},
+        "B": {"plus_minus": -300},
+        "C": {"minutes": "400:00", "assists": 40},
+        "D": {"fouls_received": 90},
+        "E": {"blocks_against": 30},
+    }
+    lines = [honest(game, player) for player in "ABCDEFGH" for game in range(30)]
+    lines += [honest(40, player) | slip for player, slip in slips.items()]
+    found = outliers.unusual_figures(frame(spark, lines, schemas.BOX_SCORES))
+    expected = sorted((player, stat, True) for player, slip in slips.items() for stat in slip)
+    assert values(found, "player_id", "stat", "likely_error") == expected
+
+
+def test_a_name_and_a_shirt_link_nobody_across_competitions(spark):
+    smith = {"player": "SMITH, JOHN", "dorsal": "7"}
+    lines = [
+        line(1, "first", "AAA2021", **smith),
+        line(1, "second", "ZZZ2025", team_id="ELK", **smith),
+        line(1, "", "MMM2023", team_id="FOX", **smith),
+        line(1, "", "AAA2022", team_id="YAK", **smith),
+    ]
+    found = identities.resolve(frame(spark, lines, schemas.BOX_SCORES))
+    people = [("", "first"), ("", None), ("first", "first"), ("second", "second")]
+    assert values(found, "player_id", "person_id") == people
+
+
 def test_disputed_scores_follow_the_strongest_evidence(spark):
     versions = {
         1: [(80, "40:00"), (80, None), (None, "45:00")],
