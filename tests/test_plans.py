@@ -74,7 +74,23 @@ def test_a_scope_prunes_partitions(spark, filled):
     assert re.search(r"PartitionFilters: .*season_bucket.*2025\d{3}", plan)
 
 
+@pytest.fixture
+def earlier_plans(spark, monkeypatch):
+    """The plans of all that is checkpointed or staged, which a result's own plan hides."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint, write = frame_class.checkpoint, frame_class.write.fget
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: write(recorded(rows))))
+    return plans
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_ends_in_a_cross_join_or_a_single_task(filled, snapshot, name):
-    plan = plan_of(run_report(name, filled, responses=snapshot.responses, season_year=2025))
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
+def test_no_report_has_a_cross_join_or_a_single_task(filled, snapshot, earlier_plans, name):
+    last = plan_of(run_report(name, filled, responses=snapshot.responses, season_year=2025))
+    plans = "".join([*earlier_plans, last])
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plans)
