@@ -1,6 +1,8 @@
 """Join many rows to a table with one row per key, without a hot key stalling a task."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
         self.rows, self.measured = checkpoint_and_measure(
-            rows, rows=F.expr("count(*)"), bytes=_total_bytes(rows.schema), **aggregates
+            rows, rows=F.expr("count(*)"), bytes=total_bytes(rows.schema), **aggregates
         )
 
     @property
@@ -40,6 +42,12 @@ class Lookup:
         """Whether the table's measured size allows sending it to every executor."""
         return self.measured["bytes"] <= MAX_BROADCAST_BYTES
 
+    def subset(self, rows: DataFrame) -> Self:
+        """This table cut down to `rows`, which must be stored. Its measures stay upper bounds."""
+        part = copy(self)
+        part.rows = rows.select(self.rows.columns)
+        return part
+
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """`rows` joined to this table; `how` is inner, left, left_semi or left_anti."""
         side = self.rows if how in ("inner", "left") else self.rows.select(*keys)
@@ -82,7 +90,8 @@ def _salted_join(
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _total_bytes(schema: T.StructType) -> Column:
+def total_bytes(schema: T.StructType) -> Column:
+    """An aggregate of the bytes that rows of `schema` take in memory."""
     sizes = [f"{_BYTES_PER_FIELD * (len(schema) + 1)}L"]
     for field in schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):

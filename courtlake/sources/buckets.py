@@ -1,13 +1,15 @@
 """How rows are assigned to a table's partitions, and which partitions a set of keys can lie in.
 
 Seasons multiply with the data and differ wildly in size, so they aren't partitions themselves.
-The partition column is `season_bucket`: the season's year times 1000, plus one of the table's
-shards. An ordinary season lies in the shard that its code hashes to. A very large one moves on to
-the next shard with each stripe of game codes, which keeps buckets alike in size and its newest
-games together. The span of years bounds the number of buckets, so job code may hold a set of them.
+The partition column is `season_bucket`: the season's year times a million, plus a shard. An
+ordinary season's games lie in the shard that its code hashes to. A large season moves on to the
+next shard with each stripe of game codes, and rows about players are spread by player.
+
+Each year has as many shards as its bytes call for, always a power of two. Rows that fit a layout
+of few shards lie in the same buckets as under more, so the buckets that exist tell the layout.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,60 +19,81 @@ from courtlake.functions.ids import game_code_of
 from courtlake.operators.lookup import Lookup
 
 BUCKET = "season_bucket"
-MAX_SHARDS = 1000
-CODES_PER_STRIPE = 65_536
+BUCKETS_PER_YEAR = 1_000_000
+MAX_SHARDS = 2**19
+CODES_PER_STRIPE = 512
 
 # The sets of columns that can decide a row's bucket. A table uses the first that it has.
-_LAYOUTS = (("season_code", "game_code"), ("season_code", "game_id"), ("season_code",), ())
+_LAYOUTS = (
+    ("season_code", "game_code"),
+    ("season_code", "game_id"),
+    ("season_code", "player_id"),
+    ("season_code",),
+    (),
+)
 
 
 def layout_of(columns: Collection[str]) -> tuple[str, ...]:
     """Which of a table's columns decide a row's bucket."""
-    return _layouts_within(columns)[0]
-
-
-def season_bucket(layout: tuple[str, ...], shards: int) -> Column:
-    """A row's bucket in a table with `shards` buckets per year."""
-    if not layout:
-        return F.lit(0)
-    bucket = F.zeroifnull(season_year("season_code")) * MAX_SHARDS
-    if shards == 1:
-        return bucket
-    slot = F.hash("season_code").cast("bigint")
-    if len(layout) > 1:
+    return next(layout for layout in _LAYOUTS if set(layout) <= set(columns))
+
+
+def year_of(layout: tuple[str, ...]) -> Column:
+    """The year of a row's bucket; 0 without a season or a year in it."""
+    return (F.zeroifnull(season_year("season_code")) if layout else F.lit(0)).cast("bigint")
+
+
+def season_bucket(layout: tuple[str, ...], shards: Mapping[int, int]) -> Column:
+    """A row's bucket, given the `shards` of each year. Other years have one."""
+    sharded = ", ".join(f"{year}L, {count}" for year, count in shards.items() if count > 1)
+    if not layout or not sharded:
+        return year_of(layout) * BUCKETS_PER_YEAR
+    if "game_code" in layout or "game_id" in layout:
         code = F.col("game_code") if "game_code" in layout else game_code_of("game_id")
-        slot += F.floor(F.zeroifnull(code) / CODES_PER_STRIPE)
-    return bucket + F.pmod(slot, F.lit(MAX_SHARDS)).cast("int") % shards
+        slot = F.hash("season_code") + F.floor(F.zeroifnull(code) / CODES_PER_STRIPE)
+    else:
+        slot = F.hash(*layout)
+    count = F.nvl(F.try_element_at(F.expr(f"map({sharded})"), year_of(layout)), F.lit(1))
+    return year_of(layout) * BUCKETS_PER_YEAR + F.pmod(slot, count)
+
+
+def shards_of(buckets: Collection[int]) -> dict[int, int]:
+    """The shards of each year in a table that has `buckets`."""
+    places = sorted(divmod(bucket, BUCKETS_PER_YEAR) for bucket in buckets)
+    return {year: shards_for(shard + 1) for year, shard in places}
 
 
-def buckets_of_year(year: int, shards: int) -> range:
-    """All buckets that can hold the seasons of one year."""
-    return range(year * MAX_SHARDS, year * MAX_SHARDS + shards)
+def shards_for(parts: int) -> int:
+    """The least number of shards that makes `parts` parts or more."""
+    return min(1 << max(parts - 1, 0).bit_length(), MAX_SHARDS)
+
+
+def in_buckets(buckets: Collection[int]) -> Column:
+    """Whether a stored row lies in one of `buckets`."""
+    return F.expr(f"{BUCKET} IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "false")
+
+
+def of_years(years: Collection[int]) -> Column:
+    """Whether a stored row's bucket belongs to one of `years`."""
+    firsts = (year * BUCKETS_PER_YEAR for year in sorted(years))
+    spans = [f"{BUCKET} BETWEEN {first} AND {first + MAX_SHARDS}" for first in firsts]
+    return F.expr(" OR ".join(spans) or "false")
 
 
 class Scope(Lookup):
     """The keys that a read or write is about. One scope serves any number of tables."""
 
-    def __init__(self, keys: DataFrame):
-        finest_buckets = {
-            layout[-1]: F.collect_set(season_bucket(layout, MAX_SHARDS))
-            for layout in _layouts_within(keys.columns)
-            if layout
-        }
-        super().__init__(keys, **finest_buckets)
-
-    def buckets(
-        self, keys: Collection[str], layout: tuple[str, ...], shards: int
-    ) -> set[int] | None:
-        """The buckets in which a table can hold rows that match on `keys`; None for all."""
-        if "season_code" not in keys:
-            return None
-        if set(layout) <= set(keys):
-            places = (divmod(bucket, MAX_SHARDS) for bucket in self.measured[layout[-1]])
-            return {year * MAX_SHARDS + slot % shards for year, slot in places}
-        years = {bucket // MAX_SHARDS for bucket in self.measured["season_code"]}
-        return {bucket for year in years for bucket in buckets_of_year(year, shards)}
-
+    def __init__(self, keys: DataFrame, **aggregates: Column):
+        super().__init__(keys, years=F.collect_set(year_of(layout_of(keys.columns))), **aggregates)
 
-def _layouts_within(columns: Collection[str]) -> list[tuple[str, ...]]:
-    return [layout for layout in _LAYOUTS if set(layout) <= set(columns)]
+    def partitions(
+        self, keys: Collection[str], layout: tuple[str, ...], shards: Mapping[int, int]
+    ) -> Column:
+        """Whether a table's bucket can hold rows that match this scope on `keys`."""
+        years = self.measured["years"]
+        if "season_code" not in keys:
+            return F.lit(True)
+        if not set(layout) <= set(keys) or all(shards.get(year, 1) == 1 for year in years):
+            return of_years(years)
+        buckets = self.rows.select(season_bucket(layout, shards)).distinct().collect()
+        return in_buckets([bucket for (bucket,) in buckets])

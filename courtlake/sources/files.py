@@ -1,5 +1,8 @@
 """Batch and streaming reads of plain files, always with a declared schema."""
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,6 +10,8 @@ from courtlake.runtime import path_exists
 from courtlake.schemas import RESPONSES
 
 FILE_FORMATS = ("parquet", "orc", "json")
+# A search that finds its keys in more files than this scans all files whole.
+MAX_FILES_TO_PICK = 10_000
 
 
 def read_files(
@@ -28,6 +33,22 @@ def read_if_present(
     return read_files(spark, path, schema, file_format) if path_exists(spark, path) else None
 
 
+def from_files_with(rows: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`rows`, cut down to the files in which `wanted` keeps any of them.
+
+    A condition that needs a join can't reach the scan. This search reads only the columns that
+    the condition uses, and spares all other files the reading of their wide columns. Rows that
+    don't come straight from files are returned as they are.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return rows
+    found = wanted(rows.withColumn("_file", file)).select("_file").distinct()
+    names = [name for (name,) in found.take(MAX_FILES_TO_PICK + 1)]
+    return rows.where(file.isin(names)) if len(names) <= MAX_FILES_TO_PICK else rows
+
+
 def stream_files(
     spark: SparkSession,
     folder: str,

@@ -1,63 +1,37 @@
-"""A catalog table with distinct appends and keyed merges, on plain Parquet, ORC or JSON."""
+"""A catalog table with distinct appends and keyed merges, whatever format stores it."""
 
 import logging
-from collections.abc import Collection, Sequence
-from functools import cached_property
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtlake.operators.frames import has_rows
 from courtlake.operators.lookup import Lookup
 from courtlake.operators.versions import rows_not_in
-from courtlake.runtime import checkpoint_and_measure
-from courtlake.sources.buckets import (
-    BUCKET,
-    MAX_SHARDS,
-    Scope,
-    buckets_of_year,
-    layout_of,
-    season_bucket,
-)
-from courtlake.sources.files import FILE_FORMATS, read_if_present
+from courtlake.sources.buckets import Scope
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
-# A keyed read that finds its keys in more files than this scans their buckets whole.
-MAX_FILES_TO_PICK = 10_000
 
-_SHARDS_PROPERTY = "courtlake.shards"
 _DISTINCT_PROPERTY = "courtlake.distinct"
 
 
-class Table:
-    """A table that is partitioned by season bucket, if its rows have a `season_code`.
+class Table(ABC):
+    """The writes that jobs need, in terms of the few that a format has to provide.
 
-    A write reads and rewrites only the buckets that it affects. Except for `append`, every
-    write can be repeated without changing the outcome, which is how jobs recover. A table takes
-    one writer at a time.
+    Except for `append`, every write can be repeated without changing the outcome, which is how
+    jobs recover. A table takes one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        schema: StructType,
-        shards: int = 1,
-        file_format: str = "parquet",
-    ):
-        if not 1 <= shards <= MAX_SHARDS:
-            raise ValueError(f"shards must lie between 1 and {MAX_SHARDS}, not {shards}")
-        if file_format not in FILE_FORMATS:
-            raise ValueError(f"file_format must be one of {FILE_FORMATS}, not {file_format!r}")
+    def __init__(self, spark: SparkSession, name: str, schema: StructType, table_format: str):
         self.spark = spark
         self.name = name
         self.schema = schema
-        self._layout = layout_of(schema.names)
-        self._shards_if_new = shards
-        self._file_format = file_format
+        self._format = table_format
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -68,44 +42,15 @@ class Table:
         if not self.exists():
             self._register(known_distinct=True)
 
-    def attach(self, folder: str) -> None:
-        """Register the files that an earlier session left in `folder`, if there are any."""
-        files = read_if_present(self.spark, folder, self.schema, self._file_format)
-        if files is None:
-            return
-        if BUCKET in files.columns:
-            files = files.where(F.col(BUCKET) != self._bucket)
-        if has_rows(files):
-            raise ValueError(f"{folder} wasn't written by this library with {self.shards} shard(s)")
-        self._register(known_distinct=False, folder=folder)
-        self.spark.catalog.recoverPartitions(self.name)
-
-    @cached_property
-    def shards(self) -> int:
-        """Buckets per season year. The number is fixed when the table is created."""
-        return int(self._property(_SHARDS_PROPERTY)) if self.exists() else self._shards_if_new
-
+    @abstractmethod
     def read(self, season_year: int | None = None) -> DataFrame:
         """All rows, or those of one year's seasons. A missing table reads as an empty one."""
-        if not self.exists():
-            return self._no_rows()
-        buckets = None if season_year is None else buckets_of_year(season_year, self.shards)
-        return self._scan(buckets).drop(BUCKET)
 
     def read_matching(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
-        """The rows whose `keys` occur in `scope`.
-
-        The buckets that can hold them are searched by key columns alone. The other columns are
-        read only from the files in which a key was found.
-        """
+        """The rows whose `keys` occur in `scope`."""
         if not self.exists():
             return self._no_rows()
-        stored, file = self._candidates(scope, keys), F.col("_metadata.file_name")
-        found = scope.join(stored.select(*keys, file), keys, "left_semi").select("file_name")
-        files = [row.file_name for row in found.distinct().take(MAX_FILES_TO_PICK + 1)]
-        if len(files) <= MAX_FILES_TO_PICK:
-            stored = stored.where(file.isin(files))
-        return self._own_columns(scope.join(stored, keys, "left_semi"))
+        return self._own_columns(scope.join(self._files_with(scope, keys), keys, "left_semi"))
 
     def write(self, rows: DataFrame | None, mode: str | None = None) -> None:
         """Write a batch in one of Spark's modes; an absent or empty batch writes nothing.
@@ -127,7 +72,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are, repeats included."""
-        if has_rows(rows):
+        if self.exists() and not self._is_distinct() or has_rows(rows):
             self._admit_repeats()
             self._insert(rows)
 
@@ -137,14 +82,9 @@ class Table:
             self.rebuild(rows)
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table, even if there are none. They are computed only once."""
-        outdated = self._stored_buckets()
-        if outdated:
-            rows, measured = checkpoint_and_measure(rows, buckets=F.collect_set(self._bucket))
-            outdated -= set(measured["buckets"])
+        """Make `rows` the whole table, even if there are none."""
         self._admit_repeats()
-        self._insert(rows, overwrite=True)
-        self._clear(outdated)
+        self._replace_all(rows)
 
     def append_distinct(self, rows: DataFrame, *, free_of_repeats: bool = False) -> None:
         """Add `rows`, leaving every distinct row in the table exactly once.
@@ -155,24 +95,25 @@ class Table:
         `free_of_repeats`, the rows of new games are written without a shuffle.
         """
         rows = self._own_columns(rows)
-        if not has_rows(rows):
+        if self.exists() and self._is_distinct():
+            self._insert_lacking(rows, free_of_repeats)
+        elif not has_rows(rows):
             log.info("%s: nothing to write", self.name)
         elif not self.exists():
             self._insert(rows if free_of_repeats else rows.distinct())
-        elif self._property(_DISTINCT_PROPERTY) == "true":
-            self._insert(self._lacking(rows, free_of_repeats))
         else:
             self._rewrite_distinct(self.read().unionByName(rows))
 
     def append_new_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those `rows` whose `keys` aren't stored yet. `rows` must hold no key twice."""
-        if self.exists():
+        if not self.exists():
+            if has_rows(rows):
+                self._insert(rows)
+        elif not (scope := Scope(rows.select(*keys))).is_empty:
             # Few keys are stored already, so as a rule neither side has to be shuffled.
-            scope = Scope(rows.select(*keys))
-            stored = scope.join(self._candidates(scope, keys).select(*keys), keys, "left_semi")
-            rows = Lookup(stored).join(rows, keys, "left_anti")
-        if has_rows(rows):
-            self._insert(rows)
+            stored = self._candidates(scope, keys).select(*keys)
+            known = Lookup(scope.join(stored, keys, "left_semi"))
+            self._insert(rows if known.is_empty else known.join(rows, keys, "left_anti"))
 
     def remove_repeats(self) -> None:
         """Rewrite the table under its own name with every distinct row once."""
@@ -201,49 +142,45 @@ class Table:
     def replace(self, rows: DataFrame, keys: Sequence[str], scope: Scope | None = None) -> None:
         """Delete the stored rows whose `keys` occur in `scope`, and add `rows` in their place.
 
-        `scope` defaults to the keys of `rows`; further keys in it withdraw rows. Only buckets
-        that lose a row are rewritten, and the others are appended to. `rows` are read more than
-        once, so they should be stored. They must be distinct and not depend on this table.
+        `scope` defaults to the keys of `rows`; further keys in it withdraw rows. `rows` are read
+        more than once, so they should be stored. They must be distinct and not depend on this
+        table.
         """
-        if not self._stored_buckets():
+        if not self.exists():
             if has_rows(rows):
                 self._insert(rows)
-            return
-        scope = scope or Scope(rows.select(*keys).distinct())
-        if scope.is_empty:
-            return
-        losing, keeping, gaining = self._effect_on_buckets(rows, keys, scope)
-        if rewritten := losing & (keeping | gaining):
-            kept = scope.join(self._scan(rewritten), keys, "left_anti")
-            added = rows.where(self._bucket.isin(*rewritten))
-            self._insert(self._own_columns(kept).union(self._own_columns(added)), overwrite=True)
-        if extended := gaining - losing:
-            self._insert(rows.where(self._bucket.isin(*extended)))
-        self._clear(losing - rewritten)
-
-    def _effect_on_buckets(
-        self, rows: DataFrame, keys: Sequence[str], scope: Scope
-    ) -> tuple[set[int], ...]:
-        """The buckets that would lose, keep and gain rows, found from key columns alone."""
-        effects = (
-            scope.mark(self._candidates(scope, keys).select(BUCKET, *keys), keys, "_replaced")
-            .selectExpr(BUCKET, "if(_replaced, 'losing', 'keeping') AS effect")
-            .union(rows.select(self._bucket, F.lit("gaining")))
-            .distinct()
-            .collect()
-        )
-        return tuple(
-            {bucket for bucket, effect in effects if effect == wanted}
-            for wanted in ("losing", "keeping", "gaining")
-        )
+        elif not (scope := scope or Scope(rows.select(*keys).distinct())).is_empty:
+            self._replace_keys(rows, keys, scope)
+
+    @abstractmethod
+    def _definition(self) -> str:
+        """The columns and storage clauses of the table's CREATE TABLE statement."""
+
+    @abstractmethod
+    def _candidates(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
+        """Stored rows that include all whose `keys` occur in `scope`."""
+
+    @abstractmethod
+    def _insert(self, rows: DataFrame) -> None:
+        """Append `rows`, creating the table if it is missing."""
+
+    @abstractmethod
+    def _replace_all(self, rows: DataFrame) -> None:
+        """Make `rows`, which may be read from this table, all of it. A stop must lose nothing."""
 
-    def _lacking(self, rows: DataFrame, free_of_repeats: bool) -> DataFrame:
-        """The distinct `rows` that aren't stored. Only games that both sides have are compared."""
+    @abstractmethod
+    def _replace_keys(self, rows: DataFrame, keys: Sequence[str], scope: Scope) -> None:
+        """Carry out `replace` on an existing table. A stop must lose nothing."""
+
+    def _files_with(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
+        """Like `_candidates`, for a reader of all columns, where a closer search pays."""
+        return self._candidates(scope, keys)
+
+    def _insert_lacking(self, rows: DataFrame, free_of_repeats: bool) -> None:
+        """Add the distinct `rows` that aren't stored. Only games on both sides are compared."""
         keys = [name for name in ("season_code", "game_id") if name in self.schema.names]
-        if not keys:
-            return rows_not_in(rows, self.read())
         # A hash also matches where a key is null, and a collision only widens the comparison.
-        game = F.xxhash64(*keys).alias("_game")
+        game = F.xxhash64(F.lit(0), *keys).alias("_game")
 
         def of(games: Scope, frame: DataFrame, how: str = "left_semi") -> DataFrame:
             return self._own_columns(games.join(frame.select("*", game), ["_game"], how))
@@ -252,31 +189,15 @@ class Table:
             return Scope(frame.select(*keys, game).distinct())
 
         games = games_in(rows)
+        if games.is_empty:
+            return
         stored = of(games, self._candidates(games, keys))
         if not free_of_repeats:
-            return rows_not_in(rows, stored)
-        known = games_in(stored)
-        if known.is_empty:
-            return rows
-        reloaded = rows_not_in(of(known, rows), of(known, self._candidates(known, keys)))
-        return of(known, rows, "left_anti").union(reloaded)
-
-    @cached_property
-    def _bucket(self) -> Column:
-        return season_bucket(self._layout, self.shards)
-
-    def _stored_buckets(self) -> set[int]:
-        if not self.exists():
-            return set()
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {int(row.partition.removeprefix(f"{BUCKET}=")) for row in partitions}
-
-    def _candidates(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
-        return self._scan(scope.buckets(keys, self._layout, self.shards))
-
-    def _scan(self, buckets: Collection[int] | None) -> DataFrame:
-        stored = self.spark.table(self.name)
-        return stored if buckets is None else stored.where(F.col(BUCKET).isin(list(buckets)))
+            rows = rows_not_in(rows, stored)
+        elif not (known := games_in(stored)).is_empty:
+            reloaded = rows_not_in(of(known, rows), of(known, self._candidates(known, keys)))
+            rows = of(known, rows, "left_anti").union(reloaded)
+        self._insert(rows)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)
@@ -291,33 +212,11 @@ class Table:
     def _register(self, known_distinct: bool, folder: str | None = None) -> None:
         location = f"LOCATION {sql_string(folder)}" if folder else ""
         self.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}, {BUCKET} INT)
-            USING {self._file_format} OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({BUCKET}) {location}
-            TBLPROPERTIES (
-                '{_SHARDS_PROPERTY}' = {self.shards}, '{_DISTINCT_PROPERTY}' = {known_distinct})
-        """)
-
-    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
-        """Append `rows`, or replace exactly the buckets in which they fall."""
-        self.create()
-        placed = self._own_columns(rows).withColumn(BUCKET, self._bucket)
-        if self.shards > 1:
-            # Otherwise every task would leave a small file in every bucket. Rebalancing also
-            # splits a large bucket over as many tasks as it needs.
-            placed = placed.hint("rebalance", BUCKET)
-        placed.write.insertInto(self.name, overwrite=overwrite)
-        # A stream writes through a copy of the session, so this one must list the files again.
-        self.spark.catalog.refreshTable(self.name)
-        log.info("%s: %s", self.name, "rewrote buckets" if overwrite else "appended rows")
-
-    def _clear(self, buckets: Collection[int]) -> None:
-        for bucket in buckets:
-            target = f"{self.name} PARTITION ({BUCKET} = {bucket})"
-            self.spark.sql(f"INSERT OVERWRITE {target} {self._empty_select()}")
+            CREATE TABLE IF NOT EXISTS {self.name} {self._definition()} {location}
+            TBLPROPERTIES ('{_DISTINCT_PROPERTY}' = {known_distinct})""")
 
     def _rewrite_distinct(self, rows: DataFrame) -> None:
-        self._insert(rows.distinct(), overwrite=True)
+        self._replace_all(rows.distinct())
         self._set_distinct(True)
 
     def _admit_repeats(self) -> None:
@@ -327,11 +226,9 @@ class Table:
         else:
             self._register(known_distinct=False)
 
-    def _property(self, key: str) -> str:
+    def _is_distinct(self) -> bool:
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if key not in properties:
-            raise ValueError(f"{self.name} wasn't created by this library; import its rows instead")
-        return properties[key]
+        return properties.get(_DISTINCT_PROPERTY) == "true"
 
     def _set_distinct(self, known: bool) -> None:
         self.spark.sql(

@@ -10,17 +10,20 @@ from pyspark.sql.types import StructType
 from courtlake import schemas
 from courtlake.operators.frames import union_all
 from courtlake.runtime import concurrently, scratch_folder, unique_name
-from courtlake.sources.table import MAX_SHARDS, Table, sql_string
+from courtlake.sources.bucketed import BUCKET_BYTES, BucketedTable
+from courtlake.sources.buckets import BUCKET
+from courtlake.sources.table import Table, sql_string
+from courtlake.sources.transactional import TRANSACTIONAL_FORMATS, TransactionalTable
 
-CORES_PER_SHARD = 32
+_scratch_databases: list[str] = []
 
 
 class Warehouse:
     """One catalog database, created if it is missing.
 
     With a `location`, tables that an earlier session wrote there are found again even if the
-    catalog has forgotten them. `shards` is the number of partitions per season year in new
-    tables; by default it grows with the cluster.
+    catalog has forgotten them. Tables of plain files are kept in partitions of about
+    `bucket_bytes`. A transactional `file_format` needs its connector and a lasting catalog.
     """
 
     def __init__(
@@ -28,7 +31,7 @@ class Warehouse:
         spark: SparkSession,
         database: str,
         location: str | None = None,
-        shards: int | None = None,
+        bucket_bytes: int = BUCKET_BYTES,
         file_format: str = "parquet",
     ):
         if not re.fullmatch(r"\w+(\.\w+)?", database, re.ASCII):
@@ -36,35 +39,34 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = location
-        self._shards = _shards_for_cluster(spark) if shards is None else shards
+        self._bucket_bytes = bucket_bytes
         self._file_format = file_format
         self._tables: dict[str, Table] = {}
         place = f"LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, **options: object) -> "Warehouse":
         """A new, empty warehouse on shared storage, for work that must leave its input alone."""
         database = unique_name("courtlake")
         folder = sql_string(scratch_folder(spark, "warehouse"))
         spark.sql(f"CREATE DATABASE {database} LOCATION {folder}")
-        return cls(spark, database)
+        _scratch_databases.append(database)
+        return cls(spark, database, **options)
 
     def table(self, name: str, schema: StructType, file_format: str | None = None) -> Table:
         """The table of that name. It is created when rows are first written to it."""
         if name not in self._tables:
-            table = Table(
-                self.spark,
-                f"{self.database}.{name}",
-                schema.toNullable(),
-                self._shards,
-                file_format or self._file_format,
-            )
-            if self.location and not table.exists():
-                table.attach(f"{self.location}/{name}")
-            self._tables[name] = table
+            self._tables[name] = self._open(name, schema, file_format or self._file_format)
         return self._tables[name]
 
+    def stored_table(self, name: str) -> Table:
+        """An existing table of this library, with the columns and the format that it has."""
+        full_name = f"{self.database}.{name}"
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}")
+        provider = described.where("col_name = 'Provider'").first().data_type
+        return self.table(name, self.spark.table(full_name).drop(BUCKET).schema, provider)
+
     def bronze(self, api: str) -> Table:
         """The raw document of each game, for one api."""
         return self.table(f"bronze_{api.lower()}", schemas.BRONZE)
@@ -73,6 +75,11 @@ class Warehouse:
         """The raw document of every fetch, for one api."""
         return self.table(f"bronze_{api.lower()}_history", schemas.BRONZE_HISTORY)
 
+    @property
+    def response_log(self) -> Table:
+        """Answers that streams have seen. Unlike bronze it keeps broken bodies and status codes."""
+        return self.table("response_log", schemas.RESPONSES)
+
     @property
     def headers(self) -> Table:
         """Silver, a row per game."""
@@ -128,6 +135,21 @@ class Warehouse:
             *(partial(self.silver[name].write, rows, mode) for name, rows in exported.items()),
         )
 
+    def _open(self, name: str, schema: StructType, file_format: str) -> Table:
+        full_name = f"{self.database}.{name}"
+        definition = self.spark, full_name, schema.toNullable(), file_format
+        if file_format in TRANSACTIONAL_FORMATS:
+            return TransactionalTable(*definition)
+        table = self._plain_table_class(full_name)(*definition, self._bucket_bytes)
+        if self.location and not table.exists():
+            table.attach(f"{self.location}/{name}")
+        return table
+
+    def _plain_table_class(self, name: str) -> type[BucketedTable]:
+        return BucketedTable
+
 
-def _shards_for_cluster(spark: SparkSession) -> int:
-    return min(max(spark.sparkContext.defaultParallelism // CORES_PER_SHARD, 1), MAX_SHARDS)
+def drop_scratch_warehouses(spark: SparkSession) -> None:
+    """Drop the scratch warehouses that this process made, once their results have been used."""
+    while _scratch_databases:
+        spark.sql(f"DROP DATABASE IF EXISTS {_scratch_databases.pop()} CASCADE")

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from courtlake.runtime import session_builder
+from courtlake.sources.bucketed import BucketedTable
 from courtlake.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,11 +51,12 @@ def warehouse(spark):
 @pytest.fixture(scope="class")
 def as_if_huge():
     """Lower the size limits until a few rows take the routes that are meant for huge tables."""
+    four_shards = dict.fromkeys(range(2020, 2030), 4)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("courtlake.operators.lookup.MAX_BROADCAST_BYTES", 0)
         patch.setattr("courtlake.operators.lookup.MAX_ROWS_PER_KEY", 3)
         patch.setattr("courtlake.operators.sequences.ROWS_PER_STRETCH", 3)
         patch.setattr("courtlake.sources.buckets.CODES_PER_STRIPE", 4)
-        patch.setattr("courtlake.sources.table.MAX_FILES_TO_PICK", 1)
-        patch.setattr("courtlake.sources.warehouse._shards_for_cluster", lambda spark: 3)
+        patch.setattr("courtlake.sources.files.MAX_FILES_TO_PICK", 1)
+        patch.setattr(BucketedTable, "_first_shards", lambda *_: four_shards)
         yield

@@ -117,8 +117,8 @@ def test_a_replaced_row_may_move_to_another_season(table, batch):
     assert_holds(table, OLD, moved)
 
 
-def test_any_sequence_of_writes_to_a_sharded_table_acts_like_a_set(spark, batch, tmp_path):
-    table = Warehouse(spark, unique_name("db"), str(tmp_path), shards=3).table("games", COLUMNS)
+@pytest.mark.usefixtures("as_if_huge")
+def test_any_sequence_of_writes_to_a_sharded_table_acts_like_a_set(table, batch):
     keys = [(season, game) for season in ("A2024", "A2025", "B2025", "C2025", "?") for game in "xy"]
     dice, expected = random.Random(0), set()
     for merging in (False, True, False, True, True):
@@ -156,17 +156,17 @@ def test_a_keyed_read_returns_to_no_file_that_lacks_its_keys(table, batch):
     assert found.collect() == [NEW]
 
 
-def test_tables_are_found_again_without_their_catalog(spark, batch, tmp_path):
-    def opened(**layout):
-        return Warehouse(spark, unique_name("db"), str(tmp_path), **layout).table("games", COLUMNS)
+@pytest.mark.usefixtures("as_if_huge")
+def test_sharded_tables_are_found_again_without_their_catalog(spark, batch, tmp_path):
+    def opened():
+        return Warehouse(spark, unique_name("db"), str(tmp_path)).table("games", COLUMNS)
 
     rows = [(f"{competition}2025", "g", 1) for competition in "ABCDE"]
-    opened(shards=4).write(batch(*rows))
-    with pytest.raises(ValueError, match="shard"):
-        opened(shards=3)
-    table = opened(shards=4)
+    opened().write(batch(*rows))
+    table = opened()
     table.write(batch(rows[0], NEW))
-    assert_holds(table, *rows, NEW)
+    table.merge(batch(*rows, CORRECTED), KEY)
+    assert_holds(table, *rows, CORRECTED)
 
 
 def test_another_systems_folder_is_left_alone(spark, batch, tmp_path):
@@ -175,9 +175,9 @@ def test_another_systems_folder_is_left_alone(spark, batch, tmp_path):
         Warehouse(spark, unique_name("db"), str(tmp_path)).table("games", COLUMNS)
 
 
-def test_formats_with_other_overwrite_rules_are_refused(warehouse):
+def test_a_format_that_cannot_hold_the_rows_is_refused(warehouse):
     with pytest.raises(ValueError, match="file_format must be"):
-        warehouse.table("games", COLUMNS, file_format="delta")
+        warehouse.table("games", COLUMNS, file_format="csv")
 
 
 def test_a_database_name_cannot_carry_sql(spark):
