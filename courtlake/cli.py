@@ -5,21 +5,25 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtlake import schemas
 from courtlake.feed.seasons import DEFAULT_FAILURE_LIMIT
-from courtlake.plans import bronze, gold, ingest, migration, silver
+from courtlake.plans import bronze, compaction, gold, history, ingest, migration, silver
 from courtlake.plans.bronze import BronzeScope
+from courtlake.plans.compaction import FILE_BYTES
 from courtlake.quality.box_scores import quarantine_offenders
 from courtlake.reports import REPORTS, run_report
 from courtlake.runtime import session_builder
+from courtlake.sources.bucketed import BUCKET_BYTES
 from courtlake.sources.files import FILE_FORMATS, read_files, read_responses, stream_files
+from courtlake.sources.transactional import TRANSACTIONAL_FORMATS
 from courtlake.sources.warehouse import Warehouse
-from courtlake.streaming import layers, monitors
+from courtlake.streaming import layers, monitors, refresh
 
 # Each streaming job, and the schema of the files that it reads.
 STREAMS = {
+    "warehouse": (refresh.warehouse_refresh, schemas.RESPONSES),
     "bronze": (layers.bronze_capture, schemas.RESPONSES),
     "silver": (layers.silver_load, schemas.RESPONSES),
     "box-scores": (layers.box_score_append, schemas.BOX_SCORES),
@@ -27,6 +31,7 @@ STREAMS = {
     "fetch-health": (monitors.fetch_health, schemas.RESPONSES),
     "game-readiness": (monitors.game_readiness, schemas.RESPONSES),
 }
+TABLE_FORMATS = (*FILE_FORMATS, *TRANSACTIONAL_FORMATS)
 
 Command = Callable[[Warehouse, Namespace], None]
 
@@ -37,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("courtlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder("courtlake").getOrCreate()
-    args.run(Warehouse(spark, args.database, args.location, args.shards), args)
+    layout = {"bucket_bytes": args.partition_size, "file_format": args.table_format}
+    args.run(Warehouse(spark, args.database, args.location, **layout), args)
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
@@ -99,9 +105,25 @@ def _append(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _upsert(warehouse: Warehouse, args: Namespace) -> None:
-    """Let flattened box-score rows replace the stored rows of their keys."""
+    """Let box-score rows replace the stored rows of their keys, and refresh them in gold."""
     batch = read_files(warehouse.spark, args.batch, schemas.BOX_SCORES, args.format)
-    silver.upsert_box_scores(warehouse, batch)
+    gold.apply_corrections(warehouse, batch)
+
+
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge small files, and split large files and partitions; by default those of silver."""
+    tables = [*map(warehouse.stored_table, args.tables)] or [*warehouse.silver.values()]
+    compaction.compact_tables(tables, args.file_size).show(truncate=False)
+
+
+def _history(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild the table of all versions of every box-score row from landed responses."""
+    history.publish_history(warehouse, read_responses(warehouse.spark, args.responses, args.format))
+
+
+def _as_of(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the box-score rows that were current at a past time, or show the first of them."""
+    _deliver(history.read_as_of(warehouse, args.time), args.output)
 
 
 def _import(warehouse: Warehouse, args: Namespace) -> None:
@@ -120,12 +142,20 @@ def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Write an audit, report or model's result to a new folder, or show its first rows."""
     responses = args.responses and read_responses(warehouse.spark, args.responses, args.format)
     result = run_report(args.name, warehouse, responses=responses, season_year=args.season_year)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(result, args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
 
+def _megabytes(text: str) -> int:
+    return max(round(float(text) * 2**20), 1)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="courtlake", description="A lakehouse for basketball game feeds.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -135,7 +165,8 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         added.add_argument("--database", required=True, help="created if it is missing")
         added.add_argument("--location", help="the folder that holds the database's tables")
-        added.add_argument("--shards", type=int, help="partitions per season year in new tables")
+        added.add_argument("--table-format", choices=TABLE_FORMATS, default="parquet")
+        added.add_argument("--partition-size", type=_megabytes, default=BUCKET_BYTES, metavar="MB")
         if reads_files:
             added.add_argument("--format", choices=FILE_FORMATS, default="parquet")
         return added
@@ -149,6 +180,13 @@ def _parser() -> ArgumentParser:
     command("append", _append, reads_files=True).add_argument("batch")
     command("upsert", _upsert, reads_files=True).add_argument("batch")
     command("import", _import).add_argument("source", help="the database to read")
+    compact = command("compact", _compact)
+    compact.add_argument("tables", nargs="*")
+    compact.add_argument("--file-size", type=_megabytes, default=FILE_BYTES, metavar="MB")
+    command("history", _history, reads_files=True).add_argument("responses")
+    as_of = command("as-of", _as_of)
+    as_of.add_argument("time", help="yyyyMMdd_HHmmss")
+    as_of.add_argument("--output")
     _stream_arguments(command("stream", _stream, reads_files=True))
     _report_arguments(command("report", _report, reads_files=True))
     return parser

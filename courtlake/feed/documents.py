@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from courtlake.functions import json_values
 from courtlake.schemas import APIS, GAME_KEY, RESPONSES, STATUS_OK, STATUS_THROTTLED
 
-_NEWEST = "max_by(struct(ingestion_time, attempt, status_code, body), (ingestion_time, attempt))"
+# The order of a game's answers. The status only decides between stored copies of one answer.
+RECENCY = "(ingestion_time, attempt, status_code)"
+_NEWEST = f"max_by(struct(ingestion_time, attempt, status_code, body), {RECENCY})"
 
 
 def answered(responses: DataFrame, apis: Sequence[str] = APIS) -> DataFrame:
@@ -31,8 +33,10 @@ def latest_documents(responses: DataFrame) -> DataFrame:
     )
 
 
-def documents_by_game(responses: DataFrame, apis: Sequence[str] = APIS) -> DataFrame:
-    """One row per game, with `<api>_body`, `<api>_status` and `<api>_time` for each api.
+def documents_by_game(
+    responses: DataFrame, apis: Sequence[str] = APIS, keys: Sequence[str] = GAME_KEY
+) -> DataFrame:
+    """One row per game, or per finer `keys`, with each api's `_body`, `_status` and `_time`.
 
     The shuffle that picks the newest answers also brings a game's documents together, so they
     never have to be joined to their Header.
@@ -41,10 +45,10 @@ def documents_by_game(responses: DataFrame, apis: Sequence[str] = APIS) -> DataF
     parts = {"body": "body", "status": "status_code", "time": "ingestion_time"}
     return (
         answered(responses, apis)
-        .groupBy(*GAME_KEY)
+        .groupBy(*keys)
         .agg(*newest)
         .selectExpr(
-            *GAME_KEY,
+            *keys,
             *(
                 f"{api}.{column} AS {api.lower()}_{part}"
                 for api in apis
@@ -61,7 +65,10 @@ def json_documents(responses: DataFrame) -> DataFrame:
 
 
 def bronze_as_responses(bronze: DataFrame) -> DataFrame:
-    """Stored documents in the shape of successful responses, so that they can be parsed again."""
-    return bronze.withColumnRenamed("raw_json", "body").withColumns(
-        {"attempt": F.lit(1), "status_code": F.lit(STATUS_OK)}
-    )
+    """Stored documents in the shape of successful responses, so that they can be parsed again.
+
+    A document that was stored without its attempt is older than any attempt of the same run.
+    """
+    attempt = F.col("attempt") if "attempt" in bronze.columns else F.lit(0)
+    known = {"attempt": attempt, "status_code": F.lit(STATUS_OK), "body": F.col("raw_json")}
+    return bronze.withColumns(known).select(*RESPONSES.names)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from courtlake import schemas
 from courtlake.feed.games import NOT_JSON, apis_in, figure_fields
@@ -27,21 +28,22 @@ def comparison_rows(games: DataFrame) -> DataFrame:
 
 
 def box_score_rows(
-    games: DataFrame, *, distinct: bool = False, whole_documents_only: bool = False
+    games: DataFrame, *carried: str, distinct: bool = False, whole_documents_only: bool = False
 ) -> DataFrame:
     """One silver row per player entry of each Boxscore whose game has a sound Header.
 
     `distinct` counts an entry that a document repeats once. The entries ahead of a fault are
     kept although their document counts as failed. With `whole_documents_only` such a document
-    gives no rows, so half a game can't skew averages.
+    gives no rows, so half a game can't skew averages. The game's `carried` columns follow.
     """
     if whole_documents_only:
         games = games.where("boxscore_failure IS NULL")
     # Given a bare column, Spark would convert the entries twice: once to see if there are any.
     entries = "array_distinct(entries)" if distinct else "coalesce(entries, array())"
-    lines = games.selectExpr(*_FROM_HEADER, "matchup AS game", f"inline({entries})")
+    lines = games.selectExpr(*_FROM_HEADER, *carried, "matchup AS game", f"inline({entries})")
     lines = lines.selectExpr("*", "concat(game_id, '_', player_id) AS game_player_id")
-    return _name_figures(lines, schemas.BOX_SCORE_FIELDS).to(schemas.BOX_SCORES)
+    columns = StructType([*schemas.BOX_SCORES, *(games.schema[name] for name in carried)])
+    return _name_figures(lines, schemas.BOX_SCORE_FIELDS).to(columns)
 
 
 def _name_figures(rows: DataFrame, fields: Sequence[schemas.Field]) -> DataFrame:
@@ -64,11 +66,16 @@ def failure_rows(games: DataFrame) -> DataFrame:
     `not_json`: the body is missing or isn't standard JSON. `no_header`: the game has no sound
     Header to take round and phase from. `bad_shape`: the JSON lacks what its table needs.
     """
+    return document_verdicts(games).where("reason IS NOT NULL")
+
+
+def document_verdicts(games: DataFrame) -> DataFrame:
+    """One row per document, with its status code and the `reason` why it failed, if it did."""
     apis = apis_in(games)
     documents = ", ".join(f"'{api}', {api.lower()}_status, {api.lower()}_failure" for api in apis)
     return games.selectExpr(
         *GAME_KEY, f"stack({len(apis)}, {documents}) AS (api, status_code, reason)"
-    ).where("reason IS NOT NULL")
+    ).where("status_code IS NOT NULL")
 
 
 def box_score_verdicts(games: DataFrame) -> DataFrame:

@@ -60,8 +60,13 @@ def parse_games(
     """
     if HEADER not in apis or not set(apis) <= set(APIS):
         raise ValueError(f"apis must be among {APIS} and include {HEADER}, not {tuple(apis)}")
-    J.allow_repeated_keys(responses.sparkSession)
-    games = _read_header(documents_by_game(responses, apis), with_values)
+    return parse_documents(documents_by_game(responses, apis), apis, with_values=with_values)
+
+
+def parse_documents(games: DataFrame, apis: Sequence[str], *, with_values: bool) -> DataFrame:
+    """`parse_games` for rows that already have the columns of `documents_by_game`."""
+    J.allow_repeated_keys(games.sparkSession)
+    games = _read_header(games, with_values)
     if COMPARISON in apis:
         games = _read_comparison(games, with_values)
     if BOXSCORE in apis:
@@ -69,6 +74,31 @@ def parse_games(
     return games
 
 
+def judge_documents(responses: DataFrame) -> DataFrame:
+    """Add to each answer its own `failure`, whatever its game's Header, and whether it is `usable`.
+
+    A usable document has no failure and something to store: a Boxscore has entries, and a
+    Comparison a figure.
+    """
+    J.allow_repeated_keys(responses.sparkSession)
+    alone = responses.selectExpr(
+        "*",
+        *(f"if(api = '{api}', body, NULL) AS {api.lower()}_body" for api in APIS),
+        *(f"if(api = '{api}', status_code, NULL) AS {api.lower()}_status" for api in APIS),
+    )
+    judged = _read_header(alone, with_values=False).withColumn("has_header", F.lit(True))
+    judged = _read_boxscore(_read_comparison(judged, with_values=True), with_values=False)
+    failure = f"coalesce({', '.join(f'{api.lower()}_failure' for api in APIS)})"
+    has_content = f"""
+        CASE api
+            WHEN '{BOXSCORE}' THEN array_size(entries) > 0
+            WHEN '{COMPARISON}' THEN exists(comparison.figures, figure -> figure IS NOT NULL)
+            ELSE true
+        END"""
+    usable = f"{failure} IS NULL AND {has_content}"
+    return judged.selectExpr(*responses.columns, f"{failure} AS failure", f"{usable} AS usable")
+
+
 def apis_in(games: DataFrame) -> list[str]:
     """The apis whose documents `parse_games` read for these games."""
     columns = games.columns

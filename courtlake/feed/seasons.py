@@ -5,8 +5,6 @@ It is given up after the game that takes its failed documents past a limit, beca
 answers codes beyond a season's end with empty bodies.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ FIRST_GAME_CODE = 1
 FINAL_FOUR_GAMES = 4
 DEFAULT_FAILURE_LIMIT = 50
 CODES_PER_BLOCK = 16_384
-CODES_PER_RECORD = 1_000_000
 
 
 def code_block() -> Column:
@@ -110,20 +107,20 @@ def season_summaries(marked: DataFrame) -> DataFrame:
     )
 
 
-def unknown_phases(outcomes: DataFrame, keys: Sequence[str] = ("season_code",)) -> DataFrame:
-    """Per `keys` and label of no known stage: how many `games`, and their `game_codes`.
+def unknown_phases(outcomes: DataFrame) -> DataFrame:
+    """Per season and label of no known stage: how many `games`, and their `game_codes`.
 
     The codes are sorted and joined block by block, so the last step only concatenates text.
     """
     blocks = (
         outcomes.where(F.col("bucket") == phases.UNKNOWN)
-        .groupBy(*keys, "label", code_block().alias("block"))
+        .groupBy("season_code", "label", code_block().alias("block"))
         .agg(
             F.expr("count(*) AS games"),
             F.expr("array_join(sort_array(collect_list(game_code)), ',') AS codes"),
         )
     )
-    return blocks.groupBy(*keys, "label").agg(
+    return blocks.groupBy("season_code", "label").agg(
         F.expr("sum(games) AS games"),
         F.expr("array_join(sort_array(collect_list((block, codes))).codes, ',') AS game_codes"),
     )
@@ -140,15 +137,10 @@ RUN_COUNTERS = (
 
 
 def run_records(marked: DataFrame, run_stamp: str) -> DataFrame:
-    """Each season's record of a run: its counters, and the unknown phases with their games.
-
-    One record lists the games of at most `CODES_PER_RECORD` codes, so that it fits a task. A
-    season with unknown phases beyond those gets further records with the same counters.
-    """
-    listed = marked.where("loaded").withColumn("part", F.expr(f"game_code DIV {CODES_PER_RECORD}"))
+    """One record per season of a run: its counters, and the unknown phases with their games."""
     unknown = (
-        unknown_phases(listed, ["season_code", "part"])
-        .groupBy("season_code", "part")
+        unknown_phases(marked.where("loaded"))
+        .groupBy("season_code")
         .agg(F.expr("sort_array(collect_list((label, games, game_codes))) AS unknown_phases"))
     )
     counters = season_summaries(marked).withColumnsRenamed(

@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtlake.feed import flatten, seasons
 from courtlake.feed.documents import answered
@@ -19,6 +20,7 @@ from courtlake.plans.bronze import BronzeScope
 from courtlake.runtime import checkpoint, concurrently, staged
 from courtlake.schemas import GAME_KEY
 from courtlake.sources.buckets import Scope
+from courtlake.sources.files import from_files_with
 from courtlake.sources.table import Table
 from courtlake.sources.warehouse import Warehouse
 
@@ -78,7 +80,7 @@ class IngestRun:
         """Store each season's record of this run, and return its counters."""
         records = checkpoint(seasons.run_records(self.outcomes, self.options.run_stamp))
         write_run_records(self.warehouse, records)
-        return records.drop("unknown_phases").distinct()
+        return records.drop("unknown_phases")
 
     def write_box_scores(self) -> None:
         """Add the player rows that silver lacks."""
@@ -105,10 +107,21 @@ def prepare(
     plan: DataFrame,
     options: IngestOptions | None = None,
 ) -> Iterator[IngestRun]:
-    """Parse the documents of a plan's seasons, once, and find where each season's load ends."""
-    planned = Lookup(plan.select(*seasons_to_load.PLAN_COLUMNS))
-    in_range = planned.join(answered(responses), ["season_code"]).where("game_code >= start_code")
-    with staged(parse_games(in_range)) as games:
+    """Parse the documents of a plan's seasons, once, and find where each season's load ends.
+
+    A run that resumes reads bodies only from the files that have one of its games.
+    """
+    planned = Lookup(
+        plan.select(*seasons_to_load.PLAN_COLUMNS),
+        resumes=F.max("start_code") > seasons.FIRST_GAME_CODE,
+    )
+
+    def in_range(rows: DataFrame) -> DataFrame:
+        return planned.join(answered(rows), ["season_code"]).where("game_code >= start_code")
+
+    if planned.measured["resumes"]:
+        responses = from_files_with(responses, in_range)
+    with staged(parse_games(in_range(responses))) as games:
         outcomes = planned.join(seasons.game_outcomes(games), ["season_code"])
         stops = seasons.stop_points(outcomes)
         yield IngestRun(

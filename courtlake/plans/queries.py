@@ -4,6 +4,8 @@ Every function copies what the job needs into a scratch warehouse, runs the job
 returns what it left in the tables. The snapshot itself is never changed.
 """
 
+import logging
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -17,12 +19,15 @@ from courtlake.functions.dates import run_stamp_now
 from courtlake.functions.ids import game_id
 from courtlake.operators.frames import union_all
 from courtlake.operators.lookup import Lookup
-from courtlake.plans import bronze, gold, ingest, seasons_to_load, silver
+from courtlake.plans import bronze, compaction, gold, history, ingest, seasons_to_load, silver
 from courtlake.runtime import checkpoint, concurrently, staged
 from courtlake.schemas import BOXSCORE, GAME_KEY, HEADER, PLAYER_SEASON_KEY, PLAYER_STATS
+from courtlake.sources.drills import Stopped, StoppingWarehouse
 from courtlake.sources.snapshot import Snapshot
 from courtlake.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The day on which scheduled runs are rehearsed unless another is given: the end of 2025-26.
 REHEARSAL_DATE = date(2026, 6, 30)
 
@@ -163,7 +168,7 @@ def season_run_metadata(spark: SparkSession, folder: str) -> DataFrame:
     marked = seasons.walk_whole_seasons(Snapshot(spark, folder).responses)
     records = checkpoint(seasons.run_records(marked, run_stamp_now()))
     stored = ingest.write_run_records(Warehouse.scratch(spark), records)
-    return stored.read().select("season_code", *seasons.RUN_COUNTERS).distinct()
+    return stored.read().select("season_code", *seasons.RUN_COUNTERS)
 
 
 def load_whole_box_scores_only(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,6 +211,59 @@ def upsert_box_scores_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.box_scores.read()
 
 
+def corrections_survive_stop(
+    spark: SparkSession, folder: str, table_format: str = "parquet"
+) -> DataFrame:
+    """Correct silver and merge gold, with a stop inside either rewrite; both per player season."""
+    snapshot, filled = Snapshot(spark, folder), Warehouse.scratch(spark, file_format=table_format)
+    concurrently(
+        spark,
+        partial(filled.box_scores.overwrite, snapshot.box_scores),
+        partial(filled.player_stats.overwrite, snapshot.player_stats),
+    )
+    for stop_in in (filled.box_scores.name, filled.player_stats.name, None):
+        warehouse = StoppingWarehouse(spark, filled.database, stop_in, file_format=table_format)
+        with suppress(Stopped):
+            silver.upsert_box_scores(warehouse, snapshot.box_score_batch)
+            gold.refresh_player_stats(warehouse)
+    in_silver = (
+        warehouse.box_scores.read()
+        .groupBy(*PLAYER_SEASON_KEY)
+        .agg(F.expr("count(*) AS silver_rows"), F.expr("sum(points) AS silver_points"))
+    )
+    return (
+        warehouse.player_stats.read()
+        .withColumn("in_gold", F.lit(True))
+        .join(in_silver, list(PLAYER_SEASON_KEY), "full")
+        .fillna({"in_gold": False, "silver_rows": 0})
+        .select(*PLAYER_STATS.names, "in_gold", "silver_rows", "silver_points")
+    )
+
+
+def box_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history table: every version of each player row, with the runs in which it held."""
+    warehouse = Warehouse.scratch(spark)
+    history.publish_history(warehouse, Snapshot(spark, folder).responses)
+    return history.history_table(warehouse).read()
+
+
+def compact_silver_tables(
+    spark: SparkSession, folder: str, file_bytes: int = compaction.FILE_BYTES, loads: int = 3
+) -> DataFrame:
+    """Fill silver in several `loads` and compact it; per table and game, what it then holds."""
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
+    load_of_row = F.pmod(F.hash("game_id"), F.lit(loads))
+
+    def fill(table_name: str, rows: DataFrame) -> None:
+        for load in range(loads):
+            warehouse.silver[table_name].append(rows.where(load_of_row == load))
+
+    concurrently(spark, *(partial(fill, *table) for table in snapshot.silver.items()))
+    for report in compaction.compact_tables(list(warehouse.silver.values()), file_bytes).collect():
+        log.info("compacted %s", report.asDict())
+    return silver.contents(warehouse)
+
+
 def dedupe_silver_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Remove the repeated rows of all three silver tables; per table and season, what went."""
     warehouse = Warehouse.scratch(spark)

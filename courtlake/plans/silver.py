@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courtlake.operators.frames import union_all
 from courtlake.operators.lookup import Lookup
+from courtlake.operators.versions import fingerprint
 from courtlake.runtime import checkpoint, concurrently
 from courtlake.schemas import BOX_SCORES
 from courtlake.sources.table import Table
@@ -63,6 +64,25 @@ def rows_per_game(warehouse: Warehouse, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
+def contents(warehouse: Warehouse) -> DataFrame:
+    """Per silver table and game: its `stored_rows`, its `distinct_rows` and any `points`."""
+    game = ["table_name", "season_code", "game_id"]
+
+    def narrow(table_name: str, rows: DataFrame) -> DataFrame:
+        marks = {"table_name": F.lit(table_name), "row": fingerprint(rows.columns)}
+        return rows.withColumns(marks).select(*game, "row", *({"points"} & set(rows.columns)))
+
+    return (
+        union_all(narrow(name, table.read()) for name, table in warehouse.silver.items())
+        .groupBy(*game)
+        .agg(
+            F.expr("count(*) AS stored_rows"),
+            F.expr("count(DISTINCT row) AS distinct_rows"),
+            F.expr("sum(points) AS points"),
+        )
+    )
+
+
 def inventory(warehouse: Warehouse, keys: Sequence[str], **others: DataFrame) -> DataFrame:
     """Per key: `header_rows`, `box_score_rows`, `comparison_rows` and the box scores' `points`.
 

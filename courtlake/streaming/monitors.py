@@ -1,14 +1,14 @@
 """Watch the feed as its responses land."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions import json_values as J
-from courtlake.operators.versions import thin_out_copies
+from courtlake.operators.versions import rows_not_in
 from courtlake.quality.feed import STATUS_COUNTS
+from courtlake.runtime import checkpoint
 from courtlake.schemas import APIS, BIGINT, GAME_KEY, INT, RESPONSE_KEY, STATUS_OK, STRING, schema
+from courtlake.sources.buckets import Scope
 from courtlake.sources.table import Table
 from courtlake.sources.warehouse import Warehouse
 from courtlake.streaming.runner import StreamJob
@@ -25,20 +25,35 @@ def fetch_health_table(warehouse: Warehouse) -> Table:
 
 
 def fetch_health(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
-    """Count throttled, failed and empty answers per hour and api. Copies count once."""
-    counts = (
-        responses.selectExpr(
-            *RESPONSE_KEY,
-            "status_code",
-            f"status_code = {STATUS_OK} AND zeroifnull(octet_length(body)) = 0 AS is_empty",
-        )
-        .transform(thin_out_copies)
-        .dropDuplicates(list(RESPONSE_KEY))
-        .withColumn("run_hour", F.substring("ingestion_time", 1, len("yyyyMMdd_HH")))
-        .groupBy(*_HOUR_KEY)
-        .agg(*(F.expr(f"{count} AS {name}") for name, count in _HOURLY_COUNTS.items()))
+    """Count throttled, failed and empty answers per hour and api. Copies count once.
+
+    The answers' keys are kept in `fetch_log`, from which each batch recounts its own hours.
+    """
+    fetches = responses.selectExpr(
+        *RESPONSE_KEY,
+        f"left(ingestion_time, {len('yyyyMMdd_HH')}) AS run_hour",
+        "status_code",
+        f"status_code = {STATUS_OK} AND zeroifnull(octet_length(body)) = 0 AS is_empty",
     )
-    return StreamJob(counts, partial(fetch_health_table(warehouse).merge, keys=_HOUR_KEY))
+    log, table = warehouse.table("fetch_log", fetches.schema), fetch_health_table(warehouse)
+
+    def write(batch: DataFrame) -> None:
+        batch = checkpoint(batch.distinct())
+        log.append_new_keys(batch, RESPONSE_KEY)
+        span = F.array(F.min("run_hour"), F.max("run_hour"))
+        hours = Scope(batch.select(*_HOUR_KEY).distinct(), span=span)
+        if hours.is_empty:
+            return
+        # The log grows in time order, so this range skips most of its files.
+        recent = log.read().where(F.col("run_hour").between(*hours.measured["span"]))
+        counts = (
+            hours.join(recent, _HOUR_KEY, "left_semi")
+            .groupBy(*_HOUR_KEY)
+            .agg(*(F.expr(f"{count} AS {name}") for name, count in _HOURLY_COUNTS.items()))
+        )
+        table.replace(checkpoint(counts), _HOUR_KEY, hours)
+
+    return StreamJob(fetches, write)
 
 
 def game_readiness_table(warehouse: Warehouse) -> Table:
@@ -59,21 +74,33 @@ def game_readiness(warehouse: Warehouse, responses: DataFrame) -> StreamJob:
     A delivery is a status of 200 with a JSON object as its body. Later failures don't undo it.
     """
     J.allow_repeated_keys(responses.sparkSession)
+    table = game_readiness_table(warehouse)
     delivered = f"status_code = {STATUS_OK} AND {J.is_json_object('body')}"
+    deliveries = responses.selectExpr(
+        *GAME_KEY,
+        *(
+            f"if(api = '{api}' AND {delivered}, ingestion_time, NULL) AS {name}"
+            for name, api in _DELIVERY_TIMES.items()
+        ),
+    )
+
+    def write(batch: DataFrame) -> None:
+        games = Scope(_readiness(batch))
+        stored = table.read_matching(games, GAME_KEY)
+        changed = Scope(rows_not_in(_readiness(games.rows.union(stored)), stored))
+        table.replace(changed.rows, GAME_KEY, changed)
+
+    return StreamJob(deliveries, write)
+
+
+def _readiness(deliveries: DataFrame) -> DataFrame:
     missing = " + ".join(f"int({name} IS NULL)" for name in _DELIVERY_TIMES)
-    games = (
-        responses.selectExpr(*GAME_KEY, "api", f"if({delivered}, ingestion_time, NULL) AS time")
-        .groupBy(*GAME_KEY)
-        .agg(
-            *(
-                F.expr(f"min(if(api = '{api}', time, NULL)) AS {name}")
-                for name, api in _DELIVERY_TIMES.items()
-            )
-        )
+    return (
+        deliveries.groupBy(*GAME_KEY)
+        .agg(*(F.min(name).alias(name) for name in _DELIVERY_TIMES))
         .selectExpr(
             "*",
             f"if({missing} = 0, greatest({', '.join(_DELIVERY_TIMES)}), NULL) AS ready_time",
             f"{missing} AS missing_documents",
         )
     )
-    return StreamJob(games, partial(game_readiness_table(warehouse).merge, keys=GAME_KEY))

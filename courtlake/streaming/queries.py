@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from courtlake.functions.ids import game_id
 from courtlake.operators.frames import union_all
+from courtlake.plans.gold import merge_player_stats
 from courtlake.plans.silver import inventory
-from courtlake.runtime import checkpoint
+from courtlake.runtime import checkpoint, concurrently
 from courtlake.schemas import APIS, GAME_KEY
 from courtlake.sources.buckets import Scope
 from courtlake.sources.snapshot import Snapshot
 from courtlake.sources.warehouse import Warehouse
-from courtlake.streaming import layers, monitors
+from courtlake.streaming import layers, monitors, refresh
 from courtlake.streaming.runner import replay
 
 
@@ -28,7 +29,7 @@ def stream_silver_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per game, what silver and the failure table hold after all responses have arrived."""
     warehouse = Warehouse.scratch(spark)
     replay(Snapshot(spark, folder).responses, partial(layers.silver_load, warehouse))
-    games = layers.response_log(warehouse).read().select(*GAME_KEY).distinct()
+    games = warehouse.response_log.read().select(*GAME_KEY).distinct()
     failures = warehouse.failures.read().withColumn("game_id", game_id(*GAME_KEY))
     return (
         games.withColumn("game_id", game_id(*GAME_KEY))
@@ -40,6 +41,19 @@ def stream_silver_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after all responses have arrived in a warehouse that held the snapshot's tables."""
+    snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
+    concurrently(
+        spark,
+        partial(warehouse.import_bronze, snapshot.bronze),
+        partial(warehouse.import_silver, snapshot.silver, "overwrite"),
+        partial(merge_player_stats, warehouse, snapshot.box_scores),
+    )
+    replay(snapshot.responses, partial(refresh.warehouse_refresh, warehouse))
+    return warehouse.player_stats.read()
+
+
 def stream_append_distinct(spark: SparkSession, folder: str) -> DataFrame:
     """Per game of the batch, its silver rows before and after the batch has streamed in."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)

@@ -50,9 +50,12 @@ def test_stored_tables_can_be_maintained_and_reported_on(spark, run, warehouse,
     warehouse.headers.write(frame(spark, [result(1, "OWL", "ELK", 2, 0)], schemas.HEADERS))
     warehouse.box_scores.write(frame(spark, [line(1, "A")], schemas.BOX_SCORES))
     run("upsert", batch("corrections", line(1, "A", points=2)))
+    assert values(warehouse.player_stats.read(), "points_average") == [2.0]
     run("append", batch("additions", line(2, "A")))
     for job in ("dedupe", "gold", "facts", "quarantine"):
         run(job)
+    run("compact", "silver_box_score", "gold_team_game_facts", "--file-size=1")
+    assert len(warehouse.box_scores.read().inputFiles()) == 1
     run("report", "team_standings", "--output", tmp_path / "standings")
 
     def table(name):
@@ -97,6 +100,13 @@ def test_a_stream_runs_until_it_has_caught_up(run, warehouse, tmp_path):
     assert (progress / "commits" / "1").exists()
 
 
+def test_box_scores_can_be_read_as_of_an_earlier_run(spark, run, tmp_path):
+    responses = [*fetched_game(1, points=2), *fetched_game(1, points=4, day=3)]
+    run("history", write_file(tmp_path / "landed.parquet", responses, schemas.RESPONSES))
+    run("as-of", "20260102_000000", "--output", tmp_path / "past")
+    assert values(spark.read.parquet(str(tmp_path / "past")), "points") == [0, 2]
+
+
 def test_a_report_names_the_input_that_it_lacks(run):
     with pytest.raises(ValueError, match="fetch_retry_report needs responses"):
         run("report", "fetch_retry_report")

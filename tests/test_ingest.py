@@ -5,11 +5,13 @@ from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from courtlake import schemas
 from courtlake.plans import bronze, ingest, silver
 from courtlake.plans.bronze import BronzeScope
+from courtlake.sources.files import read_responses
 from courtlake.sources.warehouse import Warehouse
 from tests.rows import (
     boxscore_doc,
@@ -20,6 +22,7 @@ from tests.rows import (
     response,
     unplayed_game,
     values,
+    write_file,
 )
 
 SUMMER = date(2026, 6, 30)
@@ -97,6 +100,19 @@ def test_the_scheduled_run_resumes_and_only_a_reload_goes_back(warehouse, landed
     assert values(fetches, "game_code") == [1, 1, 2, 3, 4]
 
 
+def test_a_resumed_run_reads_no_body_from_files_without_new_games(spark, warehouse, tmp_path):
+    old = Path(write_file(tmp_path / "old.parquet", fetched_game(1), schemas.RESPONSES))
+    ingest.load_current_season(warehouse, read_responses(spark, str(tmp_path)), SUMMER)
+    # The old file's body column is damaged on purpose: reading it again would fail.
+    bodies = pq.read_metadata(old).row_group(0).column(schemas.RESPONSES.names.index("body"))
+    with old.open("r+b") as file:
+        file.seek(bodies.dictionary_page_offset)
+        file.write(bytes(bodies.total_compressed_size))
+    write_file(tmp_path / "new.parquet", fetched_game(2), schemas.RESPONSES)
+    ingest.load_current_season(warehouse, read_responses(spark, str(tmp_path)), SUMMER)
+    assert rows_per_game(warehouse) == [("L2025_001", 1, 2, 1), ("L2025_002", 1, 2, 1)]
+
+
 @pytest.mark.parametrize("write", ["write_box_scores", "write_comparisons", "write_headers"])
 def test_a_run_that_fails_at_any_silver_write_is_completed_by_the_next(
     spark, warehouse, landed, monkeypatch, write

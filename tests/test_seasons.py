@@ -57,11 +57,10 @@ def test_a_run_record_counts_stages_and_lists_unknown_phases(walk):
     assert record.unknown_phases == [("SuperCup", 3, "2,9,10")]
 
 
-def test_a_long_list_of_unknown_games_continues_in_further_records(walk, monkeypatch):
-    monkeypatch.setattr(seasons, "CODES_PER_RECORD", 10)
-    cup = [answer for code in (2, 9, 10) for answer in fetched_game(code, "CUP")]
+def test_a_season_has_one_record_however_far_apart_its_codes_are(walk):
+    cup = [answer for code in (1, 1_000_001) for answer in fetched_game(code, "CUP")]
     records = seasons.run_records(walk(cup, failure_limit=0), "20260630_080000")
-    assert values(records, "total_games", "unknown_phases[0].game_codes") == [(3, "10"), (3, "2,9")]
+    assert values(records, "total_games", "unknown_phases[0].game_codes") == [(2, "1,1000001")]
 
 
 def test_watermarks_compare_codes_as_numbers(spark):

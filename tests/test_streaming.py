@@ -1,14 +1,17 @@
 """Streams under late, repeated and replayed input. Broken bodies are made up for the tests."""
 
 from dataclasses import replace
+from functools import partial
 from itertools import chain, count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from courtlake import schemas
+from courtlake.plans import bronze, gold, ingest, silver
 from courtlake.sources.files import stream_files
-from courtlake.streaming import layers, monitors
+from courtlake.sources.warehouse import Warehouse
+from courtlake.streaming import layers, monitors, refresh
 from courtlake.streaming.runner import StreamJob, replay
 from tests.rows import fetched_game, frame, line, response, values, write_file
 
@@ -72,6 +75,55 @@ def test_silver_follows_late_headers_corrections_and_withdrawals(warehouse, deli
     assert warehouse.headers.read().count() == 0
 
 
+@pytest.mark.parametrize("job", [layers.silver_load, refresh.warehouse_refresh])
+@pytest.mark.parametrize(("filled_by", "points"), [("load", 8), ("import", 2)])
+def test_a_lone_correction_leaves_a_stored_game_whole(
+    spark, warehouse, deliver, job, filled_by, points
+):
+    loaded = warehouse if filled_by == "load" else Warehouse.scratch(spark)
+    responses = frame(spark, [*fetched_game(1), *fetched_game(2)], schemas.RESPONSES)
+    ingest.load_all_seasons(loaded, responses)
+    if filled_by == "import":
+        warehouse.import_silver({name: table.read() for name, table in loaded.silver.items()})
+    deliver(job, [fetched_game(1, points=8, day=2)[1]])
+    games = sorted(silver.inventory(warehouse, ["game_id"]).collect())
+    assert games == [("L2025_001", 1, 2, 1, points), ("L2025_002", 1, 2, 1, 2)]
+
+
+def test_silver_is_recovered_from_what_the_streams_stored(spark, warehouse, deliver):
+    header, *others = fetched_game(1)
+    deliver(layers.silver_load, others)
+    replay(frame(spark, [header], schemas.RESPONSES), partial(layers.bronze_capture, warehouse))
+    assert values(warehouse.failures.read(), "reason") == ["no_header"] * 2
+    bronze.recover_silver(warehouse)
+    assert silver.inventory(warehouse, ["game_id"]).collect() == [("L2025_001", 1, 2, 1, 2)]
+    assert warehouse.failures.read().count() == 0
+
+
+def test_the_warehouse_follows_corrections_and_ignores_broken_answers(spark, warehouse, deliver):
+    def averages():
+        return values(warehouse.player_stats.read(), "player_id", "points_average")
+
+    stored = [line(1, "P1", points=1), line(1, "gone"), *[line(2, "P1", points=3)] * 2]
+    warehouse.box_scores.overwrite(frame(spark, stored, schemas.BOX_SCORES))
+    gold.refresh_player_stats(warehouse)
+    deliver(refresh.warehouse_refresh, fetched_game(1, points=6, day=2), crash=True)
+    assert averages() == [("P1", 4.0), ("P2", 0.0)]
+
+    broken = [
+        response(1, "Header", "<html>", status=503, day=3),
+        response(1, "Boxscore", {"error": "gone"}, status=404, day=3),
+        response(1, "Comparison", {}, day=3),
+    ]
+    deliver(refresh.warehouse_refresh, broken)
+    deliver(refresh.warehouse_refresh, fetched_game(1, points=60, day=1))
+    assert averages() == [("P1", 4.0), ("P2", 0.0)]
+    assert values(warehouse.comparisons.read(), "max_a") == [8]
+    failures = values(warehouse.failures.read(), "status_code", "reason")
+    assert failures == [(404, "bad_shape"), (503, "not_json")]
+    assert warehouse.bronze_history("Boxscore").read().count() == 3
+
+
 def test_arriving_rows_are_added_unless_silver_holds_them(warehouse, deliver):
     deliver(layers.box_score_append, [line(1, "A"), line(1, "A")])
     deliver(layers.box_score_append, [line(1, "A"), line(1, "A", points=None)], crash=True)
@@ -103,6 +155,16 @@ def test_gold_counts_repeated_rows_but_not_repeated_batches(warehouse, deliver):
     assert stored == [("A", 0.33), ("B", 5.0)]
 
 
+def test_gold_counts_stored_rows_and_each_arrival_once(spark, warehouse, deliver):
+    stored, new = [line(1, "A", points=10), line(2, "A", points=20)], line(3, "A", points=0)
+    gold.apply_batch(warehouse, frame(spark, stored, schemas.BOX_SCORES))
+    deliver(layers.gold_refresh, [new], crash=True)
+    assert values(warehouse.player_stats.read(), "points_average") == [10.0]
+    warehouse.box_scores.write(frame(spark, [new], schemas.BOX_SCORES))
+    deliver(layers.gold_refresh, [line(4, "A", points=2)])
+    assert values(warehouse.player_stats.read(), "points_average") == [8.0]
+
+
 def test_fetch_health_takes_answers_however_late(warehouse, deliver):
     throttled = response(1, "Header", "", status=429)
     deliver(monitors.fetch_health, [throttled, response(1, "Header", None, status=503, day=30)])
