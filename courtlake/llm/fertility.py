@@ -41,8 +41,8 @@ class Bands:
     Short texts vary more by chance, so bands widen for those below the median length.
     """
 
-    spreads: float = 3.5
-    min_width: float = 0.08
+    spreads: float = 3.0
+    min_width: float = 0.07
     min_fallback_width: float = 0.05
 
 
