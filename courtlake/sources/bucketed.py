@@ -108,11 +108,13 @@ class BucketedTable(Table):
         return from_files_with(stored, lambda rows: scope.join(rows, keys, "left_semi"))
 
     def _insert(self, rows: DataFrame) -> None:
-        self.create()
         shards = B.shards_of(self._settled_buckets()) or self._first_shards(rows)
         self._write(_gathered(self._placed(rows, shards), shards))
         self._divide_large_buckets()
 
+    def _has_been_written(self) -> bool:
+        return bool(self._listed_buckets())
+
     def _replace_all(self, rows: DataFrame) -> None:
         if outdated := self._settled_buckets():
             self._rewrite(self._placed(rows, B.shards_of(outdated)), outdated)

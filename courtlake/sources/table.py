@@ -72,13 +72,17 @@ class Table(ABC):
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are, repeats included."""
-        if self.exists() and not self._is_distinct() or has_rows(rows):
-            self._admit_repeats()
+        if not self.exists():
+            self._start_with(rows, known_distinct=False)
+        elif not self._is_distinct() or has_rows(rows):
+            self._set_distinct(False)
             self._insert(rows)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless there are none."""
-        if has_rows(rows):
+        if not self.exists():
+            self._start_with(rows, known_distinct=False)
+        elif has_rows(rows):
             self.rebuild(rows)
 
     def rebuild(self, rows: DataFrame) -> None:
@@ -95,20 +99,17 @@ class Table(ABC):
         `free_of_repeats`, the rows of new games are written without a shuffle.
         """
         rows = self._own_columns(rows)
-        if self.exists() and self._is_distinct():
+        if not self.exists():
+            self._start_with(rows if free_of_repeats else rows.distinct())
+        elif self._is_distinct():
             self._insert_lacking(rows, free_of_repeats)
-        elif not has_rows(rows):
-            log.info("%s: nothing to write", self.name)
-        elif not self.exists():
-            self._insert(rows if free_of_repeats else rows.distinct())
-        else:
+        elif has_rows(rows):
             self._rewrite_distinct(self.read().unionByName(rows))
 
     def append_new_keys(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those `rows` whose `keys` aren't stored yet. `rows` must hold no key twice."""
         if not self.exists():
-            if has_rows(rows):
-                self._insert(rows)
+            self._start_with(rows)
         elif not (scope := Scope(rows.select(*keys))).is_empty:
             # Few keys are stored already, so as a rule neither side has to be shuffled.
             stored = self._candidates(scope, keys).select(*keys)
@@ -147,8 +148,7 @@ class Table(ABC):
         table.
         """
         if not self.exists():
-            if has_rows(rows):
-                self._insert(rows)
+            self._start_with(rows)
         elif not (scope := scope or Scope(rows.select(*keys).distinct())).is_empty:
             self._replace_keys(rows, keys, scope)
 
@@ -162,7 +162,7 @@ class Table(ABC):
 
     @abstractmethod
     def _insert(self, rows: DataFrame) -> None:
-        """Append `rows`, creating the table if it is missing."""
+        """Append `rows` to the existing table."""
 
     @abstractmethod
     def _replace_all(self, rows: DataFrame) -> None:
@@ -176,6 +176,17 @@ class Table(ABC):
         """Like `_candidates`, for a reader of all columns, where a closer search pays."""
         return self._candidates(scope, keys)
 
+    def _has_been_written(self) -> bool:
+        return has_rows(self.read())
+
+    def _start_with(self, rows: DataFrame, known_distinct: bool = True) -> None:
+        """Create the table, and take that back without `rows`: asking first would cost a pass."""
+        self._register(known_distinct)
+        self._insert(rows)
+        if not self._has_been_written():
+            self.spark.sql(f"DROP TABLE {self.name}")
+            log.info("%s: nothing to write", self.name)
+
     def _insert_lacking(self, rows: DataFrame, free_of_repeats: bool) -> None:
         """Add the distinct `rows` that aren't stored. Only games on both sides are compared."""
         keys = [name for name in ("season_code", "game_id") if name in self.schema.names]

@@ -28,7 +28,6 @@ class TransactionalTable(Table):
         return self.read()
 
     def _insert(self, rows: DataFrame) -> None:
-        self.create()
         self._own_columns(rows).writeTo(self.name).append()
 
     def _replace_all(self, rows: DataFrame) -> None:

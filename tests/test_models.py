@@ -156,7 +156,7 @@ def test_ten_training_games_give_fitted_forecasts(spark):
     assert values(forecasts.points_forecasts(lines, 2025), "predicted_points") != [18.0]
 
 
-@pytest.mark.parametrize("limit", [0, 10**6], ids=["with joins", "in a task"])
+@pytest.mark.parametrize("limit", [1, 10**6], ids=["with joins", "in a task"])
 def test_ratings_that_do_not_converge_are_an_error(headers, monkeypatch, limit):
     monkeypatch.setattr(margins, "MAX_ITERATIONS", 1)
     with pytest.raises(Exception, match="didn't converge"):
