@@ -2,7 +2,8 @@
 
 Vocabularies learned from ordinary prose cut junk into short tokens, fall back to raw bytes on
 broken encodings, and show repetition as a low token entropy. What is ordinary depends on the
-language, so each language and script gets bands around its own medians over the whole corpus.
+language, so each language gets bands around its own medians over the whole corpus. Texts of no
+known language are compared with the others in their script.
 """
 
 import unicodedata
@@ -34,16 +35,18 @@ _LONG_TOKEN_LEEWAY = 10
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a text may lie from the medians of its language and script.
+    """How far a text may lie from the medians of its language or script.
 
     A band reaches `spreads` interquartile ranges to either side. It is never narrower than
     `min_width` times the median, or `min_fallback_width`, so a flood of copies can't close it.
     Short texts vary more by chance, so bands widen for those below the median length.
+    Where junk is all that a group has, only `min_relative_entropy` holds it back.
     """
 
     spreads: float = 3.0
     min_width: float = 0.07
     min_fallback_width: float = 0.05
+    min_relative_entropy: float = 0.4
 
 
 def judge_quality(
@@ -51,8 +54,8 @@ def judge_quality(
 ) -> DataFrame:
     """Measure every row's text with two vocabularies, of which `pieces` has byte fallback.
 
-    Returns `doc_id`, `lang` (`und` if null or absent), the `script` of most letters (`NONE` without
-    any; ties go to the first by name), the counts of `text_statistics`, and:
+    Returns `doc_id`, the `script` of most letters (`NONE` without any; ties go to the first by
+    name), its `peers` (its `lang`, or without one its script), the `text_statistics`, and:
 
     - `chars_per_piece`, `chars_per_token`, `byte_fallback_share` (white space aside),
       `token_entropy` in bits and `relative_entropy`, which are all 0 for a null or empty text;
@@ -64,28 +67,29 @@ def judge_quality(
     Repeated rows each count and each get a result; other columns are ignored.
     """
     encoders = share(docs.sparkSession, (pieces, tokens))
-    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     measured = map_batches(
-        docs.select(F.col("doc_id").cast("bigint"), F.nvl(lang, F.lit("und")), text_bytes()),
+        docs.select(F.col("doc_id").cast("bigint"), lang, text_bytes()),
         lambda batch: (*batch.columns[:2], *_measure(batch["text"], *encoders.value)),
-        f"""doc_id bigint, lang string, script string, {text_statistics.SCHEMA},
+        f"""doc_id bigint, peers string, script string, {text_statistics.SCHEMA},
             {", ".join(f"{name} double" for name in _MEASURES)}, token_entropy double""",
     )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     measured = checkpoint(
-        measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
+        measured.withColumns(
+            {
+                "peers": F.coalesce("peers", "script"),
+                "base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive,
+            }
+        )
     )
     # Rounding leaves few distinct values, so a task only holds a small histogram for each group.
     rounded = {name: F.round(name, 2) for name in _MEASURES} | {"size": F.round(F.ln("n_words"), 1)}
     quartiles = [F.percentile(value, [0.25, 0.5, 0.75]).alias(n) for n, value in rounded.items()]
-    usual = (
-        measured.where("NOT base_failed")
-        .groupBy("lang", "script")
-        .agg(F.struct(*quartiles).alias("usual"))
-    )
+    groups = measured.where("NOT base_failed").groupBy("peers")
     return (
-        Lookup(usual)
-        .join(measured, ["lang", "script"], "left")
+        Lookup(groups.agg(F.struct(*quartiles).alias("usual")))
+        .join(measured, ["peers"], "left")
         .select(*measured.columns, _outside(bands).alias("outside_bands"))
         .withColumn("kept", F.expr("NOT base_failed AND size(outside_bands) = 0"))
     )
@@ -102,11 +106,12 @@ def _outside(bands: Bands) -> Column:
 
     # One vocabulary alone has quirks, such as a token for every digit.
     lengths = deviation("chars_per_piece"), deviation("chars_per_token")
+    is_monotonous = F.col("relative_entropy") < bands.min_relative_entropy
     breaches = {
         "short_tokens": F.greatest(*lengths) < -1,
         "long_tokens": F.least(*lengths) > _LONG_TOKEN_LEEWAY,
         "byte_fallback": deviation("byte_fallback_share", bands.min_fallback_width) > 1,
-        "low_entropy": deviation("relative_entropy") < -1,
+        "low_entropy": (deviation("relative_entropy") < -1) | is_monotonous,
     }
     return F.array_compact(F.array(*(F.when(breach, name) for name, breach in breaches.items())))
 

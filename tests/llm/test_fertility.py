@@ -55,7 +55,7 @@ def test_measures_match_the_tokenizers(spark, judge, tokenize):
     ids = processor.encode(text[1:])
     shares = [count / len(ids) for count in Counter(ids).values()]
     row = judge(documents(spark, [text])).first()
-    assert (row.lang, row.script) == ("und", "LATIN")
+    assert row.peers == row.script == "LATIN"
     assert row.chars_per_piece == len(text) / len(ids)
     assert row.chars_per_token == len(text) / len(tokenize(text))
     assert row.byte_fallback_share == 9 / len(ids)
@@ -69,18 +69,23 @@ def test_bands_reject_junk_and_follow_the_language(spark, judge):
         "short_tokens": " ".join(rng.randbytes(4).hex() for _ in range(150)),
         "byte_fallback": sentences([f"{word}\U000f0000" for word in ENGLISH], 0),
         "low_entropy": sentences(["house", "water", "river"], 0),
-        "long_tokens": sentences([f"{word} {'-' * 64}" for word in ENGLISH], 0),
+        "long_tokens": sentences(["-" * 64 * length for length in range(4, 12)], 0),
     }
     rows = [(n, sentences(ENGLISH, n), "en") for n in range(20)]
     rows += [(n, sentences(RUSSIAN, n), None) for n in range(20, 25)]
     rows += [(-1 - n, text, "en") for n, text in enumerate(junk.values())]
     found = by_id(judge(spark.createDataFrame(rows, "doc_id int, text string, lang string")))
-    assert all(found[n].kept for n in range(25)) and found[20].script == "CYRILLIC"
+    assert all(found[n].kept for n in range(25)) and found[20].peers == "CYRILLIC"
     for n, measure in enumerate(junk):
         assert measure in found[-1 - n].outside_bands
         assert not found[-1 - n].base_failed and not found[-1 - n].kept
 
 
+def test_junk_without_better_peers_is_still_rejected(spark, judge):
+    rules = sentences(["-" * 64 * length for length in range(4, 12)], 0)
+    assert judge(documents(spark, [rules])).first().outside_bands == ["low_entropy"]
+
+
 def test_every_row_gets_a_verdict(spark, judge):
     docs = spark.createDataFrame([(None, None)] * 2, "doc_id int, text string")
     verdicts = judge(docs).select("doc_id", "script", "chars_per_token", "kept")
