@@ -15,7 +15,7 @@ from courtlake.operators.lookup import total_bytes
 from courtlake.runtime import folder_size, session_settings
 from courtlake.sources import buckets as B
 from courtlake.sources.buckets import BUCKET, Scope
-from courtlake.sources.files import FILE_FORMATS, from_files_with, read_if_present
+from courtlake.sources.files import FILE_FORMATS, bytes_behind, from_files_with, read_if_present
 from courtlake.sources.rewrites import Rewrite
 from courtlake.sources.table import Table
 
@@ -172,8 +172,7 @@ class BucketedTable(Table):
 
     def _first_shards(self, rows: DataFrame) -> dict[int, int]:
         """Measure a large first load, which would otherwise be divided right after its write."""
-        estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        if int(str(estimate)) <= self._bucket_bytes:
+        if bytes_behind(rows) <= self._bucket_bytes:
             return {}
         sizes = rows.groupBy(B.year_of(self._layout)).agg(total_bytes(self.schema)).collect()
         bytes_in_memory = _USUAL_COMPRESSION * self._bucket_bytes
