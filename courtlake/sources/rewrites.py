@@ -32,7 +32,11 @@ class Rewrite:
         """Store `rows`, which replace the buckets that they lie in and the `outdated` ones."""
         spark, folder = rows.sparkSession, f"{location}/{_FOLDER}/{unique_name('rewrite')}"
         rows, observation = observed(rows, filled=F.collect_set(BUCKET))
-        rows.write.parquet(f"{folder}/rows")
+        try:
+            rows.write.parquet(f"{folder}/rows")
+        except Exception:
+            _remove_own(spark, folder)
+            raise
         filled = frozenset(observation.get["filled"])
         emptied = frozenset(outdated) - filled
         for name in (*(f"emptied/{bucket}" for bucket in emptied), "ready"):
@@ -56,13 +60,18 @@ class Rewrite:
         """Record that the table has the rows. Only the run that stored them also removes them."""
         spark = self.rows.sparkSession
         if self.is_own:
-            for path in (f"{self.folder}/ready", self.folder):
-                file_system, made = locate(spark, path)
-                file_system.delete(made, True)
+            _remove_own(spark, self.folder)
         else:
             _touch(spark, f"{self.folder}/done")
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """The marker goes first, so that a half-removed folder is never taken for a rewrite."""
+    for path in (f"{folder}/ready", folder):
+        file_system, made = locate(spark, path)
+        file_system.delete(made, True)
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     file_system, located = locate(spark, path)
     file_system.create(located).close()
