@@ -192,11 +192,16 @@ class _SelfJoin:
         blocks = self.stage(
             memberships.join(members, "doc_id").select("bucket", "family", "block").distinct()
         )
-        # A document first skips its own component as a whole, and only then meets single blocks.
-        families = self.stage(blocks.select("bucket", "family").distinct())
+        # Before a document meets single blocks, it skips its own component as a whole, and keeps
+        # just one of the buckets that reach the same blocks.
+        families = self.stage(
+            blocks.groupBy("bucket", "family").agg(F.expr("bit_xor(block) AS reach"))
+        )
         visits = (
             lookups.join(families, "bucket")
             .where("NOT (family.is_component AND family.id = component_id)")
+            .groupBy("doc_id", "n_shingles", "family", "reach")
+            .agg(F.expr("min(bucket) AS bucket"))
             .join(blocks, ["bucket", "family"])
         )
         return members, self.stage(visits.select("block", "doc_id", "n_shingles").distinct())
