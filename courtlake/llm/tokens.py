@@ -1,11 +1,12 @@
 """Public tokenizers, applied once per distinct word instead of once per occurrence.
 
-The usual vocabularies have no token that reaches from a word into the white space after it. A
-text can then be cut at those places, and the tokens of its chunks be looked up in a bounded memo.
+The usual vocabularies have no token that reaches from a word into the white space, comma or full
+stop after it. A text can then be cut there, and its chunks be looked up in a bounded memo.
 """
 
 import json
 import os
+import re
 import struct
 from abc import ABC, abstractmethod
 from functools import cached_property
@@ -20,8 +21,8 @@ from tokenizers import Tokenizer
 
 from courtlake.llm.arrays import offsets_of, ranges, sums
 
-# A full memo takes about 80 MB in each worker.
-MEMO_ENTRIES = 500_000
+# A full memo takes about 110 MB in each worker.
+MEMO_ENTRIES = 700_000
 MAX_MEMO_CHUNK_BYTES = 32
 
 _CHUNKS_PER_CALL = 512
@@ -131,7 +132,9 @@ class PieceEncoder(Encoder):
 
     def __init__(self, path: Path | str):
         self._definition = Path(path).read_bytes()
-        super().__init__(by_word=True)
+        model = SentencePieceProcessor(model_proto=self._definition)
+        pieces = map(model.id_to_piece, range(len(model)))
+        super().__init__(by_word=not any(re.search("[^▁]▁|[a-z][,.]", piece) for piece in pieces))
 
     @cached_property
     def is_fallback(self) -> np.ndarray:
@@ -153,8 +156,8 @@ class PieceEncoder(Encoder):
 
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    touches_space = (
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    crosses_a_cut = (
+        token["lstrip"] or token["rstrip"] or re.search(r"[\s,.]", token["content"])
         for token in definition.get("added_tokens", [])
     )
     return (
@@ -162,7 +165,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
-        and not any(touches_space)
+        and not any(crosses_a_cut)
     )
 
 
@@ -181,8 +184,12 @@ def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow anything but white space, in Unicode's sense."""
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    """Spaces and line feeds after anything but white space, and commas and stops after a to z."""
+    rest = data[2:]
+    blanks = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n"))) + 2
     last = data[blanks - 1]
     last_two = data[blanks - 2].astype(np.uint16) << 8 | last
-    return blanks[~(np.isin(last, _ASCII_SPACES) | np.isin(last_two, _WIDE_SPACE_ENDINGS))]
+    follows_space = np.isin(last, _ASCII_SPACES) | np.isin(last_two, _WIDE_SPACE_ENDINGS)
+    marks = np.flatnonzero((rest == ord(",")) | (rest == ord("."))) + 2
+    follows_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
+    return np.concatenate([blanks[~follows_space], marks[follows_letter]])

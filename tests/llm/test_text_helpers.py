@@ -16,7 +16,7 @@ from courtlake.llm.words import ALPHANUMERIC, NON_BLANK, Words
 from courtlake.runtime import path_exists
 from tests.llm import corpora
 
-FRAGMENTS = [*"aAbé1_-.' \t\n\r\v\x00\x1c\x85  　東😀", "'s", "abcdefgh", "<|endoftext|>"]
+FRAGMENTS = [*"aAbé1_-.,' \t\n\r\v\x00\x1c\x85  　東😀", "'s", "abcdefgh", "<|endoftext|>"]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6)
 
 
