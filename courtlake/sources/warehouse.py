@@ -61,8 +61,12 @@ class Warehouse:
         return self._tables[name]
 
     def stored_table(self, name: str) -> Table:
-        """An existing table of this library, with the columns and the format that it has."""
+        """A bronze, silver or gold table, or any other of this library that the catalog knows."""
         full_name = f"{self.database}.{name}"
+        bronze = (of(api) for of in (self.bronze, self.bronze_history) for api in schemas.APIS)
+        for table in (*bronze, *self.silver.values(), self.player_stats):
+            if table.name == full_name:
+                return table
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}")
         provider = described.where("col_name = 'Provider'").first().data_type
         return self.table(name, self.spark.table(full_name).drop(BUCKET).schema, provider)
