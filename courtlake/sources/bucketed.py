@@ -51,6 +51,10 @@ class BucketedTable(Table):
         self._layout = B.layout_of(schema.names)
         self._bucket_bytes = bucket_bytes
 
+    def exists(self) -> bool:
+        """Whether the catalog knows the table. Another system's table of this name is an error."""
+        return super().exists() and bool(self._location)
+
     def attach(self, folder: str) -> None:
         """Register the files that an earlier session left in `folder`, if there are any."""
         files = read_if_present(self.spark, folder, self.schema, self._format)

@@ -1,6 +1,5 @@
 """Tables that grow, are compacted, or are stopped in the middle of a rewrite."""
 
-import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -73,14 +72,15 @@ def test_only_the_year_that_grows_is_divided(spark):
 
 @pytest.mark.parametrize("keeps_catalog", [True, False])
 def test_the_next_run_finishes_a_rewrite_that_lost_a_partition(spark, tmp_path, keeps_catalog):
-    database, location = unique_name("db"), str(tmp_path)
+    database, location = unique_name("db"), str(tmp_path / "with space")
     stopping = StoppingWarehouse(spark, database, f"{database}.games", location=location)
     table, old = stopping.table("games", COLUMNS), games(spark, 0, 1, "'L2024'")
     table.append(games(spark, 0, 10).union(old))
     correction = games(spark, 3, 4, points=5)
     with pytest.raises(Stopped):
         table.replace(correction, KEY, Scope(correction.union(old)))
-    shutil.rmtree(tmp_path / "games" / "season_bucket=2025000000", ignore_errors=True)
+    left = {folder.name for folder in Path(location, "games").iterdir() if folder.is_dir()}
+    assert left == {"_rewrites", "season_bucket=2024000000"}
 
     restarted = Warehouse(spark, database if keeps_catalog else unique_name("db"), location)
     table = restarted.table("games", COLUMNS)

@@ -175,6 +175,13 @@ def test_another_systems_folder_is_left_alone(spark, batch, tmp_path):
         Warehouse(spark, unique_name("db"), str(tmp_path)).table("games", COLUMNS)
 
 
+def test_another_systems_table_is_left_alone(spark, table, batch):
+    batch(OLD).write.saveAsTable(table.name)
+    with pytest.raises(ValueError, match="wasn't created by this library"):
+        table.append(batch(NEW))
+    assert spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect() == []
+
+
 def test_a_format_that_cannot_hold_the_rows_is_refused(warehouse):
     with pytest.raises(ValueError, match="file_format must be"):
         warehouse.table("games", COLUMNS, file_format="csv")
