@@ -204,6 +204,8 @@ def _add_rare_tokens(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
     found = (
         scored.selectExpr("explode(rare) AS token", "doc_id")
         .join(vocabulary, "token")
+        # A document's tokens now lie in as many tasks, so partial sums would only widen the rows.
+        .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
     )
