@@ -41,8 +41,14 @@ def prefix_target_examples(
     ordered by role and text, and a repeated row is a repeated turn. Rows without a `conv_id` are
     left out and other columns ignored. No text is cut, however long.
     """
-    parts = _parts(turns.where("conv_id IS NOT NULL"), turns_per_part)
-    placed = parts.join(_outline(parts, keep_unanswered), ["conv_id", "turn_range"])
+    turns = turns.where("conv_id IS NOT NULL").selectExpr(
+        "conv_id",
+        f"coalesce(bigint(turn) DIV {turns_per_part}, {2**63 - 1}) AS turn_range",
+        "turn",
+        "coalesce(string(role), '') AS role",
+        "coalesce(string(text), '') AS text",
+    )
+    placed = _parts(turns).join(_outline(turns, keep_unanswered), ["conv_id", "turn_range"])
     reply = F.get("replies", F.expr("int(example - first_example)"))
     return (
         placed.where("first_example < n_examples")
@@ -124,15 +130,8 @@ def _unescape(text: Column) -> Column:
     return reduce(lambda t, pair: F.replace(t, *map(F.lit, pair[::-1])), _ROLE_ESCAPES[::-1], text)
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _parts(turns: DataFrame) -> DataFrame:
     """Per conversation and `turn_range`: the formatted `text` and the spans of its `replies`."""
-    turns = turns.selectExpr(
-        "conv_id",
-        f"coalesce(bigint(turn) DIV {turns_per_part}, {2**63 - 1}) AS turn_range",
-        "turn",
-        "coalesce(string(role), '') AS role",
-        "coalesce(string(text), '') AS text",
-    )
     body = _escape("text", _TEXT_ESCAPES)
     head = F.concat(F.lit(TURN_START), _escape("role", _ROLE_ESCAPES), F.lit(AFTER_ROLE))
     so_far = (
@@ -149,14 +148,17 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         .agg(
             F.expr("concat_ws('', sort_array(collect_list((end, formatted))).formatted) AS text"),
             F.sort_array(F.collect_list(F.when(is_reply, span))).alias("replies"),
-            F.count_if(is_reply).alias("n_replies"),
-            F.max_by(is_reply, "end").alias("is_answered"),
         )
     )
 
 
-def _outline(parts: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Number the parts and their examples, from one small row per part."""
+def _outline(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Number the parts and their examples, without reading any text."""
+    is_reply = F.col("role") == TRAINED_ROLE
+    parts = turns.groupBy("conv_id", "turn_range").agg(
+        F.count_if(is_reply).alias("n_replies"),
+        F.max_by(is_reply, F.struct("turn", "role")).alias("is_answered"),
+    )
     in_order = Window.partitionBy("conv_id").orderBy("turn_range")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gets_closing = ~F.last("is_answered").over(whole) & F.lit(keep_unanswered)
