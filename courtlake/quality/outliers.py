@@ -33,9 +33,8 @@ COUNTED_STATS = (
     "fouls_received",
 )
 SIGNED_STATS = ("valuation", "plus_minus")
-# Chance takes about one honest figure in 300,000 past the first, and one in 50 million past the
-# second. A line has 17 figures.
-REVIEW_SCORE = 4.5
+# Chance takes one honest figure in 4,000 past the first, and one in 50 million past the second.
+REVIEW_SCORE = 3.5
 ERROR_SCORE = 5.5
 PRIOR_MINUTES = 40
 PRIOR_LINES = 10
@@ -58,7 +57,8 @@ def unusual_figures(box_scores: DataFrame, threshold: float = REVIEW_SCORE) -> D
     """Each figure that scores above `threshold`, with its `value` and what was `expected`.
 
     It is a `likely_error` if even an exceptional night would hardly explain it. Counts and times
-    can only be too high. An impossible time is always listed as an error.
+    can only be too high. An impossible time is always listed as an error. `by_chance` is about
+    how many figures would score as high in a table of this size that had no slip at all.
     """
     plausible = box_scores.where("is_playing = 1 AND player_id != ''").where(~breaks_a_rule())
     minutes = F.col("minutes")
@@ -69,17 +69,19 @@ def unusual_figures(box_scores: DataFrame, threshold: float = REVIEW_SCORE) -> D
     )
     terms = {name: term for stat in _EXPOSURES for name, term in _terms(stat).items()}
     totals = {name: F.expr(f"zeroifnull(sum({term}))") for name, term in terms.items()}
-    lines, league = checkpoint_and_measure(lines, **totals)
+    lines, league = checkpoint_and_measure(lines, lines=F.count("*"), **totals)
     careers = lines.groupBy("player_id").agg(*(total.alias(name) for name, total in totals.items()))
     # From here on, each total covers the player's other lines.
     lines = Lookup(careers).join(lines, ["player_id"])
     lines = lines.withColumns({name: F.expr(f"{name} - {term}") for name, term in terms.items()})
     is_impossible = F.expr(f"stat = 'minutes' AND value > {MAX_MINUTES}")
+    normal_tail = F.expr("least(try_divide(exp(-score * score / 2), score * sqrt(2 * pi())), 1)")
     return (
         _poisson_scores(lines, league)
         .union(_normal_scores(lines, league))
         .where((F.col("score") > threshold) | is_impossible)
         .withColumn("likely_error", (F.col("score") > ERROR_SCORE) | is_impossible)
+        .withColumn("by_chance", normal_tail * league["lines"] * len(_EXPOSURES))
     )
 
 

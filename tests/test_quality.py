@@ -103,8 +103,9 @@ def test_absurd_figures_outside_the_arithmetic_are_errors(spark):
     lines = [honest(game, player) for player in "ABCDEFGH" for game in range(30)]
     lines += [honest(40, player) | slip for player, slip in slips.items()]
     found = outliers.unusual_figures(frame(spark, lines, schemas.BOX_SCORES))
-    expected = sorted((player, stat, True) for player, slip in slips.items() for stat in slip)
-    assert values(found, "player_id", "stat", "likely_error") == expected
+    expected = sorted((player, stat) for player, slip in slips.items() for stat in slip)
+    assert values(found.where("likely_error"), "player_id", "stat") == expected
+    assert values(found.where("by_chance < 0.01"), "player_id", "stat") == expected
 
 
 def test_a_name_and_a_shirt_link_nobody_across_competitions(spark):
