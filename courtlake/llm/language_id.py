@@ -2,7 +2,8 @@
 
 Every language has a Bloom filter of its n-grams. The filters share their hash functions and are
 stored slot by slot, so one lookup returns a bit mask of all languages that contain an n-gram.
-A text gets the language with the most hits, once those expected by chance are taken off.
+A text gets the language with the most hits, once those expected by chance are taken off and the
+rare n-grams that a filter lacks are allowed for.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,9 @@ SLOTS_PER_NGRAM = 8
 MIN_FREQUENCY = 1e-6
 # and that isn't much more frequent in another language, as quoted or mislabelled text would be.
 MIN_SHARE_OF_PEAK = 0.2
+# Where few n-grams are that frequent, rarer ones count too until they make up this share of all
+# occurrences. That equals half of the 2-grams, as a large alphabet's 4-grams hardly recur.
+MIN_RETAINED_SHARE = 0.25
 MAX_LANGUAGES = 512
 # All filters together take 64 MB at most. Fuller filters only need a larger correction.
 MAX_FILTER_BITS = 2**29
@@ -38,11 +42,16 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The Bloom filters of `languages`: bit `i` of each row of `masks` belongs to language `i`."""
+    """The Bloom filters of `languages`: bit `i` of each row of `masks` belongs to language `i`.
+
+    `retained_shares` has the share of each language's n-gram occurrences that aren't too rare for
+    its filter. A text of that language can be expected to have no more hits than that.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    retained_shares: np.ndarray
 
     def coverage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The estimated share of each text's n-grams that each language has, and their number."""
@@ -74,26 +83,40 @@ def train_filters(docs: DataFrame) -> LanguageFilters:
     )
     with workspace(docs.sparkSession) as stage:
         counts = stage(counted.groupBy("lang", "ngram").agg(F.expr("sum(n) AS n")))
-        sizes = counts.groupBy("lang").agg(F.expr("sum(n) AS total"), F.expr("count(*) AS kinds"))
+        retaining_enough = F.percentile("n", 1 - MIN_RETAINED_SHARE, F.col("n"))
+        sizes = counts.groupBy("lang").agg(
+            F.expr("sum(n) AS total"),
+            F.expr("count(*) AS kinds"),
+            F.least(F.sum("n") * MIN_FREQUENCY, retaining_enough).alias("min_n"),
+        )
         sizes = sorted(sizes.take(MAX_LANGUAGES + 1))
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        counts = _with_frequencies(counts, sizes)
+        common = counts.where("is_common").groupBy("slice")
+        common = sorted(common.agg(F.expr("sum(n) AS n"), F.expr("count(*) AS kinds")).collect())
         mask_bytes = len(sizes) // 8 + 1
         fullest = min(max((size.kinds for size in sizes), default=1), round(1 / MIN_FREQUENCY))
+        fullest = max([fullest, *(some.kinds for some in common)])
         slots = min(2 * SLOTS_PER_NGRAM * fullest, MAX_FILTER_BITS // (8 * mask_bytes))
         slots = 2 ** (slots.bit_length() - 1)
-        masks = _fill(_typical(counts, sizes), slots, mask_bytes)
+        masks = _fill(_typical(counts), slots, mask_bytes)
     filled = [np.mean(masks[:, bit // 8] >> bit % 8 & 1) for bit in range(len(sizes))]
     false_positive_rates = np.array(filled) ** len(_HASH_SHIFTS)
-    return LanguageFilters(tuple(size.lang for size in sizes), masks, false_positive_rates)
+    retained = np.array([some.n / size.total for some, size in zip(common, sizes, strict=True)])
+    languages = tuple(size.lang for size in sizes)
+    return LanguageFilters(languages, masks, false_positive_rates, retained)
 
 
 def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add `lang_pred`, and as `score` the share of the text's n-grams that this language has.
 
+    The share is relative to what the language's filter retains, and 1 at most, so it doesn't fall
+    as more training text makes more n-grams rare.
+
     Only `text` is read, and every row is judged on its own. A null text, a text without a letter
-    and any text under filters without a language get `und` and 0. Ties go to the language that
-    sorts first. Columns named like the two results are replaced.
+    and any text under filters without a language get `und` and 0. Ties go to the language with
+    more hits, then to the one that sorts first. Columns named like the two results are replaced.
     """
     shared = share(docs.sparkSession, filters)
     return annotate(
@@ -122,23 +145,32 @@ def _predict(filters: LanguageFilters, texts: pa.Array) -> tuple:
     if not filters.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     shares, totals = filters.coverage(texts)
-    best = np.where(totals > 0, shares.argmax(axis=1), len(filters.languages))
-    return pa.array([*filters.languages, UNDETERMINED]).take(best), shares.max(axis=1)
+    scores = np.minimum(shares / filters.retained_shares, 1)
+    highest = scores.max(axis=1)
+    best = np.where(scores == highest[:, None], shares, -1).argmax(axis=1)
+    best = np.where(totals > 0, best, len(filters.languages))
+    return pa.array([*filters.languages, UNDETERMINED]).take(best), highest
 
 
-def _typical(counts: DataFrame, sizes: list[Row]) -> DataFrame:
-    """Each `ngram` with the `slice` of every language that contains it."""
+def _with_frequencies(counts: DataFrame, sizes: list[Row]) -> DataFrame:
+    """Add the language's `slice`, the n-gram's `frequency` in it, and whether it `is_common`."""
     languages = F.lit([size.lang for size in sizes]).cast("array<string>")
     totals = F.lit([size.total for size in sizes]).cast("array<bigint>")
-    frequency = F.col("n") / F.get(totals, "slice")
-    peak = F.max(frequency).over(Window.partitionBy("ngram"))
+    least = F.lit([size.min_n for size in sizes]).cast("array<double>")
     return (
         counts.withColumn("slice", F.array_position(languages, F.col("lang")).cast("int") - 1)
-        .withColumn("least", F.greatest(peak * MIN_SHARE_OF_PEAK, F.lit(MIN_FREQUENCY)))
-        .where(frequency >= F.col("least"))
+        .withColumn("frequency", F.col("n") / F.get(totals, "slice"))
+        .withColumn("is_common", F.col("n") >= F.get(least, "slice"))
     )
 
 
+def _typical(counts: DataFrame) -> DataFrame:
+    """Each `ngram` with the `slice` of every language that contains it."""
+    peak = F.max("frequency").over(Window.partitionBy("ngram"))
+    compared = counts.withColumn("least", peak * MIN_SHARE_OF_PEAK)
+    return compared.where("is_common AND frequency >= least")
+
+
 def _fill(members: DataFrame, slots: int, mask_bytes: int) -> np.ndarray:
     """Set the bits of every `ngram` in its language's `slice`, and fetch the finished words."""
     bits = [

@@ -1,6 +1,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +93,20 @@ def test_nothing_to_learn_from_or_to_judge(spark, filters):
 def test_rejected_documents_go_and_the_others_stay_as_they_are(spark, filters):
     docs = documents(spark, ["the lazy dog", "zqzq xkxk", None]).withColumn("score", F.lit("mine"))
     assert drop_unknown_languages(docs, filters).collect() == [(0, "the lazy dog", "mine")]
+
+
+@pytest.mark.parametrize(("skew", "clean"), [(1, 8000), (0, 2000)])
+def test_a_large_alphabet_stays_when_its_language_has_much_text(spark, skew, clean):
+    # Made up for the test: 500 random Han characters a text, and one mislabelled text of junk.
+    rng, weights = np.random.default_rng(0), 1 / np.arange(3, 4003) ** skew
+    points = 0x4E00 + rng.choice(4000, (clean, 500), p=weights / weights.sum())
+    rows = [("zh", "".join(map(chr, text))) for text in points.tolist()] + LABELLED[:1]
+    junk = [("zh", "".join(map(chr, 0xAC00 + rng.choice(4000, 500)))), (None, "zqzq xkxk")]
+    numbered = [(n, *row) for n, row in enumerate(rows + junk)]
+    docs = spark.createDataFrame(numbered, "doc_id bigint, lang string, text string")
+    large = train_filters(docs)
+    kept = by_id(identify_language(drop_unknown_languages(docs, large), large).drop("text"))
+    assert sum(n in kept for n in range(len(rows))) == len(rows)
+    assert all(row.lang_pred == row.lang and row.score > 0.75 for row in kept.values())
+    # Labelled junk stands out only from a language in which some n-grams are common.
+    assert len(kept) == len(rows) + (skew == 0)
