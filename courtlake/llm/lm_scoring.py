@@ -1,8 +1,9 @@
 """Score texts with a log-bilinear language model that is learned from the corpus itself.
 
-The network predicts symbols. The most frequent tokens have their own, and all others share one
+The network predicts symbols. Every token that is broadcast has its own, and the rarest share one
 per word ending. Within a symbol, a token's probability follows its count in the whole training
-text. So the vocabulary has no bound and stays a Spark table, while the network is of fixed size.
+text. So the vocabulary has no bound and stays a Spark table, and the network grows with it as far
+as a broadcast allows.
 """
 
 from collections.abc import Iterator
@@ -12,44 +13,46 @@ from math import ceil, log, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.llm.arrays import offsets_of, owners, ranges, sums
 from courtlake.llm.batches import lists, map_batches, map_tasks, share, text_bytes
 from courtlake.llm.corpus import unique_documents, workspace
-from courtlake.llm.log_bilinear import CONTEXT, START, SYMBOLS, LogBilinear
+from courtlake.llm.log_bilinear import CONTEXT, START, SYMBOLS, LogBilinear, network_size
 from courtlake.llm.words import Words
 from courtlake.runtime import checkpoint
 
 SMOOTHING = 0.5
 # Tasks train on their own rows, and their weights are averaged this often in the one pass.
 AVERAGINGS = 4
-# Short tokens of at least this frequency are broadcast: 500,000 of 32 bytes at most. The counts
-# of all others are joined, and being rare they make no hot keys.
+# Short tokens of at least this frequency are broadcast: 500,000 of 32 bytes at most, with 256
+# bytes of network each. The counts of all others are joined, and being rare they make no hot keys.
 MIN_BROADCAST_FREQUENCY = 2e-6
 MAX_BROADCAST_TOKEN_BYTES = 32
 
 _ENDINGS = 1021
 _END_OF_TEXT = b" "
 _MODELS_PER_TASK = 16
-_MODEL = "tokens bigint, state binary"
+_VECTORS_PER_ROW = 64
+_CHANGES = "tokens bigint, places binary, changes binary"
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The frequent tokens with their counts, most frequent first."""
+    """The frequent tokens with their counts and endings, in the order of their symbols."""
 
     tokens: pa.Array
     counts: np.ndarray
+    endings: np.ndarray
 
     def read(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
         """All tokens, their symbols, their counts (0 unless frequent), and the tokens per text."""
         tokens, endings, lengths = _tokenize(texts)
-        ranks = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
-        has_own = ranks < min(len(self.tokens), SYMBOLS - _ENDINGS)
-        symbols = np.where(has_own, _ENDINGS + ranks, endings)
-        return tokens, symbols, np.append(self.counts, 0)[ranks], lengths
+        places = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
+        symbols = np.where(places < len(self.tokens), _ENDINGS + places, endings)
+        return tokens, symbols, np.append(self.counts, 0)[places], lengths
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -74,7 +77,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         vocabulary = stage(counted.groupBy("token").agg(F.expr("sum(n) AS n")))
         total, distinct = vocabulary.selectExpr("zeroifnull(sum(n))", "count(*)").first()
         lexicon = _frequent_tokens(vocabulary, total)
-        model = _train(training, lexicon, LogBilinear(_symbol_masses(vocabulary, lexicon)))
+        model = _train(training, lexicon, _untrained(vocabulary, lexicon))
         scored = checkpoint(_add_rare_tokens(stage(_score(texts, lexicon, model)), vocabulary))
     base_mass = log10(total + SMOOTHING * (distinct + 1))
     return scored.select(
@@ -114,19 +117,31 @@ def _frequent_tokens(vocabulary: DataFrame, total: int) -> _Lexicon:
     frequent = vocabulary.where(is_frequent & (F.length("token") <= MAX_BROADCAST_TOKEN_BYTES))
     ranked = frequent.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
     tokens = ranked["token"].cast(pa.large_binary()).combine_chunks()
-    return _Lexicon(tokens, ranked["n"].to_numpy())
+    endings = np.array([int.from_bytes(token[-2:]) % _ENDINGS for token in tokens.to_pylist()], int)
+    # Neighbours share a class: the most frequent tokens go by count, and all others by ending.
+    is_leading = np.arange(len(tokens)) < SYMBOLS - _ENDINGS
+    order = np.argsort(np.where(is_leading, -1, endings), kind="stable")
+    return _Lexicon(tokens.take(order), ranked["n"].to_numpy()[order], endings[order])
+
+
+def _untrained(vocabulary: DataFrame, lexicon: _Lexicon) -> LogBilinear:
+    """Each ending is a family. The most frequent tokens need no help, and form one of their own."""
+    masses = _symbol_masses(vocabulary, lexicon)
+    families = np.resize(np.append(np.arange(_ENDINGS), lexicon.endings), len(masses))
+    families[_ENDINGS:SYMBOLS] = _ENDINGS
+    return LogBilinear(masses, families=families)
 
 
 def _symbol_masses(vocabulary: DataFrame, lexicon: _Lexicon) -> np.ndarray:
     """The smoothed counts of each symbol's tokens. Every ending includes one unseen token."""
     ending = F.expr(f"bigint(conv(hex(substring(token, -2)), 16, 10)) % {_ENDINGS}")
-    masses = np.zeros(SYMBOLS)
+    masses = np.zeros(network_size(_ENDINGS + len(lexicon.tokens)))
     masses[:_ENDINGS] = SMOOTHING
     for symbol, mass in vocabulary.groupBy(ending).agg(F.sum(F.col("n") + SMOOTHING)).collect():
         masses[symbol] += mass
-    for symbol, token, count in zip(range(_ENDINGS, SYMBOLS), lexicon.tokens, lexicon.counts):
-        masses[symbol] = count + SMOOTHING
-        masses[int.from_bytes(token.as_py()[-2:]) % _ENDINGS] -= masses[symbol]
+    own = lexicon.counts + SMOOTHING
+    masses[_ENDINGS : _ENDINGS + len(own)] = own
+    np.subtract.at(masses, lexicon.endings, own)
     return masses
 
 
@@ -135,49 +150,61 @@ def _train(texts: DataFrame, lexicon: _Lexicon, model: LogBilinear) -> LogBiline
     tasks = texts.rdd.getNumPartitions()
     for number in range(AVERAGINGS):
         some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(AVERAGINGS)) == number)
-        tokens, state = _summed(_train_copies(some, lexicon, model), tasks)
+        shared = share(texts.sparkSession, (lexicon, model))
+        tokens, changes = _summed(_train_copies(some, shared), tasks, model.state.shape)
+        shared.destroy()
         if tokens:
-            model = LogBilinear(model.masses, (state / tokens).reshape(model.state.shape))
+            model.state += changes / tokens
     return model
 
 
-def _train_copies(texts: DataFrame, lexicon: _Lexicon, model: LogBilinear) -> DataFrame:
-    """A row per task: the tokens that it saw, and its copy's state times that number."""
-    shared = share(texts.sparkSession, (lexicon, model.masses, model.state))
+def _train_copies(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """Per task, the tokens that it saw, and the changes to its copy's state times that number."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        known, masses, state = shared.value
-        copy, seen = LogBilinear(masses, state), 0
+        known, model = shared.value
+        copy, seen = LogBilinear(model.masses, model.state, model.families), 0
         for batch in batches:
             _, symbols, _, lengths = known.read(batch["text"])
             random = np.random.default_rng(abs(batch["doc_id"][0].as_py()))
             copy.train(_contexts(symbols, lengths), symbols, random)
             seen += len(symbols)
-        if seen:
-            yield [seen], [bytes(copy.state.astype(np.float64) * seen)]
+        yield from _change_rows(seen, (copy.state - model.state) * seen)
 
-    return map_tasks(texts, train, _MODEL)
+    return map_tasks(texts, train, _CHANGES)
 
 
-def _summed(models: DataFrame, count: int) -> tuple[int, np.ndarray]:
-    """Add up about `count` models in a tree of tasks, so that none reads more than a few."""
+def _summed(models: DataFrame, count: int, shape: tuple) -> tuple[int, np.ndarray]:
+    """Add up about `count` models' changes in a tree of tasks, so none reads more than a few."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        tokens, state = _sum_models(batches)
-        if tokens:
-            yield [tokens], [bytes(state)]
+        return _change_rows(*_sum_changes(batches, shape))
 
-    while count > _MODELS_PER_TASK:
+    while count > 1:
         count = ceil(count / _MODELS_PER_TASK)
-        models = map_tasks(models.repartition(count), add_up, _MODEL)
-    return _sum_models(models.toArrow().to_batches())
+        models = map_tasks(models.repartition(count), add_up, _CHANGES)
+    return _sum_changes(models.toArrow().to_batches(), shape)
+
+
+def _change_rows(tokens: int, changes: np.ndarray) -> Iterator[tuple]:
+    """The vectors that changed, in small rows of which the first carries the number of tokens."""
+    changed = np.flatnonzero(changes.any(axis=(0, 2)))
+    parts = np.split(changed, range(_VECTORS_PER_ROW, len(changed), _VECTORS_PER_ROW))
+    yield (
+        [tokens] + [0] * (len(parts) - 1),
+        [places.tobytes() for places in parts],
+        [changes.take(places, 1).tobytes() for places in parts],
+    )
 
 
-def _sum_models(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
-    tokens, state = 0, np.zeros(1)
-    for model in (row for batch in batches for row in batch.to_pylist()):
-        tokens, state = tokens + model["tokens"], state + np.frombuffer(model["state"])
-    return tokens, state
+def _sum_changes(batches: Iterator[pa.RecordBatch], shape: tuple) -> tuple[int, np.ndarray]:
+    tokens, changes = 0, np.zeros(shape, np.float32)
+    for part in (row for batch in batches for row in batch.to_pylist()):
+        places = np.frombuffer(part["places"], np.int64)
+        values = np.frombuffer(part["changes"], np.float32)
+        changes[:, places] += values.reshape(shape[0], len(places), shape[2])
+        tokens += part["tokens"]
+    return tokens, changes
 
 
 def _score(texts: DataFrame, lexicon: _Lexicon, model: LogBilinear) -> DataFrame:

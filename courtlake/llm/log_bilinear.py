@@ -3,16 +3,18 @@
 The vectors of the preceding symbols are mapped linearly to a predicted vector. Its dot product
 with a symbol's output vector says how much likelier than usual that symbol is. Symbols form
 classes, which have output vectors too, so exact normalisation takes two small softmaxes: one over
-the classes and one within a class (Baltescu and Blunsom, 2015).
+the classes and one within a class (Baltescu and Blunsom, 2015). A symbol's vectors are the sums of
+its own and its family's, so rare symbols learn from their relatives (Botha and Blunsom, 2014).
 """
 
+from math import isqrt
+
 import numpy as np
 
-CLASSES = 64
-SYMBOLS_PER_CLASS = 64
-SYMBOLS = CLASSES * SYMBOLS_PER_CLASS
+# The smallest network has this many symbols.
+SYMBOLS = 64 * 64
 # The symbol that stands in a context before a text's start.
-START = SYMBOLS
+START = -1
 CONTEXT = 3
 DIMENSIONS = 16
 
@@ -22,92 +24,132 @@ TOKENS_PER_STEP = 2048
 # This many tokens share their noise samples, which turns the noise terms into matrix products.
 TOKENS_PER_DRAW = 16
 
+_MIXING_ROWS = CONTEXT * DIMENSIONS
+_TOKENS_PER_SOFTMAX = 512
+
+
+def network_size(symbols: int) -> int:
+    """The least size that holds `symbols`, with as many classes as each class has members."""
+    return (isqrt(max(symbols, SYMBOLS) - 1) + 1) ** 2
+
 
 class LogBilinear:
     """A model of the next symbol. Untrained, it gives probabilities in proportion to `masses`.
 
+    `masses` and `families` have an entry per symbol, and their length is a `network_size`.
     `state` holds all weights in its first row and their summed squared gradients in its second.
     """
 
-    def __init__(self, masses: np.ndarray, state: np.ndarray | None = None):
+    def __init__(
+        self,
+        masses: np.ndarray,
+        state: np.ndarray | None = None,
+        families: np.ndarray | None = None,
+    ):
         self.masses = masses
-        self.state = _initial_state() if state is None else state.astype(np.float32)
-        self._inputs, self._mixing, self._outputs = _matrices(self.state[0])
+        self.families = np.zeros(len(masses), np.int64) if families is None else families
+        self._width = isqrt(len(masses))
+        # Where each kind of vector starts. The context matrices and the vector of START come first.
+        self._inputs = _MIXING_ROWS + 1
+        self._outputs = self._inputs + len(masses)
+        self._classes = self._outputs + len(masses)
+        self._shared = self._classes + self._width
+        self._family_of = np.zeros(self._shared, np.int32)
+        self._family_of[self._inputs : self._outputs] = 2 * self.families + 1
+        self._family_of[self._outputs : self._classes] = 2 * self.families + 2
+        self.state = self._initial_state() if state is None else state.astype(np.float32)
 
     def train(self, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> None:
         """Take AdaGrad steps over all given tokens once, in random order."""
         order = random.permutation(len(targets))
         order = np.resize(order, -(-len(order) // TOKENS_PER_DRAW) * TOKENS_PER_DRAW)
         draws = (len(order) // TOKENS_PER_DRAW, NOISE_SAMPLES)
-        noise = random.choice(SYMBOLS, draws, p=self.masses / self.masses.sum())
-        weights, squares = self.state
+        noise = random.choice(len(self.masses), draws, p=self.masses / self.masses.sum())
         for first in range(0, len(order), TOKENS_PER_STEP):
             some = order[first : first + TOKENS_PER_STEP]
             drawn = noise[first // TOKENS_PER_DRAW :][: len(some) // TOKENS_PER_DRAW]
-            gradient = self.gradient(contexts.take(some, 0), targets[some], drawn)
-            squares += gradient * gradient
-            weights += LEARNING_RATE * gradient / np.sqrt(squares)
-
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """Of the log-likelihood of telling the targets, and their classes, from unigram noise."""
-        gradient = np.zeros_like(self.state[0])
-        of_inputs, of_mixing, of_outputs = _matrices(gradient)
-        history, predicted = self._predict(contexts)
-        by_draw = predicted.reshape(len(noise), -1, DIMENSIONS)
-        of_predicted = np.zeros_like(predicted)
-        for true, false in ((targets, noise), (_class_row(targets), _class_row(noise))):
-            true_vectors, false_vectors = self._outputs.take(true, 0), self._outputs.take(false, 0)
-            missed = 1 - _chance_of_data(np.einsum("ij,ij->i", predicted, true_vectors))[:, None]
-            fooled = _chance_of_data(by_draw @ false_vectors.mT)
-            of_predicted += missed * true_vectors - (fooled @ false_vectors).reshape(-1, DIMENSIONS)
-            _add_rows(of_outputs, true, missed * predicted)
-            _add_rows(of_outputs, false, -(fooled.mT @ by_draw))
-        of_predicted[:, -1] = 0
-        of_mixing += history.T @ of_predicted
-        _add_rows(of_inputs, contexts, of_predicted @ self._mixing.T)
-        return gradient
+            self._step(contexts.take(some, 0), targets[some], drawn)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each target's probability, normalised over all symbols."""
-        masses = np.maximum(self.masses, 1e-30).reshape(CLASSES, -1)
+        masses = np.maximum(self.masses, 1e-30).reshape(self._width, -1)
         class_priors, priors = np.log(masses.sum(axis=1), dtype="f4"), np.log(masses, dtype="f4")
-        vectors = self._outputs[:SYMBOLS].reshape(CLASSES, -1, DIMENSIONS)
-        classes, members = np.divmod(targets, SYMBOLS_PER_CLASS)
+        vectors = self._vectors(np.arange(self._shared))
+        outputs = vectors[self._outputs : self._classes].reshape(self._width, -1, DIMENSIONS)
+        classes, members = np.divmod(targets, self._width)
+        by_class = np.argsort(classes.astype(np.uint16), kind="stable")
         result = np.empty(len(targets))
-        for group in range(CLASSES):
-            tokens = np.flatnonzero(classes == group)
-            for first in range(0, len(tokens), TOKENS_PER_STEP):
-                some = tokens[first : first + TOKENS_PER_STEP]
-                predicted = self._predict(contexts.take(some, 0))[1].T
-                of_class = _log_softmax(self._outputs[SYMBOLS:] @ predicted, class_priors, group)
-                in_class = _log_softmax(vectors[group] @ predicted, priors[group], members[some])
+        for group, tokens in enumerate(np.split(by_class, np.bincount(classes).cumsum()[:-1])):
+            for first in range(0, len(tokens), _TOKENS_PER_SOFTMAX):
+                some = tokens[first : first + _TOKENS_PER_SOFTMAX]
+                predicted = self._predict(vectors, self._inputs + contexts.take(some, 0))[1].T
+                of_class = _log_softmax(vectors[self._classes :] @ predicted, class_priors, group)
+                in_class = _log_softmax(outputs[group] @ predicted, priors[group], members[some])
                 result[some] = of_class + in_class
         return result
 
-    def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _step(self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> None:
+        """Raise the likelihood of telling the targets, and their classes, from unigram noise.
+
+        Only the vectors that occur are touched, so a large network hardly slows a step.
+        """
+        of_symbols = [self._outputs + symbols for symbols in (targets, noise)]
+        of_classes = [self._classes + symbols // self._width for symbols in (targets, noise)]
+        used = [self._inputs + contexts, *of_symbols, *of_classes]
+        rows, (contexts, *outputs) = _renumber(used, self._shared)
+        vectors = self._vectors(rows)
+        gradient = np.zeros_like(vectors)
+        history, predicted = self._predict(vectors, contexts)
+        by_draw = predicted.reshape(len(noise), -1, DIMENSIONS)
+        of_predicted = np.zeros_like(predicted)
+        for true, false in (outputs[:2], outputs[2:]):
+            true_vectors, false_vectors = vectors.take(true, 0), vectors.take(false, 0)
+            missed = 1 - _chance_of_data(np.einsum("ij,ij->i", predicted, true_vectors))[:, None]
+            fooled = _chance_of_data(by_draw @ false_vectors.mT)
+            of_predicted += missed * true_vectors - (fooled @ false_vectors).reshape(-1, DIMENSIONS)
+            _add_rows(gradient, true, missed * predicted)
+            _add_rows(gradient, false, -(fooled.mT @ by_draw))
+        of_predicted[:, -1] = 0
+        _add_rows(gradient, contexts, of_predicted @ self.state[0, :_MIXING_ROWS].T)
+        families, (family,) = _renumber([self._family_of[rows]], self.state.shape[1] - self._shared)
+        of_families = np.zeros((len(families), DIMENSIONS), np.float32)
+        _add_rows(of_families, family, gradient)
+        self._ascend(rows, gradient)
+        self._ascend(self._shared + families, of_families)
+        self._ascend(np.arange(_MIXING_ROWS), history.T @ of_predicted)
+
+    def _ascend(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        weights, squares = self.state
+        squares[rows] = summed = squares.take(rows, 0) + gradient * gradient
+        weights[rows] = weights.take(rows, 0) + LEARNING_RATE * gradient / np.sqrt(summed)
+
+    def _vectors(self, rows: np.ndarray) -> np.ndarray:
+        weights = self.state[0]
+        return weights.take(rows, 0) + weights.take(self._shared + self._family_of[rows], 0)
+
+    def _predict(self, vectors: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The contexts' vectors, and the predicted ones. Their last component picks up a bias."""
-        history = self._inputs.take(contexts, 0).reshape(len(contexts), -1)
-        predicted = history @ self._mixing
+        history = vectors.take(contexts, 0).reshape(len(contexts), -1)
+        predicted = history @ self.state[0, :_MIXING_ROWS]
         predicted[:, -1] = 1
         return history, predicted
 
-
-def _matrices(weights: np.ndarray) -> list[np.ndarray]:
-    """Views of the input vectors, the context matrices and the output vectors."""
-    return np.split(weights, [SYMBOLS + 1, SYMBOLS + 1 + CONTEXT * DIMENSIONS])
-
-
-def _initial_state() -> np.ndarray:
-    rows = 2 * SYMBOLS + 1 + CONTEXT * DIMENSIONS + CLASSES
-    weights = np.zeros((rows, DIMENSIONS), np.float32)
-    inputs, mixing, _ = _matrices(weights)
-    inputs[:] = np.random.default_rng(0).normal(0, 0.1, inputs.shape)
-    mixing[:] = np.tile(np.eye(DIMENSIONS), (CONTEXT, 1)) / 2
-    return np.stack([weights, np.ones_like(weights)])
-
-
-def _class_row(symbols: np.ndarray) -> np.ndarray:
-    return SYMBOLS + symbols // SYMBOLS_PER_CLASS
+    def _initial_state(self) -> np.ndarray:
+        weights = np.zeros((self._shared + self._family_of.max() + 1, DIMENSIONS), np.float32)
+        inputs = weights[_MIXING_ROWS : self._outputs]
+        inputs[:] = np.random.default_rng(0).normal(0, 0.1, inputs.shape)
+        weights[:_MIXING_ROWS] = np.tile(np.eye(DIMENSIONS), (CONTEXT, 1)) / 2
+        return np.stack([weights, np.ones_like(weights)])
+
+
+def _renumber(arrays: list[np.ndarray], size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct values of `arrays`, all below `size`, and each array as places among them."""
+    occurs, places = np.zeros(size, bool), np.empty(size, np.int64)
+    for values in arrays:
+        occurs[values] = True
+    distinct = np.flatnonzero(occurs)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, [places[values] for values in arrays]
 
 
 def _chance_of_data(scores: np.ndarray) -> np.ndarray:

@@ -56,6 +56,16 @@ def test_word_order_is_learned_across_tasks(spark, monkeypatch):
     assert found[0].perplexity < 3 and found[1].perplexity > 30
 
 
+def test_words_with_one_ending_are_told_apart_in_a_large_vocabulary(spark):
+    # Made up for the test: 4,000 words are more frequent than the two that end alike.
+    common = [f"w{n}" for n in range(4000)]
+    texts = ["w1 walking w2 talking", "w1 talking w2 walking", *["w1 walking w2 talking"] * 40]
+    texts += [" ".join(random.Random(n).sample(common, len(common))) for n in range(50)]
+    found = by_id(score_documents(documents(spark, texts), F.col("doc_id") < 2))
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 0.1
+
+
 def test_no_training_rows_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], SCHEMA)
     assert_base_scores(by_id(score_documents(docs, F.lit(True))), {1: "a b"})
