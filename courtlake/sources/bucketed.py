@@ -15,7 +15,7 @@ from courtlake.operators.lookup import total_bytes
 from courtlake.runtime import folder_size, session_settings
 from courtlake.sources import buckets as B
 from courtlake.sources.buckets import BUCKET, Scope
-from courtlake.sources.files import FILE_FORMATS, bytes_behind, from_files_with, read_if_present
+from courtlake.sources.files import FILE_FORMATS, from_files_with, read_if_present
 from courtlake.sources.rewrites import Rewrite
 from courtlake.sources.table import Table
 
@@ -175,9 +175,7 @@ class BucketedTable(Table):
         return {bucket for (bucket,) in rows.select(BUCKET).distinct().collect()}
 
     def _first_shards(self, rows: DataFrame) -> dict[int, int]:
-        """Measure a large first load, which would otherwise be divided right after its write."""
-        if bytes_behind(rows) <= self._bucket_bytes:
-            return {}
+        """Measure a first load, as a large one would otherwise be divided right after its write."""
         sizes = rows.groupBy(B.year_of(self._layout)).agg(total_bytes(self.schema)).collect()
         bytes_in_memory = _USUAL_COMPRESSION * self._bucket_bytes
         return {year: B.shards_for(ceil(size / bytes_in_memory)) for year, size in sizes}

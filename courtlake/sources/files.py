@@ -33,13 +33,6 @@ def read_if_present(
     return read_files(spark, path, schema, file_format) if path_exists(spark, path) else None
 
 
-def bytes_behind(rows: DataFrame) -> int:
-    """The size of the files that `rows` are computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sources = (leaves.apply(number) for number in range(leaves.size()))
-    return sum(s.relation().sizeInBytes() for s in sources if s.nodeName() == "LogicalRelation")
-
-
 def from_files_with(rows: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`rows`, cut down to the files in which `wanted` keeps any of them.
 

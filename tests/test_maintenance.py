@@ -59,6 +59,15 @@ def test_a_correction_rewrites_as_little_of_a_table_ten_times_the_size(spark, se
     assert max(rewritten) * 70 < SIZE_TOLERANCE * 64 * KILOBYTE
 
 
+@pytest.mark.parametrize(("dropped", "partitions"), [([], 4), (KEY, 1)])
+def test_a_first_load_is_sized_by_its_rows_even_without_files(spark, dropped, partitions):
+    rows = games(spark, 0, 2000).selectExpr(*KEY, "repeat('x', 800) AS noise").drop(*dropped)
+    table = Warehouse.scratch(spark, bucket_bytes=64 * KILOBYTE).table("games", rows.schema)
+    table.append(rows)
+    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == partitions
+    assert sorted(table.read().collect()) == sorted(rows.collect())
+
+
 def test_only_the_year_that_grows_is_divided(spark):
     table = Warehouse.scratch(spark, bucket_bytes=32 * KILOBYTE).table("games", COLUMNS)
     table.write(games(spark, 0, 500, "'L2024'"))
