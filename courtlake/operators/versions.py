@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtlake.operators.lookup import Lookup
+
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row, so that shuffles needn't carry columns only to compare them.
@@ -16,6 +18,30 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})")
 
 
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows` into some whose `keys` occur only once, and the rest. Nulls are equal.
+
+    Only hashes are shuffled, so that just the rest has to be grouped. A collision merely adds to
+    the rest, and if the repeats are too many to broadcast it is all rows. `rows` are read more
+    than once and must be the same each time.
+    """
+    marked = rows.withColumn("_hash", fingerprint(keys))
+    repeated = Lookup(marked.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if repeated.is_empty:
+        return rows, rows.limit(0)
+    if not repeated.fits_broadcast:
+        return rows.limit(0), rows
+    single, rest = (repeated.join(marked, ["_hash"], how) for how in ("left_anti", "left_semi"))
+    return single.drop("_hash"), rest.drop("_hash")
+
+
+def without_repeats(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The same as `dropDuplicates`, but only rows that may be repeats are shuffled."""
+    keys = list(keys or rows.columns)
+    single, rest = split_repeats(rows, keys)
+    return single.union(rest.dropDuplicates(keys))
+
+
 def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`columns` of each distinct row, where all columns decide what is distinct."""
     marked = rows.select(*columns, fingerprint(rows.columns).alias("_version"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtlake.operators.frames import union_all
 from courtlake.operators.lookup import Lookup
-from courtlake.operators.versions import fingerprint
+from courtlake.operators.versions import split_repeats
 from courtlake.runtime import checkpoint, concurrently
 from courtlake.schemas import BOX_SCORES
 from courtlake.sources.table import Table
@@ -66,18 +66,21 @@ def rows_per_game(warehouse: Warehouse, name: str) -> DataFrame:
 
 def contents(warehouse: Warehouse) -> DataFrame:
     """Per silver table and game: its `stored_rows`, its `distinct_rows` and any `points`."""
-    game = ["table_name", "season_code", "game_id"]
+    game = ["season_code", "game_id"]
 
     def narrow(table_name: str, rows: DataFrame) -> DataFrame:
-        marks = {"table_name": F.lit(table_name), "row": fingerprint(rows.columns)}
-        return rows.withColumns(marks).select(*game, "row", *({"points"} & set(rows.columns)))
+        stored = rows.selectExpr(*game, "1 AS stored", *({"points"} & set(rows.columns)))
+        _, rest = split_repeats(rows, rows.columns)
+        repeats = rest.groupBy(*rows.columns).count().selectExpr(*game, "count - 1 AS repeats")
+        return union_all([stored, repeats]).withColumn("table_name", F.lit(table_name))
 
+    steps = (partial(narrow, name, table.read()) for name, table in warehouse.silver.items())
     return (
-        union_all(narrow(name, table.read()) for name, table in warehouse.silver.items())
-        .groupBy(*game)
+        union_all(concurrently(warehouse.spark, *steps))
+        .groupBy("table_name", *game)
         .agg(
-            F.expr("count(*) AS stored_rows"),
-            F.expr("count(DISTINCT row) AS distinct_rows"),
+            F.expr("count(stored) AS stored_rows"),
+            F.expr("count(stored) - zeroifnull(sum(repeats)) AS distinct_rows"),
             F.expr("sum(points) AS points"),
         )
     )

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_settings_lock = Lock()
+_blocks_using: Counter[str] = Counter()
+_sessions_given: dict[str, list[SparkSession]] = {}
+
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. They also run in any other session."""
@@ -28,15 +34,25 @@ def session_builder(name: str) -> SparkSession.Builder:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those `settings` that the session leaves open, until the block ends."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply those `settings` that the session leaves open, until the block ends.
+
+    Where blocks overlap in several threads, a setting stays until the last of them has ended.
+    """
+    with _settings_lock:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                _sessions_given.setdefault(name, []).append(spark)
+        _blocks_using.update(settings.keys())
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            _blocks_using.subtract(settings.keys())
+            for name in settings:
+                if not _blocks_using[name]:
+                    for session in _sessions_given.pop(name, []):
+                        session.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -27,6 +27,10 @@ SIZE_TOLERANCE = 2
 
 _USUAL_COMPRESSION = 8
 _BUCKETS_TO_WEIGH = 8
+# With only one open file, a task would first sort all its rows by bucket.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# An open file buffers one row group, and no reader can take less than one.
+_ROW_GROUP_BYTES = 16 * 2**20
 
 
 class BucketedTable(Table):
@@ -90,17 +94,18 @@ class BucketedTable(Table):
                 OR count(*) > ceil({SIZE_TOLERANCE} * sum(bytes) / {file_bytes}) AS is_uneven""")
         )
         if buckets := self._buckets_of(uneven.where("is_uneven")):
-            rows = self._scan(B.in_buckets(buckets)).repartition(BUCKET)
-            rewrite = Rewrite.prepare(self._location, rows.sortWithinPartitions(BUCKET), buckets)
+            rewrite = Rewrite.prepare(self._location, self._scan(B.in_buckets(buckets)), buckets)
             _, stored_bytes = folder_size(self.spark, rewrite.folder)
             rows_per_file = ceil(rewrite.rows.count() * file_bytes / stored_bytes)
             limit = {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}
+            task = F.array_position(F.lit(sorted(buckets)), F.col(BUCKET)).cast("int") - 1
             with session_settings(self.spark, limit):
-                self._publish(rewrite, rewrite.rows.repartition(BUCKET))
+                self._publish(rewrite, rewrite.rows.repartitionById(len(buckets), task))
 
     def _definition(self) -> str:
         return f"""({self.schema.toDDL()}, {BUCKET} BIGINT) USING {self._format}
-            OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({BUCKET})"""
+            OPTIONS (partitionOverwriteMode 'dynamic', 'parquet.block.size' '{_ROW_GROUP_BYTES}')
+            PARTITIONED BY ({BUCKET})"""
 
     def _candidates(self, scope: Scope, keys: Sequence[str]) -> DataFrame:
         unfinished = Rewrite.unfinished(self.spark, self._location)
@@ -208,7 +213,8 @@ class BucketedTable(Table):
 
     def _write(self, placed: DataFrame, overwrite: bool = False) -> None:
         """Append rows that have their bucket, or replace exactly the buckets in which they fall."""
-        placed.write.insertInto(self.name, overwrite=overwrite)
+        with session_settings(placed.sparkSession, _OPEN_FILES):
+            placed.write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a copy of the session, so this one must list the files again.
         self.spark.catalog.refreshTable(self.name)
         log.info("%s: %s", self.name, "rewrote buckets" if overwrite else "appended rows")
