@@ -117,7 +117,12 @@ class BucketedTable(Table):
         return from_files_with(stored, lambda rows: scope.join(rows, keys, "left_semi"))
 
     def _insert(self, rows: DataFrame) -> None:
-        shards = B.shards_of(self._settled_buckets()) or self._first_shards(rows)
+        self._extend(rows, B.shards_of(self._settled_buckets()) or self._first_shards(rows))
+
+    def _insert_first(self, rows: DataFrame, sized_as: DataFrame) -> None:
+        self._extend(rows, B.shards_of(self._settled_buckets()) or self._first_shards(sized_as))
+
+    def _extend(self, rows: DataFrame, shards: dict[int, int]) -> None:
         self._write(_gathered(self._placed(rows, shards), shards))
         self._divide_large_buckets()
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from courtlake.operators.frames import has_rows
 from courtlake.operators.lookup import Lookup
-from courtlake.operators.versions import rows_not_in
+from courtlake.operators.versions import rows_not_in, without_repeats
 from courtlake.sources.buckets import Scope
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ class Table(ABC):
         """
         rows = self._own_columns(rows)
         if not self.exists():
-            self._start_with(rows if free_of_repeats else rows.distinct())
+            self._start_with(rows if free_of_repeats else without_repeats(rows), sized_as=rows)
         elif self._is_distinct():
             self._insert_lacking(rows, free_of_repeats)
         elif has_rows(rows):
@@ -179,10 +179,16 @@ class Table(ABC):
     def _has_been_written(self) -> bool:
         return has_rows(self.read())
 
-    def _start_with(self, rows: DataFrame, known_distinct: bool = True) -> None:
+    def _insert_first(self, rows: DataFrame, sized_as: DataFrame) -> None:
+        """Fill the new table. `sized_as` are rows of about that size, which cost less to read."""
+        self._insert(rows)
+
+    def _start_with(
+        self, rows: DataFrame, known_distinct: bool = True, sized_as: DataFrame | None = None
+    ) -> None:
         """Create the table, and take that back without `rows`: asking first would cost a pass."""
         self._register(known_distinct)
-        self._insert(rows)
+        self._insert_first(rows, rows if sized_as is None else sized_as)
         if not self._has_been_written():
             self.spark.sql(f"DROP TABLE {self.name}")
             log.info("%s: nothing to write", self.name)

@@ -2,10 +2,15 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from courtlake import schemas
+from courtlake.operators import versions
+from courtlake.plans import queries
 from courtlake.plans.compaction import compact_tables
 from courtlake.runtime import session_settings
-from tests.rows import frame, line, values
+from tests.rows import fetched_game, frame, line, values, write_snapshot
 from tests.work import measured
 
 ROWS = 400
@@ -42,3 +47,23 @@ def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get("courtlake.example", None) == "on"
     assert spark.conf.get("courtlake.example", None) is None
+
+
+@pytest.mark.parametrize("hardship", [None, "collisions", "no broadcast"])
+def test_repeats_are_removed_exactly(spark, monkeypatch, hardship):
+    if hardship == "collisions":
+        monkeypatch.setattr(versions, "fingerprint", lambda columns: F.xxhash64(*columns) % 2)
+    if hardship == "no broadcast":
+        monkeypatch.setattr("courtlake.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    rows = spark.sql("VALUES (1, 2), (1, 2), (1, 3), (5, NULL), (NULL, 5), (NULL, 5) AS t(a, b)")
+    distinct = versions.without_repeats(rows)
+    assert values(distinct, "a", "b") == [(1, 2), (1, 3), (5, None), (None, 5)]
+
+
+def test_a_scheduled_load_shuffles_only_the_repeats_of_imported_silver(spark, tmp_path):
+    stored = wide_lines() + wide_lines([1, 2])
+    folder = write_snapshot(tmp_path, box_scores=stored, api_responses=fetched_game(1))
+    with measured(spark) as work:
+        games = queries.ingest_current_season(spark, folder)
+        assert values(games, "sum(box_score_rows)") == [ROWS + 2]
+    assert work.shuffled < TABLE_BYTES / 4
