@@ -208,13 +208,14 @@ class Table(ABC):
         games = games_in(rows)
         if games.is_empty:
             return
-        stored = of(games, self._candidates(games, keys))
+        known = games_in(of(games, self._candidates(games, keys)))
+        lacking = rows if known.is_empty else of(known, rows, "left_anti")
         if not free_of_repeats:
-            rows = rows_not_in(rows, stored)
-        elif not (known := games_in(stored)).is_empty:
+            lacking = without_repeats(lacking)
+        if not known.is_empty:
             reloaded = rows_not_in(of(known, rows), of(known, self._candidates(known, keys)))
-            rows = of(known, rows, "left_anti").union(reloaded)
-        self._insert(rows)
+            lacking = lacking.union(reloaded)
+        self._insert(lacking)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)

@@ -67,3 +67,12 @@ def test_a_scheduled_load_shuffles_only_the_repeats_of_imported_silver(spark, tm
         games = queries.ingest_current_season(spark, folder)
         assert values(games, "sum(box_score_rows)") == [ROWS + 2]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_a_batch_for_gold_shuffles_only_repeats_and_games_that_are_stored(spark, tmp_path):
+    batch = wide_lines([0, ROWS, *range(ROWS, 2 * ROWS)], points=2) + wide_lines([1])
+    folder = write_snapshot(tmp_path, box_scores=wide_lines(), box_score_batch=batch)
+    with measured(spark) as work:
+        gold = queries.gold_refresh_touched_players(spark, folder)
+        assert values(gold, "points_average") == [1.0, 1.0, 1.0, 1.0, 1.01]
+    assert work.shuffled < TABLE_BYTES / 4
