@@ -10,7 +10,17 @@ from courtlake.operators import versions
 from courtlake.plans import queries
 from courtlake.plans.compaction import compact_tables
 from courtlake.runtime import session_settings
-from tests.rows import fetched_game, frame, line, values, write_snapshot
+from tests.rows import (
+    boxscore_doc,
+    entry,
+    fetched_game,
+    frame,
+    header_doc,
+    line,
+    response,
+    values,
+    write_snapshot,
+)
 from tests.work import measured
 
 ROWS = 400
@@ -76,3 +86,14 @@ def test_a_batch_for_gold_shuffles_only_repeats_and_games_that_are_stored(spark,
         gold = queries.gold_refresh_touched_players(spark, folder)
         assert values(gold, "points_average") == [1.0, 1.0, 1.0, 1.0, 1.01]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_a_replay_of_bronze_leaves_stored_games_in_place(spark, tmp_path):
+    listed_twice = boxscore_doc([entry("P8"), entry("P8")], [entry("P9")])
+    answers = [response(1, "Header", header_doc()), response(1, "Boxscore", listed_twice)]
+    documents = [answer | {"raw_json": answer["body"]} for answer in answers]
+    folder = write_snapshot(tmp_path, box_scores=wide_lines(), raw_documents=documents)
+    with measured(spark) as work:
+        gained = queries.recover_silver_from_bronze(spark, folder)
+        assert values(gained, "rows_before", "rows_added") == [(0, 1), (1, 2)]
+    assert work.shuffled < TABLE_BYTES / 4
