@@ -10,6 +10,7 @@ from courtlake.operators import versions
 from courtlake.plans import queries
 from courtlake.plans.compaction import compact_tables
 from courtlake.runtime import session_settings
+from courtlake.streaming import queries as streams
 from tests.rows import (
     boxscore_doc,
     entry,
@@ -37,6 +38,13 @@ def wide_lines(codes=range(ROWS), **changes):
     return [line(code, f"P{code % 5}", game=noise(code), **changes) for code in codes]
 
 
+def wide_answers(points=2, **where):
+    for code in range(1, ROWS + 1):
+        boxscore = boxscore_doc([entry(Dorsal=noise(code), Points=points)])
+        yield response(code, "Header", header_doc(), **where)
+        yield response(code, "Boxscore", boxscore, **where)
+
+
 def test_compaction_moves_rows_once_and_sorts_none(spark, warehouse):
     table = warehouse.box_scores
     for codes in (range(ROWS // 2), range(ROWS // 2, ROWS)):
@@ -97,3 +105,11 @@ def test_a_replay_of_bronze_leaves_stored_games_in_place(spark, tmp_path):
         gained = queries.recover_silver_from_bronze(spark, folder)
         assert values(gained, "rows_before", "rows_added") == [(0, 1), (1, 2)]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_the_warehouse_stream_shuffles_no_documents(spark, tmp_path):
+    folder = write_snapshot(tmp_path, api_responses=wide_answers())
+    with measured(spark) as work:
+        gold = streams.stream_warehouse_refresh(spark, folder)
+        assert values(gold, "player_id", "points_average") == [("P1", 2.0)]
+    assert work.shuffled < TABLE_BYTES / 4
