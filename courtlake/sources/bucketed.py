@@ -131,7 +131,8 @@ class BucketedTable(Table):
 
     def _replace_all(self, rows: DataFrame) -> None:
         if outdated := self._settled_buckets():
-            self._rewrite(self._placed(rows, B.shards_of(outdated)), outdated)
+            shards = B.shards_of(outdated)
+            self._rewrite(_gathered(self._placed(rows, shards), shards), outdated)
             self._divide_large_buckets()
         else:
             self._insert(rows)
@@ -140,16 +141,18 @@ class BucketedTable(Table):
         """Only buckets that lose a row are rewritten, and the others are appended to."""
         if not (stored := self._settled_buckets()):
             return self._insert(rows)
-        placed = self._placed(rows, B.shards_of(stored))
+        shards = B.shards_of(stored)
+        placed = self._placed(rows, shards)
         replaced = scope.join(self._candidates(scope, keys), keys, "left_semi")
         effects = replaced.selectExpr(BUCKET, "true").union(placed.selectExpr(BUCKET, "false"))
         effects = effects.distinct().collect()
         losing = {bucket for bucket, loses in effects if loses}
         if losing:
             kept = scope.join(self._scan(B.in_buckets(losing)), keys, "left_anti")
-            self._rewrite(placed.where(B.in_buckets(losing)).unionByName(kept), losing)
+            added = _gathered(placed.where(B.in_buckets(losing)), shards)
+            self._rewrite(added.unionByName(kept), losing)
         if extended := {bucket for bucket, _ in effects} - losing:
-            self._write(_gathered(placed.where(B.in_buckets(extended)), B.shards_of(stored)))
+            self._write(_gathered(placed.where(B.in_buckets(extended)), shards))
         self._divide_large_buckets()
 
     @cached_property
@@ -203,16 +206,16 @@ class BucketedTable(Table):
         if grown:
             moves = F.col(BUCKET) != B.season_bucket(self._layout, grown)
             if divided := self._buckets_of(self._scan(B.of_years(grown)).where(moves)):
-                self._rewrite(self._placed(self._scan(B.in_buckets(divided)), grown), divided)
+                placed = self._placed(self._scan(B.in_buckets(divided)), grown)
+                self._rewrite(_gathered(placed, grown), divided)
 
     def _rewrite(self, placed: DataFrame, outdated: Collection[int]) -> None:
+        """`placed` must be gathered by bucket, as rows that come straight from the table are."""
         self._publish(Rewrite.prepare(self._location, placed, outdated))
 
     def _publish(self, rewrite: Rewrite, arranged: DataFrame | None = None) -> None:
         """Put a rewrite's rows in place, divided among the tasks as `arranged` if that is given."""
-        if arranged is None:
-            arranged = _gathered(rewrite.rows, B.shards_of(rewrite.buckets))
-        self._write(arranged, overwrite=True)
+        self._write(rewrite.rows if arranged is None else arranged, overwrite=True)
         self._clear(rewrite.emptied)
         rewrite.close()
 

@@ -10,6 +10,7 @@ from courtlake.operators import versions
 from courtlake.plans import queries
 from courtlake.plans.compaction import compact_tables
 from courtlake.runtime import session_settings
+from courtlake.sources.bucketed import BucketedTable
 from courtlake.streaming import queries as streams
 from tests.rows import (
     boxscore_doc,
@@ -113,3 +114,14 @@ def test_the_warehouse_stream_shuffles_no_documents(spark, tmp_path):
         gold = streams.stream_warehouse_refresh(spark, folder)
         assert values(gold, "player_id", "points_average") == [("P1", 2.0)]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_stopped_corrections_do_not_shuffle_the_rows_that_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(BucketedTable, "_first_shards", lambda *_: {2025: 64})
+    batch = wide_lines([7], points=3)
+    folder = write_snapshot(tmp_path, box_scores=wide_lines(), box_score_batch=batch)
+    with measured(spark) as work:
+        players = queries.corrections_survive_stop(spark, folder)
+        assert values(players, "sum(silver_rows)", "sum(silver_points)") == [(ROWS, 3)]
+    # The first load deals its rows into shards.
+    assert work.shuffled < 1.5 * TABLE_BYTES
