@@ -1,17 +1,23 @@
 """Every version of each box-score row, so that silver can be read as of any past run."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtlake.feed import flatten
-from courtlake.feed.documents import documents_by_game
+from courtlake.feed.documents import RECENCY, answered, documents_by_game
 from courtlake.feed.games import parse_documents
+from courtlake.operators.lookup import total_bytes
+from courtlake.operators.versions import split_repeats
 from courtlake.schemas import BOX_SCORES, BOXSCORE, GAME_KEY, HEADER, STRING, schema
 from courtlake.sources.table import Table
 from courtlake.sources.warehouse import Warehouse
 
 HISTORY = StructType([*BOX_SCORES, *schema(valid_from=STRING, valid_to=STRING)])
+# A task sorts its games' documents and their rows, which are many times their compressed size.
+BYTES_PER_TASK = 64 * 2**20
 
 _APIS = (HEADER, BOXSCORE)
 
@@ -57,7 +63,7 @@ def _documents_after_each_run(responses: DataFrame) -> DataFrame:
 
     Copies and retries are reduced first, so a game has no more rows than the client had runs.
     """
-    fetched = documents_by_game(responses, _APIS, [*GAME_KEY, "ingestion_time"])
+    fetched = documents_by_game(_dealt_by_game(responses), _APIS, [*GAME_KEY, "ingestion_time"])
     runs = Window.partitionBy(*GAME_KEY).orderBy("ingestion_time")
 
     def newest(api: str) -> Column:
@@ -72,3 +78,14 @@ def _documents_after_each_run(responses: DataFrame) -> DataFrame:
         F.lead("ingestion_time").over(runs).alias("next_time"),
         *map(newest, names),
     ).select(*GAME_KEY, "run", "time", "next_time", *(f"newest_{name}.*" for name in names))
+
+
+def _dealt_by_game(responses: DataFrame) -> DataFrame:
+    """Each run's last answers, partitioned by game into as many tasks as their bytes call for."""
+    answers = answered(responses, _APIS)
+    (size,) = answers.agg(total_bytes(answers.schema)).first()
+    tasks = max(ceil(size / BYTES_PER_TASK), answers.sparkSession.sparkContext.defaultParallelism)
+    fetch = [*GAME_KEY, "api", "ingestion_time"]
+    single, retried = split_repeats(answers, fetch)
+    last = retried.groupBy(*fetch).agg(F.expr(f"max_by(struct(*), {RECENCY}) AS answer"))
+    return single.union(last.select("answer.*")).repartition(tasks, *GAME_KEY)

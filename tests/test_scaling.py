@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtlake import schemas
 from courtlake.operators import versions
-from courtlake.plans import queries
+from courtlake.plans import history, queries
 from courtlake.plans.compaction import compact_tables
 from courtlake.runtime import session_settings
 from courtlake.sources.bucketed import BucketedTable
@@ -125,3 +125,11 @@ def test_stopped_corrections_do_not_shuffle_the_rows_that_stay(spark, tmp_path,
         assert values(players, "sum(silver_rows)", "sum(silver_points)") == [(ROWS, 3)]
     # The first load deals its rows into shards.
     assert work.shuffled < 1.5 * TABLE_BYTES
+
+
+def test_history_takes_as_many_tasks_as_its_documents_need(spark, monkeypatch):
+    monkeypatch.setattr(history, "BYTES_PER_TASK", TABLE_BYTES // 20)
+    answers = frame(spark, [*wide_answers(), *wide_answers(points=4, day=2)], schemas.RESPONSES)
+    spans = history.box_score_spans(answers).withColumn("task", F.spark_partition_id())
+    ((rows, points, tasks),) = values(spans, "count(*)", "sum(points)", "count(DISTINCT task)")
+    assert (rows, points) == (2 * ROWS, 6 * ROWS) and tasks >= 40
