@@ -148,7 +148,7 @@ class BucketedTable(Table):
         effects = effects.distinct().collect()
         losing = {bucket for bucket, loses in effects if loses}
         if losing:
-            kept = scope.join(self._scan(B.in_buckets(losing)), keys, "left_anti")
+            kept = scope.outside(self._scan(B.in_buckets(losing)), keys)
             added = _gathered(placed.where(B.in_buckets(losing)), shards)
             self._rewrite(added.unionByName(kept), losing)
         if extended := {bucket for bucket, _ in effects} - losing:

@@ -9,7 +9,7 @@ Each year has as many shards as its bytes call for, always a power of two. Rows
 of few shards lie in the same buckets as under more, so the buckets that exist tell the layout.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ BUCKET = "season_bucket"
 BUCKETS_PER_YEAR = 1_000_000
 MAX_SHARDS = 2**19
 CODES_PER_STRIPE = 512
+# The most 64-bit words in the Bloom filter of a scope that is too large to broadcast.
+MAX_FILTER_WORDS = 2**21
 
 # The sets of columns that can decide a row's bucket. A table uses the first that it has.
 _LAYOUTS = (
@@ -86,6 +88,25 @@ class Scope(Lookup):
     def __init__(self, keys: DataFrame, **aggregates: Column):
         super().__init__(keys, years=F.collect_set(year_of(layout_of(keys.columns))), **aggregates)
 
+    def outside(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The `stored` rows whose `keys` aren't in this scope, still gathered by bucket.
+
+        Where the join needs a shuffle, only the rows that pass a Bloom filter take part in it.
+        """
+        if self.fits_broadcast:
+            return self.join(stored, keys, "left_anti")
+        # Equal values of different types have different hashes.
+        alike = [key for key in keys if stored.select(key).dtypes == self.rows.select(key).dtypes]
+        code = f"xxhash64({', '.join(['0', *alike])})"
+        words = min(self.measured["rows"], MAX_FILTER_WORDS)
+        word = F.expr(f"pmod(shiftright({code}, 18), {words}) AS _word")
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (0, 6, 12))
+        bloom = self.rows.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        probed = stored.select("*", word).join(F.broadcast(bloom), "_word", "left")
+        passes = F.expr(f"(({bits}) & ~zeroifnull(_bits)) = 0")
+        cleared, doubtful = (probed.where(c).select(stored.columns) for c in (~passes, passes))
+        return cleared.unionByName(self.join(doubtful, keys, "left_anti").hint("rebalance", BUCKET))
+
     def partitions(
         self, keys: Collection[str], layout: tuple[str, ...], shards: Mapping[int, int]
     ) -> Column:

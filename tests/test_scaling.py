@@ -133,3 +133,17 @@ def test_history_takes_as_many_tasks_as_its_documents_need(spark, monkeypatch):
     spans = history.box_score_spans(answers).withColumn("task", F.spark_partition_id())
     ((rows, points, tasks),) = values(spans, "count(*)", "sum(points)", "count(DISTINCT task)")
     assert (rows, points) == (2 * ROWS, 6 * ROWS) and tasks >= 40
+
+
+@pytest.mark.parametrize(("filter_words", "share_moved"), [(1024, 0.5), (1, 1.5)])
+def test_an_upsert_beyond_a_broadcast_moves_only_rows_that_may_match(
+    spark, tmp_path, monkeypatch, filter_words, share_moved
+):
+    monkeypatch.setattr("courtlake.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("courtlake.sources.buckets.MAX_FILTER_WORDS", filter_words)
+    batch = wide_lines(range(ROWS - 15, ROWS + 5), points=1)
+    folder = write_snapshot(tmp_path, box_scores=wide_lines(), box_score_batch=batch)
+    with measured(spark) as work:
+        table = queries.upsert_box_scores_by_key(spark, folder)
+        assert values(table, "count(*)", "sum(points)") == [(ROWS + 5, 20)]
+    assert work.shuffled < share_moved * TABLE_BYTES
