@@ -1,6 +1,7 @@
 """Jobs neither shuffle nor hold wide rows without need. All rows are made up for the tests."""
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +148,14 @@ def test_an_upsert_beyond_a_broadcast_moves_only_rows_that_may_match(
         table = queries.upsert_box_scores_by_key(spark, folder)
         assert values(table, "count(*)", "sum(points)") == [(ROWS + 5, 20)]
     assert work.shuffled < share_moved * TABLE_BYTES
+
+
+def test_a_requested_reload_leaves_other_games_in_place(spark, tmp_path):
+    request = {"request_id": 1, "competition": "L", "requested_at": datetime(2026, 1, 5)}
+    request |= {"season_codes": ["L2025"], "game_code_start": 1}
+    folder = write_snapshot(
+        tmp_path, box_scores=wide_lines(), api_responses=fetched_game(1), ingest_requests=[request]
+    )
+    with measured(spark) as work:
+        assert values(queries.ingest_requested_reload(spark, folder), "new_box_score_rows") == [2]
+    assert work.shuffled < TABLE_BYTES / 4
