@@ -159,3 +159,11 @@ def test_a_requested_reload_leaves_other_games_in_place(spark, tmp_path):
     with measured(spark) as work:
         assert values(queries.ingest_requested_reload(spark, folder), "new_box_score_rows") == [2]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_the_gold_stream_shuffles_only_repeated_rows(spark, tmp_path):
+    folder = write_snapshot(tmp_path, box_scores=wide_lines() + wide_lines([0, 0], points=41))
+    with measured(spark) as work:
+        gold = streams.stream_gold_player_stats(spark, folder)
+        assert values(gold, "points_average") == [0.0, 0.0, 0.0, 0.0, 1.0]
+    assert work.shuffled < TABLE_BYTES / 4
