@@ -167,3 +167,12 @@ def test_the_gold_stream_shuffles_only_repeated_rows(spark, tmp_path):
         gold = streams.stream_gold_player_stats(spark, folder)
         assert values(gold, "points_average") == [0.0, 0.0, 0.0, 0.0, 1.0]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_a_scheduled_refresh_leaves_stored_games_in_place(spark, tmp_path):
+    answers = fetched_game(1, points=81)
+    folder = write_snapshot(tmp_path, box_scores=wide_lines(), api_responses=answers)
+    with measured(spark) as work:
+        gold = queries.scheduled_refresh_to_gold(spark, folder)
+        assert values(gold, "points_average") == [0.0, 0.0, 0.0, 0.0, 1.0]
+    assert work.shuffled < TABLE_BYTES / 4
