@@ -234,7 +234,7 @@ class Table(ABC):
             TBLPROPERTIES ('{_DISTINCT_PROPERTY}' = {known_distinct})""")
 
     def _rewrite_distinct(self, rows: DataFrame) -> None:
-        self._replace_all(rows.distinct())
+        self._replace_all(without_repeats(rows))
         self._set_distinct(True)
 
     def _admit_repeats(self) -> None:

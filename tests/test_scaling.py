@@ -176,3 +176,11 @@ def test_a_scheduled_refresh_leaves_stored_games_in_place(spark, tmp_path):
         gold = queries.scheduled_refresh_to_gold(spark, folder)
         assert values(gold, "points_average") == [0.0, 0.0, 0.0, 0.0, 1.0]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_removing_repeats_shuffles_only_the_repeats(spark, tmp_path):
+    folder = write_snapshot(tmp_path, box_scores=wide_lines() + wide_lines([1, 1, 2]))
+    with measured(spark) as work:
+        report = queries.dedupe_silver_tables(spark, folder)
+        assert values(report, "rows_after", "rows_removed", "games_affected") == [(ROWS, 3, 2)]
+    assert work.shuffled < TABLE_BYTES / 4
