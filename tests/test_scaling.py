@@ -184,3 +184,11 @@ def test_removing_repeats_shuffles_only_the_repeats(spark, tmp_path):
         report = queries.dedupe_silver_tables(spark, folder)
         assert values(report, "rows_after", "rows_removed", "games_affected") == [(ROWS, 3, 2)]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_a_restarted_load_leaves_earlier_games_in_place(spark, tmp_path):
+    folder = write_snapshot(tmp_path, box_scores=wide_lines(), api_responses=fetched_game(1))
+    with measured(spark) as work:
+        seasons = queries.ingest_restart_after_stop(spark, folder)
+        assert values(seasons, "header_rows", "box_score_rows") == [(1, ROWS + 2)]
+    assert work.shuffled < TABLE_BYTES / 4
