@@ -46,7 +46,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, **parquet_options: object) -> Iterator[Stage]:
+def workspace(
+    spark: SparkSession, compression: str = "zstd", **parquet_options: object
+) -> Iterator[Stage]:
     """Yield a function that stores an intermediate table on shared storage and rereads it.
 
     A stored table outlives any executor, so the shuffle files behind it are released at once.
@@ -57,7 +59,7 @@ def workspace(spark: SparkSession, **parquet_options: object) -> Iterator[Stage]
 
         def stage(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{unique_name('table')}"
-            rows.write.options(**parquet_options).parquet(path, compression="zstd")
+            rows.write.options(**parquet_options).parquet(path, compression=compression)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield stage

@@ -45,14 +45,14 @@ def write_token_store(
     in `unique_documents`; other columns are ignored. An existing store is never overwritten.
     """
     spark = docs.sparkSession
-    with workspace(spark, **_LARGE_ROWS) as stage:
+    with workspace(spark, compression="snappy", **_LARGE_ROWS) as stage:
         blocks = stage(_plain_blocks(docs, encoder, end_id, text_bytes_per_block))
         counts = blocks.selectExpr("inline(arrays_zip(token_ids, counts))")
         table = FrequencyTable.from_counts(_by_key(counts.groupBy("token_ids").sum("counts")))
         shard_sizes = _by_key(blocks.groupBy("shard").sum("size"))
         shared = share(spark, (table, offsets_of(shard_sizes)))
         framed = map_batches(
-            blocks.select("shard", "start", "doc_ids", "lengths", "ids"),
+            blocks.where("size > 0").drop("token_ids", "counts"),
             lambda batch: _frame_blocks(batch, *shared.value),
             "shard int, start bigint, doc_ids array<bigint>, lengths array<bigint>, frame binary",
         )
@@ -100,17 +100,25 @@ def read_token_store(
 
 
 def _plain_blocks(docs: DataFrame, encoder: Encoder, end_id: int, max_bytes: int) -> DataFrame:
-    """Blocks of ids with their histograms. `start` counts within a `shard`, a range of doc_ids."""
+    """Blocks of ids, in as few bytes each as hold them. `start` counts within a `shard`.
+
+    A shard is a range of doc_ids. It ends in an empty block that carries the histogram of its ids.
+    """
     shared = share(docs.sparkSession, encoder)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        start = 0
+        start, counts = 0, np.zeros(0, np.int64)
         for batch in batches:
             ids, lengths = shared.value.encode(batch["text"], end_id)
             shard, doc_ids = batch["shard"][0].as_py(), batch["doc_id"].to_numpy()
-            block = shard, start, len(ids), doc_ids, lengths, *np.unique_counts(ids), bytes(ids)
-            yield [[value] for value in block]
+            packed = ids.astype(np.min_scalar_type(ids.max()).newbyteorder("<")).tobytes()
+            yield [[value] for value in (shard, start, len(ids), doc_ids, lengths, [], [], packed)]
             start += len(ids)
+            earlier, counts = counts, np.bincount(ids, minlength=len(counts))
+            counts[: len(earlier)] += earlier
+        if start:
+            seen = np.flatnonzero(counts)
+            yield [[value] for value in (shard, start, 0, [], [], seen, counts[seen], b"")]
 
     ordered = (
         texts_of(unique_documents(docs))
@@ -126,7 +134,10 @@ def _plain_blocks(docs: DataFrame, encoder: Encoder, end_id: int, max_bytes: int
 
 def _frame_blocks(batch: pa.RecordBatch, table: FrequencyTable, shard_starts: np.ndarray) -> tuple:
     starts = shard_starts[batch["shard"].to_numpy()] + batch["start"].to_numpy()
-    frames = [table.encode(np.frombuffer(ids.as_py(), "<u4")) for ids in batch["ids"]]
+    frames = [
+        table.encode(np.frombuffer(ids, f"<u{len(ids) // size}"))
+        for ids, size in zip((ids.as_buffer() for ids in batch["ids"]), batch["size"].to_pylist())
+    ]
     return batch["shard"], starts, batch["doc_ids"], batch["lengths"], frames
 
 

@@ -7,10 +7,9 @@ stop after it. A text can then be cut there, and its chunks be looked up in a bo
 import json
 import os
 import re
-import struct
 from abc import ABC, abstractmethod
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +19,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from courtlake.llm.arrays import offsets_of, ranges, sums
+from courtlake.llm.memo import Memo
 
-# A full memo takes about 110 MB in each worker.
+# A full memo takes about 70 MB in each worker.
 MEMO_ENTRIES = 700_000
-MAX_MEMO_CHUNK_BYTES = 32
 
 _CHUNKS_PER_CALL = 512
 _SPACES = [chr(point).encode() for point in range(0x3001) if chr(point).isspace()]
@@ -41,40 +40,43 @@ class Encoder(ABC):
 
     def __init__(self, by_word: bool):
         self._by_word = by_word
-        self._memo: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by any `end_id`, and how many each has."""
         chunks, first_chunks = _cut(texts, self._by_word)
         numbered = chunks.dictionary_encode()
-        packed = self._look_up(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        entries = numbered.indices.to_numpy()
+        distinct_ids, starts, sizes = self._look_up(numbered.dictionary)
+        entries = numbered.indices.to_numpy().astype(np.int64)
         counts = sizes[entries]
-        ids = np.frombuffer(b"".join(packed), "<u4")[ranges(offsets_of(sizes)[entries], counts)]
+        ids = distinct_ids[ranges(starts[entries], counts)]
         lengths = sums(counts, first_chunks)
         if end_id is None:
             return ids, lengths
         return np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
 
     @abstractmethod
-    def _tokenize(self, chunks: list[str]) -> list[bytes]:
-        """Each chunk's ids, as little-endian unsigned 32-bit integers."""
-
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        packed = list(map(self._memo.get, chunks))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for some in batched(missing, _CHUNKS_PER_CALL):
-            found = self._tokenize([chunks[number].decode(errors="replace") for number in some])
-            for number, ids in zip(some, found, strict=True):
-                packed[number] = ids
-                if len(chunks[number]) <= MAX_MEMO_CHUNK_BYTES:
-                    self._memo[chunks[number]] = ids
-        # Frequent words turn up early, so a full memo gives up its newest tenth.
-        if len(self._memo) > MEMO_ENTRIES:
-            for _ in range(len(self._memo) - MEMO_ENTRIES * 9 // 10):
-                self._memo.popitem()
-        return packed
+    def _tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All chunks' ids, as little-endian unsigned 32-bit integers, and how many each has."""
+
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(MEMO_ENTRIES)
+
+    def _look_up(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct `chunks`, where each one's start among them, and how many it has."""
+        ids, sizes = self._memo.get(chunks)
+        starts, missing = offsets_of(sizes)[:-1], np.flatnonzero(sizes == 0)
+        if not len(missing):
+            return ids, starts, sizes
+        unknown = chunks.take(missing)
+        found = [
+            self._tokenize([chunk.decode(errors="replace") for chunk in some])
+            for some in batched(unknown.to_numpy(zero_copy_only=False), _CHUNKS_PER_CALL)
+        ]
+        new_ids, new_sizes = map(np.concatenate, zip(*found))
+        self._memo.add(unknown, new_ids, new_sizes)
+        starts[missing], sizes[missing] = len(ids) + offsets_of(new_sizes)[:-1], new_sizes
+        return np.concatenate([ids, new_ids]), starts, sizes
 
 
 class BpeEncoder(Encoder):
@@ -105,9 +107,10 @@ class BpeEncoder(Encoder):
             sizes[id_] = len(added.content.encode())
         return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
-    def _tokenize(self, chunks: list[str]) -> list[bytes]:
+    def _tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
-            return [self._ids(chunk).tobytes() for chunk in chunks]
+            found = [self._ids(chunk) for chunk in chunks]
+            return np.concatenate(found), np.array([len(ids) for ids in found])
         # The library is twice as quick on running text, so chunks are joined where a cut is safe.
         runs = [[]]
         for chunk in chunks:
@@ -118,9 +121,7 @@ class BpeEncoder(Encoder):
                 runs.append([])
         ids = np.concatenate([self._ids("".join(run)) for run in runs if run])
         chunk_starts = offsets_of([len(chunk.encode()) for chunk in chunks])
-        cuts = 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts)
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts))
 
     def _ids(self, text: str) -> np.ndarray:
         (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -147,11 +148,12 @@ class PieceEncoder(Encoder):
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._definition)
 
-    def _tokenize(self, chunks: list[str]) -> list[bytes]:
+    def _tokenize(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # A leading line feed takes the dummy prefix upon itself, and is dropped together with it.
         lead = len(self._processor.encode("\n"))
         led = self._processor.encode([f"\n{chunk}" for chunk in chunks], num_threads=1)
-        return [struct.pack(f"<{len(ids) - lead}I", *ids[lead:]) for ids in led]
+        found = np.array([id_ for ids in led for id_ in ids[lead:]], "<u4")
+        return found, np.array([len(ids) - lead for ids in led])
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

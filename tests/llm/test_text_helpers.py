@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from courtlake.llm.batches import annotate
 from courtlake.llm.corpus import unique_documents, workspace
+from courtlake.llm.memo import MAX_CHUNK_BYTES, Memo
 from courtlake.llm.queries import BYTE_VOCABULARY, PIECE_VOCABULARY
 from courtlake.llm.spans import Spans
 from courtlake.llm.tokens import BpeEncoder, PieceEncoder, public_vocabulary
@@ -103,3 +104,12 @@ def test_workspace_removes_its_tables_and_restores_the_session(spark):
         assert path_exists(spark, files[0])
     assert not path_exists(spark, files[0])
     assert spark.conf.getAll == before
+
+
+def test_the_memo_tells_apart_chunks_with_one_hash(monkeypatch):
+    monkeypatch.setattr("courtlake.llm.memo.hash_pairs", lambda left, _: np.zeros_like(left))
+    longest = b"x" * MAX_CHUNK_BYTES
+    memo, ids = Memo(10), np.arange(5, dtype="<u4")
+    memo.add(pa.array([b"a", longest + b"y", longest], pa.large_binary()), ids, np.array([1, 2, 2]))
+    asked = pa.array([longest, b"a\x00", b"b", longest + b"y", b"a"], pa.large_binary())
+    assert [part.tolist() for part in memo.get(asked)] == [[3, 4, 0], [2, 0, 0, 0, 1]]
