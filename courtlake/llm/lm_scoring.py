@@ -22,6 +22,7 @@ from courtlake.llm.batches import lists, map_batches, map_tasks, share, text_byt
 from courtlake.llm.corpus import unique_documents, workspace
 from courtlake.llm.log_bilinear import CONTEXT, START, SYMBOLS, LogBilinear, network_size
 from courtlake.llm.words import Words
+from courtlake.operators.lookup import total_bytes
 from courtlake.runtime import checkpoint
 
 SMOOTHING = 0.5
@@ -35,6 +36,7 @@ MAX_BROADCAST_TOKEN_BYTES = 32
 _ENDINGS = 1021
 _END_OF_TEXT = b" "
 _MODELS_PER_TASK = 16
+_VOCABULARY_BYTES_PER_TASK = 8 * 2**20
 _VECTORS_PER_ROW = 64
 _CHANGES = "tokens bigint, places binary, changes binary"
 
@@ -228,9 +230,14 @@ def _score(texts: DataFrame, lexicon: _Lexicon, model: LogBilinear) -> DataFrame
 
 
 def _add_rare_tokens(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each task holds a bounded part of the vocabulary, so the occurrences needn't be sorted."""
+    (size,) = vocabulary.agg(total_bytes(vocabulary.schema)).first()
+    usual = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, ceil(size / _VOCABULARY_BYTES_PER_TASK))
     found = (
         scored.selectExpr("explode(rare) AS token", "doc_id")
-        .join(vocabulary, "token")
+        .repartition(tasks, "token")
+        .join(vocabulary.repartition(tasks, "token").hint("shuffle_hash"), "token")
         # A document's tokens now lie in as many tasks, so partial sums would only widen the rows.
         .repartition("doc_id")
         .groupBy("doc_id")

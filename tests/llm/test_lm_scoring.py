@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtlake.llm import queries
-from courtlake.llm.lm_scoring import score_documents
+from courtlake.llm.lm_scoring import _add_rare_tokens, score_documents
 from courtlake.llm.log_bilinear import CONTEXT, SYMBOLS, LogBilinear
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, by_id, documents, prose, words_of
 
@@ -82,3 +82,19 @@ def test_the_model_beats_plain_counts_on_held_out_documents(spark, data_dir):
     held_out = [row for row in found.values() if row.held_out]
     gain = sum(row.score - row.base_score for row in held_out)
     assert gain > 0.05 * sum(row.n_tokens for row in held_out)
+
+
+@pytest.mark.parametrize("bias", [-200, 0, 200])
+def test_probabilities_stay_normalised_whatever_the_size_of_the_scores(bias):
+    model, context = LogBilinear(np.ones(SYMBOLS)), np.tile(np.arange(CONTEXT), (SYMBOLS, 1))
+    model.state[0, :, -1] += bias
+    found = np.exp(model.log_probabilities(context, np.arange(SYMBOLS)))
+    assert found == pytest.approx(1 / SYMBOLS, rel=1e-4)
+
+
+def test_rare_tokens_get_their_counts_without_a_sort(spark, capsys):
+    scored = spark.sql("SELECT 1L doc_id, 0L n_known, 0D of_counts, array(X'61', X'62') rare")
+    counted = _add_rare_tokens(scored, spark.sql("VALUES (X'61', 2L), (X'63', 1L) AS t(token, n)"))
+    counted.explain()
+    assert "ShuffledHashJoin [token" in capsys.readouterr().out
+    assert tuple(counted.first()) == pytest.approx((1, 1, log10(5)))
