@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.llm.arrays import offsets_of, owners, ranges, sums
-from courtlake.llm.batches import lists, map_batches, map_tasks, share, text_bytes
+from courtlake.llm.batches import BYTES_PER_BATCH, lists, map_batches, map_tasks, share, text_bytes
 from courtlake.llm.corpus import unique_documents, workspace
 from courtlake.llm.log_bilinear import CONTEXT, START, SYMBOLS, LogBilinear, network_size
 from courtlake.llm.words import Words
 from courtlake.operators.lookup import total_bytes
-from courtlake.runtime import checkpoint
+from courtlake.runtime import checkpoint, session_settings
 
 SMOOTHING = 0.5
 # Tasks train on their own rows, and their weights are averaged this often in the one pass.
@@ -39,6 +39,13 @@ _MODELS_PER_TASK = 16
 _VOCABULARY_BYTES_PER_TASK = 8 * 2**20
 _VECTORS_PER_ROW = 64
 _CHANGES = "tokens bigint, places binary, changes binary"
+# Spark's batches hold thousands of whole texts, and the reader, Arrow and Python each keep a copy.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BYTES_PER_BATCH),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+# A writer buffers a whole row group. The stored tokens hardly repeat, so a dictionary is no gain.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.enable.dictionary": False}
 
 
 @dataclass(frozen=True)
@@ -74,13 +81,15 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         F.col("doc_id").cast("bigint"), held_out.eqNullSafe(True).alias("held_out"), text_bytes()
     )
     training = texts.where("NOT held_out")
-    with workspace(docs.sparkSession) as stage:
+    with workspace(docs.sparkSession, **_SMALL_ROW_GROUPS) as stage:
         counted = map_batches(training.select("text"), _count_tokens, "token binary, n bigint")
-        vocabulary = stage(counted.groupBy("token").agg(F.expr("sum(n) AS n")))
+        with session_settings(docs.sparkSession, _SMALL_BATCHES):
+            vocabulary = stage(counted.groupBy("token").agg(F.expr("sum(n) AS n")))
         total, distinct = vocabulary.selectExpr("zeroifnull(sum(n))", "count(*)").first()
         lexicon = _frequent_tokens(vocabulary, total)
         model = _train(training, lexicon, _untrained(vocabulary, lexicon))
-        scored = checkpoint(_add_rare_tokens(stage(_score(texts, lexicon, model)), vocabulary))
+        with session_settings(docs.sparkSession, _SMALL_BATCHES):
+            scored = checkpoint(_add_rare_tokens(stage(_score(texts, lexicon, model)), vocabulary))
     base_mass = log10(total + SMOOTHING * (distinct + 1))
     return scored.select(
         "doc_id",

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtlake.llm import queries
+from courtlake.llm import lm_scoring, queries
+from courtlake.llm.batches import BYTES_PER_BATCH, map_batches
 from courtlake.llm.lm_scoring import _add_rare_tokens, score_documents
 from courtlake.llm.log_bilinear import CONTEXT, SYMBOLS, LogBilinear
 from tests.llm.corpora import ODD_TEXTS, SCHEMA, by_id, documents, prose, words_of
@@ -98,3 +99,21 @@ def test_rare_tokens_get_their_counts_without_a_sort(spark, capsys):
     counted.explain()
     assert "ShuffledHashJoin [token" in capsys.readouterr().out
     assert tuple(counted.first()) == pytest.approx((1, 1, log10(5)))
+
+
+def test_long_texts_reach_the_workers_in_small_batches(spark, monkeypatch):
+    def small_only(batches):
+        for batch in batches:
+            if batch.nbytes > 2 * BYTES_PER_BATCH:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    def watched(texts, *arguments):
+        return map_batches(texts.mapInArrow(small_only, texts.schema), *arguments)
+
+    monkeypatch.setattr(lm_scoring, "map_batches", watched)
+    # Made up for the test: 10 MB of text in one task.
+    text = "repeat(concat(repeat('a', 99), ' '), 500) AS text"
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", text)
+    scored = score_documents(docs, F.col("doc_id") > 0).collect()
+    assert [(row.n_tokens, row.n_known) for row in scored] == [(501, 501)] * 200
