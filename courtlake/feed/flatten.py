@@ -10,6 +10,11 @@ from courtlake.feed.games import NOT_JSON, apis_in, figure_fields
 from courtlake.schemas import GAME_KEY
 
 _FROM_HEADER = ("game_id", "round", "phase", "season_code")
+# Spark hashes texts, but compares whole entries pair by pair.
+_DISTINCT_ENTRIES = """if(
+    array_size(array_distinct(entries.player_id)) = array_size(entries),
+    entries,
+    array_distinct(entries))"""
 
 
 def header_rows(games: DataFrame) -> DataFrame:
@@ -39,7 +44,7 @@ def box_score_rows(
     if whole_documents_only:
         games = games.where("boxscore_failure IS NULL")
     # Given a bare column, Spark would convert the entries twice: once to see if there are any.
-    entries = "array_distinct(entries)" if distinct else "coalesce(entries, array())"
+    entries = _DISTINCT_ENTRIES if distinct else "coalesce(entries, array())"
     lines = games.selectExpr(*_FROM_HEADER, *carried, "matchup AS game", f"inline({entries})")
     lines = lines.selectExpr("*", "concat(game_id, '_', player_id) AS game_player_id")
     columns = StructType([*schemas.BOX_SCORES, *(games.schema[name] for name in carried)])

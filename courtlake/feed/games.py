@@ -4,7 +4,7 @@ The outcome is one row per game, from which bronze, silver, the failure records
 rule are all derived without another shuffle or parse. No document can make a job fail.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,8 @@ _WHITE_SPACE = "".join(
     rf"\u{code:04x}" for code in range(0x3001) if chr(code).isspace() and not 0x1C <= code <= 0x1F
 )
 
+_Reader = Callable[[str], str]
+
 
 def parse_games(
     responses: DataFrame, apis: Sequence[str] = APIS, *, with_values: bool = True
@@ -150,43 +152,98 @@ def _read_comparison(games: DataFrame, with_values: bool) -> DataFrame:
 
 def _read_boxscore(games: DataFrame, with_values: bool) -> DataFrame:
     """A Boxscore is read block by block and entry by entry, up to its first fault."""
-    entries = f"array<{J.object_type(_keys(BOX_SCORE_FIELDS))}>"
-    shape = f"""struct<
+    shape = f"struct<{_boxscore_fields(J.object_type(_keys(BOX_SCORE_FIELDS)))}>"
+    boxscore = J.read_document(
+        "boxscore_body", shape, _boxscore(_player_entry(with_values)), _typed_boxscore(with_values)
+    )
+    failure = _failure("boxscore", "boxscore.blocks IS NULL OR fault_block IS NOT NULL")
+    return (
+        _cut_at_first_fault(games.selectExpr("*", f"{boxscore} AS boxscore"))
+        .selectExpr("*", "boxscore.matchup", f"{failure} AS boxscore_failure")
+        .drop("boxscore")
+    )
+
+
+def _boxscore_fields(entry_type: str) -> str:
+    return f"""
         ByQuarter: array<struct<Team: variant>>,
-        Stats: array<struct<Team: variant, PlayersStats: {entries}>>>"""
+        Stats: array<struct<Team: variant, PlayersStats: array<{entry_type}>>>"""
+
+
+def _boxscore(player_entry: str) -> str:
+    """The blocks are null without the outer form, and one block is if it is at fault itself."""
     home, away = (f"get(doc.ByQuarter, {position}).Team" for position in (0, 1))
-    # The blocks are null without the outer form, and one block is null if it is at fault itself.
-    boxscore = f"""struct(
+    return f"""struct(
         concat({J.text(home)}, '-', {J.text(away)}) AS matchup,
         CASE WHEN has_header AND {home} IS NOT NULL AND {away} IS NOT NULL
             THEN transform(doc.Stats, block ->
                 CASE WHEN block.Team IS NOT NULL AND array_size(block.PlayersStats) > 0
-                    THEN transform(block.PlayersStats, entry -> {_player_entry(with_values)})
+                    THEN transform(block.PlayersStats, entry -> {player_entry})
                 END)
         END AS blocks)"""
-    failure = _failure("boxscore", "boxscore.blocks IS NULL OR fault_block IS NOT NULL")
-    return (
-        _cut_at_first_fault(_with_document(games, "boxscore", shape, boxscore))
-        .selectExpr("*", "boxscore.matchup", f"{failure} AS boxscore_failure")
-        .drop("boxscore")
+
+
+def _typed_boxscore(with_values: bool) -> str:
+    """A Boxscore whose entries have all keys, with nulls or their columns' types; else null."""
+    keys = _keys(BOX_SCORE_FIELDS)
+    texts = _keys([field for field in BOX_SCORE_FIELDS if field.type == STRING])
+    types = ", ".join(f"{key}: {'string' if key in texts else 'bigint'}" for key in keys)
+
+    def in_all_entries(document: str, conditions: Iterable[str]) -> str:
+        in_block = f"forall(block.PlayersStats, entry -> {' AND '.join(conditions)})"
+        return f"forall({document}.Stats, block -> {in_block})"
+
+    spelled = (J.is_spelled_as_text(f"entry.{key}") for key in texts if key != "Player_ID")
+    has_texts = in_all_entries("doc", [J.is_surely_text("entry.Player_ID"), *spelled])
+    has_no_nulls = in_all_entries("doc", (f"entry.{key} IS NOT NULL" for key in keys))
+    # Only a document with nulls is read again, to see that they aren't absent keys.
+    has_all_keys = in_all_entries(
+        J.read_typed("boxscore_body", _boxscore_fields("map<string, string>")),
+        [f"array_size(array_except(array{tuple(keys)}, map_keys(entry))) = 0"],
+    )
+    boxscore = _boxscore(_typed_entry(with_values))
+    return J.let(
+        "doc",
+        J.read_typed("boxscore_body", _boxscore_fields(f"struct<{types}>")),
+        f"if({has_texts} AND ({has_no_nulls} OR {has_all_keys}), {boxscore}, NULL)",
     )
 
 
+def _typed_entry(with_values: bool) -> str:
+    """The same as `_player_entry`, for an `entry` whose values have their types already."""
+    values = _entry_rules(with_values, only_text=str, text=str, flag="double({})".format)
+    if with_values:
+        figures = (f"entry.{field.key}" for field in figure_fields(BOX_SCORE_FIELDS))
+        values["figures"] = f"array({', '.join(figures)})"
+    return _record("entry", (), **values)
+
+
 def _player_entry(with_values: bool) -> str:
     """The values of `entry`. It is null if a key is absent; so is an unusable id or flag."""
-    own_rules = {
-        "player_id": J.only_text("entry.Player_ID"),
-        "is_starter": J.flag("entry.IsStarter"),
-        "is_playing": J.flag("entry.IsPlaying"),
-    }
-    if with_values:
-        own_rules["player_id"] = f"btrim({own_rules['player_id']}, '{_WHITE_SPACE}')"
-        own_rules["minutes"] = f"nullif({J.text('entry.Minutes')}, '{DID_NOT_PLAY}')"
+    own_rules = _entry_rules(with_values, J.only_text, J.text, J.flag)
     has_all_keys = " AND ".join(f"entry.{key} IS NOT NULL" for key in _keys(BOX_SCORE_FIELDS))
     values = _record("entry", BOX_SCORE_FIELDS if with_values else (), **own_rules)
     return f"if({has_all_keys}, {values}, NULL)"
 
 
+def _entry_rules(
+    with_values: bool, only_text: _Reader, text: _Reader, flag: _Reader
+) -> dict[str, str]:
+    """The id, flags and texts of `entry`, given how each kind of value is read."""
+    rules = {
+        "player_id": only_text("entry.Player_ID"),
+        "is_starter": flag("entry.IsStarter"),
+        "is_playing": flag("entry.IsPlaying"),
+    }
+    if with_values:
+        rules["player_id"] = f"btrim({rules['player_id']}, '{_WHITE_SPACE}')"
+        rules["minutes"] = f"nullif({text('entry.Minutes')}, '{DID_NOT_PLAY}')"
+        for field in BOX_SCORE_FIELDS:
+            if field.key and field.type == STRING:
+                rules.setdefault(field.name, text(f"entry.{field.key}"))
+    return rules
+
+
 def _cut_at_first_fault(games: DataFrame) -> DataFrame:
     """Add `fault_block` and `fault_entry`, counted from 1, and the `entries` ahead of them."""
     is_faulty = "entry.player_id IS NULL OR entry.is_starter IS NULL OR entry.is_playing IS NULL"

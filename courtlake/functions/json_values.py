@@ -9,8 +9,22 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
+from courtlake.runtime import unique_name
+
 _NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _WHOLE_JSON = r'^("-?[0-9]+"|-?[0-9]+(\.0|\.[0-9]+E[0-9]+)?)$'
+_PLAIN_NUMBERS = r'^\[((("?)-?(0|[1-9][0-9]{0,17})\3|null)[,\]])+\z'
+# What `from_json` can make of a value that is no string, and of one that VARIANT spells otherwise.
+_MAYBE_NO_TEXT = r'^(["\[{]|(-?[0-9][0-9.eE+-]*|true|false)\z)'
+_MAYBE_RESPELLED = r'^(["\[{-]|[0-9]+[.eE]|[0-9]{19})'
+
+# No body knows this key, so none can pose as the envelope around it.
+_SEAL = unique_name("seal")
+_STRICT_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '{_SEAL}_error')"""
+# Far below the size at which VARIANT refuses a document.
+_MAX_TYPED_BYTES = 2**20
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -41,16 +55,44 @@ def is_json_object(body: str) -> str:
     return rf"({body} RLIKE r'^\s*\{{' AND {is_json(body)})"
 
 
-def read_document(body: str, shape: str, result: str) -> str:
+def read_document(body: str, shape: str, result: str, shortcut: str = "NULL") -> str:
     """A generator of one value per row: `result`, or null if the body isn't standard JSON.
 
     `result` sees the body as `doc`, of type `shape`; parts that don't fit the shape are null.
     Spark copies a projection into every filter and column that uses it, which would parse the
     body again each time. It never copies a generator.
+
+    Where `shortcut` isn't null it must equal `result`, and the body isn't read as a VARIANT.
     """
     standard = f"filter(array({_envelope(body)}), json -> {_is_sealed('json', body)})"
     shaped = f"transform({standard}, json -> try_variant_get(json, '$[0]', '{shape}'))"
-    return f"explode_outer(transform({shaped}, doc -> {result}))"
+    value = f"coalesce({shortcut}, get(transform({shaped}, doc -> {result}), 0))"
+    return f"explode_outer(array({value}))"
+
+
+def read_typed(body: str, fields: str) -> str:
+    """A body as a struct of `fields`; null unless it is a standard JSON object that fits them.
+
+    This costs a fraction of a VARIANT per value. But an absent key reads as a null, and a STRING
+    takes a value of any type: see `is_surely_text` and `is_spelled_as_text`.
+    """
+    envelope = f"""concat('{{"{_SEAL}":[', {body}, ',{{"{_SEAL}":true}}]}}')"""
+    shape = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, {_SEAL}_error string"
+    is_whole = f"typed.{_SEAL}_error IS NULL AND get(typed.{_SEAL}, 1).{_SEAL}"
+    parsed = f"from_json({envelope}, '{shape}', {_STRICT_OPTIONS})"
+    document = f"get(get(filter(array({parsed}), typed -> {is_whole}), 0).{_SEAL}, 0)"
+    may_fit = rf"octet_length({body}) <= {_MAX_TYPED_BYTES} AND left({body}, 64) RLIKE r'^\s*\{{'"
+    return f"if({may_fit}, {document}, NULL)"
+
+
+def is_surely_text(value: str) -> str:
+    """Whether a STRING of `read_typed` is known to be what `only_text` gives."""
+    return f"({value} RLIKE r'{_MAYBE_NO_TEXT}') IS NOT TRUE"
+
+
+def is_spelled_as_text(value: str) -> str:
+    """Whether a STRING of `read_typed` is known to be what `text` gives."""
+    return f"({value} RLIKE r'{_MAYBE_RESPELLED}') IS NOT TRUE"
 
 
 def let(name: str, value: str, result: str) -> str:
@@ -95,12 +137,16 @@ def whole_number(value: str) -> str:
 def whole_numbers(values: Iterable[str]) -> str:
     """An array with the `whole_number` of each value.
 
-    Nearly always they are all plain integers or nulls. Those are converted in one call, which is
-    several times quicker than examining each VARIANT; any other value makes that call give null.
+    Nearly always they are all nulls or plain integers, with or without quotes. Those are converted
+    in one call, which is several times quicker than examining each VARIANT.
     """
     listed = f"array({', '.join(values)})"
+    at_once = f"""if(
+        numbers RLIKE r'{_PLAIN_NUMBERS}',
+        from_json(replace(numbers, '"', ''), 'array<bigint>'),
+        NULL)"""
     return f"""coalesce(
-        from_json(to_json({listed}), 'array<bigint>'),
+        {let("numbers", f"to_json({listed})", at_once)},
         transform({listed}, value -> {whole_number("value")}))"""
 
 

@@ -82,3 +82,13 @@ def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     )
     seen = both.groupBy(*rows.columns).agg(F.expr("max(_stored) AS _stored"))
     return seen.where("NOT _stored").drop("_stored")
+
+
+def keys_with_new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` of each row that `stored` lacks, found without shuffling whole rows.
+
+    Rows of one key count as equal if two fingerprints agree, which makes 128 bits.
+    """
+    columns = rows.columns
+    marks = fingerprint(columns).alias("_forward"), fingerprint(columns[::-1]).alias("_backward")
+    return rows_not_in(rows.select(*keys, *marks), stored.select(*keys, *marks)).select(*keys)

@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from courtlake.operators.frames import has_rows
 from courtlake.operators.lookup import Lookup
-from courtlake.operators.versions import rows_not_in, without_repeats
+from courtlake.operators.versions import keys_with_new_rows, rows_not_in, without_repeats
 from courtlake.sources.buckets import Scope
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
+# Up to this many stored games, shuffling their rows costs less than a search for those that differ.
+MAX_GAMES_TO_COMPARE_WHOLE = 256
 
 _DISTINCT_PROPERTY = "courtlake.distinct"
 
@@ -196,25 +198,22 @@ class Table(ABC):
     def _insert_lacking(self, rows: DataFrame, free_of_repeats: bool) -> None:
         """Add the distinct `rows` that aren't stored. Only games on both sides are compared."""
         keys = [name for name in ("season_code", "game_id") if name in self.schema.names]
-        # A hash also matches where a key is null, and a collision only widens the comparison.
-        game = F.xxhash64(F.lit(0), *keys).alias("_game")
 
-        def of(games: Scope, frame: DataFrame, how: str = "left_semi") -> DataFrame:
-            return self._own_columns(games.join(frame.select("*", game), ["_game"], how))
+        def stored(games: _Games) -> DataFrame:
+            return self._own_columns(games.among(self._candidates(games, keys)))
 
-        def games_in(frame: DataFrame) -> Scope:
-            return Scope(frame.select(*keys, game).distinct())
-
-        games = games_in(rows)
+        games = _Games(rows, keys)
         if games.is_empty:
             return
-        known = games_in(of(games, self._candidates(games, keys)))
-        lacking = rows if known.is_empty else of(known, rows, "left_anti")
+        known = _Games(stored(games), keys)
+        lacking = rows if known.is_empty else known.among(rows, "left_anti")
         if not free_of_repeats:
             lacking = without_repeats(lacking)
+        if known.measured["rows"] > max(games.measured["rows"] / 2, MAX_GAMES_TO_COMPARE_WHOLE):
+            # This looks like a write that is repeated, so few of its games will gain a row.
+            known = _Games(keys_with_new_rows(known.among(rows), stored(known), keys), keys)
         if not known.is_empty:
-            reloaded = rows_not_in(of(known, rows), of(known, self._candidates(known, keys)))
-            lacking = lacking.union(reloaded)
+            lacking = lacking.union(rows_not_in(known.among(rows), stored(known)))
         self._insert(lacking)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
@@ -254,6 +253,24 @@ class Table(ABC):
         )
 
 
+class _Games(Scope):
+    """The games of some rows, matched by a hash of their `keys`.
+
+    A hash also matches where a key is null, and a collision only widens a comparison.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hash = F.xxhash64(F.lit(0), *keys).alias("_game")
+        super().__init__(rows.select(*keys, self._hash).distinct())
+        # Without their keys, several times as many games fit a broadcast.
+        self._hashes = None if self.fits_broadcast else Lookup(self.rows.select("_game"))
+
+    def among(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The `rows` of these games, or with `left_anti` the others."""
+        hashes = self._hashes or self
+        return hashes.join(rows.select("*", self._hash), ["_game"], how).drop("_game")
+
+
 def sql_string(text: str) -> str:
     """`text` as a SQL string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
