@@ -5,17 +5,23 @@ there was no answer. Any other response counts, whatever its body, and the newes
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.functions import json_values
+from courtlake.operators.lookup import Lookup, total_bytes
 from courtlake.schemas import APIS, GAME_KEY, RESPONSES, STATUS_OK, STATUS_THROTTLED
 
 # The order of a game's answers. The status only decides between stored copies of one answer.
 RECENCY = "(ingestion_time, attempt, status_code)"
 _NEWEST = f"max_by(struct(ingestion_time, attempt, status_code, body), {RECENCY})"
 
+# The bytes of answers that a task sorts, and below which a further task isn't worth its files.
+BYTES_PER_TASK = 64 * 2**20
+_MIN_BYTES_PER_TASK = 4 * 2**20
+
 
 def answered(responses: DataFrame, apis: Sequence[str] = APIS) -> DataFrame:
     """The responses of the given apis that weren't throttled."""
@@ -58,6 +64,26 @@ def documents_by_game(
     )
 
 
+def dealt_by_game(responses: DataFrame) -> DataFrame:
+    """Answers that include all documents, partitioned by game into tasks of bounded size.
+
+    `documents_by_game` then reuses this shuffle. On its own it would sort every input split and
+    every shuffled partition, which Spark sizes by compressed bytes, so that both sorts spill.
+    Only a game with too many answers for one task is reduced beforehand.
+    """
+    answers = answered(responses).select(*RESPONSES.names)
+    sizes = answers.groupBy(*GAME_KEY).agg(total_bytes(answers.schema).alias("bytes"))
+    size, largest = sizes.selectExpr("zeroifnull(sum(bytes))", "zeroifnull(max(bytes))").first()
+    if largest > BYTES_PER_TASK:
+        crowded = Lookup(sizes.where(F.col("bytes") > BYTES_PER_TASK))
+        few, many = (crowded.join(answers, GAME_KEY, how) for how in ("left_anti", "left_semi"))
+        answers = few.unionByName(latest_documents(many))
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    whole_waves = ceil(size / (BYTES_PER_TASK * cores)) * cores
+    tasks = max(min(whole_waves, ceil(size / _MIN_BYTES_PER_TASK)), 1)
+    return answers.repartition(tasks, *GAME_KEY)
+
+
 def json_documents(responses: DataFrame) -> DataFrame:
     """The responses that bronze keeps: standard JSON of any shape, unchanged, as `raw_json`."""
     json_values.allow_repeated_keys(responses.sparkSession)

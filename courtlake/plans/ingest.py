@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtlake.feed import flatten, seasons
-from courtlake.feed.documents import answered
+from courtlake.feed.documents import answered, dealt_by_game
 from courtlake.feed.games import parse_games
 from courtlake.feed.seasons import DEFAULT_FAILURE_LIMIT
 from courtlake.functions.dates import run_stamp_now, season_year_on
@@ -20,7 +20,7 @@ from courtlake.plans.bronze import BronzeScope
 from courtlake.runtime import checkpoint, concurrently, staged
 from courtlake.schemas import GAME_KEY
 from courtlake.sources.buckets import Scope
-from courtlake.sources.files import from_files_with
+from courtlake.sources.files import DOCUMENT_CODEC, from_files_with
 from courtlake.sources.table import Table
 from courtlake.sources.warehouse import Warehouse
 
@@ -121,7 +121,7 @@ def prepare(
 
     if planned.measured["resumes"]:
         responses = from_files_with(responses, in_range)
-    with staged(parse_games(in_range(responses))) as games:
+    with staged(parse_games(dealt_by_game(in_range(responses))), DOCUMENT_CODEC) as games:
         outcomes = planned.join(seasons.game_outcomes(games), ["season_code"])
         stops = seasons.stop_points(outcomes)
         yield IngestRun(

@@ -135,7 +135,7 @@ def checkpoint_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[Da
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """Keep `rows` as Parquet in a new shared folder, which is removed when the block ends.
 
     Unlike a checkpoint, this lets each reader of wide rows scan only the columns that it needs.
@@ -144,7 +144,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """
     spark = rows.sparkSession
     with temporary_folder(spark, "staged") as folder:
-        rows.write.parquet(folder, mode="append")
+        rows.write.parquet(folder, mode="append", compression=compression)
         yield spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -15,7 +15,7 @@ from courtlake.operators.lookup import total_bytes
 from courtlake.runtime import folder_size, session_settings
 from courtlake.sources import buckets as B
 from courtlake.sources.buckets import BUCKET, Scope
-from courtlake.sources.files import FILE_FORMATS, from_files_with, read_if_present
+from courtlake.sources.files import DOCUMENT_CODEC, FILE_FORMATS, from_files_with, read_if_present
 from courtlake.sources.rewrites import Rewrite
 from courtlake.sources.table import Table
 
@@ -103,8 +103,11 @@ class BucketedTable(Table):
                 self._publish(rewrite, rewrite.rows.repartitionById(len(buckets), task))
 
     def _definition(self) -> str:
+        options = f"partitionOverwriteMode 'dynamic', 'parquet.block.size' '{_ROW_GROUP_BYTES}'"
+        if self._format == "parquet" and "raw_json" in self.schema.names:
+            options += f", compression '{DOCUMENT_CODEC}'"
         return f"""({self.schema.toDDL()}, {BUCKET} BIGINT) USING {self._format}
-            OPTIONS (partitionOverwriteMode 'dynamic', 'parquet.block.size' '{_ROW_GROUP_BYTES}')
+            OPTIONS ({options})
             PARTITIONED BY ({BUCKET})"""
 
     def _candidates(self, scope: Scope, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,8 @@ from courtlake.runtime import path_exists
 from courtlake.schemas import RESPONSES
 
 FILE_FORMATS = ("parquet", "orc", "json")
+# JSON documents take far less room in this codec than in Spark's default.
+DOCUMENT_CODEC = "zstd"
 # A search that finds its keys in more files than this scans all files whole.
 MAX_FILES_TO_PICK = 10_000
 
