@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtlake import schemas
+from courtlake.analytics.averages import player_averages
 from courtlake.operators import versions
 from courtlake.plans import history, queries
 from courtlake.plans.compaction import compact_tables
@@ -192,3 +193,14 @@ def test_a_restarted_load_leaves_earlier_games_in_place(spark, tmp_path):
         seasons = queries.ingest_restart_after_stop(spark, folder)
         assert values(seasons, "header_rows", "box_score_rows") == [(1, ROWS + 2)]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_averages_sum_rows_up_before_anything_is_sorted(spark, capsys):
+    shots = {"two_points_made": 1, "two_points_attempted": 3}
+    rows = [line(code, "P1", player="DOE, SAM", points=3, **shots) for code in (1, 2)]
+    rows += [line(3, "P1", player="DOE, S.", points=9), line(4, "P1", points=None)]
+    averages = player_averages(frame(spark, rows, schemas.BOX_SCORES))
+    averages.explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort [")[2]
+    columns = "player", "points_average", "two_points_percentage", "free_throw_percentage"
+    assert values(averages, *columns) == [("DOE, S.", 5.0, 0.33, None)]
