corrections_survive_stop: don't rewrite what is already applied

Symptom: Every restart staged and rewrote the silver table again, and the last one gold too, although the corrections were already in place.
Evidence: At ten times sf0.1 the query read 32,400,464 rows. Four passes over the 2.05 million silver rows only wrote the same rows back, and a fifth listed a stopped rewrite's partitions for a step that never used the list.
Fix: In upserts and gold merges, the scan that finds the rows to replace now also compares a count and checksum per partition with the new rows, and partitions that match are left alone. A stopped rewrite's partitions are listed only when needed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2103 -> 1684 s, shuffle 2.50 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 4.39 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 235 -> 269 MB; at 6 GB of input CPU 11097 -> 8084 s, shuffle 51.09 -> 49.04 GB, spill 0.00 -> 0.00 GB, read 50.38 -> 33.62 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1938 -> 1574 s, shuffle 2.75 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.57 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 235 -> 269 MB.

@@ -18,6 +18,15 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})")
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that is equal for groups with the same rows, each as often, in any order.
+
+    It counts the rows and adds up two fingerprints of each, which makes 128 bits.
+    """
+    sums = (F.sum(fingerprint(order).cast("decimal(38)")) for order in (columns, columns[::-1]))
+    return F.struct(F.count("*"), *sums)
+
+
 def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Divide `rows` into some whose `keys` occur only once, and the rest. Nulls are equal.
 

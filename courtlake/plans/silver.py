@@ -34,7 +34,7 @@ def upsert_box_scores(warehouse: Warehouse, batch: DataFrame) -> None:
     concurrently(
         warehouse.spark,
         partial(rejected_box_scores(warehouse).append_distinct, refused),
-        partial(warehouse.box_scores.replace, accepted, key),
+        partial(warehouse.box_scores.replace, accepted, key, skip_unchanged=True),
     )
 
 

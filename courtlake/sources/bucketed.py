@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from courtlake.operators.frames import has_rows
 from courtlake.operators.lookup import total_bytes
+from courtlake.operators.versions import checksum
 from courtlake.runtime import folder_size, session_settings
 from courtlake.sources import buckets as B
 from courtlake.sources.buckets import BUCKET, Scope
@@ -140,15 +141,28 @@ class BucketedTable(Table):
         else:
             self._insert(rows)
 
-    def _replace_keys(self, rows: DataFrame, keys: Sequence[str], scope: Scope) -> None:
+    def _replace_keys(
+        self, rows: DataFrame, keys: Sequence[str], scope: Scope, skip_unchanged: bool
+    ) -> None:
         """Only buckets that lose a row are rewritten, and the others are appended to."""
         if not (stored := self._settled_buckets()):
             return self._insert(rows)
         shards = B.shards_of(stored)
         placed = self._placed(rows, shards)
         replaced = scope.join(self._candidates(scope, keys), keys, "left_semi")
-        effects = replaced.selectExpr(BUCKET, "true").union(placed.selectExpr(BUCKET, "false"))
-        effects = effects.distinct().collect()
+        moves = replaced.selectExpr("*", "true AS _loses").unionByName(
+            placed.selectExpr("*", "false AS _loses")
+        )
+        if skip_unchanged:
+            sides = moves.groupBy(BUCKET, "_loses").agg(checksum(self.schema.names)).collect()
+            sums = {(bucket, loses): contents for bucket, loses, contents in sides}
+            effects = [
+                (bucket, loses)
+                for bucket, loses, contents in sides
+                if contents != sums.get((bucket, not loses))
+            ]
+        else:
+            effects = moves.select(BUCKET, "_loses").distinct().collect()
         losing = {bucket for bucket, loses in effects if loses}
         if losing:
             kept = scope.outside(self._scan(B.in_buckets(losing)), keys)

@@ -6,6 +6,7 @@ elsewhere, the overwrite can be repeated after any stop.
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,17 @@ class Rewrite:
 
     folder: str
     rows: DataFrame
-    buckets: frozenset[int]
     emptied: frozenset[int]
     is_own: bool
+    filled: frozenset[int] | None = None
+
+    @cached_property
+    def buckets(self) -> frozenset[int]:
+        """The buckets that are replaced. Unless the `filled` ones are known, this scans `rows`."""
+        if self.filled is not None:
+            return self.emptied | self.filled
+        found = self.rows.select(BUCKET).distinct().collect()
+        return self.emptied | {bucket for (bucket,) in found}
 
     @classmethod
     def prepare(cls, location: str, rows: DataFrame, outdated: Collection[int]) -> "Rewrite":
@@ -42,7 +51,7 @@ class Rewrite:
         for name in (*(f"emptied/{bucket}" for bucket in emptied), "ready"):
             _touch(spark, f"{folder}/{name}")
         stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-        return cls(folder, stored, filled | emptied, emptied, is_own=True)
+        return cls(folder, stored, emptied, is_own=True, filled=filled)
 
     @classmethod
     def unfinished(cls, spark: SparkSession, location: str) -> "Rewrite | None":
@@ -51,9 +60,8 @@ class Rewrite:
             folder = f"{location}/{_FOLDER}/{name}"
             if path_exists(spark, f"{folder}/ready") and not path_exists(spark, f"{folder}/done"):
                 rows = spark.read.parquet(f"{folder}/rows")
-                filled = frozenset(bucket for (bucket,) in rows.select(BUCKET).distinct().collect())
                 emptied = frozenset(map(int, _names_in(spark, f"{folder}/emptied")))
-                return cls(folder, rows, filled | emptied, emptied, is_own=False)
+                return cls(folder, rows, emptied, is_own=False)
         return None
 
     def close(self) -> None:

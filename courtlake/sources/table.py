@@ -140,19 +140,29 @@ class Table(ABC):
             raise ValueError(f"merge into {self.name} has several rows for {ambiguous.asDict()}")
         if has_null_keys:
             self._admit_repeats()
-        self.replace(source.rows, keys, source)
-
-    def replace(self, rows: DataFrame, keys: Sequence[str], scope: Scope | None = None) -> None:
+        self.replace(source.rows, keys, source, skip_unchanged=True)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        scope: Scope | None = None,
+        *,
+        skip_unchanged: bool = False,
+    ) -> None:
         """Delete the stored rows whose `keys` occur in `scope`, and add `rows` in their place.
 
         `scope` defaults to the keys of `rows`; further keys in it withdraw rows. `rows` are read
         more than once, so they should be stored. They must be distinct and not depend on this
         table.
+
+        With `skip_unchanged`, partitions that would get back just the rows that they lose aren't
+        rewritten. The search for the rows to delete then reads all columns, not only the keys.
         """
         if not self.exists():
             self._start_with(rows)
         elif not (scope := scope or Scope(rows.select(*keys).distinct())).is_empty:
-            self._replace_keys(rows, keys, scope)
+            self._replace_keys(rows, keys, scope, skip_unchanged)
 
     @abstractmethod
     def _definition(self) -> str:
@@ -171,7 +181,9 @@ class Table(ABC):
         """Make `rows`, which may be read from this table, all of it. A stop must lose nothing."""
 
     @abstractmethod
-    def _replace_keys(self, rows: DataFrame, keys: Sequence[str], scope: Scope) -> None:
+    def _replace_keys(
+        self, rows: DataFrame, keys: Sequence[str], scope: Scope, skip_unchanged: bool
+    ) -> None:
         """Carry out `replace` on an existing table. A stop must lose nothing."""
 
     def _files_with(self, scope: Scope, keys: Sequence[str]) -> DataFrame:

@@ -33,7 +33,9 @@ class TransactionalTable(Table):
     def _replace_all(self, rows: DataFrame) -> None:
         self._own_columns(rows).writeTo(self.name).overwrite(F.lit(True))
 
-    def _replace_keys(self, rows: DataFrame, keys: Sequence[str], scope: Scope) -> None:
+    def _replace_keys(
+        self, rows: DataFrame, keys: Sequence[str], scope: Scope, skip_unchanged: bool
+    ) -> None:
         withdrawn = scope.rows.selectExpr(*keys, "true AS _withdraws").distinct()
         added = rows.selectExpr(*self.schema.names, "false AS _withdraws")
         same_key = " AND ".join(f"stored.{key} = changes.{key}" for key in keys)

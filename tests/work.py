@@ -6,10 +6,15 @@ from dataclasses import dataclass
 
 @dataclass
 class Work:
-    """The bytes that all stages `shuffled`, and the most `memory` that one stage's tasks took."""
+    """The bytes that all stages `shuffled`, and the most `memory` that one stage's tasks took.
+
+    `rows_read` and `rows_written` count the rows of files.
+    """
 
     shuffled: int = 0
     memory: int = 0
+    rows_read: int = 0
+    rows_written: int = 0
 
 
 @contextmanager
@@ -28,4 +33,6 @@ def measured(spark):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             work.shuffled += stage.shuffleWriteBytes()
+            work.rows_read += stage.inputRecords()
+            work.rows_written += stage.outputRecords()
             work.memory = max(work.memory, stage.peakExecutionMemory())
