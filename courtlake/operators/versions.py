@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from courtlake.operators.lookup import Lookup
 
+FINGERPRINTS = ("_forward", "_backward")
+
 
 def fingerprint(columns: Sequence[str]) -> Column:
     """A 64-bit hash of a row, so that shuffles needn't carry columns only to compare them.
@@ -93,11 +95,13 @@ def rows_not_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return seen.where("NOT _stored").drop("_stored")
 
 
-def keys_with_new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `keys` of each row that `stored` lacks, found without shuffling whole rows.
+def with_fingerprints(rows: DataFrame) -> DataFrame:
+    """Add the two `FINGERPRINTS`. Rows count as equal if both agree, which makes 128 bits."""
+    orders = rows.columns, rows.columns[::-1]
+    return rows.withColumns({name: fingerprint(order) for name, order in zip(FINGERPRINTS, orders)})
 
-    Rows of one key count as equal if two fingerprints agree, which makes 128 bits.
-    """
-    columns = rows.columns
-    marks = fingerprint(columns).alias("_forward"), fingerprint(columns[::-1]).alias("_backward")
-    return rows_not_in(rows.select(*keys, *marks), stored.select(*keys, *marks)).select(*keys)
+
+def keys_with_new_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` of each row that `stored` lacks, going by the `FINGERPRINTS` that both have."""
+    columns = [*keys, *FINGERPRINTS]
+    return rows_not_in(rows.select(columns), stored.select(columns)).select(*keys)

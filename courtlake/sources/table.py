@@ -10,14 +10,19 @@ from pyspark.sql.types import StructType
 
 from courtlake.operators.frames import has_rows
 from courtlake.operators.lookup import Lookup
-from courtlake.operators.versions import keys_with_new_rows, rows_not_in, without_repeats
+from courtlake.operators.versions import (
+    FINGERPRINTS,
+    keys_with_new_rows,
+    with_fingerprints,
+    without_repeats,
+)
 from courtlake.sources.buckets import Scope
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "ignore", "error", "errorifexists")
-# Up to this many stored games, shuffling their rows costs less than a search for those that differ.
-MAX_GAMES_TO_COMPARE_WHOLE = 256
+# Up to this many stored rows, joining a batch to them costs less than a search for changed games.
+MAX_ROWS_TO_JOIN_DIRECTLY = 50_000
 
 _DISTINCT_PROPERTY = "courtlake.distinct"
 
@@ -208,25 +213,36 @@ class Table(ABC):
             log.info("%s: nothing to write", self.name)
 
     def _insert_lacking(self, rows: DataFrame, free_of_repeats: bool) -> None:
-        """Add the distinct `rows` that aren't stored. Only games on both sides are compared."""
-        keys = [name for name in ("season_code", "game_id") if name in self.schema.names]
-
-        def stored(games: _Games) -> DataFrame:
-            return self._own_columns(games.among(self._candidates(games, keys)))
+        """Add the distinct `rows` that aren't stored, in one pass over the stored ones.
 
+        That pass keeps the fingerprints of the rows of the batch's games. It is skipped if a look
+        at the keys, which ends at the first match, finds none of these games.
+        """
+        keys = [name for name in ("season_code", "game_id") if name in self.schema.names]
+        # Equal values of different types have different hashes.
+        rows = rows.to(self.schema)
         games = _Games(rows, keys)
         if games.is_empty:
             return
-        known = _Games(stored(games), keys)
-        lacking = rows if known.is_empty else known.among(rows, "left_anti")
         if not free_of_repeats:
-            lacking = without_repeats(lacking)
-        if known.measured["rows"] > max(games.measured["rows"] / 2, MAX_GAMES_TO_COMPARE_WHOLE):
-            # This looks like a write that is repeated, so few of its games will gain a row.
-            known = _Games(keys_with_new_rows(known.among(rows), stored(known), keys), keys)
-        if not known.is_empty:
-            lacking = lacking.union(rows_not_in(known.among(rows), stored(known)))
-        self._insert(lacking)
+            rows = without_repeats(rows)
+        stored = self._own_columns(games.among(self._candidates(games, keys)))
+        if not has_rows(stored):
+            return self._insert(rows)
+        rows = with_fingerprints(rows)
+        held = Lookup(with_fingerprints(stored).select(*keys, *FINGERPRINTS))
+        if held.fits_broadcast and held.measured["rows"] <= MAX_ROWS_TO_JOIN_DIRECTLY:
+            return self._insert(held.join(rows, FINGERPRINTS, "left_anti"))
+        # This looks like a write that is repeated, so few of the known games will gain a row.
+        known = _Games(held.rows, keys)
+        gaining = _Games(keys_with_new_rows(known.among(rows), held.rows, keys), keys)
+        of_new_games = known.among(rows, "left_anti")
+        if not gaining.is_empty:
+            held = Lookup(gaining.among(held.rows))
+            gained = held.join(gaining.among(rows), FINGERPRINTS, "left_anti")
+            self._insert(of_new_games.unionByName(gained))
+        elif known.measured["rows"] < games.measured["rows"]:
+            self._insert(of_new_games)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)

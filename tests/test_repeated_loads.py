@@ -7,7 +7,7 @@ import pytest
 from courtlake import schemas
 from courtlake.feed import games
 from courtlake.functions import json_values as J
-from tests.rows import ABSENT, boxscore_doc, entry, frame, values
+from tests.rows import ABSENT, boxscore_doc, entry, frame, line, values
 from tests.test_documents import parse_beside_headers
 from tests.test_scaling import ROWS, TABLE_BYTES, wide_lines
 from tests.work import measured
@@ -66,3 +66,36 @@ def test_a_repeated_write_shuffles_only_the_games_that_differ(spark, warehouse,
         table.append_distinct(frame(spark, again, schemas.BOX_SCORES), free_of_repeats=True)
     assert values(table.read(), "count(*)", "sum(points)") == [(ROWS + 2, 6)]
     assert work.shuffled < TABLE_BYTES / 4
+
+
+def test_an_append_passes_over_the_stored_rows_once(spark, warehouse):
+    def lines(start, end, points):
+        game = "'L2025' AS season_code", "concat('L2025_', id % 100) AS game_id"
+        return spark.range(start, end, numPartitions=1).selectExpr(*game, "id", f"{points}L AS n")
+
+    size = 40_000
+    table = warehouse.table("lines", lines(0, size, 0).schema)
+    table.append_distinct(lines(0, size, 0), free_of_repeats=True)
+    with measured(spark) as work:
+        table.append_distinct(lines(0, 5, 0).union(lines(3, 4, 7)), free_of_repeats=True)
+    assert values(table.read(), "count(*)", "sum(n)") == [(size + 1, 7)]
+    assert work.rows_read // size == 1
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_repeated_append_tells_odd_rows_apart(spark, warehouse, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr("courtlake.sources.table.MAX_ROWS_TO_JOIN_DIRECTLY", 0)
+        monkeypatch.setattr("courtlake.operators.lookup.MAX_BROADCAST_BYTES", 0)
+    stored = [line(1, "P1", points=None, assists=5), line(2, "P1", player=None), line(3, "P1"), {}]
+    new = [line(1, "P1", points=5, assists=None), line(2, "P1", player=""), line(4, "P1")]
+    batch = frame(spark, stored + new + new, schemas.BOX_SCORES)
+    table, columns = warehouse.box_scores, schemas.BOX_SCORES.names
+    table.append_distinct(frame(spark, stored, schemas.BOX_SCORES))
+    table.append_distinct(frame(spark, stored + new[-1:], schemas.BOX_SCORES))
+    assert table.read().count() == len(stored) + 1
+    table.append_distinct(batch)
+    table.append_distinct(batch.withColumn("points", batch.points.cast("int")))
+    table.append_distinct(batch.limit(0))
+    expected = frame(spark, stored + new, schemas.BOX_SCORES)
+    assert values(table.read(), *columns) == values(expected, *columns)
