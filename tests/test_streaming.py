@@ -14,6 +14,7 @@ from courtlake.sources.warehouse import Warehouse
 from courtlake.streaming import layers, monitors, refresh
 from courtlake.streaming.runner import StreamJob, replay
 from tests.rows import fetched_game, frame, line, response, values, write_file
+from tests.work import measured
 
 
 @pytest.fixture
@@ -58,6 +59,32 @@ def test_bronze_keeps_every_fetch_once(warehouse, deliver):
     assert values(stored, "attempt", "raw_json") == [(1, "null"), (3, "[]")]
 
 
+def test_bronze_reads_no_history_of_other_times(spark, warehouse):
+    def append(day, games):
+        rows = [response(n, api, {}, day=day) for n in range(games) for api in schemas.APIS]
+        fetches = frame(spark, rows, schemas.RESPONSES).withColumnRenamed("body", "raw_json")
+        bronze.append_history(warehouse, fetches)
+
+    append(day=1, games=100)
+    with measured(spark) as work:
+        append(day=2, games=1)
+    assert work.rows_read < 100
+    assert [warehouse.bronze_history(api).read().count() for api in schemas.APIS] == [101] * 3
+
+
+def test_bronze_tells_apis_apart_and_keeps_late_and_keyless_fetches(warehouse, deliver):
+    header, boxscore = (response(1, api, {}, day=2) for api in ("Header", "Boxscore"))
+    timeless = header | {"ingestion_time": None}
+    deliver(layers.bronze_capture, [header, timeless, response(2, "Boxscore", {}, day=2)])
+    deliver(layers.bronze_capture, [response(1, "Comparison", None)])
+    deliver(layers.bronze_capture, [timeless])
+    deliver(layers.bronze_capture, [header, boxscore, boxscore, response(1, "Header", {}, day=1)])
+    headers, boxscores, comparisons = map(warehouse.bronze_history, schemas.APIS)
+    assert values(headers.read(), "left(ingestion_time, 8)") == ["20260101", "20260102", None, None]
+    assert values(boxscores.read(), "game_code") == [1, 2]
+    assert not comparisons.exists()
+
+
 def test_silver_follows_late_headers_corrections_and_withdrawals(warehouse, deliver):
     def state():
         failures = warehouse.failures.read()
