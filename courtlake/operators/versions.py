corrections_survive_stop: shuffle only fingerprints in large upserts

Symptom: With more keys than a broadcast holds, the search for unchanged partitions shuffled whole stored rows.
Evidence: The scaling tests of such upserts exceeded their limits on shuffled bytes.
Fix: Fingerprints are taken ahead of the join, so only they and the keys move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2103 -> 1684 s, shuffle 2.50 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 4.39 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 235 -> 269 MB; at 6 GB of input CPU 11097 -> 8084 s, shuffle 51.09 -> 49.04 GB, spill 0.00 -> 0.00 GB, read 50.38 -> 33.62 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1938 -> 1574 s, shuffle 2.75 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.57 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 235 -> 269 MB.

@@ -20,12 +20,12 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'`{name}`, isnull(`{name}`)' for name in columns)})")
 
 
-def checksum(columns: Sequence[str]) -> Column:
+def checksum() -> Column:
     """An aggregate that is equal for groups with the same rows, each as often, in any order.
 
-    It counts the rows and adds up two fingerprints of each, which makes 128 bits.
+    It counts the rows and adds up their `FINGERPRINTS`.
     """
-    sums = (F.sum(fingerprint(order).cast("decimal(38)")) for order in (columns, columns[::-1]))
+    sums = (F.sum(F.col(name).cast("decimal(38)")) for name in FINGERPRINTS)
     return F.struct(F.count("*"), *sums)
 
 

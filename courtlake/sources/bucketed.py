@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from courtlake.operators.frames import has_rows
 from courtlake.operators.lookup import total_bytes
-from courtlake.operators.versions import checksum
+from courtlake.operators.versions import checksum, with_fingerprints
 from courtlake.runtime import folder_size, session_settings
 from courtlake.sources import buckets as B
 from courtlake.sources.buckets import BUCKET, Scope
@@ -149,12 +149,17 @@ class BucketedTable(Table):
             return self._insert(rows)
         shards = B.shards_of(stored)
         placed = self._placed(rows, shards)
-        replaced = scope.join(self._candidates(scope, keys), keys, "left_semi")
+        candidates = with_fingerprints(self._candidates(scope, keys))
+        if skip_unchanged and not scope.fits_broadcast:
+            # Spark would run a semi join ahead of the fingerprints, and so shuffle whole rows.
+            replaced = scope.mark(candidates, keys, "_found").where("_found").drop("_found")
+        else:
+            replaced = scope.join(candidates, keys, "left_semi")
         moves = replaced.selectExpr("*", "true AS _loses").unionByName(
-            placed.selectExpr("*", "false AS _loses")
+            with_fingerprints(placed).selectExpr("*", "false AS _loses")
         )
         if skip_unchanged:
-            sides = moves.groupBy(BUCKET, "_loses").agg(checksum(self.schema.names)).collect()
+            sides = moves.groupBy(BUCKET, "_loses").agg(checksum()).collect()
             sums = {(bucket, loses): contents for bucket, loses, contents in sides}
             effects = [
                 (bucket, loses)
